@@ -1,0 +1,76 @@
+"""Changing some rows of a table that is stored by month.
+
+Only the months that hold a touched day are read and rewritten, in one commit. Repeating a change
+leaves the same rows.
+"""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelflift.functions.logic import Expression, column
+from shelflift.operators.joins import attach
+from shelflift.operators.reshape import union_all
+from shelflift.sources.store import UNDATED, Marks, TableStore
+
+
+@dataclass(frozen=True)
+class Days:
+    """The dates that a change touches, as ``yyyy-MM-dd``; None stands for rows without a date.
+
+    However large the change, this set is bounded by the calendar.
+    """
+
+    dates: frozenset[str | None]
+
+    @classmethod
+    def of(cls, rows: DataFrame, day: Expression) -> Self:
+        """The distinct values of a date expression."""
+        distinct = rows.select(column(day).alias("day")).distinct().selectExpr("string(day)")
+        return cls(frozenset(date for (date,) in distinct.collect()))
+
+    @property
+    def known(self) -> list[str]:
+        """The dates without None, in order."""
+        return sorted(self.dates - {None})
+
+    @property
+    def months(self) -> set[str]:
+        """The stored months that these dates fall in."""
+        return {date[:7] if date else UNDATED for date in self.dates}
+
+    def include(self, day: str) -> Column:
+        """Whether a date column holds one of these dates. Never null."""
+        literals = ", ".join(f"DATE '{date}'" for date in self.known)
+        is_listed = f"{day} IN ({literals})" if literals else "false"
+        return F.expr(f"if({day} IS NULL, {None in self.dates}, {is_listed})")
+
+
+def read_days(store: TableStore, table: str, day: str, days: Days) -> DataFrame:
+    """The stored rows of some days."""
+    return store.read(table, days.months).where(days.include(day))
+
+
+def replace_days(
+    store: TableStore, table: str, rows: DataFrame, day: str, days: Days, marks: Marks | None = None
+) -> None:
+    """Make ``rows`` the only rows of some days. A day for which there are none is emptied."""
+    if store.has(table):
+        rows = union_all([store.read(table, days.months).where(~days.include(day)), rows])
+    store.replace_months(table, rows, day, days.months, marks)
+
+
+def replace_keys(
+    store: TableStore, table: str, keys: DataFrame, rows: DataFrame, day: str, days: Days
+) -> None:
+    """Delete the stored rows that match ``keys``, and add ``rows``.
+
+    Args:
+        days: Every date that a deleted or an added row can have.
+    """
+    if store.has(table):
+        stored = store.read(table, days.months)
+        rows = union_all([attach(stored, keys, keys.columns, "anti", nulls_match=True), rows])
+    store.replace_months(table, rows, day, days.months)

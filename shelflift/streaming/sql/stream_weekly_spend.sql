@@ -1,0 +1,2 @@
+-- The live weekly spend equals the batch result.
+SELECT * FROM weekly_campaign_spend
