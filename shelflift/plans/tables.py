@@ -13,115 +13,104 @@ from shelflift.sources.inputs import require_inputs
 from shelflift.sources.store import TableStore
 
 
-def publish(spark: SparkSession, source: Source, output_dir: str | None, *names: str) -> DataFrame:
-    """Store tables in turn, the later ones reading the earlier, and return the last."""
-    warehouse = Warehouse.open(spark, source)
-    require_inputs(spark, warehouse.input_dir, set().union(*map(warehouse.inputs_read, names)))
-    store = TableStore(spark, output_dir)
-    for name in names:
-        stored = store.replace(name, warehouse.compute(name), warehouse.settings_mark(name))
-        warehouse = warehouse.with_rows(name, stored)
-    return present(warehouse[names[-1]])
-
-
 def stg_taxonomy_lookup(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the governed mapping table: the hand-kept lookup, then the reviewed supplement."""
-    return publish(spark, source, output_dir, TAXONOMY)
+    return _publish(spark, source, output_dir, TAXONOMY)
 
 
 def stg_ai_taxonomy_suggestions(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish machine-made mappings with their review state: approved, rejected or pending."""
-    return publish(spark, source, output_dir, "stg_ai_taxonomy_suggestions")
+    return _publish(spark, source, output_dir, "stg_ai_taxonomy_suggestions")
 
 
 def stg_campaigns(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish standardized campaigns, flagging product keys that are SKUs or unknown."""
-    return publish(spark, source, output_dir, "stg_campaigns")
+    return _publish(spark, source, output_dir, "stg_campaigns")
 
 
 def stg_marketing_performance(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish typed daily ad performance, keeping the first loaded copy of each record."""
-    return publish(spark, source, output_dir, "stg_marketing_performance")
+    return _publish(spark, source, output_dir, "stg_marketing_performance")
 
 
 def stg_funnel_events(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish typed platform events with standardized names beside the originals."""
-    return publish(spark, source, output_dir, "stg_funnel_events")
+    return _publish(spark, source, output_dir, "stg_funnel_events")
 
 
 def stg_pos_weekly(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish the most conservative sales row per retailer, product key and week, with flags."""
-    return publish(spark, source, output_dir, "stg_pos_weekly")
+    return _publish(spark, source, output_dir, "stg_pos_weekly")
 
 
 def stg_pos_baseline(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish typed baselines, flagging unknown averages, duplicates and mixed methods."""
-    return publish(spark, source, output_dir, "stg_pos_baseline")
+    return _publish(spark, source, output_dir, "stg_pos_baseline")
 
 
 def stg_promo_calendar(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the typed promotion calendar, flagging unknown discounts and retailers."""
-    return publish(spark, source, output_dir, "stg_promo_calendar")
+    return _publish(spark, source, output_dir, "stg_promo_calendar")
 
 
 def int_product_key_resolution(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish every product key in campaigns, sales and baselines with the product it means."""
-    return publish(spark, source, output_dir, "int_product_key_resolution")
+    return _publish(spark, source, output_dir, "int_product_key_resolution")
 
 
 def dim_product(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish the product master, cleaned to one best row per product."""
-    return publish(spark, source, output_dir, "stg_products", "dim_product")
+    return _publish(spark, source, output_dir, "stg_products", "dim_product")
 
 
 def dim_retailer(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish standardized retail accounts. Suspected duplicates are flagged, not merged."""
-    return publish(spark, source, output_dir, "stg_retailers", "dim_retailer")
+    return _publish(spark, source, output_dir, "stg_retailers", "dim_retailer")
 
 
 def dim_campaign(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish the campaigns, each resolved to its product."""
-    return publish(spark, source, output_dir, "dim_campaign")
+    return _publish(spark, source, output_dir, "dim_campaign")
 
 
 def fct_marketing_performance(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish daily ad performance with campaign context and efficiency, per attribution window."""
-    return publish(spark, source, output_dir, "fct_marketing_performance")
+    return _publish(spark, source, output_dir, "fct_marketing_performance")
 
 
 def fct_funnel_performance(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish platform events mapped to common funnel stages, with the campaign's product."""
-    return publish(spark, source, output_dir, "int_funnel_event_mapping", "fct_funnel_performance")
+    return _publish(spark, source, output_dir, "int_funnel_event_mapping", "fct_funnel_performance")
 
 
 def fct_pos_weekly(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Publish weekly sales with resolved products and the promotions that cover each week."""
-    return publish(spark, source, output_dir, "fct_pos_weekly")
+    return _publish(spark, source, output_dir, "fct_pos_weekly")
 
 
 def fct_pos_baseline(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish all baseline variants with resolved products, marking the preferred method."""
-    return publish(spark, source, output_dir, "fct_pos_baseline")
+    return _publish(spark, source, output_dir, "fct_pos_baseline")
 
 
 def fct_marketing_lift(
@@ -133,7 +122,7 @@ def fct_marketing_lift(
 ) -> DataFrame:
     """Publish sales against the baseline per campaign, retailer and week, with a confidence."""
     warehouse = Warehouse.open(spark, source, baseline_method=baseline_method)
-    return publish(spark, warehouse, output_dir, "fct_marketing_lift")
+    return _publish(spark, warehouse, output_dir, "fct_marketing_lift")
 
 
 def rpt_marketing_effectiveness(
@@ -148,12 +137,23 @@ def rpt_marketing_effectiveness(
     warehouse = Warehouse.open(
         spark, source, baseline_method=baseline_method, attribution_window=attribution_window
     )
-    return publish(spark, warehouse, output_dir, "rpt_marketing_effectiveness")
+    return _publish(spark, warehouse, output_dir, "rpt_marketing_effectiveness")
 
 
 def mart_data_quality_summary(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the count of flagged rows per table and flag, and of lift rows per confidence."""
-    summary = publish(spark, source, output_dir, "mart_data_quality_summary")
+    summary = _publish(spark, source, output_dir, "mart_data_quality_summary")
     return summary.orderBy("source_table", "dq_flag")
+
+
+def _publish(spark: SparkSession, source: Source, output_dir: str | None, *names: str) -> DataFrame:
+    """Store tables in turn, the later ones reading the earlier, and return the last."""
+    warehouse = Warehouse.open(spark, source)
+    require_inputs(spark, warehouse.input_dir, set().union(*map(warehouse.inputs_read, names)))
+    store = TableStore(spark, output_dir)
+    for name in names:
+        stored = store.replace(name, warehouse.compute(name), warehouse.settings_mark(name))
+        warehouse = warehouse.with_rows(name, stored)
+    return present(warehouse[names[-1]])

@@ -17,6 +17,8 @@ from shelflift.operators.keys import RESOLUTION_METHODS
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.sources.store import TableStore
 
+TEST_RESULTS = "data_test_results"
+
 # The canonical values that each governed column is expected to hold.
 PRODUCT_STATUSES = ("Active", "Discontinued", "Inactive")
 RETAILER_TIERS = ("Tier 1", "Tier 2", "Tier 3")
