@@ -27,8 +27,8 @@ from shelflift.streaming import advertising, sales
 from shelflift.streaming.runner import Landing
 
 STREAMS = {
-    "spend": advertising.follow_weekly_spend,
-    "funnel": advertising.follow_weekly_funnel,
+    "spend": advertising.follow_spend,
+    "funnel": advertising.follow_funnel,
     "impressions": advertising.follow_impression_gaps,
     "lift": sales.follow_lift,
     "faults": sales.follow_sales_faults,

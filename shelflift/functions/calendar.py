@@ -8,7 +8,7 @@ from shelflift.functions.logic import Expression, column, flag
 
 def calendar_week(day: Expression) -> Column:
     """The Monday on or before the day. Retail sales use these weeks."""
-    return F.date_sub(column(day), F.weekday(column(day)))
+    return F.trunc(column(day), "week")
 
 
 def report_week(day: Expression) -> Column:

@@ -1,9 +1,10 @@
-"""Changing some rows of a table that is stored by month.
+"""Changing some days of a table that is stored by month.
 
 Only the months that hold a touched day are read and rewritten, in one commit. Repeating a change
 leaves the same rows.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflift.functions.logic import Expression, column
-from shelflift.operators.joins import attach
 from shelflift.operators.reshape import union_all
 from shelflift.sources.store import UNDATED, Marks, TableStore
 
+MAX_PIECES = 32
+
 
 @dataclass(frozen=True)
 class Days:
@@ -62,15 +64,15 @@ def replace_days(
     store.replace_months(table, rows, day, days.months, marks)
 
 
-def replace_keys(
-    store: TableStore, table: str, keys: DataFrame, rows: DataFrame, day: str, days: Days
-) -> None:
-    """Delete the stored rows that match ``keys``, and add ``rows``.
+def append_days(store: TableStore, table: str, rows: DataFrame, day: str, marks: Marks) -> None:
+    """Add rows, unless the table already carries the marks.
 
-    Args:
-        days: Every date that a deleted or an added row can have.
+    Stored files are rewritten only for months that many appends have left in many pieces.
     """
-    if store.has(table):
-        stored = store.read(table, days.months)
-        rows = union_all([attach(stored, keys, keys.columns, "anti", nulls_match=True), rows])
-    store.replace_months(table, rows, day, days.months)
+    if store.has(table, marks):
+        return
+    pieces = Counter(store.latest(table).months)
+    fragmented = [month for month, count in pieces.items() if count >= MAX_PIECES]
+    if fragmented:
+        rows = union_all([store.read(table, fragmented), rows])
+    store.replace_months(table, rows, day, fragmented, marks)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.incremental.sales import WEEK, reported_weeks
-from shelflift.incremental.upsert import Days, replace_days
+from shelflift.incremental.days import Days, replace_days
 from shelflift.models.lift import LIFT_GRAIN
 from shelflift.operators.reshape import present, union_all
 from shelflift.plans.warehouse import Source, Warehouse

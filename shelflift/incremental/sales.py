@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflift.functions.parsing import to_date
-from shelflift.incremental.upsert import Days
+from shelflift.incremental.days import Days
 from shelflift.models.sales import REPORT_KEY, choose_sales
 from shelflift.operators.joins import attach
 from shelflift.operators.reshape import union_all
 from shelflift.plans.warehouse import Warehouse
-from shelflift.sources.store import Marks, TableStore
+from shelflift.sources.store import TableStore
 
 STAGED_SALES = "stg_pos_weekly"
 WEEK = "week_start_date"
@@ -26,35 +26,27 @@ def merge_delivery(
     Afterwards the table equals a full build from all deliveries so far, in whatever order they came
     and however late. The id is recorded in the same commit as the rows, so a stopped run can simply
     offer every delivery again. Returns whether this one was new.
-    """
-    applied = {f"delivery {delivery_id}": "merged"}
-    if store.has(STAGED_SALES, applied):
-        return False
-    merge_sales(warehouse, store, delivery, reported_weeks(delivery), applied)
-    return True
-
-
-def reported_weeks(delivery: DataFrame) -> Days:
-    """The weeks that raw sales rows are about."""
-    return Days.of(delivery.select(WEEK).distinct(), to_date(WEEK))
-
 
-def merge_sales(
-    warehouse: Warehouse, store: TableStore, delivery: DataFrame, weeks: Days, marks: Marks
-) -> None:
-    """Let new raw rows compete with the stored rows of the same retailer, product key and week.
-
-    Each stored row keeps the raw row that it came from in ``_source_row``, so the contest follows
-    the very rule of a full build. Stored rows without a rival are carried over untouched.
+    Each stored row keeps the raw row that it came from in ``_source_row``, so it competes with new
+    rows by the very rule of a full build. Rows without a new rival are carried over as they are.
     """
+    marks = {f"delivery {delivery_id}": "merged", **warehouse.settings_mark(STAGED_SALES)}
+    if store.has(STAGED_SALES, marks):
+        return False
+    months = reported_weeks(delivery).months
     rivals, carried_over = [delivery], []
     if store.has(STAGED_SALES):
-        stored = store.read(STAGED_SALES, weeks.months)
+        stored = store.read(STAGED_SALES, months)
         keys = delivery.selectExpr(*REPORT_KEY).toDF("retailer", "product", "week").distinct()
         on = dict(zip(_STORED_KEY, keys.columns))
-        rivals.insert(0, attach(stored, keys, on, "semi", nulls_match=True).select("_source_row.*"))
+        rivals.append(attach(stored, keys, on, "semi", nulls_match=True).select("_source_row.*"))
         carried_over.append(attach(stored, keys, on, "anti", nulls_match=True))
     chosen = choose_sales(union_all(rivals)).withColumn("_source_row", F.struct(*delivery.columns))
     staged = warehouse.with_rows("chosen_sales", chosen)[STAGED_SALES]
-    marks = {**marks, **warehouse.settings_mark(STAGED_SALES)}
-    store.replace_months(STAGED_SALES, union_all([*carried_over, staged]), WEEK, weeks.months, marks)
+    store.replace_months(STAGED_SALES, union_all([staged, *carried_over]), WEEK, months, marks)
+    return True
+
+
+def reported_weeks(delivery: DataFrame) -> Days:
+    """The weeks that raw sales rows are about."""
+    return Days.of(delivery.select(WEEK).distinct(), to_date(WEEK))

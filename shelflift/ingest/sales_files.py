@@ -9,6 +9,7 @@ from shelflift.functions.calendar import year_month
 from shelflift.functions.metrics import sums
 from shelflift.functions.parsing import parsed
 from shelflift.operators.reshape import present
+from shelflift.session import in_parallel
 from shelflift.sources.csv import READ_OPTIONS
 from shelflift.sources.schemas import INPUT_SCHEMAS, SALES_FEED
 from shelflift.sources.store import TableStore
@@ -40,11 +41,14 @@ def ingest_sales_files(
     is_sound = F.expr("malformed_line IS NULL AND loaded_at IS NOT NULL")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        loaded = {"ingest": f"batch {batch_id}"}
         order = {"load_batch": F.lit(batch_id), "load_position": F.monotonically_increasing_id()}
-        sound = batch.where(is_sound).drop("malformed_line")
-        store.append(SALES_FEED, sound.withColumns(order), loaded)
-        store.append(MALFORMED_LINES, batch.where(~is_sound), loaded)
+        tables = {
+            SALES_FEED: batch.where(is_sound).drop("malformed_line").withColumns(order),
+            MALFORMED_LINES: batch.where(~is_sound),
+        }
+        # Parsing the files for each table takes less time than caching the parsed text.
+        loaded = {"batch": str(batch_id)}
+        in_parallel(spark, lambda table: store.append(table, tables[table], loaded), tables)
 
     return start_stream("sales_file_ingest", lines, apply, landing, store)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from shelflift.functions.logic import flag
 from shelflift.functions.metrics import absolute_lift, lift_confidence, relative_lift
-from shelflift.models.sales import LISTING
+from shelflift.models.campaigns import FLIGHT
+from shelflift.models.sales import LISTING, sales_during
 from shelflift.operators.intervals import Period, interval_join
 from shelflift.operators.joins import attach
 
@@ -24,6 +25,13 @@ _SHELF = ("is_confirmed_promo_week", "is_oos", "is_low_stock", "promo_type", "ex
 _ORPHAN_FLAGS = ("dq_orphaned_retailer_id", "dq_orphaned_product_key")
 
 
+def advertised_feed(feed: DataFrame, campaigns: DataFrame, products: DataFrame) -> DataFrame:
+    """The raw sales rows that may be exposed to a campaign, under either form of product key."""
+    flights = attach(campaigns.select("product_id", *FLIGHT), products, ["product_id"], "inner")
+    keyed = flights.selectExpr(*FLIGHT, "explode(array(upper(product_id), sku)) AS folded_key")
+    return sales_during(feed, keyed.distinct(), {"upper(product_key)": "folded_key"}, FLIGHT)
+
+
 def exposed_weeks(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Pair each sales row, returns aside, with every campaign that ran for its product.
 

@@ -16,7 +16,7 @@ from shelflift.functions.parsing import parsed
 from shelflift.models.mappings import GOVERNED_COLUMNS
 from shelflift.operators.dedupe import keep_first
 from shelflift.operators.joins import attach
-from shelflift.operators.taxonomy import normalize
+from shelflift.operators.taxonomy import normalize, raw_spellings
 from shelflift.sources.schemas import PERFORMANCE_FEED
 
 COUNTS = (
@@ -47,7 +47,8 @@ def stage_performance(
             numbers=["spend", "revenue_attributed"], whole_numbers=COUNTS, dates=["activity_date"]
         )
     )
-    return normalize(typed, taxonomy, GOVERNED_COLUMNS[PERFORMANCE_FEED]).select(
+    governed = GOVERNED_COLUMNS[PERFORMANCE_FEED]
+    return normalize(typed, taxonomy, governed).select(
         "performance_id",
         "campaign_id",
         "platform",
@@ -60,6 +61,7 @@ def stage_performance(
         flag("copies > 1").alias("dq_duplicate_record"),
         flag("spend IS NULL").alias("dq_null_spend"),
         F.col("loaded_at").alias("_loaded_at"),
+        raw_spellings(governed),
     )
 
 

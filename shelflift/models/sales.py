@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflift.functions.calendar import is_monday
 from shelflift.functions.logic import flag
 from shelflift.functions.metrics import ratio
-from shelflift.functions.parsing import parsed, to_number, to_yes_no
+from shelflift.functions.parsing import parsed, to_date, to_number, to_yes_no
 from shelflift.functions.text import is_sku
 from shelflift.models.mappings import GOVERNED_COLUMNS
 from shelflift.models.products import attach_product
@@ -18,10 +18,11 @@ from shelflift.models.promotions import (
 )
 from shelflift.models.retailers import flag_unknown_retailers
 from shelflift.operators.dedupe import keep_first
-from shelflift.operators.intervals import interval_join, trim_overlaps
+from shelflift.operators.intervals import Period, interval_join, trim_overlaps
+from shelflift.operators.joins import Keys
 from shelflift.operators.keys import flag_orphans, resolve_products
 from shelflift.operators.reshape import audit_columns
-from shelflift.operators.taxonomy import normalize
+from shelflift.operators.taxonomy import normalize, raw_spellings
 from shelflift.sources.schemas import SALES_FEED
 
 # What makes two raw rows reports of the same week, as expressions over the raw text.
@@ -47,6 +48,22 @@ def choose_sales(feed: DataFrame) -> DataFrame:
     return chosen.drop("retailer_key")
 
 
+def sales_during(feed: DataFrame, periods: DataFrame, on: Keys, period: Period) -> DataFrame:
+    """The raw rows whose week lies in a period of their key, to spare staging all the others.
+
+    The keys must follow from ``REPORT_KEY``. Rows that compete then stay or go together, so staging
+    what is left gives the same rows as staging everything and filtering afterwards.
+    """
+    dated = feed.withColumn("week", to_date("week_start_date"))
+    return interval_join(dated, periods, on, "week", period, "semi").drop("week")
+
+
+def promoted_feed(feed: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The raw rows that a promotion may cover."""
+    periods = promotions.select(*PROMO_KEY, *PROMO_PERIOD).distinct()
+    return sales_during(feed, periods, dict(zip(REPORT_KEY, PROMO_KEY)), PROMO_PERIOD)
+
+
 def check_sales(rows: DataFrame, raw_products: DataFrame, raw_retailers: DataFrame) -> DataFrame:
     """Type raw sales rows, and flag the problems that show in a single row."""
     typed = rows.withColumns(
@@ -77,7 +94,8 @@ def stage_sales(
     """Type, standardize and flag the chosen rows. Returns and orphans stay."""
     checked = check_sales(chosen, raw_products, raw_retailers)
     checked = checked.withColumn("dq_duplicate_grain", flag("copies > 1"))
-    return normalize(checked, taxonomy, GOVERNED_COLUMNS[SALES_FEED]).select(
+    governed = GOVERNED_COLUMNS[SALES_FEED]
+    return normalize(checked, taxonomy, governed).select(
         "pos_id",
         "retailer_id",
         "product_key",
@@ -93,6 +111,7 @@ def stage_sales(
         "is_return_adjustment",
         *QUALITY_FLAGS,
         F.col("loaded_at").alias("_loaded_at"),
+        raw_spellings(governed),
         *audit_columns(chosen),
     )
 

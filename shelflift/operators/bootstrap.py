@@ -41,6 +41,8 @@ def bootstrap_ratio(
     interval = _resampler(coverage, resamples)(F.xxhash64(group), "pairs.a", "pairs.b")
     return (
         groups.where(F.col("units") >= min_units)
+        # These rows are small but costly, so spread them by cores instead of by size.
+        .repartition(units.sparkSession.sparkContext.defaultParallelism, group)
         .withColumn("interval", interval)
         .select(group, "units", "ratio", "interval.*")
     )

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflift.operators.joins import attach
+from shelflift.operators.joins import attach, key_pairs
 from shelflift.session import materialize
 
 
@@ -48,7 +48,7 @@ def follow_chains(steps: DataFrame, groups: Sequence[str], source: str, target:
         steps: At most one step per group and source, without nulls.
     """
     moving = steps.where(f"{source} <> {target}").selectExpr(*groups, source, "true AS _moves")
-    next_step = {**{name: name for name in groups}, "final_value": source}
+    next_step = {**key_pairs(groups), "final_value": source}
     started = steps.withColumns(
         {"final_value": F.col(target), "hops": F.expr(f"bigint({source} <> {target})")}
     )

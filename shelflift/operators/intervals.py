@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelflift.functions.logic import flag
 from shelflift.operators.dedupe import keep_first
-from shelflift.operators.joins import attach
+from shelflift.operators.joins import Keys, attach, key_pairs
 
 SLOT_DAYS = 28
 SLOT_COUNT = 64
@@ -27,7 +27,7 @@ class Period(NamedTuple):
 def interval_join(
     rows: DataFrame,
     periods: DataFrame,
-    on: Sequence[str],
+    on: Keys,
     day: str,
     period: Period,
     how: str = "inner",
@@ -45,7 +45,7 @@ def interval_join(
         .withColumn("_slot", slots)
         .withColumn("_slot", F.expr(f"pmod(_slot, {SLOT_COUNT})"))
     )
-    keys = {**{name: name for name in on}, f"pmod({_slot(day)}, {SLOT_COUNT})": "_slot"}
+    keys = {**key_pairs(on), f"pmod({_slot(day)}, {SLOT_COUNT})": "_slot"}
     contains = f"{day} >= {period.start} AND {day} <= {period.end}"
     return attach(rows, slotted_periods, keys, how, where=contains)
 

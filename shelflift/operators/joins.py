@@ -5,11 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Key columns that both sides have, or a mapping from left expressions to right key columns.
+Keys = Sequence[str] | Mapping[str, str]
+
+
+def key_pairs(on: Keys) -> dict[str, str]:
+    """Join keys in their mapping form."""
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+
 
 def attach(
     rows: DataFrame,
     table: DataFrame,
-    on: Sequence[str] | Mapping[str, str],
+    on: Keys,
     how: str = "left",
     *,
     nulls_match: bool = False,
@@ -21,13 +29,11 @@ def attach(
     shuffles both and splits the partitions of hot keys.
 
     Args:
-        on: Key columns that both sides have, or a mapping from expressions over ``rows`` to key
-            columns of ``table``.
         how: ``left``, ``inner``, ``semi`` or ``anti``.
         nulls_match: Let a null key match a null key.
         where: A further SQL condition on a pair of rows.
     """
-    keys = on if isinstance(on, Mapping) else {name: name for name in on}
+    keys = key_pairs(on)
     hidden = {name: f"_joined_{name}" for name in keys.values()}
     equals = "<=>" if nulls_match else "="
     conditions = [f"{left} {equals} {hidden[right]}" for left, right in keys.items()]

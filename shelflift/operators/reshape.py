@@ -20,14 +20,16 @@ def count_values(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> Dat
     Args:
         by: Columns to split the counts by. All other columns are counted and must be text.
     """
-    cells = union_all(
-        rows.unpivot(list(by), None, "column_name", "raw_value").withColumn(
-            "source_table", F.lit(name)
-        )
-        for name, rows in tables.items()
-    )
-    counts = cells.groupBy("source_table", "column_name", "raw_value", *by)
-    return counts.agg(F.count("*").alias("row_count"))
+    # Until they are counted, cells carry the number of their column in place of two names.
+    numbered, cells = [], []
+    for table, rows in tables.items():
+        names = [name for name in rows.columns if name not in by]
+        pairs = ", ".join(f"{number}, {name}" for number, name in enumerate(names, len(numbered)))
+        cells.append(rows.selectExpr(f"stack({len(names)}, {pairs}) AS (number, raw_value)", *by))
+        numbered += [f"('{table}' AS source_table, '{name}' AS column_name)" for name in names]
+    counts = union_all(cells).groupBy("number", "raw_value", *by).agg(F.count("*").alias("row_count"))
+    named = counts.withColumn("names", F.expr(f"array({', '.join(numbered)})[number]"))
+    return named.select("names.*", "raw_value", *by, "row_count")
 
 
 def constant_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

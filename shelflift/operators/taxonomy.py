@@ -52,6 +52,11 @@ def normalize(rows: DataFrame, taxonomy: DataFrame, columns: Sequence[str]) -> D
     return rows
 
 
+def raw_spellings(columns: Sequence[str]) -> Column:
+    """After ``normalize``: the audit column ``_raw``, with each column's text as it came."""
+    return F.expr(f"struct({', '.join(f'{name}_raw AS {name}' for name in columns)}) AS _raw")
+
+
 def normalize_values(values: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Add ``normalized_value`` and ``is_mapped`` to rows of ``column_name`` and ``raw_value``."""
     keys = {"column_name": "taxonomy_type", "raw_value": "raw_value"}

@@ -29,10 +29,16 @@ SUPPLEMENT = "reviewed_supplement"
 
 @dataclass(frozen=True)
 class Model:
-    """A function and the relations to pass to it. A function without inputs gets the session."""
+    """A function and the relations to pass to it. A function without inputs gets the session.
+
+    Attributes:
+        sales_subset: A view with the only raw sales rows that can affect the model. It stands in
+            for the whole feed when the staged sales are not stored.
+    """
 
     function: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    sales_subset: str | None = None
 
     @property
     def settings(self) -> list[str]:
@@ -40,8 +46,8 @@ class Model:
         return inspect.getfullargspec(self.function).kwonlyargs
 
 
-def _model(function: Callable[..., DataFrame], *inputs: str) -> Model:
-    return Model(function, inputs)
+def _model(function: Callable[..., DataFrame], *inputs: str, **options) -> Model:
+    return Model(function, inputs, **options)
 
 
 def _same_as(name: str) -> Model:
@@ -127,7 +133,11 @@ VIEWS = {
     "weekly_campaign_spend": _model(performance.weekly_spend, "standard_performance"),
     "weekly_campaign_funnel": _model(funnel.weekly_funnel, "int_funnel_event_mapping"),
     "baseline_selection": _model(baselines.select_baselines, "fct_pos_baseline"),
-    "campaign_pos_weeks": _model(lift.exposed_weeks, "fct_pos_weekly", "dim_campaign"),
+    "promoted_feed": _model(sales.promoted_feed, SALES_FEED, "stg_promo_calendar"),
+    "advertised_feed": _model(lift.advertised_feed, SALES_FEED, "dim_campaign", "stg_products"),
+    "campaign_pos_weeks": _model(
+        lift.exposed_weeks, "fct_pos_weekly", "dim_campaign", sales_subset="advertised_feed"
+    ),
     "pos_weekly_demand": _model(
         sales.weekly_demand, "stg_pos_weekly", "stg_promo_calendar", "stg_products"
     ),

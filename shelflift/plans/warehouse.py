@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelflift.plans.catalog import MODELS, SUPPLEMENT, TABLE_LAYERS, lineage, relevant_settings
 from shelflift.settings import Settings
 from shelflift.sources.inputs import read_input
-from shelflift.sources.schemas import INPUT_SCHEMAS
+from shelflift.sources.schemas import INPUT_SCHEMAS, SALES_FEED
 from shelflift.sources.store import TableStore
 
 
@@ -48,7 +48,27 @@ class Warehouse:
 
     def with_rows(self, name: str, rows: DataFrame) -> Self:
         """This warehouse, with other rows in place of one relation."""
-        return dataclasses.replace(self, overrides={**self.overrides, name: rows})
+        changed = dataclasses.replace(self, overrides={**self.overrides, name: rows})
+        changed._plans.update({n: plan for n, plan in self._plans.items() if name not in lineage(n)})
+        return changed
+
+    def with_sales_subset(self, view: str) -> Self:
+        """For a job that no other sales affect: stage only the raw rows of a view, if any."""
+        staged = "stg_pos_weekly"
+        if self.is_stored(staged) or staged in self.overrides:
+            return self
+        return self.with_rows(SALES_FEED, self[view])
+
+    def with_pinned(self, *names: str) -> Self:
+        """This warehouse, with relations that a job reads repeatedly computed once beforehand.
+
+        They are written to the shared folder, unless they are stored already.
+        """
+        plans = {name: self[name] for name in names if not self.is_stored(name)}
+        warehouse = self
+        for name, rows in TableStore(self.spark).replace_all(plans).items():
+            warehouse = warehouse.with_rows(name, rows)
+        return warehouse
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._plans:
@@ -58,7 +78,8 @@ class Warehouse:
     def compute(self, name: str) -> DataFrame:
         """The plan that makes a model from its inputs, even if the model itself is stored."""
         model = MODELS[name]
-        inputs = [self[source] for source in model.inputs] or [self.spark]
+        warehouse = self.with_sales_subset(model.sales_subset) if model.sales_subset else self
+        inputs = [warehouse[source] for source in model.inputs] or [self.spark]
         settings = {setting: getattr(self.settings, setting) for setting in model.settings}
         return model.function(*inputs, **settings)
 

@@ -14,6 +14,7 @@ from shelflift.operators.checks import (
     run_checks,
 )
 from shelflift.operators.keys import RESOLUTION_METHODS
+from shelflift.plans.catalog import TAXONOMY
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.sources.store import TableStore
 
@@ -83,6 +84,7 @@ def staging_data_tests(
 def mart_data_tests(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Run the 27 tests of the layers above staging, and store and return the status of each."""
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
+    warehouse = warehouse.with_pinned("stg_pos_weekly", "stg_products", "dim_campaign", TAXONOMY)
     return store_test_results(warehouse, MART_CHECKS, store, "mart_test_results")
 
 

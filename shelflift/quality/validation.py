@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.calendar import is_monday
-from shelflift.functions.logic import first_match, only_if
+from shelflift.functions.logic import first_match
 from shelflift.functions.parsing import is_blank, to_date, to_number
 from shelflift.operators.joins import attach
 from shelflift.operators.reshape import union_all
 from shelflift.plans.warehouse import Source, Warehouse
-from shelflift.session import in_parallel
 from shelflift.sources.inputs import require_inputs
 from shelflift.sources.schemas import EVENT_FEED, PERFORMANCE_FEED, SALES_FEED
 from shelflift.sources.store import TableStore
@@ -82,19 +81,15 @@ def source_contract_validation(
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
     require_inputs(spark, warehouse.input_dir, AGREED_FIELDS)
-
-    def split(feed: str) -> DataFrame:
-        judged = judge(warehouse[feed], AGREED_FIELDS[feed])
-        accepted = judged.where("size(broken_rules) = 0").drop("broken_rules")
-        store.replace(f"{feed}_accepted", accepted)
-        quarantined = store.replace(f"{feed}_quarantined", judged.where("size(broken_rules) > 0"))
-        return quarantined.select(F.lit(feed).alias("source_table"), F.inline("broken_rules"))
-
-    failures = (
-        union_all(in_parallel(spark, split, AGREED_FIELDS))
-        .groupBy("source_table", "column_name", "rule")
-        .agg(F.count("*").alias("failed_rows"))
+    tables = {}
+    for feed, fields in AGREED_FIELDS.items():
+        tables[f"{feed}_accepted"], tables[f"{feed}_quarantined"] = split(warehouse[feed], fields)
+    stored = store.replace_all(tables)
+    broken = union_all(
+        stored[f"{feed}_quarantined"].selectExpr(f"'{feed}' AS source_table", "inline(broken_rules)")
+        for feed in AGREED_FIELDS
     )
+    failures = broken.groupBy(*broken.columns).agg(F.count("*").alias("failed_rows"))
     rows = union_all(warehouse[feed].select(F.lit(feed).alias("feed")) for feed in AGREED_FIELDS)
     return (
         attach(failures, rows.groupBy("feed").count(), {"source_table": "feed"})
@@ -103,15 +98,13 @@ def source_contract_validation(
     )
 
 
-def judge(rows: DataFrame, fields: dict[str, Callable[[str], Rules]]) -> DataFrame:
-    """Add ``broken_rules``: for each field that breaks any of its rules, the first one."""
-    verdicts = {f"_{name}": first_match(rules(name)) for name, rules in fields.items()}
-    broken = [
-        only_if(f"_{name} IS NOT NULL", f"('{name}' AS column_name, _{name} AS rule)")
-        for name in fields
+def split(rows: DataFrame, fields: dict[str, Callable[[str], Rules]]) -> tuple[DataFrame, DataFrame]:
+    """The rows that break no rule, and the others with ``broken_rules``: each field's first."""
+    verdicts = {name: first_match(rules(name)) for name, rules in fields.items()}
+    is_sound = F.coalesce(*verdicts.values()).isNull()
+    findings = [
+        F.struct(F.lit(name).alias("column_name"), verdict.alias("rule"))
+        for name, verdict in verdicts.items()
     ]
-    return (
-        rows.withColumns(verdicts)
-        .withColumn("broken_rules", F.array_compact(F.array(*broken)))
-        .drop(*verdicts)
-    )
+    broken = F.filter(F.array(*findings), lambda finding: finding["rule"].isNotNull())
+    return rows.where(is_sound), rows.where(~is_sound).withColumn("broken_rules", broken)

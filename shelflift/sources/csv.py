@@ -17,6 +17,7 @@ DIALECT = {
 READ_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder of files in this dialect."""
-    rows.write.options(**DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Write rows to a new folder of files in this dialect. 0 leaves the size of a file open."""
+    writer = rows.write.options(**DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflift.functions.calendar import year_month
-from shelflift.session import new_run_folder
+from shelflift.session import in_parallel, new_run_folder
 from shelflift.sources.files import Folder
 
 UNDATED = "undated"
@@ -45,6 +45,11 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     marks: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def months(self) -> list[str]:
+        """The month of each folder, for a table that is stored by month."""
+        return [_month_of(folder) for folder in self.folders]
+
 
 class TableStore:
     """The tables under one root folder. Without a root, a new one in the shared folder is used."""
@@ -89,6 +94,11 @@ class TableStore:
         self._commit(table, previous, rows, [self._write(table, rows)], marks)
         return self.read(table)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables side by side, each in a commit of its own, and return them."""
+        stored = in_parallel(self.spark, lambda table: self.replace(table, tables[table]), tables)
+        return dict(zip(tables, stored))
+
     def append(self, table: str, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows to the table, unless it already carries the given marks."""
         if marks and self.has(table, marks):

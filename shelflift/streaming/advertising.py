@@ -1,9 +1,4 @@
-"""Weekly spend, weekly funnel and their reconciliation, kept current as the ad feeds arrive.
-
-Each job stores the records that currently count, and recomputes the totals of the touched days
-from them with the batch models. A late or superseded record thus corrects its week, and totals
-never drift from what a full build gives.
-"""
+"""Weekly spend, weekly funnel and their reconciliation, kept current as the ad feeds arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelflift.functions.calendar import ad_week
 from shelflift.functions.logic import first_match
-from shelflift.functions.metrics import AD_MEASURES, sums
+from shelflift.functions.metrics import AD_MEASURES
 from shelflift.functions.parsing import to_date
-from shelflift.incremental.upsert import Days, read_days, replace_days, replace_keys
 from shelflift.models.funnel import WEEKLY_TOTALS, weekly_funnel
 from shelflift.models.performance import choose_performance, weekly_spend
 from shelflift.operators.joins import attach
@@ -21,63 +15,53 @@ from shelflift.operators.reshape import union_all
 from shelflift.plans.warehouse import Warehouse
 from shelflift.sources.schemas import EVENT_FEED, PERFORMANCE_FEED
 from shelflift.sources.store import TableStore
-from shelflift.streaming.runner import Landing, start_stream
+from shelflift.streaming.runner import Landing, LiveTotals, start_stream
 
 WEEKLY_SPEND = "live_weekly_spend"
 WEEKLY_FUNNEL = "live_weekly_funnel"
 UNMAPPED_EVENTS = "live_unmapped_events"
 RECONCILIATION = "live_impression_reconciliation"
 
-_WEEK = "week_start_date"
-_DAY = "activity_date"
-
 
-def follow_weekly_spend(warehouse: Warehouse, landing: Landing, store: TableStore) -> StreamingQuery:
+def follow_spend(warehouse: Warehouse, landing: Landing, store: TableStore) -> StreamingQuery:
     """Keep ``live_weekly_spend`` current, counting the first loaded copy of each record only."""
-    records, monday_ad_weeks = f"{WEEKLY_SPEND}_records", warehouse.settings.monday_ad_weeks
+    monday_ad_weeks = warehouse.settings.monday_ad_weeks
 
-    def apply(chosen: DataFrame, _: int) -> None:
-        week = ad_week(_DAY, monday_ad_weeks)
-        weeks = Days.of(chosen.select(F.explode("days_seen").alias(_DAY)), week)
-        counted = _standard_rows(warehouse, chosen).select(
-            "performance_id", "campaign_id", _DAY, week.alias(_WEEK), *AD_MEASURES
-        )
-        replace_keys(store, records, chosen.select("performance_id"), counted, _WEEK, weeks)
-        current = read_days(store, records, _WEEK, weeks)
-        totals = weekly_spend(current, monday_ad_weeks=monday_ad_weeks)
-        replace_days(store, WEEKLY_SPEND, totals, _WEEK, weeks)
+    def summarize(log: DataFrame) -> DataFrame:
+        return weekly_spend(_standing_entries(log), monday_ad_weeks=monday_ad_weeks)
+
+    week = ad_week("activity_date", monday_ad_weeks)
+    totals = LiveTotals(store, WEEKLY_SPEND, "week_start_date", week, summarize)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        chosen = _evaluate_once(batch, totals)
+        totals.add(_performance_entries(warehouse, chosen, batch_id), batch_id)
 
-    changes = _chosen_performance(warehouse, landing)
-    return start_stream(WEEKLY_SPEND, changes, apply, landing, store, "update")
+    winners = _chosen_performance(warehouse, landing)
+    return start_stream(WEEKLY_SPEND, winners, apply, landing, store, "update")
 
 
-def follow_weekly_funnel(warehouse: Warehouse, landing: Landing, store: TableStore) -> StreamingQuery:
+def follow_funnel(warehouse: Warehouse, landing: Landing, store: TableStore) -> StreamingQuery:
     """Keep ``live_weekly_funnel`` current, counting each event once however often it is delivered.
 
-    Events without a mapping also go, once each, to ``live_unmapped_events`` for review. A copy of
-    an event has the date of the original, so only that month needs searching for it.
+    A copy of an event has the date of the original, so the two meet when their week is added up and
+    no list of all event ids is needed. Events without a mapping also go, once each, to
+    ``live_unmapped_events`` for review.
     """
-    records, monday_ad_weeks = f"{WEEKLY_FUNNEL}_records", warehouse.settings.monday_ad_weeks
+    monday_ad_weeks = warehouse.settings.monday_ad_weeks
     columns = {**WEEKLY_TOTALS, "weekly_unmapped_events": "canonical_stage IS NULL"}
+    counted = ["campaign_id", "event_date", "canonical_stage", "canonical_event_type", "event_count"]
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def summarize(log: DataFrame) -> DataFrame:
+        return weekly_funnel(log.distinct(), columns, monday_ad_weeks=monday_ad_weeks)
+
+    week = ad_week("event_date", monday_ad_weeks)
+    totals = LiveTotals(store, WEEKLY_FUNNEL, "week_start_date", week, summarize)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
         events = _mapped_events(warehouse, batch)
-        counted = events.select(
-            "event_id",
-            "campaign_id",
-            "event_date",
-            ad_week("event_date", monday_ad_weeks).alias(_WEEK),
-            "canonical_stage",
-            "canonical_event_type",
-            "event_count",
-        ).distinct()
-        weeks = Days.of(batch, ad_week(to_date("event_date"), monday_ad_weeks))
-        replace_keys(store, records, batch.select("event_id").distinct(), counted, _WEEK, weeks)
-        current = read_days(store, records, _WEEK, weeks)
-        totals = weekly_funnel(current, columns, monday_ad_weeks=monday_ad_weeks)
-        replace_days(store, WEEKLY_FUNNEL, totals, _WEEK, weeks)
-
-        unmapped = events.where("dq_unmapped_event = 1").dropDuplicates(["event_id"])
+        totals.add(events.select("event_id", *counted), batch_id)
+        unmapped = events.where("dq_unmapped_event = 1").distinct()
         if store.has(UNMAPPED_EVENTS):
             unmapped = attach(unmapped, store.read(UNMAPPED_EVENTS), ["event_id"], "anti")
         store.append(UNMAPPED_EVENTS, unmapped)
@@ -94,38 +78,21 @@ def follow_impression_gaps(
     A day is a ``match`` if they differ by at most ``tolerance`` of the performance feed's count.
     Until the other feed reports it, a day is ``performance_only`` or ``funnel_only``.
     """
-    records, sides = f"{RECONCILIATION}_records", ["performance_impressions", "funnel_impressions"]
-    gap = "abs(funnel_impressions - performance_impressions)"
-    status = first_match(
-        {
-            "performance_only": "funnel_impressions IS NULL",
-            "funnel_only": "performance_impressions IS NULL",
-            "match": f"{gap} <= {tolerance} * abs(performance_impressions)",
-        },
-        otherwise="mismatch",
-    )
 
-    def apply(batch: DataFrame, _: int) -> None:
+    def summarize(log: DataFrame) -> DataFrame:
+        return _reconcile(_standing_entries(log).distinct(), tolerance)
+
+    totals = LiveTotals(store, RECONCILIATION, "activity_date", F.col("activity_date"), summarize)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = _evaluate_once(batch, totals)
         chosen = batch.where("performance IS NOT NULL").select("performance.*")
-        events = batch.where("event IS NOT NULL").select("event.*")
-        delivered = _standard_rows(warehouse, chosen).selectExpr(
-            "performance_id", "campaign_id", _DAY, "impressions AS performance_impressions"
+        events = _mapped_events(warehouse, batch.where("event IS NOT NULL").select("event.*"))
+        shown = events.where("canonical_event_type = 'impression'").selectExpr(
+            "event_id", "campaign_id", "event_date AS activity_date", "event_count"
         )
-        shown = (
-            _mapped_events(warehouse, events)
-            .where("canonical_event_type = 'impression'")
-            .selectExpr(
-                "event_id", "campaign_id", f"event_date AS {_DAY}", "event_count AS funnel_impressions"
-            )
-            .distinct()
-        )
-        counted = union_all([delivered, shown]).dropna(subset=_DAY).dropna("all", subset=sides)
-        keys = batch.select("performance.performance_id", "event.event_id").distinct()
-        dates = F.coalesce("performance.days_seen", F.array(to_date("event.event_date")))
-        days = Days.of(batch, F.explode(dates))
-        replace_keys(store, records, keys, counted, _DAY, days)
-        totals = read_days(store, records, _DAY, days).groupBy("campaign_id", _DAY).agg(*sums(sides))
-        replace_days(store, RECONCILIATION, totals.withColumn("status", status), _DAY, days)
+        entries = union_all([_performance_entries(warehouse, chosen, batch_id), shown])
+        totals.add(entries.where("activity_date IS NOT NULL"), batch_id)
 
     both_feeds = union_all(
         [
@@ -136,20 +103,65 @@ def follow_impression_gaps(
     return start_stream(RECONCILIATION, both_feeds, apply, landing, store, "update")
 
 
+def _reconcile(entries: DataFrame, tolerance: float) -> DataFrame:
+    gap = "abs(funnel_impressions - performance_impressions)"
+    status = first_match(
+        {
+            "performance_only": "funnel_impressions IS NULL",
+            "funnel_only": "performance_impressions IS NULL",
+            "match": f"{gap} <= {tolerance} * abs(performance_impressions)",
+        },
+        otherwise="mismatch",
+    )
+    return (
+        entries.where("impressions IS NOT NULL OR event_count IS NOT NULL")
+        .groupBy("campaign_id", "activity_date")
+        .agg(
+            F.sum("impressions").alias("performance_impressions"),
+            F.sum("event_count").alias("funnel_impressions"),
+        )
+        .withColumn("status", status)
+    )
+
+
 def _chosen_performance(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """A stream of each record's winning row, emitted again whenever another copy arrives.
 
     Copies of a record may carry different dates. ``days_seen`` remembers them all, null included,
-    so that the row which a new winner displaces can be found without searching the whole table.
+    so that the entry which a new winner displaces can be found without searching the whole log.
     """
     feed = landing.read(warehouse.spark, PERFORMANCE_FEED)
-    days_seen = F.collect_set(F.struct(to_date(_DAY).alias("day")))["day"]
+    days_seen = F.collect_set(F.struct(to_date("activity_date").alias("day")))["day"]
     return choose_performance(feed, days_seen=days_seen)
 
 
-def _standard_rows(warehouse: Warehouse, chosen: DataFrame) -> DataFrame:
-    return warehouse.with_rows("chosen_performance", chosen)["standard_performance"]
+def _performance_entries(warehouse: Warehouse, chosen: DataFrame, batch_id: int) -> DataFrame:
+    """An entry for each winner that counts, and a withdrawal of what its record logged earlier."""
+    standard = warehouse.with_rows("chosen_performance", chosen)["standard_performance"]
+    entries = standard.selectExpr(
+        "performance_id", "campaign_id", "activity_date", *AD_MEASURES, f"{batch_id}L AS entered_in"
+    )
+    withdrawals = chosen.where("copies > 1").selectExpr(
+        "performance_id", "explode(days_seen) AS activity_date", f"{batch_id}L AS withdrawn_in"
+    )
+    return union_all([entries, withdrawals])
+
+
+def _standing_entries(log: DataFrame) -> DataFrame:
+    """The entries of a log that no later micro-batch has withdrawn."""
+    withdrawals = log.select("performance_id", "withdrawn_in").where("withdrawn_in IS NOT NULL")
+    entries = log.where("withdrawn_in IS NULL").drop("withdrawn_in")
+    is_later = "entered_in < withdrawn_in"
+    return attach(entries, withdrawals, ["performance_id"], "anti", where=is_later).drop("entered_in")
 
 
 def _mapped_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return warehouse.with_rows(EVENT_FEED, events)["int_funnel_event_mapping"]
+
+
+def _evaluate_once(batch: DataFrame, totals: LiveTotals) -> DataFrame:
+    """Store a stateful micro-batch and read it back.
+
+    Each use of the batch itself would update the state again, and run without adaptive execution.
+    """
+    return totals.store.replace(f"{totals.table}_last_batch", batch)

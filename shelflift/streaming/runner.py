@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from shelflift.incremental.days import Days, append_days, read_days, replace_days
 from shelflift.sources.schemas import INPUT_SCHEMAS
 from shelflift.sources.store import TableStore
 
@@ -34,6 +35,34 @@ class Landing:
         return self.reader(spark).schema(INPUT_SCHEMAS[feed]).parquet(f"{self.folder}/{feed}")
 
 
+@dataclass(frozen=True)
+class LiveTotals:
+    """A table of totals per day, and the log of entries behind it, ``<table>_log``.
+
+    The log is only appended to. The totals of the days that a micro-batch touches are computed
+    afresh from it, so they never drift from what a full build gives.
+
+    Attributes:
+        day: The date column of the totals.
+        entry_day: The day of the totals that an entry counts toward.
+        summarize: Turns all entries of some days into the totals of those days.
+    """
+
+    store: TableStore
+    table: str
+    day: str
+    entry_day: Column
+    summarize: Callable[[DataFrame], DataFrame]
+
+    def add(self, entries: DataFrame, batch_id: int) -> None:
+        """Log the entries of a micro-batch, unless that was done before a stop, and update."""
+        log, dated = f"{self.table}_log", entries.withColumn("_day", self.entry_day)
+        days = Days.of(dated, "_day")
+        append_days(self.store, log, dated, "_day", {"batch": str(batch_id)})
+        totals = self.summarize(read_days(self.store, log, "_day", days).drop("_day"))
+        replace_days(self.store, self.table, totals, self.day, days)
+
+
 def start_stream(
     name: str,
     rows: DataFrame,
@@ -45,22 +74,14 @@ def start_stream(
     """Start a job whose checkpoint lives beside the tables that it writes.
 
     Args:
-        apply_batch: Receives each micro-batch, cached, and its number. After a stop it may
-            receive the last one again, so its writes must be repeatable or marked with the number.
+        apply_batch: Receives each micro-batch and its number. After a stop it may receive the last
+            one again, so its writes must be repeatable or marked with the number.
     """
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply_batch(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
         .trigger(**trigger)
-        .foreachBatch(apply_cached)
+        .foreachBatch(apply_batch)
         .start()
     )

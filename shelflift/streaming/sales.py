@@ -6,14 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelflift.functions.logic import flag, only_if
 from shelflift.functions.metrics import IS_CLEAN, IS_CONFOUNDED
-from shelflift.incremental.sales import STAGED_SALES, WEEK, merge_sales, reported_weeks
-from shelflift.incremental.upsert import read_days, replace_days
+from shelflift.functions.parsing import to_date
 from shelflift.models.lift import CAMPAIGN_WEEK
 from shelflift.models.sales import check_sales
 from shelflift.plans.warehouse import Warehouse
 from shelflift.sources.schemas import SALES_FEED
 from shelflift.sources.store import TableStore
-from shelflift.streaming.runner import Landing, start_stream
+from shelflift.streaming.runner import Landing, LiveTotals, start_stream
 
 WEEKLY_LIFT = "live_weekly_lift"
 DAILY_FAULTS = "live_sales_faults"
@@ -24,7 +23,7 @@ FAULTS = {
     "sign_mismatch_rows": "dq_units_sales_sign_mismatch = 1",
     "unreadable_rows": " OR ".join(
         f"{name} IS NULL"
-        for name in ("retailer_id", "product_key", WEEK, "units_sold", "gross_sales")
+        for name in ("retailer_id", "product_key", "week_start_date", "units_sold", "gross_sales")
     ),
 }
 
@@ -32,20 +31,16 @@ FAULTS = {
 def follow_lift(warehouse: Warehouse, landing: Landing, store: TableStore) -> StreamingQuery:
     """Keep ``live_weekly_lift`` current: lift rows and clean lift per campaign and week.
 
-    Each micro-batch is merged into the stored ``stg_pos_weekly``, and the weeks that it touches are
-    measured again. A restated week thereby withdraws what its earlier row had contributed.
+    The weeks that a micro-batch touches are staged and measured again from all their raw rows so
+    far. A restated week thereby withdraws what its earlier row had contributed.
     """
 
-    def apply(delivery: DataFrame, batch_id: int) -> None:
-        weeks, merged = reported_weeks(delivery), {WEEKLY_LIFT: f"batch {batch_id}"}
-        if not store.has(STAGED_SALES, merged):
-            merge_sales(warehouse, store, delivery, weeks, merged)
-        sales = read_days(store, STAGED_SALES, WEEK, weeks)
-        lift = warehouse.with_rows(STAGED_SALES, sales)["fct_marketing_lift"]
-        replace_days(store, WEEKLY_LIFT, weekly_lift(lift), WEEK, weeks)
+    def summarize(log: DataFrame) -> DataFrame:
+        return weekly_lift(warehouse.with_rows(SALES_FEED, log)["fct_marketing_lift"])
 
+    totals = LiveTotals(store, WEEKLY_LIFT, "week_start_date", to_date("week_start_date"), summarize)
     feed = landing.read(warehouse.spark, SALES_FEED)
-    return start_stream(WEEKLY_LIFT, feed, apply, landing, store)
+    return start_stream(WEEKLY_LIFT, feed, totals.add, landing, store)
 
 
 def follow_sales_faults(

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelflift.incremental.upsert import Days, replace_days
+from shelflift.incremental.days import Days, replace_days
 from shelflift.sources.files import Folder
 from shelflift.sources.store import MissingTableError, TableStore
 from tests.compare import values

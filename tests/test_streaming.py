@@ -17,8 +17,8 @@ from tests.inputs import delivery, sale, small_business, write_inputs, write_tab
 from tests.stops import stop_before_commit
 
 JOBS = {
-    "stream_weekly_spend": (advertising.follow_weekly_spend, advertising.WEEKLY_SPEND),
-    "stream_weekly_funnel": (advertising.follow_weekly_funnel, advertising.WEEKLY_FUNNEL),
+    "stream_weekly_spend": (advertising.follow_spend, advertising.WEEKLY_SPEND),
+    "stream_weekly_funnel": (advertising.follow_funnel, advertising.WEEKLY_FUNNEL),
     "stream_spend_funnel_reconciliation": (
         advertising.follow_impression_gaps,
         advertising.RECONCILIATION,
@@ -48,7 +48,7 @@ def test_a_stream_stopped_halfway_through_a_batch_ends_right(awkward, shuffled_l
     job(awkward.warehouse, shuffled_landing, store).awaitTermination()
 
     assert_same_rows(present(store.read(table)), awkward.expected[name])
-    if job is advertising.follow_weekly_funnel:
+    if job is advertising.follow_funnel:
         unmapped = "SELECT DISTINCT * FROM int_funnel_event_mapping WHERE dq_unmapped_event = 1"
         for_review = present(store.read(advertising.UNMAPPED_EVENTS))
         assert_same_rows(for_review, awkward.expected.query(unmapped))
@@ -62,7 +62,7 @@ def test_an_earlier_copy_that_arrives_later_moves_spend_to_its_own_week(spark, s
     ]
     for number, (row, week) in enumerate(arrivals):
         write_table(tmp_path / PERFORMANCE_FEED / f"{number}.parquet", PERFORMANCE_FEED, [row])
-        advertising.follow_weekly_spend(warehouse, landing, store).awaitTermination()
+        advertising.follow_spend(warehouse, landing, store).awaitTermination()
         assert values(store.read(advertising.WEEKLY_SPEND), "week_start_date", "weekly_spend") == [week]
 
 
