@@ -17,7 +17,7 @@ from shelflift.models.campaigns import FLIGHT
 from shelflift.models.funnel import event_totals
 from shelflift.operators.joins import attach
 from shelflift.operators.ranking import rank_descending
-from shelflift.operators.reshape import present
+from shelflift.operators.reshape import present, union_all
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.session import materialize
 
@@ -32,17 +32,20 @@ def campaign_efficiency_scorecard(spark: SparkSession, source: Source) -> DataFr
         "campaign_id", "platform", "funnel_stage", "campaign_type"
     )
     totals = warehouse["standard_performance"].groupBy("campaign_id").agg(*sums(AD_MEASURES))
-    scored = materialize(
-        attach(campaigns, totals, ["campaign_id"]).withColumns(
-            {**efficiency_metrics(), "_roas": rounded_ratio(*EFFICIENCY["roas"])}
-        )
+    compared_roas = rounded_ratio(*EFFICIENCY["roas"]).cast("decimal(38, 6)")
+    metrics = {**efficiency_metrics(), "_roas": compared_roas}
+    scored = materialize(attach(campaigns, totals, ["campaign_id"]).withColumns(metrics))
+    contests = union_all(
+        [
+            scored.selectExpr("'spend' AS measure", "spend AS value"),
+            scored.selectExpr("'roas' AS measure", "_roas AS value", "funnel_stage AS stage"),
+        ]
     )
-    rankings = {"spend_rank": ([], "spend"), "roas_rank_in_stage": (["funnel_stage"], "_roas")}
-    ranked = scored
-    for name, (groups, value) in rankings.items():
-        ranks = rank_descending(scored, groups, value, name)
-        ranked = attach(ranked, ranks, [*groups, value], nulls_match=True)
-    return present(ranked)
+    ranks = rank_descending(contests, ["measure", "stage"], "value", "rank")
+    by_spend = ranks.where("measure = 'spend'").selectExpr("value", "rank AS spend_rank")
+    by_roas = ranks.where("measure = 'roas'").selectExpr("stage", "value", "rank AS roas_rank_in_stage")
+    ranked = attach(scored, by_spend, {"spend": "value"})
+    return present(attach(ranked, by_roas, {"funnel_stage": "stage", "_roas": "value"}, nulls_match=True))
 
 
 def platform_stage_efficiency(spark: SparkSession, source: Source) -> DataFrame:

@@ -45,11 +45,12 @@ def calendar_attributes(day: Expression) -> dict[str, Column]:
     """The columns of the date dimension. The fiscal year is the calendar year.
 
     ``week_of_year`` counts the Mondays of the year so far, so the days before the first are in
-    week 0. It is not the ISO week number.
+    week 0. It often differs from ``iso_week``.
     """
     day = column(day)
     return {
         "week_of_year": mondays_between(F.trunc(day, "year"), day).cast("int"),
+        "iso_week": F.weekofyear(day),
         "month_num": F.month(day),
         "year_month": year_month(day),
         "fiscal_quarter": quarter_label(day),

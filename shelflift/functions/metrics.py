@@ -1,12 +1,12 @@
 """Metric definitions. Every report takes its formulas from here."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelflift.functions.logic import Expression, column, first_match
+from shelflift.functions.logic import Expression, column, first_match, only_if
 
 AD_MEASURES = ("spend", "impressions", "clicks", "conversions", "revenue_attributed")
 CONFIDENCE_CLASSES = ("clean", "confounded", "incomplete", "unresolvable")
@@ -17,7 +17,7 @@ IS_MEASURABLE = "lift_confidence IN ('clean', 'confounded')"
 
 
 class Metric(NamedTuple):
-    """A quotient of two measures, and the decimals that it is published with."""
+    """A decimal quotient of two measures, and the digits that it is published with."""
 
     numerator: str
     divisor: str
@@ -27,8 +27,8 @@ class Metric(NamedTuple):
 EFFICIENCY = {
     "cpm": Metric("1000 * spend", "impressions", 4),
     "cpc": Metric("spend", "clicks", 4),
-    "ctr": Metric("clicks", "impressions", 6),
-    "cvr": Metric("conversions", "clicks", 6),
+    "ctr": Metric("cast(clicks AS decimal(19))", "impressions", 6),
+    "cvr": Metric("cast(conversions AS decimal(19))", "clicks", 6),
     "roas": Metric("revenue_attributed", "spend", 4),
 }
 
@@ -52,18 +52,24 @@ def rounded_ratio(numerator: Expression, divisor: Expression, digits: int) -> Co
     return F.when(divisor > 0, F.coalesce(precise, huge))
 
 
-def sums(measures: Sequence[str]) -> list[Column]:
+def sums(measures: Iterable[str]) -> list[Column]:
     """Aggregates: the sum of each measure, under its own name."""
     return [F.sum(measure).alias(measure) for measure in measures]
 
 
-def efficiency_metrics(*, rounded: bool = False) -> dict[str, Column]:
-    """CPM, CPC, CTR, CVR and ROAS of rows that hold the advertising measures."""
-    if rounded:
-        return {name: rounded_ratio(*metric).cast("double") for name, metric in EFFICIENCY.items()}
+def efficiency_metrics() -> dict[str, Column]:
+    """Unrounded CPM, CPC, CTR, CVR and ROAS of rows that hold totals of the ad measures."""
     return {name: ratio(metric.numerator, metric.divisor) for name, metric in EFFICIENCY.items()}
 
 
+def record_efficiency() -> dict[str, Column]:
+    """The same metrics of single records, rounded. Their types are narrow enough as they are."""
+    return {
+        name: only_if(f"{divisor} > 0", f"double(round({numerator} / {divisor}, {digits}))")
+        for name, (numerator, divisor, digits) in EFFICIENCY.items()
+    }
+
+
 def expected_value(average: str) -> Column:
     """What a baseline expects in a week: its average adjusted for the season, to 2 decimals."""
     return F.expr(f"round({average} * seasonality_index, 2)")
@@ -76,7 +82,7 @@ def absolute_lift(actual: str, expected: str) -> Column:
 
 def relative_lift(actual: str, expected: str) -> Column:
     """Lift as a fraction of the expected value, to 4 decimals."""
-    return rounded_ratio(f"{actual} - {expected}", expected, 4).cast("double")
+    return only_if(f"{expected} > 0", f"double(round({actual} / {expected} - 1, 4))")
 
 
 def lift_confidence() -> Column:

@@ -26,15 +26,16 @@ def lift_incremental_refresh(
 ) -> DataFrame:
     """Apply the sales loaded since a cutoff to the stored lift table, and report what changed.
 
-    If ``output_dir`` holds no lift table yet, it is first built from the sales loaded before the
+    The job's first run in an ``output_dir`` builds the table from the sales loaded before the
     cutoff. Each reported row is a combination of values whose number of rows changed, so a restated
     week shows as one withdrawn and one added. Repeating the job changes neither table nor report.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
     is_new = F.col("loaded_at") >= F.lit(str(cutoff)).cast("timestamp_ntz")
-    if not store.has(LIFT, warehouse.settings_mark(LIFT)):
+    refreshable = {"stored by": "month", **warehouse.settings_mark(LIFT)}
+    if not store.has(LIFT, refreshable):
         earlier = warehouse.with_rows(SALES_FEED, warehouse[SALES_FEED].where(~is_new))
-        store.replace_months(LIFT, earlier[LIFT], WEEK, marks=warehouse.settings_mark(LIFT))
+        store.replace_months(LIFT, earlier[LIFT], WEEK, marks=refreshable)
 
     commit, note = store.latest(LIFT), f"version before {cutoff}"
     version_before = commit.marks.get(note, str(commit.version))

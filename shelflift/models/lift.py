@@ -98,9 +98,10 @@ def effectiveness_report(
     """
     product = ["product_name", "category", "franchise", "product_status"]
     retailer = ["retailer_name", "channel", "retailer_tier", "dq_potential_duplicate_retailer"]
+    # A campaign has one product, so joining the two first saves the lift rows a shuffle.
+    advertised = attach(campaigns, products, ["product_id"])
     additions = [
-        (campaigns.select("campaign_id", "campaign_name"), ["campaign_id"]),
-        (products.select("product_id", *product), ["product_id"]),
+        (advertised.select("campaign_id", "campaign_name", *product), ["campaign_id"]),
         (retailers.select("retailer_id", *retailer), ["retailer_id"]),
         (spend, CAMPAIGN_WEEK),
         (funnel, CAMPAIGN_WEEK),

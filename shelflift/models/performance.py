@@ -8,7 +8,7 @@ from shelflift.functions.logic import flag
 from shelflift.functions.metrics import (
     AD_MEASURES,
     EFFICIENCY,
-    efficiency_metrics,
+    record_efficiency,
     rounded_ratio,
     sums,
 )
@@ -73,7 +73,7 @@ def performance_fact(
     is_standard = flag(F.col("attribution_window") == attribution_window)
     return (
         attach(staged, context, ["campaign_id"])
-        .withColumns(efficiency_metrics(rounded=True))
+        .withColumns(record_efficiency())
         .select(
             "performance_id",
             "campaign_id",

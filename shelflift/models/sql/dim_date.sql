@@ -2,6 +2,7 @@
 SELECT date_day,
     date_trunc('week', date_day - 1)::DATE AS week_start_date,
     strftime(date_day, '%W')::INTEGER AS week_of_year,
+    weekofyear(date_day) AS iso_week,
     month(date_day) AS month_num,
     strftime(date_day, '%Y-%m') AS year_month,
     'Q' || quarter(date_day) AS fiscal_quarter,

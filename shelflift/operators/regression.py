@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A term repeats the others if they leave less than this share of its variance unexplained.
+# A term is constant, or repeats the others, if they explain all but this share of its mean square.
 COLLINEARITY = 1e-11
 
 
@@ -32,9 +32,11 @@ def least_squares(
         *[F.expr(f"avg({variable}) AS mean_{i}") for i, variable in enumerate(variables)],
         *[F.expr(f"covar_pop({variables[i]}, {variables[j]}) AS cov_{i}_{j}") for i, j in pairs],
     )
-    fit = fit.withColumns({f"variance_{i}": F.col(f"cov_{i}_{i}") for i in range(last)})
+    fit = fit.withColumns(
+        {f"size_{i}": F.expr(f"cov_{i}_{i} + mean_{i} * mean_{i}") for i in range(last)}
+    )
     for k in range(last):
-        usable = f"row_count >= {min_rows} AND cov_{k}_{k} > {COLLINEARITY} * variance_{k}"
+        usable = f"row_count >= {min_rows} AND cov_{k}_{k} > {COLLINEARITY} * size_{k}"
         remainder = {
             f"cov_{i}_{j}": F.expr(f"cov_{i}_{j} - cov_{k}_{i} * cov_{k}_{j} / pivot_{k}")
             for i, j in pairs

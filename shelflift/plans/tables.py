@@ -7,7 +7,7 @@ folder under ``spark.checkpoint.dir``) and returns the stored rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflift.operators.reshape import present
-from shelflift.plans.catalog import TAXONOMY
+from shelflift.plans.catalog import MODELS, TAXONOMY
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.sources.inputs import require_inputs
 from shelflift.sources.store import TableStore
@@ -151,7 +151,8 @@ def mart_data_quality_summary(
 def _publish(spark: SparkSession, source: Source, output_dir: str | None, *names: str) -> DataFrame:
     """Store tables in turn, the later ones reading the earlier, and return the last."""
     warehouse = Warehouse.open(spark, source)
-    require_inputs(spark, warehouse.input_dir, set().union(*map(warehouse.inputs_read, names)))
+    inputs = warehouse.inputs_read(step for name in names for step in MODELS[name].inputs)
+    require_inputs(spark, warehouse.input_dir, inputs)
     store = TableStore(spark, output_dir)
     for name in names:
         stored = store.replace(name, warehouse.compute(name), warehouse.settings_mark(name))

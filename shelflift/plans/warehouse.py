@@ -2,7 +2,7 @@
 
 import dataclasses
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ class Warehouse:
     ``warehouse["fct_marketing_lift"]`` returns a DataFrame and runs nothing. With a store, a table
     that was built under the same settings is read as of that build. Any other relation is composed
     from its inputs into one plan, from which Spark drops the joins and columns that go unused.
+    An input that was loaded into the store takes the place of the input folder's.
 
     Attributes:
         overrides: Rows to use in place of a relation. What depends on them is computed afresh.
@@ -42,6 +43,10 @@ class Warehouse:
             warehouse, settings=dataclasses.replace(warehouse.settings, **changes)
         )
 
+    def refreshed(self) -> Self:
+        """This warehouse, reading its files and stored tables as they are now."""
+        return dataclasses.replace(self)
+
     def with_store(self, store: TableStore) -> Self:
         """This warehouse, reading the tables that the store holds now."""
         return dataclasses.replace(self, store=store)
@@ -83,21 +88,19 @@ class Warehouse:
         settings = {setting: getattr(self.settings, setting) for setting in model.settings}
         return model.function(*inputs, **settings)
 
-    def inputs_read(self, name: str) -> set[str]:
-        """The raw inputs that ``compute`` reads for a model."""
+    def inputs_read(self, names: Iterable[str]) -> set[str]:
+        """The tables of the input folder that are read to get some relations."""
         found = set()
-        for source in set(MODELS[name].inputs) - self.overrides.keys():
-            if source in INPUT_SCHEMAS:
-                found.add(source)
-            elif not self.is_stored(source):
-                found |= self.inputs_read(source)
+        for name in set(names) - self.overrides.keys():
+            if not self.is_stored(name):
+                found |= self.inputs_read(MODELS[name].inputs) if name in MODELS else {name}
         return found
 
     def is_stored(self, name: str) -> bool:
         """Whether a relation will be read from the store."""
         if self.store is None or not lineage(name).isdisjoint(self.overrides):
             return False
-        if name == SUPPLEMENT:
+        if name == SUPPLEMENT or name in INPUT_SCHEMAS:
             return self.store.has(name)
         return name in TABLE_LAYERS and self.store.has(name, self.settings_mark(name))
 
@@ -109,11 +112,11 @@ class Warehouse:
     def _plan(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        if name in INPUT_SCHEMAS:
-            return read_input(self.spark, self.input_dir, name)
+        if name in MODELS:
+            return self.store.read(name) if self.is_stored(name) else self.compute(name)
         if self.is_stored(name):
-            return self.store.read(name)
-        return self.compute(name)
+            return self.store.read(name).select(*INPUT_SCHEMAS[name].names)
+        return read_input(self.spark, self.input_dir, name)
 
 
 # What every query reads from: a folder of raw inputs, or a warehouse with its settings and store.

@@ -49,39 +49,31 @@ def source_freshness(
 def retailer_dropouts(spark: SparkSession, source: Source, *, min_weeks: int = 2) -> DataFrame:
     """Runs of weeks in which a retailer reported nothing, and whether each is still going on.
 
-    Products are counted only for the weeks just before a dropout, which spares a shuffle of every
-    product key in the feed.
+    Time ends with the latest week that any retailer has reported.
     """
-    reports = (
+    weeks = materialize(
         Warehouse.open(spark, source)[SALES_FEED]
-        .select(
+        .groupBy(
             F.upper("retailer_id").alias("retailer_id"),
             calendar_week(to_date("week_start_date")).alias("week"),
-            "product_key",
         )
-    )
-    weeks = materialize(reports.select("retailer_id", "week").distinct()).dropna()
+        .agg(F.count_distinct("product_key").alias("products_before"))
+    ).dropna()
     after_horizon = weeks.agg(F.date_add(F.max("week"), 7)).scalar()
     next_report = F.lead("week").over(Window.partitionBy("retailer_id").orderBy("week"))
-    dropouts = (
+    return (
         weeks.withColumn("next_report", next_report)
-        .withColumns(
-            {
-                "first_dark_week": F.date_add("week", 7),
-                "last_dark_week": F.date_sub(F.coalesce("next_report", after_horizon), 7),
-                "is_ongoing": flag("next_report IS NULL"),
-            }
+        .withColumn("last_dark_week", F.date_sub(F.coalesce("next_report", after_horizon), 7))
+        .select(
+            "retailer_id",
+            F.date_add("week", 7).alias("first_dark_week"),
+            "last_dark_week",
+            F.expr("datediff(last_dark_week, week) DIV 7").alias("dark_weeks"),
+            "products_before",
+            flag("next_report IS NULL").alias("is_ongoing"),
         )
-        .withColumn("dark_weeks", F.expr("datediff(last_dark_week, week) DIV 7"))
         .where(F.col("dark_weeks") >= max(min_weeks, 1))
     )
-    dropout = ["retailer_id", "first_dark_week", "last_dark_week", "dark_weeks"]
-    return (
-        attach(reports, dropouts, ["retailer_id", "week"], "inner")
-        .groupBy(*dropout, "is_ongoing")
-        .agg(F.count_distinct("product_key").alias("products_before"))
-        .select(*dropout, "products_before", "is_ongoing")
-    )
 
 
 def retailer_name_drift(spark: SparkSession, source: Source) -> DataFrame:

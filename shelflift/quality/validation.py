@@ -80,7 +80,7 @@ def source_contract_validation(
     second adds ``broken_rules``.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
-    require_inputs(spark, warehouse.input_dir, AGREED_FIELDS)
+    require_inputs(spark, warehouse.input_dir, warehouse.inputs_read(AGREED_FIELDS))
     tables = {}
     for feed, fields in AGREED_FIELDS.items():
         tables[f"{feed}_accepted"], tables[f"{feed}_quarantined"] = split(warehouse[feed], fields)

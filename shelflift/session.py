@@ -10,12 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results do not depend on these settings. They only affect speed.
+# Results do not depend on these settings. They only affect speed and memory.
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sort of a shuffled join once every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a method longer than this, so do not generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams remember every performance id, which is too much state for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

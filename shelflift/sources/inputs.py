@@ -54,7 +54,9 @@ def fingerprint_inputs(spark: SparkSession, input_dir: str, tables: Collection[s
 def _problems(spark: SparkSession, input_dir: str, table: str) -> list[str]:
     if not Folder(spark, input_dir).exists(f"{table}.parquet"):
         return [f"table {table} is missing"]
-    found = dict(spark.read.parquet(_path(input_dir, table)).dtypes)
+    # Which kind of timestamp Spark infers depends on the session; both read as the declared one.
+    inferred = spark.read.parquet(_path(input_dir, table)).dtypes
+    found = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in inferred}
     problems = []
     for field in INPUT_SCHEMAS[table]:
         declared = field.dataType.simpleString()

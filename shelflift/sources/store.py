@@ -165,5 +165,5 @@ def _commit_file(table: str, version: int) -> str:
 def _month_of(folder: str) -> str:
     _, separator, month = folder.partition("/month=")
     if not separator:
-        raise ValueError("The table is not stored by month.")
+        raise ValueError("The table was written whole, so it cannot be read or changed by month.")
     return month

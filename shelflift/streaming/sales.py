@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelflift.functions.logic import flag, only_if
-from shelflift.functions.metrics import IS_CLEAN, IS_CONFOUNDED
+from shelflift.functions.metrics import IS_CLEAN, IS_CONFOUNDED, sums
 from shelflift.functions.parsing import to_date
 from shelflift.models.lift import CAMPAIGN_WEEK
 from shelflift.models.sales import check_sales
+from shelflift.operators.reshape import union_all
 from shelflift.plans.warehouse import Warehouse
 from shelflift.sources.schemas import SALES_FEED
 from shelflift.sources.store import TableStore
@@ -26,6 +27,7 @@ FAULTS = {
         for name in ("retailer_id", "product_key", "week_start_date", "units_sold", "gross_sales")
     ),
 }
+COUNTS = {"row_count": "true", **FAULTS, "faulty_rows": " OR ".join(FAULTS.values())}
 
 
 def follow_lift(warehouse: Warehouse, landing: Landing, store: TableStore) -> StreamingQuery:
@@ -48,24 +50,28 @@ def follow_sales_faults(
 ) -> StreamingQuery:
     """Keep ``live_sales_faults`` current: faulty raw rows per day of arrival, with alerts.
 
-    The state and the table have one row per day, so the table is simply replaced each time.
+    Each micro-batch's counts are added to the stored ones, of which there is one row per day. The
+    stream itself holds no state, so Spark stays free to split hot keys in the joins to master data.
     """
-    feed = landing.read(warehouse.spark, SALES_FEED)
-    conditions = {**FAULTS, "faulty_rows": " OR ".join(FAULTS.values())}
-    daily = (
-        check_sales(feed, warehouse["products_raw"], warehouse["retailers_raw"])
-        .groupBy(F.to_date("loaded_at").alias("load_date"))
-        .agg(
-            F.count("*").alias("row_count"),
-            *[F.sum(flag(condition)).alias(name) for name, condition in conditions.items()],
-        )
-        .withColumn("is_alert", flag(f"faulty_rows > {alert_share} * row_count"))
-    )
 
-    def apply(days: DataFrame, _: int) -> None:
-        store.replace(DAILY_FAULTS, days)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        counted = {"batch": str(batch_id)}
+        if store.has(DAILY_FAULTS, counted):
+            return
+        current = warehouse.refreshed()
+        checked = check_sales(batch, current["products_raw"], current["retailers_raw"])
+        rows = checked.select(
+            F.to_date("loaded_at").alias("load_date"),
+            *[flag(condition).alias(name) for name, condition in COUNTS.items()],
+        )
+        if store.has(DAILY_FAULTS):
+            rows = union_all([rows, store.read(DAILY_FAULTS)])
+        days = rows.groupBy("load_date").agg(*sums(COUNTS))
+        is_alert = flag(f"faulty_rows > {alert_share} * row_count")
+        store.replace(DAILY_FAULTS, days.withColumn("is_alert", is_alert), counted)
 
-    return start_stream(DAILY_FAULTS, daily, apply, landing, store, "complete")
+    feed = landing.read(warehouse.spark, SALES_FEED)
+    return start_stream(DAILY_FAULTS, feed, apply, landing, store)
 
 
 def weekly_lift(lift: DataFrame) -> DataFrame:

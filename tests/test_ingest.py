@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelflift.ingest.sales_files import MALFORMED_LINES, ingest_control_totals, ingest_sales_files
 from shelflift.ingest.supplement import load_supplement
+from shelflift.plans.build import build_tables
 from shelflift.plans.catalog import SUPPLEMENT, TAXONOMY
 from shelflift.plans.warehouse import Warehouse
 from shelflift.sources.csv import write_csv
@@ -68,6 +69,17 @@ def test_ingested_sales_have_the_control_totals_of_their_source(spark, awkward,
     assert len(set(order)) == len(order)
 
 
+def test_a_build_reads_ingested_sales_in_place_of_the_input_folders(spark, store, tmp_path):
+    warehouse = Warehouse(spark, write_inputs(tmp_path), store=store)
+    (tmp_path / SALES_FEED).mkdir()
+    for number in (1, 2):
+        line = f"S{number},R{number}{',' * 13}2024-01-01T08:00:00"
+        (tmp_path / SALES_FEED / f"{number}.csv").write_text(f"{SALES_HEADER}\n{line}\n")
+        ingest_sales_files(spark, Landing(str(tmp_path)), store).awaitTermination()
+        build_tables(warehouse, [TAXONOMY, "stg_pos_weekly"])
+        assert store.read("stg_pos_weekly").count() == number
+
+
 def test_sales_text_survives_ingest_unchanged(spark, store, tmp_path):
     arrival = datetime(2024, 9, 29, 2, 30, 0, 999999)
     rows = [sale(text, pos_id=text, country=text, loaded_at=arrival) for text in TRICKY_TEXTS]
