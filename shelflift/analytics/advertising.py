@@ -1,10 +1,10 @@
 """What campaigns cost and what the platforms say they delivered."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.calendar import calendar_week, report_week
-from shelflift.functions.logic import only_if, sum_if
+from shelflift.functions.logic import sum_if
 from shelflift.functions.metrics import (
     AD_MEASURES,
     EFFICIENCY,
@@ -75,9 +75,7 @@ def platform_stage_efficiency(spark: SparkSession, source: Source) -> DataFrame:
 def attribution_window_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Each campaign's results under every attribution window, against the standard window."""
     warehouse = Warehouse.open(spark, source)
-    is_standard = F.col("attribution_window") == warehouse.settings.attribution_window
-    standard_roas = F.max(only_if(is_standard, "roas")).over(Window.partitionBy("campaign_id"))
-    return present(
+    windows = materialize(
         warehouse["stg_marketing_performance"]
         .where("spend IS NOT NULL")
         .groupBy("campaign_id", "attribution_window")
@@ -86,9 +84,11 @@ def attribution_window_comparison(spark: SparkSession, source: Source) -> DataFr
             *sums(["spend", "conversions", "revenue_attributed"]),
         )
         .withColumn("roas", efficiency_metrics()["roas"])
-        .withColumn("standard_roas", standard_roas)
-        .withColumn("roas_vs_standard", ratio("roas", "standard_roas"))
     )
+    is_standard = F.col("attribution_window") == warehouse.settings.attribution_window
+    standard = windows.where(is_standard).selectExpr("campaign_id", "roas AS standard_roas")
+    compared = attach(windows, standard, ["campaign_id"])
+    return present(compared.withColumn("roas_vs_standard", ratio("roas", "standard_roas")))
 
 
 def week_alignment_gap(spark: SparkSession, source: Source) -> DataFrame:

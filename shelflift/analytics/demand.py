@@ -1,4 +1,4 @@
-"""Retail demand: totals, breadth of assortment, stock-outs and baselines from history."""
+"""Retail demand: totals, breadth of assortment and stock-outs."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,20 +9,13 @@ from shelflift.functions.metrics import ratio, sums
 from shelflift.functions.parsing import to_date, to_number
 from shelflift.models.campaigns import FLIGHT
 from shelflift.models.sales import LISTING
-from shelflift.operators.intervals import Period, interval_join
+from shelflift.operators.intervals import interval_join
 from shelflift.operators.joins import attach
 from shelflift.operators.keys import resolve_products
 from shelflift.operators.reshape import present
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.sources.schemas import SALES_FEED
 
-# The first and last day of the history that each baseline method averages for a campaign.
-HISTORY_PERIODS = {
-    "prior_8_weeks": ("start_date - 56", "start_date - 1"),
-    "prior_12_weeks": ("start_date - 84", "start_date - 1"),
-    "same_period_last_year": ("start_date - 364", "end_date - 364"),
-}
-
 
 def channel_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Demand by month, channel and category, with subtotals and the average selling price.
@@ -127,40 +120,3 @@ def stockout_spells(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*spells.columns)
         .agg(F.count_distinct("campaign_id").alias("campaigns_affected"))
     )
-
-
-def baseline_recompute(spark: SparkSession, source: Source) -> DataFrame:
-    """Each campaign's baselines rebuilt from sales history, beside the supplied ones.
-
-    Nobody knows how the supplied baselines were calculated; a ``supplied_ratio`` far from 1 is a
-    reason to ask. Weeks that were not reported are left out, not counted as zero.
-    """
-    warehouse = Warehouse.open(spark, source)
-    methods = [
-        F.expr(f"('{method}' AS baseline_method, {first} AS first_day, {last} AS last_day)")
-        for method, (first, last) in HISTORY_PERIODS.items()
-    ]
-    periods = warehouse["dim_campaign"].select(
-        "campaign_id", "product_id", F.inline(F.array(*methods))
-    )
-    history = interval_join(
-        warehouse["pos_weekly_demand"],
-        periods,
-        ["product_id"],
-        "week_start_date",
-        Period("first_day", "last_day"),
-    )
-    recomputed = history.groupBy("campaign_id", "retailer_id", "baseline_method", "product_id").agg(
-        F.count("*").alias("weeks_used"),
-        ratio("sum(units_sold)", "count(units_sold)").alias("avg_weekly_units"),
-        ratio("sum(gross_sales)", "count(gross_sales)").alias("avg_weekly_sales"),
-    )
-    variant = [*LISTING, "baseline_method"]
-    supplied = (
-        warehouse["fct_pos_baseline"]
-        .where("dq_duplicate_baseline = 0")
-        .groupBy(*variant)
-        .agg(F.min("avg_weekly_units").alias("supplied_units"))
-    )
-    compared = attach(recomputed, supplied, variant)
-    return present(compared.withColumn("supplied_ratio", ratio("supplied_units", "avg_weekly_units")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflift.functions.calendar import mondays_between
 from shelflift.functions.logic import flag
 from shelflift.functions.metrics import ratio, sums
-from shelflift.models.campaigns import FLIGHT
+from shelflift.models.campaigns import flag_advertised
 from shelflift.models.promotions import (
     PROMO_KEY,
     PROMO_PERIOD,
@@ -14,7 +14,7 @@ from shelflift.models.promotions import (
     flag_promoted,
 )
 from shelflift.models.sales import LISTING
-from shelflift.operators.intervals import flag_covered, interval_join, trim_overlaps
+from shelflift.operators.intervals import interval_join, trim_overlaps
 from shelflift.operators.joins import attach
 from shelflift.operators.keys import resolve_products
 from shelflift.operators.reshape import present
@@ -39,9 +39,8 @@ def promo_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
         "week_start_date",
         PROMO_PERIOD,
     )
-    campaigns = warehouse["dim_campaign"]
     return present(
-        flag_covered(weeks, campaigns, ["product_id"], "week_start_date", FLIGHT, "is_advertised")
+        flag_advertised(weeks, warehouse["dim_campaign"])
         .groupBy("promo_id")
         .agg(
             F.count("*").alias("sales_rows"),

@@ -6,7 +6,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,7 @@ from shelflift.session import get_session
 from shelflift.settings import Settings
 from shelflift.sources.inputs import InputError
 from shelflift.sources.schemas import INPUT_SCHEMAS, SALES_FEED
+from shelflift.sources.starter import starter_event_map
 from shelflift.sources.store import MissingTableError, TableStore
 from shelflift.streaming import advertising, sales
 from shelflift.streaming.runner import Landing
@@ -75,6 +76,16 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(warehouse.store.replace(options.save_as, result) if options.save_as else result)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL statement over the warehouse's tables."""
+    _show(_warehouse(spark, options).sql(options.statement))
+
+
+def _starter_events(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store an event map for the large ad platforms, which builds then use as their own."""
+    _show(TableStore(spark, options.output).replace("funnel_event_map", starter_event_map(spark)))
+
+
 def _load_supplement(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the reviewed mapping file. The next build takes it into every table that needs it."""
     _show(load_supplement(spark, options.csv, options.output))
@@ -101,15 +112,22 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     STREAMS[options.name](warehouse, _landing(options), warehouse.store).awaitTermination()
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the data folders that the latest version of a table does not use."""
+    for folder in TableStore(spark, options.output).superseded_folders(options.table):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--output", required=True, help="folder of the stored tables")
 
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--input", required=True, help="folder of the raw inputs")
-    for setting in fields(Settings):
-        style = {bool: {"action": "store_true"}, tuple: {"nargs": "*"}}.get(type(setting.default), {})
-        inputs.add_argument(f"--{setting.name.replace('_', '-')}", default=setting.default, **style)
+    styles = {bool: {"action": argparse.BooleanOptionalAction}, tuple: {"nargs": "*"}, str: {}}
+    for name, default in asdict(Settings()).items():
+        option, hint = f"--{name.replace('_', '-')}", f"default: {default}"
+        inputs.add_argument(option, default=default, help=hint, **styles[type(default)])
 
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder with a subfolder per feed")
@@ -132,10 +150,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
     query.add_argument("--save-as", metavar="TABLE", help="store the whole result under this name")
+    command("sql", _sql, inputs).add_argument("statement")
+    command("starter-events", _starter_events)
     command("load-supplement", _load_supplement).add_argument("csv")
     command("ingest", _ingest, landing)
     command("merge", _merge, inputs).add_argument("delivery")
     command("stream", _stream, inputs, landing).add_argument("name", choices=STREAMS)
+    command("superseded", _superseded).add_argument("table")
     return parser
 
 
@@ -148,7 +169,7 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    settings = Settings(**{field.name: getattr(options, field.name) for field in fields(Settings)})
+    settings = Settings(**{name: getattr(options, name) for name in asdict(Settings())})
     return Warehouse(spark, options.input, settings, TableStore(spark, options.output))
 
 

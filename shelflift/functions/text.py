@@ -31,8 +31,9 @@ def name_key(text: Expression) -> Column:
 
 
 def words(text: Expression) -> Column:
-    """The distinct runs of letters in the lower-cased text."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(column(text)), F.lit(r"\p{L}+"), 0))
+    """The distinct lower-cased runs of letters and digits. A lone letter is no word."""
+    word = F.lit(r"[\p{L}\p{N}]{2,}|\p{N}")
+    return F.array_distinct(F.regexp_extract_all(F.lower(column(text)), word, 0))
 
 
 def is_sku(key: Expression) -> Column:

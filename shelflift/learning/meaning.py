@@ -41,7 +41,7 @@ EVIDENCE = {
     "retailer": Evidence(trust=0.95, weight=2),
     "stock cover": Evidence(trust=0.95, weight=2),
     "event name": Evidence(trust=0.95, weight=2),
-    "word": Evidence(trust=0.95, weight=2),
+    "word": Evidence(trust=0.95, weight=1),
 }
 
 

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from shelflift.functions.logic import first_match, flag, only_if
 from shelflift.functions.metrics import ratio
-from shelflift.models.campaigns import FLIGHT
+from shelflift.models.campaigns import flag_advertised
 from shelflift.models.sales import LISTING
-from shelflift.operators.intervals import flag_covered
 from shelflift.operators.joins import attach
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.session import materialize
@@ -48,10 +47,7 @@ def demand_baseline_forecast(
         .withColumn("age", F.row_number().over(newest_first) - held_out_weeks)
         .transform(_with_log_units, only_if("age > 0", "units_sold"))
     )
-    campaigns = warehouse["dim_campaign"]
-    weeks = materialize(
-        flag_covered(weeks, campaigns, ["product_id"], "week_start_date", FLIGHT, "is_advertised")
-    )
+    weeks = materialize(flag_advertised(weeks, warehouse["dim_campaign"]))
     history = weeks.where("age > 0")
     effect = fit_effects(history, [*SHELF_FLAGS, "is_advertised"])
     recency = F.pow(0.5, F.col("age") / HALF_LIFE)

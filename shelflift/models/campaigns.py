@@ -8,7 +8,7 @@ from shelflift.functions.parsing import parsed
 from shelflift.functions.text import is_sku, snake_code
 from shelflift.models.mappings import GOVERNED_COLUMNS
 from shelflift.models.products import attach_product
-from shelflift.operators.intervals import Period
+from shelflift.operators.intervals import Period, flag_covered
 from shelflift.operators.keys import flag_orphans
 from shelflift.operators.taxonomy import normalize
 
@@ -48,3 +48,9 @@ def campaign_dimension(staged: DataFrame, products: DataFrame) -> DataFrame:
     resolved = attach_product(staged, "mapped_product_key", products)
     flags_last = sorted(resolved.columns, key=lambda name: name.startswith("dq_"))
     return resolved.selectExpr(*flags_last)
+
+
+def flag_advertised(weeks: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Add ``is_advertised`` for the sales weeks in which any campaign ran for their product."""
+    on = ["product_id"]
+    return flag_covered(weeks, campaigns, on, "week_start_date", FLIGHT, "is_advertised")

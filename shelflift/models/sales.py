@@ -40,12 +40,16 @@ QUALITY_FLAGS = (
 )
 
 
+def with_units(feed: DataFrame) -> DataFrame:
+    """Put ``units``, the units sold as a number, in front of the raw columns."""
+    return feed.select(to_number("units_sold").alias("units"), "*")
+
+
 def choose_sales(feed: DataFrame) -> DataFrame:
-    """Keep one raw row of each reported week: the most conservative, with the fewest units."""
-    keyed = feed.withColumn("retailer_key", F.upper("retailer_id"))
+    """Keep one raw row of each reported week: the most conservative, with the fewest ``units``."""
+    keyed = with_units(feed).withColumn("retailer_key", F.upper("retailer_id"))
     keys = ["product_key", "retailer_key", "week_start_date"]
-    chosen = keep_first(keyed, keys, [to_number("units_sold")], copies=F.count("*"))
-    return chosen.drop("retailer_key")
+    return keep_first(keyed, keys, copies=F.count("*")).drop("retailer_key")
 
 
 def sales_during(feed: DataFrame, periods: DataFrame, on: Keys, period: Period) -> DataFrame:
@@ -65,13 +69,14 @@ def promoted_feed(feed: DataFrame, promotions: DataFrame) -> DataFrame:
 
 
 def check_sales(rows: DataFrame, raw_products: DataFrame, raw_retailers: DataFrame) -> DataFrame:
-    """Type raw sales rows, and flag the problems that show in a single row."""
+    """Type raw sales rows that come ``with_units``, and flag the problems that show in a single row."""
     typed = rows.withColumns(
         {
             "retailer_id": F.upper("retailer_id"),
+            "units_sold": F.col("units"),
             "is_promo_week": to_yes_no("promo_flag"),
             **parsed(
-                numbers=["units_sold", "gross_sales", "regular_price", "promo_price"],
+                numbers=["gross_sales", "regular_price", "promo_price"],
                 whole_numbers=["inventory_units"],
                 dates=["week_start_date"],
             ),

@@ -2,11 +2,13 @@
 
 import dataclasses
 import json
+import re
 from collections.abc import Iterable, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflift.operators.reshape import audit_columns
 from shelflift.plans.catalog import MODELS, SUPPLEMENT, TABLE_LAYERS, lineage, relevant_settings
 from shelflift.settings import Settings
 from shelflift.sources.inputs import read_input
@@ -80,6 +82,13 @@ class Warehouse:
             self._plans[name] = self._plan(name)
         return self._plans[name]
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL over the warehouse. The relations that it names become temporary views."""
+        named = set(re.findall(r"\w+", statement.lower())) & {*MODELS, *INPUT_SCHEMAS}
+        for name in named:
+            self[name].drop(*audit_columns(self[name])).createOrReplaceTempView(name)
+        return self.spark.sql(statement)
+
     def compute(self, name: str) -> DataFrame:
         """The plan that makes a model from its inputs, even if the model itself is stored."""
         model = MODELS[name]

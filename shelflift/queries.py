@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shelflift.analytics import advertising, demand, lift, lift_statistics, promotions
+from shelflift.analytics import advertising, baselines, demand, lift, lift_statistics, promotions
 from shelflift.governance import approvals, coverage, entities, history
 from shelflift.incremental import refresh
 from shelflift.learning import acceptance, meaning, sales_model, spellings
@@ -23,7 +23,7 @@ from shelflift.quality import (
 
 _MODULES = (
     *(tables, views, refresh),
-    *(advertising, demand, lift, lift_statistics, promotions),
+    *(advertising, baselines, demand, lift, lift_statistics, promotions),
     *(alerts, anomalies, data_tests, duplicates, feeds, orphans, profile, validation),
     *(approvals, coverage, entities, history),
     *(acceptance, meaning, sales_model, spellings),

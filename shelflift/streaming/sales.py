@@ -8,7 +8,7 @@ from shelflift.functions.logic import flag, only_if
 from shelflift.functions.metrics import IS_CLEAN, IS_CONFOUNDED, sums
 from shelflift.functions.parsing import to_date
 from shelflift.models.lift import CAMPAIGN_WEEK
-from shelflift.models.sales import check_sales
+from shelflift.models.sales import check_sales, with_units
 from shelflift.operators.reshape import union_all
 from shelflift.plans.warehouse import Warehouse
 from shelflift.sources.schemas import SALES_FEED
@@ -59,7 +59,7 @@ def follow_sales_faults(
         if store.has(DAILY_FAULTS, counted):
             return
         current = warehouse.refreshed()
-        checked = check_sales(batch, current["products_raw"], current["retailers_raw"])
+        checked = check_sales(with_units(batch), current["products_raw"], current["retailers_raw"])
         rows = checked.select(
             F.to_date("loaded_at").alias("load_date"),
             *[flag(condition).alias(name) for name, condition in COUNTS.items()],

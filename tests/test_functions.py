@@ -56,7 +56,7 @@ def test_text_forms(check):
     check(text.snake_code("x"), {"Spring-Launch  2": "spring_launch__2", None: None})
     check(text.name_key("x"), {"Élm & Sons 2": "lmsons2"})
     check(text.squash("x"), {" Élm & Sons": "élm&sons"})
-    check(text.words("x"), {"Win-back_win 2 Été": ["win", "back", "été"]})
+    check(text.words("x"), {"Win-back_win 7d 2 n/a Été": ["win", "back", "7d", "2", "été"]})
     check(text.merge_spellings("x", {"Art": ("art", "arts")}), {"ARTS": "Art", "Toy": "Toy"})
 
 
