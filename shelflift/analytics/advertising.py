@@ -43,9 +43,12 @@ def campaign_efficiency_scorecard(spark: SparkSession, source: Source) -> DataFr
     )
     ranks = rank_descending(contests, ["measure", "stage"], "value", "rank")
     by_spend = ranks.where("measure = 'spend'").selectExpr("value", "rank AS spend_rank")
-    by_roas = ranks.where("measure = 'roas'").selectExpr("stage", "value", "rank AS roas_rank_in_stage")
+    by_roas = ranks.where("measure = 'roas'").selectExpr(
+        "stage", "value", "rank AS roas_rank_in_stage"
+    )
     ranked = attach(scored, by_spend, {"spend": "value"})
-    return present(attach(ranked, by_roas, {"funnel_stage": "stage", "_roas": "value"}, nulls_match=True))
+    ranked = attach(ranked, by_roas, {"funnel_stage": "stage", "_roas": "value"}, nulls_match=True)
+    return present(ranked)
 
 
 def platform_stage_efficiency(spark: SparkSession, source: Source) -> DataFrame:

@@ -73,7 +73,8 @@ def approx_assortment_breadth(
     )
     counted = {"retailers": ["retailer_id"], "products": ["product_id"], "listings": LISTING}
     sketches = [
-        F.hll_sketch_agg(F.xxhash64(*keys), sketch_bits).alias(name) for name, keys in counted.items()
+        F.hll_sketch_agg(F.xxhash64(*keys), sketch_bits).alias(name)
+        for name, keys in counted.items()
     ]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     return (

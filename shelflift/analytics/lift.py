@@ -74,7 +74,7 @@ def attributed_revenue_vs_pos_lift(spark: SparkSession, source: Source) -> DataF
 
 
 def retailer_lift_signal(spark: SparkSession, source: Source) -> DataFrame:
-    """What confounds each campaign at each retailer, and which retailer measures it most cleanly."""
+    """What confounds each campaign at each retailer, and where it is measured most cleanly."""
     per_retailer = (
         Warehouse.open(spark, source)["fct_marketing_lift"]
         .where(IS_MEASURABLE)
@@ -137,7 +137,9 @@ def shared_lift_allocation(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*cell, "campaign_id")
         .agg(F.min("absolute_unit_lift").alias("claimed"))
     )
-    cells = claims.groupBy(*cell).agg(F.min("claimed").alias("lift"), F.count("*").alias("claimants"))
+    cells = claims.groupBy(*cell).agg(
+        F.min("claimed").alias("lift"), F.count("*").alias("claimants")
+    )
     return present(
         attach(claims, cells, cell)
         .groupBy("campaign_id")

@@ -39,7 +39,7 @@ def lift_bootstrap_interval(
 ) -> DataFrame:
     """A range around each campaign's clean percent lift, from resampling its retailers.
 
-    Whole retailers are drawn, not weeks, because one retailer's weeks share a baseline and its error.
+    Whole retailers are drawn, not weeks, because a retailer's weeks share one baseline's error.
     """
     retailers = (
         _known_lift(spark, source, IS_CLEAN)

@@ -63,7 +63,11 @@ def promo_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     running = calendar.select(*PROMO_KEY, "promo_id", *PROMO_PERIOD).distinct()
     starting = running.toDF(*PROMO_KEY, "other_id", "overlap_start", "other_end")
     pairs = interval_join(
-        starting.where("overlap_start <= other_end"), running, PROMO_KEY, "overlap_start", PROMO_PERIOD
+        starting.where("overlap_start <= other_end"),
+        running,
+        PROMO_KEY,
+        "overlap_start",
+        PROMO_PERIOD,
     )
     return (
         pairs.where("promo_id <> other_id")

@@ -1,6 +1,7 @@
 -- Mean demand before each campaign, beside the supplied baseline.
 WITH campaigns AS (
-    SELECT *, unnest(['prior_8_weeks', 'prior_12_weeks', 'same_period_last_year']) AS baseline_method
+    SELECT *,
+        unnest(['prior_8_weeks', 'prior_12_weeks', 'same_period_last_year']) AS baseline_method
     FROM dim_campaign
 ),
 recomputed AS (

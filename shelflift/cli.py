@@ -134,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--max-files", type=int, help="most files of a feed per micro-batch")
     landing.add_argument("--interval", help="keep running, and look for files this often")
 
-    parser = argparse.ArgumentParser(prog="shelflift", description="Marketing measurement on Spark.")
+    parser = argparse.ArgumentParser("shelflift", description="Marketing measurement on Spark.")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Callable, *parents) -> argparse.ArgumentParser:
@@ -148,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     command("test", _test, inputs)
     query = command("query", _query, inputs)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
-    query.add_argument("--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
+    query.add_argument("--param", type=_parameter, action="append", default=[], metavar="KEY=VALUE")
     query.add_argument("--save-as", metavar="TABLE", help="store the whole result under this name")
     command("sql", _sql, inputs).add_argument("statement")
     command("starter-events", _starter_events)

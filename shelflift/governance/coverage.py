@@ -29,7 +29,7 @@ def taxonomy_normalize_values(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def value_usage(warehouse: Warehouse) -> DataFrame:
-    """``is_mapped`` and ``source_rows`` per ``taxonomy_type`` and ``raw_value``, over all inputs."""
+    """``is_mapped`` and ``source_rows`` per ``taxonomy_type`` and ``raw_value`` in the inputs."""
     return (
         taxonomy_normalize_values(warehouse.spark, warehouse)
         .groupBy(F.col("column_name").alias("taxonomy_type"), "raw_value")
@@ -44,7 +44,7 @@ def taxonomy_alias_closure(spark: SparkSession, source: Source) -> DataFrame:
     in a cycle never settle.
     """
     warehouse = Warehouse.open(spark, source)
-    steps = canonical_values(warehouse[TAXONOMY]).withColumnRenamed("canonical_value", "first_value")
+    steps = canonical_values(warehouse[TAXONOMY]).toDF(*MAPPING_KEY, "first_value")
     chains = follow_chains(steps, ["taxonomy_type"], "raw_value", "first_value")
     return attach(chains, value_usage(warehouse), MAPPING_KEY).selectExpr(
         *chains.columns, "int(hops IS NULL) AS is_cyclic", "coalesce(source_rows, 0) AS source_rows"

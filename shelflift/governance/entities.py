@@ -72,7 +72,8 @@ def retailer_consolidation(
         F.count("*").alias("group_size"), F.sum("own_sales").alias("group_sales")
     )
     restated = attach(members, groups, [survivor])
-    return present(restated.select("retailer_id", survivor, "group_size", "own_sales", "group_sales"))
+    columns = ["retailer_id", survivor, "group_size", "own_sales", "group_sales"]
+    return present(restated.select(columns))
 
 
 def product_duplicate_clusters(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelflift.functions.metrics import sums
 from shelflift.functions.parsing import to_date
 from shelflift.models.mappings import GOVERNED_COLUMNS
 from shelflift.operators.dedupe import keep_first
@@ -33,7 +32,7 @@ def taxonomy_history_merge(
 
 
 def taxonomy_as_of_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Feed values whose mapping on their own date differs from the undated one that staging uses."""
+    """Feed values whose mapping on their own date differs from the undated one in staging."""
     warehouse = Warehouse.open(spark, source)
     feeds = {
         feed: warehouse[feed].select(F.col(day).alias("day"), *GOVERNED_COLUMNS[feed])
@@ -59,7 +58,11 @@ def taxonomy_as_of_drift(spark: SparkSession, source: Source) -> DataFrame:
         .withColumnRenamed("normalized_value", "undated_value")
         .where("day IS NOT NULL AND as_of_value <> undated_value")
         .groupBy("source_table", "column_name", "raw_value", "as_of_value", "undated_value")
-        .agg(*sums(["row_count"]), F.min("day").alias("first_date"), F.max("day").alias("last_date"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+        )
     )
 
 

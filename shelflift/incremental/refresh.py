@@ -14,7 +14,13 @@ from shelflift.sources.schemas import SALES_FEED
 from shelflift.sources.store import Marks, TableStore
 
 LIFT = "fct_marketing_lift"
-PUBLISHED_VALUES = (*LIFT_GRAIN, "actual_units", "actual_sales", "absolute_unit_lift", "lift_confidence")
+PUBLISHED_VALUES = (
+    *LIFT_GRAIN,
+    "actual_units",
+    "actual_sales",
+    "absolute_unit_lift",
+    "lift_confidence",
+)
 
 
 def lift_incremental_refresh(
@@ -45,10 +51,10 @@ def lift_incremental_refresh(
     before = store.read(LIFT, weeks.months, version=int(version_before))
     after = store.read(LIFT, weeks.months)
     return present(
-        union_all([before.withColumn("is_old", F.lit(True)), after.withColumn("is_old", F.lit(False))])
+        union_all([before.withColumn("old", F.lit(1)), after.withColumn("new", F.lit(1))])
         .where(weeks.include(WEEK))
         .groupBy(*PUBLISHED_VALUES)
-        .agg(F.expr("count_if(is_old) AS rows_before"), F.expr("count_if(NOT is_old) AS rows_after"))
+        .agg(F.count("old").alias("rows_before"), F.count("new").alias("rows_after"))
         .where("rows_before <> rows_after")
     )
 

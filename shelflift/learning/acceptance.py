@@ -15,7 +15,7 @@ HASH_BUCKETS = 1024
 
 
 def suggestion_acceptance_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every suggestion with a logistic regression. The score orders work; it approves nothing.
+    """Score every suggestion with a logistic regression. A score orders work; it approves nothing.
 
     Decided suggestions whose id ends in 0 or 5 are held out as the ``test`` split. With too little
     to learn from, every suggestion gets the smoothed acceptance rate, which starts at one half.
@@ -42,7 +42,7 @@ def suggestion_acceptance_model(spark: SparkSession, source: Source) -> DataFram
 
 
 def _traits() -> dict[str, Column]:
-    """What the model knows of a suggestion besides its reason. Nothing here reveals the decision."""
+    """What the model knows of a suggestion besides its reason. None of it reveals the decision."""
     confidence = "least(greatest(double(coalesce(model_confidence, 0.5)), 0.01), 0.99)"
     value, target = name_key("raw_value"), name_key("suggested_canonical_value")
     return {

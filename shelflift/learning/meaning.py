@@ -23,8 +23,12 @@ from shelflift.sources.store import TableStore
 
 # For each governed column, the kinds of context on its row that hint at what a value means.
 CONTEXTS = {
-    SALES_FEED: {"on_hand_status": ["stock cover"], "region": ["retailer"], "country": ["retailer"]},
-    PERFORMANCE_FEED: {"platform": ["campaign"], "attribution_window": [], "currency": ["campaign"]},
+    SALES_FEED: {
+        "on_hand_status": ["stock cover"],
+        "region": ["retailer"],
+        "country": ["retailer"],
+    },
+    PERFORMANCE_FEED: {"platform": ["campaign"], "attribution_window": [], "currency": []},
     EVENT_FEED: {"platform": ["campaign", "event name"]},
     "marketing_campaigns_raw": {"platform": ["campaign"], "funnel_stage": [], "region": []},
     "products_raw": {"product_status": []},
@@ -71,7 +75,8 @@ def semantic_mapping_suggestions(
     governed = attach(_sightings(warehouse), mappings, MAPPING_KEY)
     sightings = materialize(union_all([governed, codes]).where(~is_blank("raw_value")))
 
-    known = union_all([sightings, mappings, decided.where("is_approved = 1")]).dropna(subset="label")
+    approved = decided.where("is_approved = 1")
+    known = union_all([sightings, mappings, approved]).where("label IS NOT NULL")
     unknown = sightings.where("label IS NULL").drop("label")
     values = unknown.where("kind IS NULL").groupBy(*MAPPING_KEY).agg(*sums(["row_count"]))
     values = values.withColumnRenamed("row_count", "source_rows")

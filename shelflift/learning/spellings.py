@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.functions.parsing import is_blank
 from shelflift.functions.text import squash
 from shelflift.governance.coverage import value_usage
 from shelflift.models.funnel import EVENT_KEY
@@ -40,7 +39,7 @@ def taxonomy_mapping_classifier(
     those the type's most common value is offered with a confidence near 0.
     """
     warehouse = Warehouse.open(spark, source)
-    unmapped = materialize(value_usage(warehouse).where("is_mapped = 0").where(~is_blank("raw_value")))
+    unmapped = materialize(value_usage(warehouse).where("is_mapped = 0 AND trim(raw_value) <> ''"))
     examples = (
         warehouse[TAXONOMY]
         .select("taxonomy_type", squash("raw_value").alias("text"), "canonical_value")
@@ -57,7 +56,8 @@ def taxonomy_mapping_classifier(
 
     scope = ["taxonomy_type"]
     items = features(unmapped.withColumn("text", squash("raw_value")))
-    verdicts = tally_votes(items, learn_votes(features(examples), scope), scope, ["raw_value"], EVIDENCE)
+    votes = learn_votes(features(examples), scope)
+    verdicts = tally_votes(items, votes, scope, ["raw_value"], EVIDENCE)
     proposals = attach(unmapped, verdicts, MAPPING_KEY).selectExpr(
         *MAPPING_KEY,
         "source_rows",

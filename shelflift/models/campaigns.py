@@ -15,7 +15,9 @@ from shelflift.operators.taxonomy import normalize
 FLIGHT = Period("start_date", "end_date")
 
 
-def stage_campaigns(campaigns: DataFrame, raw_products: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def stage_campaigns(
+    campaigns: DataFrame, raw_products: DataFrame, taxonomy: DataFrame
+) -> DataFrame:
     """Standardize campaigns, and flag product keys that are SKUs or unknown as written."""
     checked = flag_orphans(
         campaigns.withColumns(parsed(dates=FLIGHT)),

@@ -21,7 +21,13 @@ _CAMPAIGN = ("platform", "funnel_stage", "campaign_type")
 _EXPOSURE = (*LIFT_GRAIN, *_FLIGHT, *_CAMPAIGN, "actual_units", "actual_sales")
 _EXPECTATION = ("expected_units", "expected_sales", "baseline_method")
 _LIFTS = ("absolute_unit_lift", "pct_unit_lift", "absolute_sales_lift", "pct_sales_lift")
-_SHELF = ("is_confirmed_promo_week", "is_oos", "is_low_stock", "promo_type", "expected_discount_pct")
+_SHELF = (
+    "is_confirmed_promo_week",
+    "is_oos",
+    "is_low_stock",
+    "promo_type",
+    "expected_discount_pct",
+)
 _ORPHAN_FLAGS = ("dq_orphaned_retailer_id", "dq_orphaned_product_key")
 
 

@@ -96,7 +96,8 @@ def performance_fact(
 
 def standard_performance(staged: DataFrame, *, attribution_window: str) -> DataFrame:
     """The rows that may be added up: those with known spend under the one standard window."""
-    return staged.where(F.col("attribution_window") == attribution_window).where("spend IS NOT NULL")
+    is_standard = F.col("attribution_window") == attribution_window
+    return staged.where(is_standard & F.isnotnull("spend"))
 
 
 def weekly_spend(standard: DataFrame, *, monday_ad_weeks: bool) -> DataFrame:

@@ -56,7 +56,7 @@ def resolve_product_keys(
 
 
 def attach_product(rows: DataFrame, key: str, products: DataFrame) -> DataFrame:
-    """Add ``product_id`` and how it was found. A row without a key gets nulls: nothing was tried."""
+    """Add ``product_id`` and how it was found. A row without a key gets nulls for both."""
     has_key = f"{key} IS NOT NULL"
     outcome = {
         "product_key_resolution_method": only_if(has_key, "resolution_method"),

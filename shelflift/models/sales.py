@@ -69,7 +69,7 @@ def promoted_feed(feed: DataFrame, promotions: DataFrame) -> DataFrame:
 
 
 def check_sales(rows: DataFrame, raw_products: DataFrame, raw_retailers: DataFrame) -> DataFrame:
-    """Type raw sales rows that come ``with_units``, and flag the problems that show in a single row."""
+    """Type raw rows that come ``with_units``, and flag the problems that show in a single row."""
     typed = rows.withColumns(
         {
             "retailer_id": F.upper("retailer_id"),
@@ -165,7 +165,8 @@ def weekly_demand(staged: DataFrame, promotions: DataFrame, products: DataFrame)
     """
     usable = staged.where("retailer_id IS NOT NULL AND units_sold >= 0")
     resolved = resolve_products(usable.where(is_monday("week_start_date")), "product_key", products)
-    weeks = flag_promoted(resolved.where("product_id IS NOT NULL"), promotions, "is_covered").select(
+    known = resolved.where("product_id IS NOT NULL")
+    weeks = flag_promoted(known, promotions, "is_covered").select(
         *LISTING,
         "week_start_date",
         "units_sold",

@@ -48,4 +48,5 @@ def quality_summary(lift: DataFrame, *staged: DataFrame) -> DataFrame:
         F.lit("fct_marketing_lift").alias("source_table"),
         F.concat(F.lit("lift_confidence_"), "lift_confidence").alias("dq_flag"),
     ).agg(F.count("*").alias("count_flagged"))
-    return union_all([*flags, classes]).where("count_flagged > 0").orderBy("source_table", "dq_flag")
+    summary = union_all([*flags, classes]).where("count_flagged > 0")
+    return summary.orderBy("source_table", "dq_flag")

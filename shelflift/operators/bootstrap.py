@@ -32,7 +32,8 @@ def bootstrap_ratio(
         units: One row per unit, with a divisor above 0. A group's units are resampled in one task,
             so they must already be totals per member of a bounded set, such as retail accounts.
     """
-    pairs = F.sort_array(F.collect_list(F.expr(f"(double({numerator}) AS a, double({divisor}) AS b)")))
+    pair = F.expr(f"(double({numerator}) AS a, double({divisor}) AS b)")
+    pairs = F.sort_array(F.collect_list(pair))
     groups = units.groupBy(group).agg(
         F.count("*").alias("units"),
         ratio(F.sum(numerator), F.sum(divisor)).alias("ratio"),

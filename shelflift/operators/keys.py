@@ -30,7 +30,7 @@ def flag_orphans(
 
 
 def resolve_products(rows: DataFrame, key: str, products: DataFrame) -> DataFrame:
-    """Add the ``product_id`` that a key stands for, its ``resolution_method`` and ``is_resolvable``.
+    """Add the ``product_id`` that a key means, its ``resolution_method`` and ``is_resolvable``.
 
     A key that is exactly a product id is that product. Otherwise it may be a SKU in any case;
     where products share the SKU, the smallest id wins. Rows are never multiplied.

@@ -27,7 +27,8 @@ def count_values(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> Dat
         pairs = ", ".join(f"{number}, {name}" for number, name in enumerate(names, len(numbered)))
         cells.append(rows.selectExpr(f"stack({len(names)}, {pairs}) AS (number, raw_value)", *by))
         numbered += [f"('{table}' AS source_table, '{name}' AS column_name)" for name in names]
-    counts = union_all(cells).groupBy("number", "raw_value", *by).agg(F.count("*").alias("row_count"))
+    grouped = union_all(cells).groupBy("number", "raw_value", *by)
+    counts = grouped.agg(F.count("*").alias("row_count"))
     named = counts.withColumn("names", F.expr(f"array({', '.join(numbered)})[number]"))
     return named.select("names.*", "raw_value", *by, "row_count")
 

@@ -119,6 +119,7 @@ def _sharing_a_segment(texts: DataFrame, short: int, max_edits: int) -> DataFram
 
     longer = sign("array(length(text))", "array(0)")
     shorter = sign(
-        f"sequence(length(text), length(text) + {max_edits})", f"sequence(-{max_edits}, {max_edits})"
+        f"sequence(length(text), length(text) + {max_edits})",
+        f"sequence(-{max_edits}, {max_edits})",
     )
     return attach(shorter, longer.withColumnRenamed("text", "other"), ["signature"], "inner")

@@ -56,7 +56,9 @@ class Warehouse:
     def with_rows(self, name: str, rows: DataFrame) -> Self:
         """This warehouse, with other rows in place of one relation."""
         changed = dataclasses.replace(self, overrides={**self.overrides, name: rows})
-        changed._plans.update({n: plan for n, plan in self._plans.items() if name not in lineage(n)})
+        for relation, plan in self._plans.items():
+            if name not in lineage(relation):
+                changed._plans[relation] = plan
         return changed
 
     def with_sales_subset(self, view: str) -> Self:

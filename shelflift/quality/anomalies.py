@@ -48,7 +48,8 @@ def pos_sales_anomalies(
         _finding("unit_spike", "units", is_spike),
         _finding("price_divergence", "price", f"typical_price > 0 AND ({diverges})"),
     )
-    return weeks.select(*LISTING, "week_start_date", F.inline(findings)).where("anomaly IS NOT NULL")
+    judged = weeks.select(*LISTING, "week_start_date", F.inline(findings))
+    return judged.where("anomaly IS NOT NULL")
 
 
 def _with_median(rows: DataFrame, values: str, name: str) -> DataFrame:

@@ -81,7 +81,9 @@ def staging_data_tests(
     return store_test_results(warehouse, STAGING_CHECKS, store, "staging_test_results")
 
 
-def mart_data_tests(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def mart_data_tests(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Run the 27 tests of the layers above staging, and store and return the status of each."""
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
     warehouse = warehouse.with_pinned("stg_pos_weekly", "stg_products", "dim_campaign", TAXONOMY)

@@ -77,10 +77,10 @@ def _look_up(warehouse: Warehouse, rows: DataFrame, key: str) -> tuple[DataFrame
         checked = flag_orphans(rows, key, warehouse["dim_retailer"], [key], "is_unknown")
         return checked, {"unknown_retailer": "retailer_id IS NULL OR is_unknown = 1"}
     if key == "campaign_id":
-        campaigns = warehouse["dim_campaign"].selectExpr(key, "isnotnull(product_id) AS has_product")
+        campaigns = warehouse["dim_campaign"].selectExpr(key, "product_id IS NULL AS no_product")
         return attach(rows, campaigns, [key]), {
-            "unknown_campaign": "has_product IS NULL",
-            "campaign_without_product": "NOT has_product",
+            "unknown_campaign": "no_product IS NULL",
+            "campaign_without_product": "no_product",
         }
     resolved = resolve_products(rows, key, warehouse["stg_products"])
     return resolved, {"unresolvable_product": "product_id IS NULL"}

@@ -33,8 +33,9 @@ def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
         "number_rows": to_number("raw_value").isNotNull(),
         "date_rows": to_date("raw_value").isNotNull(),
     }
+    texts = {table: warehouse[table].select(names) for table, names in TEXT_COLUMNS.items()}
     profile = (
-        count_values({table: warehouse[table].select(names) for table, names in TEXT_COLUMNS.items()})
+        count_values(texts)
         .groupBy(*column)
         .agg(
             *[sum_if(condition, "row_count").alias(name) for name, condition in kinds.items()],

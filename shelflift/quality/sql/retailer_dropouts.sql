@@ -13,6 +13,7 @@ gaps AS (
     FROM reports
 )
 SELECT retailer_id, week + 7 AS first_dark_week, coalesce(next_week - 7, horizon) AS last_dark_week,
-    (last_dark_week - week) // 7 AS dark_weeks, products_before, FLAG(next_week IS NULL) AS is_ongoing
+    (last_dark_week - week) // 7 AS dark_weeks, products_before,
+    FLAG(next_week IS NULL) AS is_ongoing
 FROM gaps
 WHERE dark_weeks >= 2

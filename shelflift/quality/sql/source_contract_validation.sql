@@ -27,7 +27,8 @@ judged AS (
             ) THEN NULL
             WHEN ends_with(column_name, '_date') THEN CASE
                 WHEN AS_DATE(value) IS NULL THEN 'not_a_date'
-                WHEN column_name = 'week_start_date' AND isodow(AS_DATE(value)) > 1 THEN 'not_monday'
+                WHEN column_name = 'week_start_date' AND isodow(AS_DATE(value)) > 1
+                    THEN 'not_monday'
             END
             WHEN AS_NUMBER(value) IS NULL THEN 'not_a_number'
             WHEN AS_NUMBER(value) < 0 AND source_table <> 'retail_pos_weekly_raw' THEN 'negative'

@@ -15,7 +15,9 @@ from shelflift.sources.inputs import require_inputs
 from shelflift.sources.schemas import EVENT_FEED, PERFORMANCE_FEED, SALES_FEED
 from shelflift.sources.store import TableStore
 
+# The rules for one field in the order they are tried, each with the condition that breaks it.
 Rules = dict[str, Column]
+Fields = dict[str, Callable[[str], Rules]]
 
 
 def text(name: str) -> Rules:
@@ -43,7 +45,7 @@ def quantity(name: str) -> Rules:
     return {**number(name), "negative": to_number(name) < 0}
 
 
-AGREED_FIELDS: dict[str, dict[str, Callable[[str], Rules]]] = {
+AGREED_FIELDS: dict[str, Fields] = {
     SALES_FEED: {
         "retailer_id": text,
         "product_key": text,
@@ -86,7 +88,9 @@ def source_contract_validation(
         tables[f"{feed}_accepted"], tables[f"{feed}_quarantined"] = split(warehouse[feed], fields)
     stored = store.replace_all(tables)
     broken = union_all(
-        stored[f"{feed}_quarantined"].selectExpr(f"'{feed}' AS source_table", "inline(broken_rules)")
+        stored[f"{feed}_quarantined"].select(
+            F.lit(feed).alias("source_table"), F.inline("broken_rules")
+        )
         for feed in AGREED_FIELDS
     )
     failures = broken.groupBy(*broken.columns).agg(F.count("*").alias("failed_rows"))
@@ -98,7 +102,7 @@ def source_contract_validation(
     )
 
 
-def split(rows: DataFrame, fields: dict[str, Callable[[str], Rules]]) -> tuple[DataFrame, DataFrame]:
+def split(rows: DataFrame, fields: Fields) -> tuple[DataFrame, DataFrame]:
     """The rows that break no rule, and the others with ``broken_rules``: each field's first."""
     verdicts = {name: first_match(rules(name)) for name, rules in fields.items()}
     is_sound = F.coalesce(*verdicts.values()).isNull()

@@ -131,7 +131,7 @@ class TableStore:
         self._commit(table, previous, rows, kept + written, marks)
 
     def superseded_folders(self, table: str) -> list[str]:
-        """The data folders outside the latest version, including any that is still being written."""
+        """The data folders outside the latest version, including any still being written."""
         current = self.latest(table).folders
         partly_current = {folder.partition("/")[0] for folder in current if "/" in folder}
         folders = []
@@ -154,7 +154,8 @@ class TableStore:
         self, table: str, previous: Commit, rows: DataFrame, folders: list[str], marks: Marks | None
     ) -> None:
         version = previous.version + 1
-        commit = Commit(version, rows.schema.jsonValue(), folders, previous.marks | dict(marks or {}))
+        all_marks = {**previous.marks, **(marks or {})}
+        commit = Commit(version, rows.schema.jsonValue(), folders, all_marks)
         self._folder.create_text(_commit_file(table, version), json.dumps(asdict(commit)))
 
 

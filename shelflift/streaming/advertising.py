@@ -50,7 +50,8 @@ def follow_funnel(warehouse: Warehouse, landing: Landing, store: TableStore) ->
     """
     monday_ad_weeks = warehouse.settings.monday_ad_weeks
     columns = {**WEEKLY_TOTALS, "weekly_unmapped_events": "canonical_stage IS NULL"}
-    counted = ["campaign_id", "event_date", "canonical_stage", "canonical_event_type", "event_count"]
+    meaning = ["canonical_stage", "canonical_event_type"]
+    logged = ["event_id", "campaign_id", "event_date", *meaning, "event_count"]
 
     def summarize(log: DataFrame) -> DataFrame:
         return weekly_funnel(log.distinct(), columns, monday_ad_weeks=monday_ad_weeks)
@@ -60,7 +61,7 @@ def follow_funnel(warehouse: Warehouse, landing: Landing, store: TableStore) ->
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         events = _mapped_events(warehouse, batch)
-        totals.add(events.select("event_id", *counted), batch_id)
+        totals.add(events.select(logged), batch_id)
         unmapped = events.where("dq_unmapped_event = 1").distinct()
         if store.has(UNMAPPED_EVENTS):
             unmapped = attach(unmapped, store.read(UNMAPPED_EVENTS), ["event_id"], "anti")
@@ -152,7 +153,8 @@ def _standing_entries(log: DataFrame) -> DataFrame:
     withdrawals = log.select("performance_id", "withdrawn_in").where("withdrawn_in IS NOT NULL")
     entries = log.where("withdrawn_in IS NULL").drop("withdrawn_in")
     is_later = "entered_in < withdrawn_in"
-    return attach(entries, withdrawals, ["performance_id"], "anti", where=is_later).drop("entered_in")
+    standing = attach(entries, withdrawals, ["performance_id"], "anti", where=is_later)
+    return standing.drop("entered_in")
 
 
 def _mapped_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:

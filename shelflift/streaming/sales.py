@@ -40,7 +40,8 @@ def follow_lift(warehouse: Warehouse, landing: Landing, store: TableStore) -> St
     def summarize(log: DataFrame) -> DataFrame:
         return weekly_lift(warehouse.with_rows(SALES_FEED, log)["fct_marketing_lift"])
 
-    totals = LiveTotals(store, WEEKLY_LIFT, "week_start_date", to_date("week_start_date"), summarize)
+    week = to_date("week_start_date")
+    totals = LiveTotals(store, WEEKLY_LIFT, "week_start_date", week, summarize)
     feed = landing.read(warehouse.spark, SALES_FEED)
     return start_stream(WEEKLY_LIFT, feed, totals.add, landing, store)
 

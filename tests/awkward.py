@@ -1,4 +1,4 @@
-"""Inputs that are as awkward as the sources may legally be. All content is made up for the tests."""
+"""Inputs that are as awkward as the sources may be. All content is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -70,14 +70,17 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def period(length: int):
         start = draw.randint(-7, 130)
-        return pick([day(start)], ODD_DATES), pick([day(start + draw.randint(-3, length))], ODD_DATES)
+        first = pick([day(start)], ODD_DATES)
+        return first, pick([day(start + draw.randint(-3, length))], ODD_DATES)
 
     def spelling_pair():
         kind = draw.choice(list(SPELLINGS))
         return pick([kind], [None]), pick(SPELLINGS[kind]), pick(SPELLINGS[kind])
 
     shared = {
-        "retailer_id": lambda: pick([f"R00{n}" for n in range(1, 7)], [None, "", "r001", "R9"], 0.2),
+        "retailer_id": lambda: pick(
+            [f"R00{n}" for n in range(1, 7)], [None, "", "r001", "R9"], 0.2
+        ),
         "product_key": lambda: pick(
             ["P1", "P1", "P2", "P3", "SKU-1"], [None, "", "p1", "sku-2", "SKU-3", "P1 ", "X"], 0.2
         ),
@@ -90,7 +93,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
     def row(name: str, **given) -> dict:
-        usual = {column: shared[column]() for column in INPUT_SCHEMAS[name].names if column in shared}
+        columns = INPUT_SCHEMAS[name].names
+        usual = {column: shared[column]() for column in columns if column in shared}
         governed = {column: pick(SPELLINGS[column]) for column in GOVERNED_COLUMNS.get(name, ())}
         return usual | governed | given
 

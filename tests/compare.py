@@ -25,7 +25,8 @@ class Expected:
         """Run SQL over the inputs and the named definitions."""
         for name in uses:
             for step in definitions.requirements(name):
-                self.database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {definitions.body(step)}")
+                select = definitions.body(step)
+                self.database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {select}")
         result = self.database.execute(sql)
         columns = [description[0] for description in result.description]
         return [dict(zip(columns, row)) for row in result.fetchall()]
@@ -47,7 +48,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     columns = sorted((expected or actual or [{}])[0])
     assert all(sorted(rows[0]) == columns for rows in (actual, expected) if rows)
     ours, theirs = (
-        _in_order(tuple(row[name] for name in columns) for row in rows) for rows in (actual, expected)
+        _in_order(tuple(row[name] for name in columns) for row in rows)
+        for rows in (actual, expected)
     )
     for got, wanted in zip(ours, theirs):
         differences = {name: (a, b) for name, a, b in zip(columns, got, wanted) if not _equal(a, b)}

@@ -69,8 +69,8 @@ def small_business(**changes: list[dict]) -> dict[str, list[dict]]:
             dict(campaign_id="C1", mapped_product_key="P1", start_date=day(0), end_date=day(21))
         ],
         "pos_baseline_history_raw": [
-            dict(baseline, baseline_id="B1", baseline_method="prior_8_weeks", avg_weekly_units="10"),
-            dict(baseline, baseline_id="B2", baseline_method="prior_12_weeks", avg_weekly_units="8"),
+            dict(baseline, baseline_id=method, baseline_method=method, avg_weekly_units=units)
+            for method, units in (("prior_8_weeks", "10"), ("prior_12_weeks", "8"))
         ],
         **changes,
     }

@@ -13,7 +13,7 @@ def test_a_query_takes_settings_and_parameters_and_can_be_stored(store, tmp_path
         retail_pos_weekly_raw=[sale("1", 0), sale("1", 2)],
     )
     common = ["--input", input_dir, "--output", store.root, "--save-as", "result"]
-    assert main(["query", "weekly_campaign_spend", "--attribution-window", "1d_click", *common]) == 0
+    assert main(["query", "weekly_campaign_spend", "--attribution-window=1d_click", *common]) == 0
     assert values(store.read("result"), "weekly_spend") == [(3,)]
     assert main(["query", "retailer_dropouts", "--param", "min_weeks=1", *common]) == 0
     assert values(store.read("result"), "dark_weeks") == [(1,)]
@@ -27,3 +27,13 @@ def test_empty_inputs_build_layer_by_layer_and_pass_every_test(store, tmp_path,
         assert main(["build", "--layer", layer, *folders]) == 0
     assert all(store.has(name) for name in TABLE_LAYERS)
     assert main(["test", *folders]) == 0
+
+
+def test_sql_sees_events_mapped_by_the_starter_map(store, tmp_path, capsys):
+    events = [{"platform": "Meta", "raw_event_name": "Landing_Page_View"}]
+    input_dir = write_inputs(tmp_path, platform_funnel_events_raw=events)
+    assert main(["starter-events", "--output", store.root]) == 0
+    capsys.readouterr()
+    statement = "SELECT canonical_event_type FROM int_funnel_event_mapping"
+    assert main(["sql", statement, "--input", input_dir, "--output", store.root]) == 0
+    assert "page_view" in capsys.readouterr().out

@@ -30,7 +30,7 @@ def test_query_on_stored_tables_matches_its_definition(spark, built, name):
     "name",
     ["dim_product", "dim_retailer", "fct_funnel_performance", "rpt_marketing_effectiveness"],
 )
-def test_table_published_straight_from_the_inputs_matches_its_definition(spark, awkward, store, name):
+def test_table_published_from_the_inputs_matches_its_definition(spark, awkward, store, name):
     published = QUERIES[name](spark, awkward.warehouse.input_dir, store.root)
     assert_same_rows(published, awkward.expected[name])
     assert store.has(name)

@@ -12,7 +12,7 @@ from shelflift.functions.metrics import ratio, rounded_ratio
 from shelflift.functions.parsing import is_blank, to_date, to_number, to_whole_number, to_yes_no
 from tests.inputs import table
 
-UNREADABLE_NUMBERS = [None, "", "N/A", "1,260", "12k", "1e3", "NaN", "12.", ".5", "7\n", "\t7", "１２"]
+UNREADABLE_NUMBERS = [None, "", "7\n", "\t7", *"N/A 1,260 12k 1e3 NaN 12. .5 １２".split()]
 UNREADABLE_DATES = [None, "2023-02-29", "2024/01/01", "2024-1-1", "1899-12-31", "2024-01-01\n"]
 
 
@@ -34,7 +34,8 @@ def test_numbers(check):
 
 
 def test_the_largest_number_is_still_a_number(check):
-    check(to_number("x").cast("double"), {"999999999999.9999999": 1e12, "-999999999999.9999995": -1e12})
+    largest = {"999999999999.9999999": 1e12, "-999999999999.9999995": -1e12}
+    check(to_number("x").cast("double"), largest)
 
 
 def test_whole_numbers_are_rounded_to_six_places_and_then_cut(check):

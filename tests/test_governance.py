@@ -82,7 +82,8 @@ def test_the_history_is_the_same_in_any_batches_and_after_replays(awkward, store
     batch = F.pmod(F.hash(*taxonomy.columns), 3)
     for number in (2, 0, 1, 2):
         history.merge_changes(store, taxonomy.where(batch == number))
-    assert_same_rows(present(store.read(history.HISTORY)), awkward.expected["taxonomy_history_merge"])
+    stored = present(store.read(history.HISTORY))
+    assert_same_rows(stored, awkward.expected["taxonomy_history_merge"])
 
 
 def test_accounts_merge_only_through_approvals_between_names_that_exist(spark, tmp_path, store):

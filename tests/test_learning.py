@@ -1,4 +1,4 @@
-"""The models beat their baselines on held-out rows, and never see what they are asked to predict."""
+"""The models beat their baselines on held-out rows, and never see what they are to predict."""
 
 import random
 
@@ -65,7 +65,7 @@ def test_an_event_name_that_contains_a_known_one_gets_its_meaning(spark, built):
         "int_funnel_event_mapping",
     )
     proposals = spellings.funnel_event_classifier(spark, built.warehouse)
-    labels = values(proposals, "platform", "raw_event_name", "suggested_stage", "suggested_event_type")
+    labels = values(proposals.drop("event_rows", "model_confidence", "requires_human_review"))
     known = values(built.warehouse["funnel_event_map"], "canonical_stage", "canonical_event_type")
     assert easy and {tuple(row.values()) for row in easy} <= set(labels)
     assert {label[2:] for label in labels} <= set(known)
@@ -99,7 +99,10 @@ def test_meaning_comes_from_context_and_rejected_proposals_stay_away(spark, tmp_
     proposals = meaning.semantic_mapping_suggestions(spark, input_dir)
     assert values(proposals, "raw_value", "suggested_reason") == [
         ("WINTER_3", "Known values with the word 'winter' mostly mean Holiday."),
-        ("agotado", "It comes with stock cover 'none', where known values mostly mean out_of_stock."),
+        (
+            "agotado",
+            "It comes with stock cover 'none', where known values mostly mean out_of_stock.",
+        ),
         ("zzz", "It comes with campaign 'C1', where known values mostly mean Alpha."),
     ]
 
@@ -138,7 +141,7 @@ def test_acceptance_beats_raw_confidence_without_seeing_test_labels(spark, tmp_p
     scored = scores("honest", rows)
     test = [(score, row) for score, row in zip(scored, rows, strict=True) if score.split == "test"]
     model_error = np.mean([(score.accept_probability - score.label) ** 2 for score, _ in test])
-    raw_error = np.mean([(float(row["model_confidence"]) - score.label) ** 2 for score, row in test])
+    raw_error = np.mean([(float(row["model_confidence"]) - s.label) ** 2 for s, row in test])
     assert model_error < 0.8 * raw_error
 
     for _, row in test:
@@ -149,7 +152,8 @@ def test_acceptance_beats_raw_confidence_without_seeing_test_labels(spark, tmp_p
 
 def test_acceptance_is_one_half_without_training_rows(spark, tmp_path):
     decided = {"suggestion_id": "G5", "reviewed_flag": "Y", "reviewer_decision": "accepted"}
-    input_dir = write_inputs(tmp_path, ai_taxonomy_suggestions_raw=[{"suggestion_id": "G1"}, decided])
+    rows = [{"suggestion_id": "G1"}, decided]
+    input_dir = write_inputs(tmp_path, ai_taxonomy_suggestions_raw=rows)
     scored = acceptance.suggestion_acceptance_model(spark, input_dir)
     assert values(scored) == [("G1", "unlabeled", None, 0.5), ("G5", "test", 1, 0.5)]
 
@@ -200,10 +204,11 @@ def test_the_anomaly_model_finds_planted_faults_but_not_peaks_or_promotions(spar
     for retailer in (f"R{n}" for n in range(150)):
         for week in range(30):
             is_promo = draw.random() < 0.1
-            normal = 100 * (3 if week == 10 else 1) * (2 if is_promo else 1) * draw.uniform(0.9, 1.1)
+            normal = draw.uniform(90, 110) * (3 if week == 10 else 1) * (2 if is_promo else 1)
             factor, price = faults.get((retailer, week), (1, 10))
             units = round(normal * factor)
-            extra = dict(retailer_id=retailer, promo_flag="NY"[is_promo], gross_sales=str(units * price))
+            sales = str(units * price)
+            extra = dict(retailer_id=retailer, promo_flag="NY"[is_promo], gross_sales=sales)
             feed.append(sale(str(units), week, **extra))
     input_dir = write_inputs(tmp_path, **small_business(retail_pos_weekly_raw=feed))
 

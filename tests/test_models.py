@@ -78,7 +78,8 @@ def test_baselines_that_tie_are_decided_by_the_retailer_id_as_written(rows_of):
         dict(twin, retailer_id="r1", avg_weekly_units="1"),
         dict(twin, retailer_id="R1", avg_weekly_units="2.01"),
     ]
-    assert rows_of("baseline_selection", "expected_units", pos_baseline_history_raw=history) == [(1.01,)]
+    chosen = rows_of("baseline_selection", "expected_units", pos_baseline_history_raw=history)
+    assert chosen == [(1.01,)]
 
 
 @pytest.mark.parametrize("only_one, types", [(False, ["early", "late"]), (True, ["early"])])
@@ -112,7 +113,8 @@ def test_weekly_spend_under_each_policy(rows_of, settings, weeks):
         delivery(4, "8", attribution_window="1d_click"),
     ]
     columns = "week_start_date weekly_spend"
-    assert rows_of("weekly_campaign_spend", columns, settings, marketing_performance_raw=feed) == weeks
+    spend = rows_of("weekly_campaign_spend", columns, settings, marketing_performance_raw=feed)
+    assert spend == weeks
 
 
 @pytest.mark.parametrize("apply, outcome", [(True, ("conversion", 0, 1)), (False, (None, 1, 0))])

@@ -89,7 +89,8 @@ def test_normalizing_takes_one_exact_step_to_the_smallest_target(spark):
         [("region", "a", "c"), ("region", "a", "b"), ("region", "b", "d"), ("region", "e", None)]
         + [("on_hand_status", "e", "in_stock")],
     )
-    rows = table(spark, "region string, on_hand_status string", [(v, v) for v in ("a", "A", "e", None)])
+    spellings = ["a", "A", "e", None]
+    rows = table(spark, "region string, on_hand_status string", zip(spellings, spellings))
     normalized = normalize(rows, taxonomy, ["region", "on_hand_status"])
     assert values(normalized, "region_raw", "region", "on_hand_status") == [
         (None, None, "unknown"),
@@ -133,7 +134,9 @@ def test_a_shared_day_stays_with_the_period_that_started_first(spark):
 def test_ranks_are_exact_across_slices(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(4)
-    rows = [(n, draw.choice(["a", "a", None]), draw.choice([None, 5, 5, n % 40])) for n in range(400)]
+    rows = [
+        (n, draw.choice(["a", "a", None]), draw.choice([None, 5, 5, n % 40])) for n in range(400)
+    ]
     source = table(spark, "n int, g string, v int", rows)
 
     numbered = number_rows(source, ["g"], [F.desc("n")], "position")
@@ -215,7 +218,8 @@ def test_checks_count_failures_and_report_by_severity(spark):
         checks.relationship("child", "k", "parent", "id"),
         checks.unique("empty", "k"),
     ]
-    assert values(checks.run_checks(declared, tables.get), "model", "test", "failures", "status") == [
+    report = checks.run_checks(declared, tables.get)
+    assert values(report, "model", "test", "failures", "status") == [
         ("child", "accepted_values", 1, "warn"),
         ("child", "not_null", 2, "fail"),
         ("child", "relationships", 5, "fail"),

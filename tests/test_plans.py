@@ -43,7 +43,8 @@ def test_reports_scan_sales_once_and_need_no_broadcast(spark, sample_dir, config
 
 
 def test_unused_columns_are_not_read(spark, sample_dir, plan_of):
-    assert "platform_definition_note" not in plan_of(QUERIES["weekly_campaign_funnel"](spark, sample_dir))
+    plan = plan_of(QUERIES["weekly_campaign_funnel"](spark, sample_dir))
+    assert "raw_event_count" in plan and "platform_definition_note" not in plan
 
 
 def test_staging_sales_combines_copies_before_its_only_shuffle(spark, sample_dir, plan_of):
@@ -54,7 +55,8 @@ def test_staging_sales_combines_copies_before_its_only_shuffle(spark, sample_dir
 
 def test_normalized_columns_share_one_broadcast(sample, plan_of):
     columns = ["channel", "region", "country"]
-    rows = normalize(sample.warehouse["retailers_raw"], sample.warehouse["stg_taxonomy_lookup"], columns)
+    warehouse = sample.warehouse
+    rows = normalize(warehouse["retailers_raw"], warehouse["stg_taxonomy_lookup"], columns)
     rows.collect()
     assert plan_of(rows).count("ReusedExchange") == len(columns) - 1
 

@@ -11,7 +11,7 @@ from tests.inputs import delivery, sale, small_business, write_inputs
 def test_accepted_and_quarantined_rows_together_are_the_feed(spark, awkward, store):
     validation.source_contract_validation(spark, awkward.warehouse, store.root)
     for feed in validation.AGREED_FIELDS:
-        accepted, quarantined = (store.read(f"{feed}_{part}") for part in ("accepted", "quarantined"))
+        accepted, quarantined = store.read(f"{feed}_accepted"), store.read(f"{feed}_quarantined")
         assert not accepted.isEmpty() and not quarantined.isEmpty()
         assert_same_rows(accepted.union(quarantined.drop("broken_rules")), awkward.warehouse[feed])
 

@@ -2,11 +2,13 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelflift.incremental.days import Days, replace_days
+from shelflift.incremental.days import Days, append_days, replace_days
+from shelflift.session import shared_folder
 from shelflift.sources.files import Folder
 from shelflift.sources.store import MissingTableError, TableStore
 from tests.compare import values
@@ -51,6 +53,15 @@ def test_replacing_days_rewrites_only_their_months(spark, store):
     assert all(folder.exists() for folder in superseded)
 
 
+def test_a_month_that_many_appends_left_in_pieces_is_rewritten_as_one(spark, store, monkeypatch):
+    monkeypatch.setattr("shelflift.incremental.days.MAX_PIECES", 2)
+    rows = [(JAN_1, 0), (JAN_2, 1), (FEB_1, 2)]
+    for row in [*rows, rows[-1]]:
+        append_days(store, "t", table(spark, "day date, n int", [row]), "day", {"n": str(row[1])})
+    assert values(store.read("t")) == rows
+    assert store.latest("t").months == ["2024-01", "2024-02"]
+
+
 def test_an_empty_table_keeps_its_columns(spark, store):
     store.replace_months("t", table(spark, "day date, n int", []), "day")
     assert store.read("t").dtypes == [("day", "date"), ("n", "int")]
@@ -74,3 +85,14 @@ def test_a_store_without_a_root_lives_in_the_shared_folder(spark):
     first, second = TableStore(spark).root, TableStore(spark).root
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert first != second
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    unconfigured = Mock()
+    unconfigured.conf.get.return_value = None
+    unconfigured.sparkContext.getCheckpointDir.return_value = None
+    unconfigured.sparkContext.master = "local[2]"
+    assert Path(shared_folder(unconfigured)).is_dir()
+    unconfigured.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(unconfigured)

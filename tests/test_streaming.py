@@ -40,9 +40,10 @@ def shuffled_landing(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stream_stopped_halfway_through_a_batch_ends_right(awkward, shuffled_landing, store, name):
+def test_a_stream_stopped_within_a_batch_ends_right(awkward, shuffled_landing, store, name):
     job, table = JOBS[name]
-    with stop_before_commit(table, version=2), pytest.raises(StreamingQueryException, match="Stopped"):
+    stops = pytest.raises(StreamingQueryException, match="Stopped")
+    with stop_before_commit(table, version=2), stops:
         job(awkward.warehouse, shuffled_landing, store).awaitTermination()
 
     job(awkward.warehouse, shuffled_landing, store).awaitTermination()
@@ -63,7 +64,8 @@ def test_an_earlier_copy_that_arrives_later_moves_spend_to_its_own_week(spark, s
     for number, (row, week) in enumerate(arrivals):
         write_table(tmp_path / PERFORMANCE_FEED / f"{number}.parquet", PERFORMANCE_FEED, [row])
         advertising.follow_spend(warehouse, landing, store).awaitTermination()
-        assert values(store.read(advertising.WEEKLY_SPEND), "week_start_date", "weekly_spend") == [week]
+        spend = store.read(advertising.WEEKLY_SPEND)
+        assert values(spend, "week_start_date", "weekly_spend") == [week]
 
 
 def test_a_return_that_restates_a_week_deletes_its_lift(spark, store, tmp_path):
