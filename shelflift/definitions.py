@@ -26,7 +26,7 @@ SHORTHANDS = {
     ),
     "FLAG": "coalesce({0}, false)::INTEGER",
     "RATIO": "(CASE WHEN {1} > 0 THEN ({0})::DOUBLE / ({1})::DOUBLE END)",
-    # Rounds half away from zero in whole numbers, since DuckDB divides decimals as doubles.
+    # Half away from zero, worked out in whole numbers because DuckDB divides decimals as doubles.
     "ROUNDED_RATIO": (
         f"(CASE WHEN {{1}} > 0 THEN sign({{0}})"
         f" * ((2 * abs({_A}) * 1e{{2}}::HUGEINT + {_B}) // (2 * {_B})) / 1e{{2}} END)"

@@ -49,6 +49,11 @@ def to_yes_no(text: str) -> Column:
     return F.when(code.isin(*YES_CODES), 1).when(code.isin(*NO_CODES), 0)
 
 
+def is_number(text: str) -> Column:
+    """Whether text that is not null reads as a number. Cheaper than reading it."""
+    return F.expr(_matches(text, NUMBER_PATTERN))
+
+
 def is_blank(text: str) -> Column:
     """True for null and for text that holds nothing but spaces."""
     return F.expr(f"coalesce(trim({text}), '') = ''")
@@ -66,4 +71,8 @@ def parsed(
 
 
 def _if_matches(text: str, pattern: str, value: str) -> Column:
-    return F.expr(f"CASE WHEN {text} RLIKE r'{pattern}' THEN {value} END")
+    return F.expr(f"CASE WHEN {_matches(text, pattern)} THEN {value} END")
+
+
+def _matches(text: str, pattern: str) -> str:
+    return f"{text} RLIKE r'{pattern}'"

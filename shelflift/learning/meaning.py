@@ -7,7 +7,6 @@ stock code that comes with no inventory means out of stock, however either is wr
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.functions.logic import first_match
 from shelflift.functions.metrics import ratio, sums
 from shelflift.functions.parsing import is_blank, to_number
 from shelflift.functions.text import clean_name, words
@@ -40,6 +39,9 @@ CONTEXTS = {
     },
 }
 
+# Inventory against a week's sales: nothing, less than a week's worth, or more.
+STOCK_COVER = ["none", "low", "ample"]
+
 EVIDENCE = {
     "campaign": Evidence(trust=0.95, weight=2),
     "retailer": Evidence(trust=0.95, weight=2),
@@ -72,7 +74,12 @@ def semantic_mapping_suggestions(
         "nullif(trim(campaign_type), '') AS label",
         "bigint(1) AS row_count",
     )
-    governed = attach(_sightings(warehouse), mappings, MAPPING_KEY)
+    seen = (
+        union_all(_sightings(warehouse[table], contexts) for table, contexts in CONTEXTS.items())
+        .groupBy(*MAPPING_KEY, "kind", "feature")
+        .agg(*sums(["row_count"]))
+    )
+    governed = attach(seen, mappings, MAPPING_KEY)
     sightings = materialize(union_all([governed, codes]).where(~is_blank("raw_value")))
 
     approved = decided.where("is_approved = 1")
@@ -103,28 +110,28 @@ def semantic_mapping_suggestions(
     return TableStore(spark, output_dir).replace("semantic_proposals", proposals)
 
 
-def _sightings(warehouse: Warehouse) -> DataFrame:
-    """How often each value is seen in each context. A null ``kind`` counts all its rows."""
+def _sightings(rows: DataFrame, contexts: dict[str, list[str]]) -> DataFrame:
+    """How often each value of a table is seen in each context. A null ``kind`` counts all rows."""
     cover = ratio(to_number("inventory_units"), F.greatest(to_number("units_sold"), F.lit(1)))
-    context = {
+    cover_band = F.width_bucket(cover, F.lit(1e-9), F.lit(1.0), 1).cast("int")
+    facts = {
         "campaign": F.col("campaign_id"),
         "retailer": F.upper("retailer_id"),
         "event name": clean_name("raw_event_name"),
-        "stock cover": first_match({"none": cover <= 0, "low": cover < 1, "ample": cover >= 1}),
-        None: F.lit(None).cast("string"),
+        "stock cover": F.get(F.lit(STOCK_COVER), cover_band),
     }
-    columns = [*MAPPING_KEY, "kind", "feature"]
-
-    def cells(table: str) -> DataFrame:
-        rows = [
-            (F.lit(name), F.col(name), F.lit(kind).cast("string"), context[kind])
-            for name, kinds in CONTEXTS[table].items()
-            for kind in (None, *kinds)
-        ]
-        stacked = F.stack(F.lit(len(rows)), *[cell for row in rows for cell in row])
-        return warehouse[table].select(stacked.alias(*columns))
-
-    return union_all(map(cells, CONTEXTS)).groupBy(*columns).agg(F.count("*").alias("row_count"))
+    used = sorted({kind for kinds in contexts.values() for kind in kinds})
+    cells = [f"'{name}', {name}, string(NULL), string(NULL)" for name in contexts]
+    for name, kinds in contexts.items():
+        cells += [f"'{name}', {name}, '{kind}', `{kind}`" for kind in kinds]
+    return (
+        rows.groupBy(*contexts, *[facts[kind].alias(kind) for kind in used])
+        .agg(F.count("*").alias("row_count"))
+        .selectExpr(
+            f"stack({len(cells)}, {', '.join(cells)}) AS (taxonomy_type, raw_value, kind, feature)",
+            "row_count",
+        )
+    )
 
 
 def _features(rows: DataFrame) -> DataFrame:

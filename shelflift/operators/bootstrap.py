@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflift.functions.metrics import ratio
+from shelflift.operators.reshape import spread
 
 # How many draws a task holds in memory at a time.
 DRAWS_AT_ONCE = 2_000_000
@@ -41,9 +42,7 @@ def bootstrap_ratio(
     )
     interval = _resampler(coverage, resamples)(F.xxhash64(group), "pairs.a", "pairs.b")
     return (
-        groups.where(F.col("units") >= min_units)
-        # These rows are small but costly, so spread them by cores instead of by size.
-        .repartition(units.sparkSession.sparkContext.defaultParallelism, group)
+        spread(groups.where(F.col("units") >= min_units), group)
         .withColumn("interval", interval)
         .select(group, "units", "ratio", "interval.*")
     )

@@ -14,6 +14,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that are small but costly to process over all cores, by a well-mixed key.
+
+    Left alone, adaptive execution sizes tasks by bytes and would put them into very few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key))
+
+
 def count_values(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` of each ``source_table``, ``column_name`` and ``raw_value``, null included.
 

@@ -7,11 +7,11 @@ texts are certain to share, and meet in an equi-join on those. No match is misse
 from collections.abc import Sequence
 from math import comb
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflift.operators.joins import attach
-from shelflift.operators.reshape import union_all
+from shelflift.operators.reshape import spread, union_all
 
 # Texts whose deletion variants would be more than about this many are matched by segments.
 MAX_VARIANTS = 1000
@@ -42,13 +42,9 @@ def one_edit_links(rows: DataFrame, groups: Sequence[str], text: str, key: str)
     Args:
         rows: At most one row per group and text.
     """
-    return (
-        one_edit_patterns(rows, text)
-        .groupBy("pattern", *groups)
-        .agg(F.collect_set(key).alias("keys"))
-        .where("size(keys) > 1")
-        .selectExpr("array_min(keys) AS a", "explode(keys) AS b")
-    )
+    lowest = F.min(key).over(Window.partitionBy("pattern", *groups))
+    patterns = one_edit_patterns(spread(rows, key), text)
+    return patterns.select(lowest.alias("a"), F.col(key).alias("b")).where("a <> b")
 
 
 def contained_texts(rows: DataFrame, text: str, parts: DataFrame, part: str) -> DataFrame:
@@ -89,14 +85,14 @@ def near_pairs(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
 
 def _sharing_a_variant(texts: DataFrame, max_edits: int) -> DataFrame:
     """Near texts become equal when up to ``max_edits`` characters are deleted from each."""
-    variants = texts.selectExpr("text", "text AS variant", "1 AS place")
+    variants = spread(texts, "text").selectExpr("text", "text AS variant", "1 AS place")
     for _ in range(max_edits):
         # Deleting from left to right makes each variant once. Past the end, nothing is deleted.
         variants = variants.withColumn(
             "place", F.expr("explode(sequence(place, length(variant) + 1))")
         ).withColumn("variant", F.expr("overlay(variant PLACING '' FROM place FOR 1)"))
     signed = variants.select("text", F.xxhash64("variant").alias("signature")).distinct()
-    return attach(signed, signed.withColumnRenamed("text", "other"), ["signature"], "inner")
+    return _same_signature(signed, signed)
 
 
 def _sharing_a_segment(texts: DataFrame, short: int, max_edits: int) -> DataFrame:
@@ -122,4 +118,10 @@ def _sharing_a_segment(texts: DataFrame, short: int, max_edits: int) -> DataFram
         f"sequence(length(text), length(text) + {max_edits})",
         f"sequence(-{max_edits}, {max_edits})",
     )
-    return attach(shorter, longer.withColumnRenamed("text", "other"), ["signature"], "inner")
+    return _same_signature(shorter, longer)
+
+
+def _same_signature(texts: DataFrame, others: DataFrame) -> DataFrame:
+    # Spark's size estimate misses that each text has many signatures, so rule out a broadcast.
+    others = others.withColumnRenamed("text", "other").hint("merge")
+    return attach(texts, others, ["signature"], "inner")

@@ -77,9 +77,16 @@ def dim_product(spark: SparkSession, source: Source, output_dir: str | None = No
     return _publish(spark, source, output_dir, "stg_products", "dim_product")
 
 
-def dim_retailer(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def dim_retailer(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    suspect_retailers: tuple[str, ...] | None = None,
+) -> DataFrame:
     """Publish standardized retail accounts. Suspected duplicates are flagged, not merged."""
-    return _publish(spark, source, output_dir, "stg_retailers", "dim_retailer")
+    warehouse = Warehouse.open(spark, source, suspect_retailers=suspect_retailers)
+    return _publish(spark, warehouse, output_dir, "stg_retailers", "dim_retailer")
 
 
 def dim_campaign(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -88,10 +95,15 @@ def dim_campaign(spark: SparkSession, source: Source, output_dir: str | None = N
 
 
 def fct_marketing_performance(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    attribution_window: str | None = None,
 ) -> DataFrame:
     """Publish daily ad performance with campaign context and efficiency, per attribution window."""
-    return _publish(spark, source, output_dir, "fct_marketing_performance")
+    warehouse = Warehouse.open(spark, source, attribution_window=attribution_window)
+    return _publish(spark, warehouse, output_dir, "fct_marketing_performance")
 
 
 def fct_funnel_performance(
@@ -107,10 +119,15 @@ def fct_pos_weekly(spark: SparkSession, source: Source, output_dir: str | None =
 
 
 def fct_pos_baseline(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    baseline_method: str | None = None,
 ) -> DataFrame:
     """Publish all baseline variants with resolved products, marking the preferred method."""
-    return _publish(spark, source, output_dir, "fct_pos_baseline")
+    warehouse = Warehouse.open(spark, source, baseline_method=baseline_method)
+    return _publish(spark, warehouse, output_dir, "fct_pos_baseline")
 
 
 def fct_marketing_lift(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflift.functions.logic import sum_if
-from shelflift.functions.parsing import to_date, to_number
+from shelflift.functions.parsing import is_number, to_date
 from shelflift.functions.text import clean_name
 from shelflift.operators.joins import attach
 from shelflift.operators.reshape import constant_table, count_values
@@ -30,7 +30,7 @@ def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
         "row_count": "true",
         "null_rows": "raw_value IS NULL",
         "blank_rows": "trim(raw_value) = ''",
-        "number_rows": to_number("raw_value").isNotNull(),
+        "number_rows": is_number("raw_value"),
         "date_rows": to_date("raw_value").isNotNull(),
     }
     texts = {table: warehouse[table].select(names) for table, names in TEXT_COLUMNS.items()}

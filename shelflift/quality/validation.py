@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflift.functions.calendar import is_monday
 from shelflift.functions.logic import first_match
-from shelflift.functions.parsing import is_blank, to_date, to_number
+from shelflift.functions.parsing import is_blank, is_number, to_date, to_number
 from shelflift.operators.joins import attach
 from shelflift.operators.reshape import union_all
 from shelflift.plans.warehouse import Source, Warehouse
@@ -37,12 +37,12 @@ def monday(name: str) -> Rules:
 
 def number(name: str) -> Rules:
     """A number of either sign."""
-    return {**text(name), "not_a_number": to_number(name).isNull()}
+    return {**text(name), "not_a_number": ~is_number(name)}
 
 
 def quantity(name: str) -> Rules:
     """A number that is not below 0."""
-    return {**number(name), "negative": to_number(name) < 0}
+    return {**number(name), "negative": F.col(name).contains("-") & (to_number(name) < 0)}
 
 
 AGREED_FIELDS: dict[str, Fields] = {

@@ -40,7 +40,7 @@ def test_loading_the_supplement_twice_gives_the_same_typed_table(spark, built, s
     write_csv(built.warehouse["taxonomy_supplement"], str(tmp_path / "csv"))
     for _ in range(2):
         loaded = load_supplement(spark, str(tmp_path / "csv"), store.root)
-        assert_same_rows(loaded, built.expected["taxonomy_csv_load"])
+        assert_same_rows(loaded, built.expected[SUPPLEMENT])
 
 
 def test_a_bad_supplement_is_rejected_and_the_loaded_one_stays_in_use(spark, store, tmp_path):
@@ -64,7 +64,7 @@ def test_ingested_sales_have_the_control_totals_of_their_source(spark, awkward,
     write_csv(awkward.warehouse[SALES_FEED].repartition(3), str(tmp_path / SALES_FEED / "all"))
     for _ in range(2):
         ingest_sales_files(spark, Landing(str(tmp_path), max_files=2), store).awaitTermination()
-    assert_same_rows(ingest_control_totals(store), awkward.expected["pos_file_ingest"])
+    assert_same_rows(ingest_control_totals(store), awkward.expected["ingest_control_totals"])
     order = values(store.read(SALES_FEED), "load_batch", "load_position")
     assert len(set(order)) == len(order)
 

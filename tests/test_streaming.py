@@ -17,14 +17,11 @@ from tests.inputs import delivery, sale, small_business, write_inputs, write_tab
 from tests.stops import stop_before_commit
 
 JOBS = {
-    "stream_weekly_spend": (advertising.follow_spend, advertising.WEEKLY_SPEND),
-    "stream_weekly_funnel": (advertising.follow_funnel, advertising.WEEKLY_FUNNEL),
-    "stream_spend_funnel_reconciliation": (
-        advertising.follow_impression_gaps,
-        advertising.RECONCILIATION,
-    ),
-    "stream_pos_lift": (sales.follow_lift, sales.WEEKLY_LIFT),
-    "stream_dq_monitor": (sales.follow_sales_faults, sales.DAILY_FAULTS),
+    advertising.WEEKLY_SPEND: advertising.follow_spend,
+    advertising.WEEKLY_FUNNEL: advertising.follow_funnel,
+    advertising.RECONCILIATION: advertising.follow_impression_gaps,
+    sales.WEEKLY_LIFT: sales.follow_lift,
+    sales.DAILY_FAULTS: sales.follow_sales_faults,
 }
 
 
@@ -39,16 +36,16 @@ def shuffled_landing(tmp_path_factory):
     return Landing(str(folder), max_files=1)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_stream_stopped_within_a_batch_ends_right(awkward, shuffled_landing, store, name):
-    job, table = JOBS[name]
+@pytest.mark.parametrize("table", JOBS)
+def test_a_stream_stopped_within_a_batch_ends_right(awkward, shuffled_landing, store, table):
+    job = JOBS[table]
     stops = pytest.raises(StreamingQueryException, match="Stopped")
     with stop_before_commit(table, version=2), stops:
         job(awkward.warehouse, shuffled_landing, store).awaitTermination()
 
     job(awkward.warehouse, shuffled_landing, store).awaitTermination()
 
-    assert_same_rows(present(store.read(table)), awkward.expected[name])
+    assert_same_rows(present(store.read(table)), awkward.expected[table])
     if job is advertising.follow_funnel:
         unmapped = "SELECT DISTINCT * FROM int_funnel_event_mapping WHERE dq_unmapped_event = 1"
         for_review = present(store.read(advertising.UNMAPPED_EVENTS))
