@@ -26,7 +26,8 @@ def promo_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
 
     A sales row counts once for a promotion, however many calendar rows bear its id.
     """
-    warehouse = Warehouse.open(spark, source).with_sales_subset("promoted_feed")
+    warehouse = Warehouse.open(spark, source)
+    warehouse = warehouse.with_sales_subset(lambda whole: whole["promoted_feed"])
     promotion = ["promo_id", *PROMO_KEY]
     calendar = applicable_promotions(warehouse["stg_promo_calendar"])
     periods = trim_overlaps(calendar.select(*promotion, *PROMO_PERIOD), promotion, PROMO_PERIOD)

@@ -11,6 +11,7 @@ from shelflift.operators.reshape import present, union_all
 from shelflift.operators.similarity import near_pairs, one_edit_links
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.session import materialize
+from shelflift.sources.schemas import SALES_FEED
 from shelflift.sources.store import TableStore
 
 
@@ -19,27 +20,28 @@ def retailer_duplicate_candidates(
 ) -> DataFrame:
     """Pairs of accounts with nearly the same name, and the sales at stake. Nothing is merged."""
     warehouse = Warehouse.open(spark, source)
-    accounts = materialize(
-        _accounts_with_sales(warehouse).withColumn("text", name_key("retailer_name"))
-    ).where("text <> ''")
-    pairs = near_pairs(accounts, "text", max_edits)
+    accounts = warehouse["stg_retailers"].withColumn("text", name_key("retailer_name"))
+    pairs = near_pairs(accounts.where("text <> ''"), "text", max_edits)
     for side in ("a", "b"):
-        account = F.struct("retailer_id", "retailer_name", "own_sales").alias(side)
-        pairs = attach(pairs, accounts.select("text", account), {f"text_{side}": "text"}, "inner")
-    return present(
-        pairs.where("edits > 0 OR a.retailer_id < b.retailer_id")
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "edits")
-        .selectExpr(
-            "a.retailer_id AS retailer_id_a",
-            "b.retailer_id AS retailer_id_b",
-            "a.retailer_name AS name_a",
-            "b.retailer_name AS name_b",
-            "edits",
-            "a.own_sales AS sales_a",
-            "b.own_sales AS sales_b",
+        ids = accounts.selectExpr("text", f"retailer_id AS {side}")
+        pairs = attach(pairs, ids, {f"text_{side}": "text"}, "inner")
+    pairs = materialize(
+        pairs.where("edits > 0 OR a < b").selectExpr(
+            "least(a, b) AS retailer_id_a", "greatest(a, b) AS retailer_id_b", "edits"
         )
     )
 
+    suspects = pairs.selectExpr("explode(array(retailer_id_a, retailer_id_b)) AS id").distinct()
+    warehouse = warehouse.with_sales_subset(
+        lambda whole: attach(whole[SALES_FEED], suspects, {"upper(retailer_id)": "id"}, "semi")
+    )
+    details = materialize(_accounts_with_sales(warehouse))
+    for side in ("a", "b"):
+        named = details.toDF(f"retailer_id_{side}", f"name_{side}", f"sales_{side}")
+        pairs = attach(pairs, named, [f"retailer_id_{side}"])
+    columns = ["retailer_id_a", "retailer_id_b", "name_a", "name_b", "edits", "sales_a", "sales_b"]
+    return present(pairs.select(columns))
+
 
 def retailer_consolidation(
     spark: SparkSession, source: Source, output_dir: str | None = None

@@ -68,35 +68,9 @@ def semantic_mapping_suggestions(
         "is_rejected",
     )
     mappings = canonical_values(warehouse[TAXONOMY]).withColumnRenamed("canonical_value", "label")
-    codes = warehouse["marketing_campaigns_raw"].selectExpr(
-        "'campaign_type' AS taxonomy_type",
-        "campaign_code AS raw_value",
-        "nullif(trim(campaign_type), '') AS label",
-        "bigint(1) AS row_count",
-    )
-    seen = (
-        union_all(_sightings(warehouse[table], contexts) for table, contexts in CONTEXTS.items())
-        .groupBy(*MAPPING_KEY, "kind", "feature")
-        .agg(*sums(["row_count"]))
-    )
-    governed = attach(seen, mappings, MAPPING_KEY)
-    sightings = materialize(union_all([governed, codes]).where(~is_blank("raw_value")))
-
-    approved = decided.where("is_approved = 1")
-    known = union_all([sightings, mappings, approved]).where("label IS NOT NULL")
-    unknown = sightings.where("label IS NULL").drop("label")
-    values = unknown.where("kind IS NULL").groupBy(*MAPPING_KEY).agg(*sums(["row_count"]))
-    values = values.withColumnRenamed("row_count", "source_rows")
-    items = union_all([values, attach(unknown.where("kind IS NOT NULL"), values, MAPPING_KEY)])
-    scope = ["taxonomy_type"]
-    verdicts = tally_votes(
-        _features(items),
-        learn_votes(_features(known), scope, support="if(kind = 'word', 1, row_count)"),
-        scope,
-        ["raw_value", "source_rows"],
-        EVIDENCE,
-        presence="coalesce(row_count / source_rows, 1)",
-    )
+    sightings = materialize(_labelled_sightings(warehouse, mappings))
+    examples = union_all([sightings, mappings, decided.where("is_approved = 1")])
+    verdicts = _classify(sightings.where("label IS NULL"), examples.where("label IS NOT NULL"))
     fresh = attach(verdicts, decided.where("is_rejected = 1"), [*MAPPING_KEY, "label"], "anti")
     proposals = fresh.select(
         F.col("taxonomy_type").alias("suggested_taxonomy_type"),
@@ -110,6 +84,41 @@ def semantic_mapping_suggestions(
     return TableStore(spark, output_dir).replace("semantic_proposals", proposals)
 
 
+def _classify(sightings: DataFrame, examples: DataFrame) -> DataFrame:
+    """Label the values in ``sightings``. A context counts by the share of a value's rows in it."""
+    values = (
+        sightings.where("kind IS NULL")
+        .groupBy(*MAPPING_KEY)
+        .agg(F.sum("row_count").alias("source_rows"))
+    )
+    contexts = attach(sightings.where("kind IS NOT NULL").drop("label"), values, MAPPING_KEY)
+    scope = ["taxonomy_type"]
+    return tally_votes(
+        _features(union_all([values, contexts])),
+        learn_votes(_features(examples), scope, support="if(kind = 'word', 1, row_count)"),
+        scope,
+        ["raw_value", "source_rows"],
+        EVIDENCE,
+        presence="coalesce(row_count / source_rows, 1)",
+    )
+
+
+def _labelled_sightings(warehouse: Warehouse, mappings: DataFrame) -> DataFrame:
+    """All sightings of governed values and campaign codes, with their ``label`` where known."""
+    governed = (
+        union_all(_sightings(warehouse[table], contexts) for table, contexts in CONTEXTS.items())
+        .groupBy(*MAPPING_KEY, "kind", "feature")
+        .agg(*sums(["row_count"]))
+    )
+    codes = warehouse["marketing_campaigns_raw"].selectExpr(
+        "'campaign_type' AS taxonomy_type",
+        "campaign_code AS raw_value",
+        "nullif(trim(campaign_type), '') AS label",
+        "bigint(1) AS row_count",
+    )
+    return union_all([attach(governed, mappings, MAPPING_KEY), codes]).where(~is_blank("raw_value"))
+
+
 def _sightings(rows: DataFrame, contexts: dict[str, list[str]]) -> DataFrame:
     """How often each value of a table is seen in each context. A null ``kind`` counts all rows."""
     cover = ratio(to_number("inventory_units"), F.greatest(to_number("units_sold"), F.lit(1)))

@@ -53,11 +53,7 @@ def choose_sales(feed: DataFrame) -> DataFrame:
 
 
 def sales_during(feed: DataFrame, periods: DataFrame, on: Keys, period: Period) -> DataFrame:
-    """The raw rows whose week lies in a period of their key, to spare staging all the others.
-
-    The keys must follow from ``REPORT_KEY``. Rows that compete then stay or go together, so staging
-    what is left gives the same rows as staging everything and filtering afterwards.
-    """
+    """The raw rows whose week lies in a period of their key, to spare staging all the others."""
     dated = feed.withColumn("week", to_date("week_start_date"))
     return interval_join(dated, periods, on, "week", period, "semi").drop("week")
 

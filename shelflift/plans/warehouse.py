@@ -3,7 +3,7 @@
 import dataclasses
 import json
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,12 +61,19 @@ class Warehouse:
                 changed._plans[relation] = plan
         return changed
 
-    def with_sales_subset(self, view: str) -> Self:
-        """For a job that no other sales affect: stage only the raw rows of a view, if any."""
+    def with_sales_subset(self, subset: Callable[[Self], DataFrame]) -> Self:
+        """This warehouse, staging only some raw sales, for a job that the others cannot affect.
+
+        Staged sales that are already stored or given are cheaper still, and are used whole.
+
+        Args:
+            subset: Picks rows of the warehouse's sales feed. It must decide by retailer, product
+                key and week alone, so that rows which compete stay or go together.
+        """
         staged = "stg_pos_weekly"
         if self.is_stored(staged) or staged in self.overrides:
             return self
-        return self.with_rows(SALES_FEED, self[view])
+        return self.with_rows(SALES_FEED, subset(self))
 
     def with_pinned(self, *names: str) -> Self:
         """This warehouse, with relations that a job reads repeatedly computed once beforehand.
@@ -93,8 +100,9 @@ class Warehouse:
 
     def compute(self, name: str) -> DataFrame:
         """The plan that makes a model from its inputs, even if the model itself is stored."""
-        model = MODELS[name]
-        warehouse = self.with_sales_subset(model.sales_subset) if model.sales_subset else self
+        model, warehouse = MODELS[name], self
+        if model.sales_subset:
+            warehouse = self.with_sales_subset(lambda whole: whole[model.sales_subset])
         inputs = [warehouse[source] for source in model.inputs] or [self.spark]
         settings = {setting: getattr(self.settings, setting) for setting in model.settings}
         return model.function(*inputs, **settings)

@@ -30,7 +30,7 @@ def orphan_key_quarantine(
 
     The records themselves stay in staging.
     """
-    warehouse = Warehouse.open(spark, source)
+    warehouse = Warehouse.open(spark, source).with_sales_subset(_sales_with_broken_keys)
     quarantine = union_all(_broken_keys(warehouse, table) for table in CHECKED_KEYS)
     return TableStore(spark, output_dir).replace("orphan_key_quarantine", quarantine)
 
@@ -55,6 +55,14 @@ def approx_frequent_orphan_keys(
     return orphans.withColumn("orphan_rows", total).where(is_frequent)
 
 
+def _sales_with_broken_keys(warehouse: Warehouse) -> DataFrame:
+    rows, conditions = warehouse[SALES_FEED], []
+    for key in ("product_key", "retailer_id"):
+        rows, reasons = _look_up(warehouse, rows, key)
+        conditions += reasons.values()
+    return rows.where(" OR ".join(conditions)).select(warehouse[SALES_FEED].columns)
+
+
 def _broken_keys(warehouse: Warehouse, table: str) -> DataFrame:
     record_id, keys = CHECKED_KEYS[table]
     rows, findings = warehouse[table], []
@@ -74,7 +82,8 @@ def _broken_keys(warehouse: Warehouse, table: str) -> DataFrame:
 def _look_up(warehouse: Warehouse, rows: DataFrame, key: str) -> tuple[DataFrame, dict[str, str]]:
     """Join a key to its master data; also return the condition for each reason to quarantine."""
     if key == "retailer_id":
-        checked = flag_orphans(rows, key, warehouse["dim_retailer"], [key], "is_unknown")
+        retailers = warehouse["dim_retailer"]
+        checked = flag_orphans(rows, "upper(retailer_id)", retailers, [key], "is_unknown")
         return checked, {"unknown_retailer": "retailer_id IS NULL OR is_unknown = 1"}
     if key == "campaign_id":
         campaigns = warehouse["dim_campaign"].selectExpr(key, "product_id IS NULL AS no_product")
