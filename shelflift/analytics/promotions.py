@@ -17,7 +17,7 @@ from shelflift.models.sales import LISTING
 from shelflift.operators.intervals import interval_join, trim_overlaps
 from shelflift.operators.joins import attach
 from shelflift.operators.keys import resolve_products
-from shelflift.operators.reshape import present
+from shelflift.operators.reshape import present, spread
 from shelflift.plans.warehouse import Source, Warehouse
 
 
@@ -62,14 +62,9 @@ def promo_overlaps(spark: SparkSession, source: Source) -> DataFrame:
     """
     calendar = applicable_promotions(Warehouse.open(spark, source)["stg_promo_calendar"])
     running = calendar.select(*PROMO_KEY, "promo_id", *PROMO_PERIOD).distinct()
-    starting = running.toDF(*PROMO_KEY, "other_id", "overlap_start", "other_end")
-    pairs = interval_join(
-        starting.where("overlap_start <= other_end"),
-        running,
-        PROMO_KEY,
-        "overlap_start",
-        PROMO_PERIOD,
-    )
+    others = running.toDF(*PROMO_KEY, "other_id", "overlap_start", "other_end")
+    starting = spread(others.where("overlap_start <= other_end"), "other_id")
+    pairs = interval_join(starting, running, PROMO_KEY, "overlap_start", PROMO_PERIOD)
     return (
         pairs.where("promo_id <> other_id")
         .select(

@@ -15,11 +15,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows that are small but costly to process over all cores, by a well-mixed key.
+    """Spread rows that are small but costly to process over many tasks, by a well-mixed key.
 
     Left alone, adaptive execution sizes tasks by bytes and would put them into very few.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(key))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, F.xxhash64(key))
 
 
 def count_values(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:

@@ -53,6 +53,12 @@ def delivery(load_seq: int, spend: str | None, offset: int = 1, **changes) -> di
     return {**row, "load_seq": load_seq, "activity_date": day(offset), "spend": spend, **changes}
 
 
+def promotion(promo_type: str, first: int, last: int, **changes) -> dict:
+    """A promotion of product P1 at retailer R1, with its type as its id."""
+    row = dict(promo_id=promo_type, promo_type=promo_type, retailer_id="r1", product_key="P1")
+    return dict(row, promo_start_date=day(first), promo_end_date=day(last), **changes)
+
+
 def mapping(taxonomy_type: str, raw_value: str, canonical_value: str | None, **changes) -> dict:
     """A row of the lookup or the supplement."""
     row = {"taxonomy_type": taxonomy_type, "raw_value": raw_value}

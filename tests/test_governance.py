@@ -1,6 +1,7 @@
 """What the governance jobs store, and how they behave when repeated or stopped."""
 
 import shutil
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,14 @@ def test_the_history_is_the_same_in_any_batches_and_after_replays(awkward, store
     assert_same_rows(stored, awkward.expected["taxonomy_history_merge"])
 
 
+def test_of_equal_changes_the_one_that_ends_last_is_kept(spark, tmp_path):
+    ends = {"closed": ["2024-01-31", "2024-03-31"], "open": ["2024-01-31", None]}
+    lookup = [mapping("region", k, "N", effective_end_date=end) for k in ends for end in ends[k]]
+    input_dir = write_inputs(tmp_path, taxonomy_lookup_raw=lookup)
+    versions = values(history.taxonomy_history_merge(spark, input_dir), "raw_value", "valid_to")
+    assert versions == [("closed", date(2024, 3, 31)), ("open", None)]
+
+
 def test_accounts_merge_only_through_approvals_between_names_that_exist(spark, tmp_path, store):
     names = ["Oak", "Elm", "Elm", "Fir", "Ash", "Ash", "Yew"]
     pairs = [("Oak", "Elm"), ("Fir", "Elm"), ("Ash", "Nobody"), ("Nobody", "Yew")]

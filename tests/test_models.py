@@ -7,7 +7,7 @@ import pytest
 from shelflift.operators.reshape import present
 from shelflift.plans.warehouse import Warehouse
 from tests.compare import values
-from tests.inputs import day, delivery, mapping, sale, small_business, write_inputs
+from tests.inputs import delivery, mapping, promotion, sale, small_business, write_inputs
 
 
 @pytest.fixture
@@ -22,11 +22,6 @@ def rows_of(spark, tmp_path):
     return compute
 
 
-def promotion(promo_type: str, first: int, last: int, **changes) -> dict:
-    row = dict(promo_id=promo_type, promo_type=promo_type, retailer_id="r1", product_key="P1")
-    return dict(row, promo_start_date=day(first), promo_end_date=day(last), **changes)
-
-
 def test_the_lowest_units_win_a_repeated_week_and_unknown_units_are_lowest(rows_of):
     feed = [sale("10"), sale("9", retailer_id="r1"), sale("5", 1), sale("N/A", 1), sale("7", 2)]
     staged = rows_of(

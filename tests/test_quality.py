@@ -63,3 +63,10 @@ def test_freshness_limits_are_parameters(spark, tmp_path):
     input_dir = write_inputs(tmp_path, retail_pos_weekly_raw=feed)
     report = feeds.source_freshness(spark, input_dir, warn_after_days=0, error_after_days=1)
     assert values(report, "age_days", "status") == [(0, "pass"), (1, "warn"), (2, "error")]
+
+
+def test_every_name_drifts_from_a_master_without_one(spark, tmp_path):
+    feed = [sale("1", retailer_name="Oak"), sale("1")]
+    input_dir = write_inputs(tmp_path, **small_business(retail_pos_weekly_raw=feed))
+    drift = feeds.retailer_name_drift(spark, input_dir)
+    assert values(drift, "pos_name", "master_name", "is_cosmetic") == [("Oak", None, 0)]
