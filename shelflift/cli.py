@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,10 +53,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the warehouse, or one layer of it. Tables that are up to date are skipped."""
     warehouse = _warehouse(spark, options)
+    build = warehouse_full_build
     if options.layer:
-        _show(warehouse_layer_build(spark, warehouse, options.output, layers=[options.layer]))
-    else:
-        _show(warehouse_full_build(spark, warehouse, options.output))
+        build = partial(warehouse_layer_build, layers=[options.layer])
+    _show(build(spark, warehouse, options.output, by_month=options.by_month))
 
 
 def _test(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -144,7 +145,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("build", _build, inputs).add_argument("--layer", choices=LAYERS)
+    build = command("build", _build, inputs)
+    build.add_argument("--layer", choices=LAYERS, help="build only this layer")
+    build.add_argument("--by-month", action="store_true", help="lay the large facts out by month")
     command("test", _test, inputs)
     query = command("query", _query, inputs)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))

@@ -11,7 +11,7 @@ from shelflift.models.lift import LIFT_GRAIN
 from shelflift.operators.reshape import present, union_all
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.sources.schemas import SALES_FEED
-from shelflift.sources.store import Marks, TableStore
+from shelflift.sources.store import BY_MONTH, Marks, TableStore
 
 LIFT = "fct_marketing_lift"
 PUBLISHED_VALUES = (
@@ -32,13 +32,14 @@ def lift_incremental_refresh(
 ) -> DataFrame:
     """Apply the sales loaded since a cutoff to the stored lift table, and report what changed.
 
-    The job's first run in an ``output_dir`` builds the table from the sales loaded before the
-    cutoff. Each reported row is a combination of values whose number of rows changed, so a restated
-    week shows as one withdrawn and one added. Repeating the job changes neither table nor report.
+    If ``output_dir`` holds no lift table stored by month, one is first built from the sales loaded
+    before the cutoff. Each reported row is a combination of values whose number of rows changed, so
+    a restated week shows as one withdrawn and one added. Repeating the job changes neither table
+    nor report.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
     is_new = F.col("loaded_at") >= F.lit(str(cutoff)).cast("timestamp_ntz")
-    refreshable = {"stored by": "month", **warehouse.settings_mark(LIFT)}
+    refreshable = {**BY_MONTH, **warehouse.settings_mark(LIFT)}
     if not store.has(LIFT, refreshable):
         earlier = warehouse.with_rows(SALES_FEED, warehouse[SALES_FEED].where(~is_new))
         store.replace_months(LIFT, earlier[LIFT], WEEK, marks=refreshable)

@@ -24,6 +24,8 @@ from shelflift.session import in_parallel, new_run_folder
 from shelflift.sources.files import Folder
 
 UNDATED = "undated"
+# The mark that every table written by ``replace_months`` carries.
+BY_MONTH = {"stored by": "month"}
 
 Marks = Mapping[str, str]
 
@@ -128,7 +130,7 @@ class TableStore:
         by_month = rows.withColumn("month", F.coalesce(year_month(day), F.lit(UNDATED)))
         folder = self._write(table, by_month.hint("rebalance", "month"), partition_by="month")
         written = [f"{folder}/{name}" for name in self._folder.matches(f"{table}/{folder}/month=*")]
-        self._commit(table, previous, rows, kept + written, marks)
+        self._commit(table, previous, rows, kept + written, {**BY_MONTH, **(marks or {})})
 
     def superseded_folders(self, table: str) -> list[str]:
         """The data folders outside the latest version, including any still being written."""

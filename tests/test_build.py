@@ -53,8 +53,9 @@ def test_layers_build_one_at_a_time_and_resume_after_a_stop(spark, awkward, stor
 
     assert build_layer(warehouse, "staging") == ["stg_pos_weekly"]
     assert {name for name in TABLE_LAYERS if store.has(name)} == set(LAYERS["staging"])
-    totals = warehouse_layer_build(spark, warehouse.input_dir, store.root)
+    totals = warehouse_layer_build(spark, warehouse.input_dir, store.root, by_month=True)
     assert_same_rows(totals, awkward.expected["warehouse_layer_build"])
+    assert "2023-11" in store.latest("fct_pos_weekly").months
     assert {store.latest(name).version for name in TABLE_LAYERS} == {1}
 
 
