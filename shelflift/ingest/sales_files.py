@@ -26,6 +26,7 @@ def ingest_sales_files(
     Business columns stay text. Each row records its ``source_file``, and ``load_batch`` with
     ``load_position`` gives its unique place in the load order. A line with the wrong number of
     fields, or without a load time, goes to ``retail_pos_weekly_raw_malformed`` instead.
+    A file with the wrong header stops the job until the file is corrected.
 
     Args:
         line_breaks_in_fields: If no sender puts any there, turn this off: Spark can then split a

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflift.functions.logic import Expression, column, flag
-from shelflift.operators.joins import attach
+from shelflift.functions.logic import Expression, column
+from shelflift.operators.joins import look_up
 
 
 def keep_first(
@@ -47,5 +47,5 @@ def flag_multi_valued(rows: DataFrame, keys: Sequence[str], value: str, name: st
 def _flag_groups(
     rows: DataFrame, keys: Sequence[str], having: str, name: str, nulls_match: bool
 ) -> DataFrame:
-    groups = rows.groupBy(*keys).agg(F.expr(having).alias(name)).where(name)
-    return attach(rows, groups, keys, nulls_match=nulls_match).withColumn(name, flag(name))
+    groups = rows.groupBy(*keys).agg(F.expr(f"{having} AS _flagged")).where("_flagged")
+    return look_up(rows, groups, keys, {name: "if(_flagged, 1, 0)"}, nulls_match=nulls_match)

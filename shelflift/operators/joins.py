@@ -33,16 +33,49 @@ def attach(
         nulls_match: Let a null key match a null key.
         where: A further SQL condition on a pair of rows.
     """
-    keys = key_pairs(on)
-    hidden = {name: f"_joined_{name}" for name in keys.values()}
+    joined = _join(rows, table, key_pairs(on), how, nulls_match, where)
+    return joined.drop(*map(_hidden, key_pairs(on).values()))
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    columns: Mapping[str, str],
+    *,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Add or replace columns by SQL expressions over each row and its match in ``table``.
+
+    This is a left ``attach`` that keeps nothing else of ``table``.
+    """
+    joined = _join(rows, table, key_pairs(on), "left", nulls_match)
+    expressions = {name: name for name in rows.columns} | dict(columns)
+    return joined.selectExpr(
+        *[name if value == name else f"{value} AS {name}" for name, value in expressions.items()]
+    )
+
+
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: dict[str, str],
+    how: str,
+    nulls_match: bool,
+    where: str | None = None,
+) -> DataFrame:
     equals = "<=>" if nulls_match else "="
-    conditions = [f"{left} {equals} {hidden[right]}" for left, right in keys.items()]
+    conditions = [f"{left} {equals} {_hidden(right)}" for left, right in keys.items()]
     if not nulls_match:
         # Spark splits a hot key only if both sides come straight out of a shuffle, which a table
         # that was just grouped by the join key does not. This redundant key makes sure it does.
         left, right = next(iter(keys.items()))
-        conditions.append(f"isnull({left}) = isnull({hidden[right]})")
+        conditions.append(f"isnull({left}) = isnull({_hidden(right)})")
     if where:
         conditions.append(f"({where})")
-    joined = rows.join(table.withColumnsRenamed(hidden), F.expr(" AND ".join(conditions)), how)
-    return joined.drop(*hidden.values())
+    renamed = table.withColumnsRenamed({name: _hidden(name) for name in keys.values()})
+    return rows.join(renamed, F.expr(" AND ".join(conditions)), how)
+
+
+def _hidden(key: str) -> str:
+    return f"_joined_{key}"

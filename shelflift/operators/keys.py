@@ -5,8 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflift.functions.logic import first_match, flag
-from shelflift.operators.joins import attach
+from shelflift.operators.joins import look_up
 from shelflift.operators.reshape import union_all
 
 RESOLUTION_METHODS = ("product_id_match", "sku_match", "unresolvable")
@@ -24,9 +23,10 @@ def flag_orphans(
 
     A null key is missing, not orphaned, and nulls in the master are ignored.
     """
-    known = master.selectExpr(f"explode(array({', '.join(known_forms)})) AS known_key").distinct()
-    checked = attach(rows, known.withColumn(name, F.lit(0)), {key: "known_key"})
-    return checked.withColumn(name, flag(f"{key} IS NOT NULL AND {name} IS NULL"))
+    forms = f"explode(array({', '.join(known_forms)})) AS known_key"
+    known = master.selectExpr(forms).distinct().withColumn("_is_known", F.lit(True))
+    is_orphan = f"int({key} IS NOT NULL AND _is_known IS NULL)"
+    return look_up(rows, known, {key: "known_key"}, {name: is_orphan})
 
 
 def resolve_products(rows: DataFrame, key: str, products: DataFrame) -> DataFrame:
@@ -48,12 +48,11 @@ def resolve_products(rows: DataFrame, key: str, products: DataFrame) -> DataFram
         .groupBy("folded_key")
         .agg(F.collect_set("exact_id").alias("_id_cases"), F.min("sku_owner").alias("_sku_owner"))
     )
-    is_id = f"array_contains(_id_cases, {key})"
-    methods = {"product_id_match": is_id, "sku_match": "_sku_owner IS NOT NULL"}
+    is_id, is_sku = f"array_contains(_id_cases, {key})", "_sku_owner IS NOT NULL"
+    method = f"if({is_id}, 'product_id_match', if({is_sku}, 'sku_match', 'unresolvable'))"
     resolution = {
-        "product_id": F.expr(f"if({is_id}, {key}, _sku_owner)"),
-        "resolution_method": first_match(methods, otherwise="unresolvable"),
-        "is_resolvable": flag(" OR ".join(methods.values())),
+        "product_id": f"if({is_id}, {key}, _sku_owner)",
+        "resolution_method": method,
+        "is_resolvable": f"if({is_id} OR {is_sku}, 1, 0)",
     }
-    matched = attach(rows, index, {f"upper({key})": "folded_key"})
-    return matched.withColumns(resolution).drop("_id_cases", "_sku_owner")
+    return look_up(rows, index, {f"upper({key})": "folded_key"}, resolution)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflift.functions.logic import first_match, flag, only_if
-from shelflift.operators.joins import attach
+from shelflift.functions.logic import first_match, flag
+from shelflift.operators.joins import attach, look_up
 
 MAPPING_KEY = ("taxonomy_type", "raw_value")
 
@@ -36,19 +36,16 @@ def normalize(rows: DataFrame, taxonomy: DataFrame, columns: Sequence[str]) -> D
     it came stays in ``<column>_raw``. All columns look up the same table of spellings, so Spark
     builds that table once.
     """
-    targets = [F.min(only_if(f"taxonomy_type = '{name}'", "canonical_value")) for name in columns]
+    targets = [f"min(canonical_value) FILTER (WHERE taxonomy_type = '{name}')" for name in columns]
     spellings = (
         taxonomy.where(F.col("taxonomy_type").isin(*columns))
         .groupBy("raw_value")
-        .agg(F.array(*targets).alias("_targets"))
+        .agg(F.expr(f"array({', '.join(targets)}) AS _targets"))
     )
     for index, name in enumerate(columns):
-        value = F.coalesce(F.get("_targets", index), unmapped_value(f"'{name}'", name))
-        rows = (
-            attach(rows, spellings, {name: "raw_value"})
-            .withColumns({f"{name}_raw": F.col(name), name: value})
-            .drop("_targets")
-        )
+        unmapped = f"'{FALLBACKS[name]}'" if name in FALLBACKS else name
+        values = {name: f"coalesce(_targets[{index}], {unmapped})", f"{name}_raw": name}
+        rows = look_up(rows, spellings, {name: "raw_value"}, values)
     return rows
 
 

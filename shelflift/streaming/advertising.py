@@ -138,8 +138,8 @@ def _chosen_performance(warehouse: Warehouse, landing: Landing) -> DataFrame:
 
 def _performance_entries(warehouse: Warehouse, chosen: DataFrame, batch_id: int) -> DataFrame:
     """An entry for each winner that counts, and a withdrawal of what its record logged earlier."""
-    standard = warehouse.with_rows("chosen_performance", chosen)["standard_performance"]
-    entries = standard.selectExpr(
+    current = warehouse.refreshed().with_rows("chosen_performance", chosen)
+    entries = current["standard_performance"].selectExpr(
         "performance_id", "campaign_id", "activity_date", *AD_MEASURES, f"{batch_id}L AS entered_in"
     )
     withdrawals = chosen.where("copies > 1").selectExpr(
@@ -158,7 +158,7 @@ def _standing_entries(log: DataFrame) -> DataFrame:
 
 
 def _mapped_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    return warehouse.with_rows(EVENT_FEED, events)["int_funnel_event_mapping"]
+    return warehouse.refreshed().with_rows(EVENT_FEED, events)["int_funnel_event_mapping"]
 
 
 def _evaluate_once(batch: DataFrame, totals: LiveTotals) -> DataFrame:

@@ -15,6 +15,8 @@ from shelflift.sources.store import TableStore
 class Landing:
     """Where files arrive, in one subfolder per feed, and how fast to take them.
 
+    Senders must move a file in only when it is complete, and never reuse its name.
+
     Attributes:
         max_files: The most files of a feed in one micro-batch; by default all that are new.
         interval: How often to look for files, such as ``"5 minutes"``. By default a job takes
@@ -40,7 +42,7 @@ class LiveTotals:
     """A table of totals per day, and the log of entries behind it, ``<table>_log``.
 
     The log is only appended to. The totals of the days that a micro-batch touches are computed
-    afresh from it, so they never drift from what a full build gives.
+    afresh from it with the batch models, so a late or superseded row corrects its day.
 
     Attributes:
         day: The date column of the totals.

@@ -38,7 +38,7 @@ def follow_lift(warehouse: Warehouse, landing: Landing, store: TableStore) -> St
     """
 
     def summarize(log: DataFrame) -> DataFrame:
-        return weekly_lift(warehouse.with_rows(SALES_FEED, log)["fct_marketing_lift"])
+        return weekly_lift(warehouse.refreshed().with_rows(SALES_FEED, log)["fct_marketing_lift"])
 
     week = to_date("week_start_date")
     totals = LiveTotals(store, WEEKLY_LIFT, "week_start_date", week, summarize)

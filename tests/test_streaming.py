@@ -65,6 +65,22 @@ def test_an_earlier_copy_that_arrives_later_moves_spend_to_its_own_week(spark, s
         assert values(spend, "week_start_date", "weekly_spend") == [week]
 
 
+def test_a_running_stream_takes_files_as_they_arrive(spark, store, tmp_path):
+    warehouse = Warehouse(spark, write_inputs(tmp_path, **small_business()))
+    (tmp_path / SALES_FEED).mkdir()
+    landing = Landing(str(tmp_path), interval="1 second")
+    stream = sales.follow_sales_faults(warehouse, landing, store, alert_share=0.5)
+    try:
+        for units, counts in (("many", (1, 1, 1)), ("3", (2, 1, 0))):
+            write_table(tmp_path / "upload", SALES_FEED, [sale(units)])
+            (tmp_path / "upload").rename(tmp_path / SALES_FEED / f"{units}.parquet")
+            stream.processAllAvailable()
+            faults = store.read(sales.DAILY_FAULTS)
+            assert values(faults, "row_count", "faulty_rows", "is_alert") == [counts]
+    finally:
+        stream.stop()
+
+
 def test_a_return_that_restates_a_week_deletes_its_lift(spark, store, tmp_path):
     warehouse = Warehouse(spark, write_inputs(tmp_path, **small_business()))
     for units, lift in (("12", [(2,)]), ("-1", [])):
