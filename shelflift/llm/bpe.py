@@ -10,7 +10,7 @@ import math
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ def encode(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
 
     A null or empty text has no tokens. A special token that is spelled out in a text gets its id.
     """
-    encoder = TrieEncoder(read_vocabulary(vocabulary_path or tokenizer_file(DEFAULT_VOCABULARY)))
+    encoder = TrieEncoder(_vocabulary(vocabulary_path))
     return docs.withColumn(
         "token_ids", in_batches(docs.sparkSession, encoder, whole_text(), "array<int>")
     )
@@ -47,11 +47,19 @@ def decode(rows: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     A null list is empty, null and unknown ids are skipped, and a character that is cut off
     becomes U+FFFD.
     """
-    decoder = _Decoder(read_vocabulary(vocabulary_path or tokenizer_file(DEFAULT_VOCABULARY)))
+    decoder = _Decoder(_vocabulary(vocabulary_path))
     ids = F.coalesce("token_ids", F.array())
     return rows.withColumn("decoded_text", in_batches(rows.sparkSession, decoder, ids, "string"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
+    """``decode(encode(docs))``, with one Python worker per task instead of two."""
+    vocabulary = _vocabulary(vocabulary_path)
+    both = partial(_round_trip, encoder=TrieEncoder(vocabulary), decoder=_Decoder(vocabulary))
+    found = in_batches(docs.sparkSession, both, whole_text(), "ids array<int>, text string")
+    return docs.withColumns({"token_ids": found["ids"], "decoded_text": found["text"]})
+
+
 class TrieEncoder:
     """Encodes batches of texts."""
 
@@ -157,3 +165,12 @@ class _Decoder:
         pieces = self.spellings.take(np.where((ids >= 0) & (ids < self.unknown), ids, self.unknown))
         joined = pc.binary_join(pa.ListArray.from_arrays(batch.offsets, pieces), b"")
         return [text.decode(errors="replace") for text in joined.to_pylist()]
+
+
+def _round_trip(texts: pa.Array, encoder: TrieEncoder, decoder: _Decoder) -> pa.StructArray:
+    ids = pa.array(encoder(texts), pa.list_(pa.int32()))
+    return pa.StructArray.from_arrays([ids, pa.array(decoder(ids), pa.string())], ["ids", "text"])
+
+
+def _vocabulary(path: str | None) -> Vocabulary:
+    return read_vocabulary(path or tokenizer_file(DEFAULT_VOCABULARY))

@@ -146,7 +146,7 @@ def corpus_lexicon(spark: SparkSession, input_dir: str) -> Lexicon:
 
 def tokens_with_digests(docs: DataFrame) -> DataFrame:
     """Each document's ``token_ids``, their number and digest, and the digest of their decoding."""
-    return bpe.decode(bpe.encode(docs)).select(
+    return bpe.encode_and_decode(docs).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -1,7 +1,6 @@
 """Reading a byte-level BPE vocabulary from a ``tokenizers`` JSON file."""
 
 import json
-import re
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path

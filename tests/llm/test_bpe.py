@@ -99,4 +99,4 @@ def test_the_report_encodes_each_document_once(spark, sample_dir, library):
             (doc["doc_id"], len(ids), sha256(",".join(map(str, ids))), sha256(doc["text"]))
         )
     assert set(map(tuple, report.collect())) == expected
-    assert report._jdf.queryExecution().optimizedPlan().toString().count("apply(") == 2
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("apply(") == 1
