@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.functions.calendar import calendar_week, report_week
+from shelflift.functions.calendar import ad_week, calendar_attributes, calendar_week, report_week
 from shelflift.functions.logic import sum_if
 from shelflift.functions.metrics import (
     AD_MEASURES,
@@ -137,20 +137,26 @@ def funnel_conversion_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_spend_calendar(spark: SparkSession, source: Source) -> DataFrame:
-    """Every day of the date dimension with its spend, so that days without delivery show up.
+    """All spend by day, with calendar labels. Days of the date dimension show up even without any.
 
-    ``off_flight_spend`` is the part that was booked outside the dates of its campaign.
+    Spend outside the dimension gets days of its own, and undated spend a null day, so the report
+    adds up to the weekly one. ``off_flight_spend`` is the part that no known flight covers.
     """
     warehouse = Warehouse.open(spark, source)
     flights = warehouse["stg_campaigns"].select("campaign_id", *FLIGHT)
-    is_off_flight = "activity_date NOT BETWEEN start_date AND end_date"
+    is_off_flight = "(activity_date BETWEEN start_date AND end_date) IS NOT TRUE"
+    totals = {
+        "campaigns": F.count_distinct("campaign_id"),
+        "spend": F.sum("spend"),
+        "off_flight_spend": sum_if(is_off_flight, "spend"),
+    }
     daily = (
         attach(warehouse["standard_performance"], flights, ["campaign_id"])
-        .groupBy("activity_date")
-        .agg(
-            F.count_distinct("campaign_id").alias("campaigns"),
-            F.sum("spend").alias("spend"),
-            sum_if(is_off_flight, "spend").alias("off_flight_spend"),
-        )
+        .groupBy(F.col("activity_date").alias("date_day"))
+        .agg(*[total.alias(name) for name, total in totals.items()])
     )
-    return present(attach(warehouse["dim_date"], daily, {"date_day": "activity_date"})).fillna(0)
+    week = ad_week("date_day", warehouse.settings.monday_ad_weeks)
+    labels = {"week_start_date": week, **calendar_attributes("date_day")}
+    days = warehouse["dim_date"].select("date_day").join(daily, "date_day", "full")
+    labelled = days.withColumns(labels).select("date_day", *labels, *totals)
+    return present(labelled).fillna(0, list(totals))

@@ -72,14 +72,12 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query, arguments = QUERIES[options.name], dict(options.param)
     if "output_dir" in inspect.signature(query).parameters:
         arguments["output_dir"] = options.output
-    warehouse = _warehouse(spark, options)
-    result = query(spark, warehouse, **arguments)
-    _show(warehouse.store.replace(options.save_as, result) if options.save_as else result)
+    _save_and_show(query(spark, _warehouse(spark, options), **arguments), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement over the warehouse's tables."""
-    _show(_warehouse(spark, options).sql(options.statement))
+    _save_and_show(_warehouse(spark, options).sql(options.statement), options)
 
 
 def _starter_events(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -130,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
         option, hint = f"--{name.replace('_', '-')}", f"default: {default}"
         inputs.add_argument(option, default=default, help=hint, **styles[type(default)])
 
+    saved = argparse.ArgumentParser(add_help=False)
+    saved.add_argument("--save-as", metavar="TABLE", help="store the whole result under this name")
+
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder with a subfolder per feed")
     landing.add_argument("--max-files", type=int, help="most files of a feed per micro-batch")
@@ -149,11 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--layer", choices=LAYERS, help="build only this layer")
     build.add_argument("--by-month", action="store_true", help="lay the large facts out by month")
     command("test", _test, inputs)
-    query = command("query", _query, inputs)
+    query = command("query", _query, inputs, saved)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("--param", type=_parameter, action="append", default=[], metavar="KEY=VALUE")
-    query.add_argument("--save-as", metavar="TABLE", help="store the whole result under this name")
-    command("sql", _sql, inputs).add_argument("statement")
+    command("sql", _sql, inputs, saved).add_argument("statement")
     command("starter-events", _starter_events)
     command("load-supplement", _load_supplement).add_argument("csv")
     command("ingest", _ingest, landing)
@@ -180,5 +180,11 @@ def _landing(options: argparse.Namespace) -> Landing:
     return Landing(options.landing, options.max_files, options.interval)
 
 
+def _save_and_show(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.save_as:
+        rows = TableStore(rows.sparkSession, options.output).replace(options.save_as, rows)
+    _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=40)

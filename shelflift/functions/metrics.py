@@ -71,8 +71,13 @@ def record_efficiency() -> dict[str, Column]:
 
 
 def expected_value(average: str) -> Column:
-    """What a baseline expects in a week: its average adjusted for the season, to 2 decimals."""
-    return F.expr(f"round({average} * seasonality_index, 2)")
+    """What a baseline expects in a week: its average adjusted for the season, to 2 decimals.
+
+    Spark keeps every decimal of the product only if a factor has at most twelve whole digits. The
+    one number with more has no decimals to lose.
+    """
+    exact = f"round(try_cast({average} AS decimal(18, 6)) * seasonality_index, 2)"
+    return F.expr(f"coalesce({exact}, round({average} * seasonality_index, 2))")
 
 
 def absolute_lift(actual: str, expected: str) -> Column:

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"\A *[+-]?[0-9]{1,12}(\.[0-9]+)? *\z"
 DATE_PATTERN = r"\A(19|[2-9][0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
-# The widest decimal that Spark and Parquet hold in a plain 64-bit integer.
-NUMBER_TYPE = "decimal(18, 6)"
-LARGEST_NUMBER = "999999999999.999999"
+# Twelve digits can round up to thirteen.
+NUMBER_TYPE = "decimal(19, 6)"
 
 # The codes that retailers send for yes and no, in upper case.
 YES_CODES = ("Y", "YES", "1")
@@ -22,18 +21,13 @@ NO_CODES = ("N", "NO", "0")
 
 
 def to_number(text: str) -> Column:
-    """Read a plain decimal number, rounded to 6 places. ``N/A``, ``1,260`` and ``1e3`` are null.
-
-    The one value that would round up to 13 digits is held a millionth short of it.
-    """
-    largest = f"if(contains({text}, '-'), -{LARGEST_NUMBER}, {LARGEST_NUMBER})"
-    value = f"coalesce(try_cast({text} AS {NUMBER_TYPE}), {largest})"
-    return _if_matches(text, NUMBER_PATTERN, value)
+    """Read a plain decimal number, rounded to 6 places. ``N/A``, ``1,260`` and ``1e3`` are null."""
+    return _if_matches(text, NUMBER_PATTERN, f"try_cast({text} AS {NUMBER_TYPE})")
 
 
 def to_whole_number(text: str) -> Column:
     """Read a number and cut it toward zero: ``12.6`` is 12."""
-    cut = f"cast(try_cast({text} AS decimal(19, 6)) AS bigint)"
+    cut = f"cast(try_cast({text} AS {NUMBER_TYPE}) AS bigint)"
     value = f"if(contains({text}, '.'), {cut}, try_cast({text} AS bigint))"
     return _if_matches(text, NUMBER_PATTERN, value)
 

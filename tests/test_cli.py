@@ -37,3 +37,9 @@ def test_sql_sees_events_mapped_by_the_starter_map(store, tmp_path, capsys):
     statement = "SELECT canonical_event_type FROM int_funnel_event_mapping"
     assert main(["sql", statement, "--input", input_dir, "--output", store.root]) == 0
     assert "page_view" in capsys.readouterr().out
+
+
+def test_sql_can_store_more_than_it_shows(store, tmp_path):
+    folders = ["--input", write_inputs(tmp_path), "--output", store.root]
+    assert main(["sql", "SELECT * FROM dim_date", "--save-as", "days", *folders]) == 0
+    assert store.read("days").count() == 1461

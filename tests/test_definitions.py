@@ -36,6 +36,11 @@ def test_table_published_from_the_inputs_matches_its_definition(spark, awkward,
     assert store.has(name)
 
 
+@pytest.mark.parametrize("name", ["orphan_key_quarantine", "retailer_duplicate_candidates"])
+def test_query_that_stages_only_some_sales_matches_its_definition(spark, awkward, name):
+    assert_same_rows(QUERIES[name](spark, awkward.warehouse.input_dir), awkward.expected[name])
+
+
 def test_a_definition_runs_as_one_statement(awkward_dir):
     in_one_go = Expected(awkward_dir).query(definitions.statement("lift_by_confidence"))
     assert_same_rows(in_one_go, Expected(awkward_dir)["lift_by_confidence"])
