@@ -1,3 +1,3 @@
 """Marketing measurement on Spark: from raw advertising and retail feeds to sales lift."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

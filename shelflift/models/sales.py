@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflift.functions.calendar import is_monday
-from shelflift.functions.logic import flag
+from shelflift.functions.logic import flag, only_if
 from shelflift.functions.metrics import ratio
 from shelflift.functions.parsing import parsed, to_date, to_number, to_yes_no
 from shelflift.functions.text import is_sku
 from shelflift.models.mappings import GOVERNED_COLUMNS
-from shelflift.models.products import attach_product
+from shelflift.models.products import choose_products
 from shelflift.models.promotions import (
     PROMO_KEY,
     PROMO_PERIOD,
@@ -20,8 +20,7 @@ from shelflift.models.retailers import flag_unknown_retailers
 from shelflift.operators.dedupe import keep_first
 from shelflift.operators.intervals import Period, interval_join, trim_overlaps
 from shelflift.operators.joins import Keys
-from shelflift.operators.keys import flag_orphans, resolve_products
-from shelflift.operators.reshape import audit_columns
+from shelflift.operators.keys import resolve_products
 from shelflift.operators.taxonomy import normalize, raw_spellings
 from shelflift.sources.schemas import SALES_FEED
 
@@ -78,10 +77,11 @@ def check_sales(rows: DataFrame, raw_products: DataFrame, raw_retailers: DataFra
             ),
         }
     )
-    key_forms = ["product_id", "upper(sku)"]
-    checked = flag_orphans(typed, "product_key", raw_products, key_forms, "dq_orphaned_product_key")
+    listed = raw_products.selectExpr("explode(array(product_id, upper(sku))) AS listed_key")
+    checked = resolve_products(typed, "product_key", choose_products(raw_products), listed)
     return flag_unknown_retailers(checked, raw_retailers).withColumns(
         {
+            "dq_orphaned_product_key": flag("product_key IS NOT NULL AND NOT is_listed"),
             "is_return_adjustment": flag("units_sold < 0"),
             "dq_units_sales_sign_mismatch": flag("units_sold < 0 AND gross_sales > 0"),
             "dq_product_key_is_sku": flag(is_sku("product_key")),
@@ -92,7 +92,10 @@ def check_sales(rows: DataFrame, raw_products: DataFrame, raw_retailers: DataFra
 def stage_sales(
     chosen: DataFrame, raw_products: DataFrame, raw_retailers: DataFrame, taxonomy: DataFrame
 ) -> DataFrame:
-    """Type, standardize and flag the chosen rows. Returns and orphans stay."""
+    """Type, standardize and flag the chosen rows. Returns and orphans stay.
+
+    The join that checks a product key also resolves it, so later tables need no join of their own.
+    """
     checked = check_sales(chosen, raw_products, raw_retailers)
     checked = checked.withColumn("dq_duplicate_grain", flag("copies > 1"))
     governed = GOVERNED_COLUMNS[SALES_FEED]
@@ -113,14 +116,13 @@ def stage_sales(
         *QUALITY_FLAGS,
         F.col("loaded_at").alias("_loaded_at"),
         raw_spellings(governed),
-        *audit_columns(chosen),
+        F.col("product_id").alias("_product_id"),
+        only_if("product_key IS NOT NULL", "resolution_method").alias("_resolution_method"),
     )
 
 
-def sales_fact(
-    staged: DataFrame, promotions: DataFrame, products: DataFrame, *, one_promo_per_week: bool
-) -> DataFrame:
-    """Resolve the product of each sales row and pair it with the promotions that cover its week.
+def sales_fact(staged: DataFrame, promotions: DataFrame, *, one_promo_per_week: bool) -> DataFrame:
+    """Each sales row with its product, paired with the promotions that cover its week.
 
     Unless ``one_promo_per_week`` is set, overlapping promotions repeat the row.
     """
@@ -128,14 +130,16 @@ def sales_fact(
     covering = applicable_promotions(promotions).select(*PROMO_KEY, *PROMO_PERIOD, *details)
     if one_promo_per_week:
         covering = trim_overlaps(covering, PROMO_KEY, PROMO_PERIOD)
-    resolved = attach_product(staged, "product_key", products)
+    resolved = staged.withColumnsRenamed(
+        {"_product_id": "product_id", "_resolution_method": "product_key_resolution_method"}
+    )
     paired = interval_join(resolved, covering, PROMO_KEY, "week_start_date", PROMO_PERIOD, "left")
     return paired.select(
         "pos_id",
         *LISTING,
         F.col("product_key").alias("product_key_raw"),
         "product_key_resolution_method",
-        "product_key_is_resolvable",
+        F.expr("int(product_key_resolution_method <> 'unresolvable') AS product_key_is_resolvable"),
         "week_start_date",
         *MEASURES,
         "is_promo_week",
@@ -151,7 +155,7 @@ def sales_fact(
     )
 
 
-def weekly_demand(staged: DataFrame, promotions: DataFrame, products: DataFrame) -> DataFrame:
+def weekly_demand(staged: DataFrame, promotions: DataFrame) -> DataFrame:
     """Exactly one row per listing and Monday, without returns, with the average selling price.
 
     A week that came under both the id and the SKU counts once, with the lower units.
@@ -160,8 +164,8 @@ def weekly_demand(staged: DataFrame, promotions: DataFrame, products: DataFrame)
     shuffle. Staging has already removed repeats, which bounds a listing by the calendar.
     """
     usable = staged.where("retailer_id IS NOT NULL AND units_sold >= 0")
-    resolved = resolve_products(usable.where(is_monday("week_start_date")), "product_key", products)
-    known = resolved.where("product_id IS NOT NULL")
+    resolved = usable.withColumnRenamed("_product_id", "product_id")
+    known = resolved.where(is_monday("week_start_date") & F.isnotnull("product_id"))
     weeks = flag_promoted(known, promotions, "is_covered").select(
         *LISTING,
         "week_start_date",

@@ -37,6 +37,9 @@ def interval_join(
     Time is cut into four-week slots, and the slot joins as one more key. A row is thus compared
     only with the periods near it, and a hot key is spread over many tasks. Slot numbers wrap
     around, so even a period that ends in the year 9999 is copied at most ``SLOT_COUNT`` times.
+
+    Spark sizes the periods before they are copied, and could broadcast a thousand times what it
+    expects. So the join is always a sort-merge, which can spill and split hot keys.
     """
     first, last = _slot(period.start), _slot(period.end)
     slots = F.expr(f"explode(sequence({first}, least({last}, {first} + {SLOT_COUNT - 1})))")
@@ -47,7 +50,7 @@ def interval_join(
     )
     keys = {**key_pairs(on), f"pmod({_slot(day)}, {SLOT_COUNT})": "_slot"}
     contains = f"{day} >= {period.start} AND {day} <= {period.end}"
-    return attach(rows, slotted_periods, keys, how, where=contains)
+    return attach(rows, slotted_periods.hint("merge"), keys, how, where=contains)
 
 
 def trim_overlaps(periods: DataFrame, keys: Sequence[str], period: Period) -> DataFrame:

@@ -29,7 +29,9 @@ def flag_orphans(
     return look_up(rows, known, {key: "known_key"}, {name: is_orphan})
 
 
-def resolve_products(rows: DataFrame, key: str, products: DataFrame) -> DataFrame:
+def resolve_products(
+    rows: DataFrame, key: str, products: DataFrame, listed: DataFrame | None = None
+) -> DataFrame:
     """Add the ``product_id`` that a key means, its ``resolution_method`` and ``is_resolvable``.
 
     A key that is exactly a product id is that product. Otherwise it may be a SKU in any case;
@@ -39,15 +41,17 @@ def resolve_products(rows: DataFrame, key: str, products: DataFrame) -> DataFram
 
     Args:
         products: One row per ``product_id``, with its upper-cased ``sku``.
+        listed: Keys in a column ``listed_key``. If given, the same join also adds ``is_listed``.
     """
-    index = (
-        products.selectExpr(
-            "stack(2, upper(product_id), product_id, NULL, sku, NULL, product_id)"
-            " AS (folded_key, exact_id, sku_owner)"
-        )
-        .groupBy("folded_key")
-        .agg(F.collect_set("exact_id").alias("_id_cases"), F.min("sku_owner").alias("_sku_owner"))
+    forms = products.selectExpr(
+        "stack(2, upper(product_id), product_id, NULL, sku, NULL, product_id)"
+        " AS (folded_key, exact_id, sku_owner)"
     )
+    entries = [F.collect_set("exact_id").alias("_id_cases"), F.min("sku_owner").alias("_sku_owner")]
+    if listed is not None:
+        forms = union_all([forms, listed.withColumn("folded_key", F.upper("listed_key"))])
+        entries.append(F.collect_set("listed_key").alias("_listed_cases"))
+    index = forms.groupBy("folded_key").agg(*entries)
     is_id, is_sku = f"array_contains(_id_cases, {key})", "_sku_owner IS NOT NULL"
     method = f"if({is_id}, 'product_id_match', if({is_sku}, 'sku_match', 'unresolvable'))"
     resolution = {
@@ -55,4 +59,6 @@ def resolve_products(rows: DataFrame, key: str, products: DataFrame) -> DataFram
         "resolution_method": method,
         "is_resolvable": f"if({is_id} OR {is_sku}, 1, 0)",
     }
+    if listed is not None:
+        resolution["is_listed"] = f"array_contains(_listed_cases, {key}) IS TRUE"
     return look_up(rows, index, {f"upper({key})": "folded_key"}, resolution)

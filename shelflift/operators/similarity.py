@@ -16,21 +16,21 @@ from shelflift.operators.reshape import spread, union_all
 # Texts whose deletion variants would be more than about this many are matched by segments.
 MAX_VARIANTS = 1000
 ANCHOR_LENGTH = 4
+DIGEST_BLOCK = 256
 
 
 def one_edit_patterns(rows: DataFrame, text: str) -> DataFrame:
     """Repeat each row for every ``pattern`` that has a wildcard at one place in its text.
 
     The wildcard replaces a character or stands between two. Two texts share a pattern exactly if
-    they are at most one edit apart. Patterns are digests, so long texts do not inflate a shuffle.
+    they are at most one edit apart. A pattern is the digests of what comes before and after the
+    wildcard, so its cost does not depend on the length of the text.
     """
-    before, after = "int(_place / 2)", "int((_place + 3) / 2)"
-    pattern = f"concat({before}, ':', left({text}, {before}), substr({text}, {after}))"
-    return (
-        rows.withColumn("_place", F.expr(f"explode(sequence(0, 2 * length({text})))"))
-        .withColumn("pattern", F.expr(f"unhex(md5({pattern}))"))
-        .drop("_place")
-    )
+    sides = f"({_prefix_digests(text)} AS heads, {_prefix_digests(f'reverse({text})')} AS tails)"
+    head, tail = "s.heads[place div 2]", "s.tails[size(s.tails) - (place + 3) div 2]"
+    pattern = f"unhex(lpad(hex({head}), 16, '0') || lpad(hex({tail}), 16, '0'))"
+    patterns = f"transform(sequence(0, 2 * array_size(s.heads) - 2), place -> {pattern})"
+    return rows.withColumn("pattern", F.expr(f"explode({_let('s', sides, patterns)})"))
 
 
 def one_edit_links(rows: DataFrame, groups: Sequence[str], text: str, key: str) -> DataFrame:
@@ -121,6 +121,20 @@ def _sharing_a_segment(texts: DataFrame, short: int, max_edits: int) -> DataFram
     return _same_signature(shorter, longer)
 
 
+def _prefix_digests(text: str) -> str:
+    """The digest of every prefix, from that of the whole blocks in it and the rest."""
+    chain = "(seeds, block) -> array_append(seeds, xxhash64(element_at(seeds, -1), block))"
+    within = "transform(sequence(1, length(block)), n -> xxhash64(seeds[i], left(block, n)))"
+    digests = f"array(0L) || flatten(transform(blocks, (block, i) -> {within}))"
+    seeded = _let("seeds", f"aggregate(blocks, array(0L), {chain})", digests)
+    return _let("blocks", f"regexp_extract_all({text}, '(?s).{{1,{DIGEST_BLOCK}}}', 0)", seeded)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that computes a value once and calls it by a name within the body."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _same_signature(texts: DataFrame, others: DataFrame) -> DataFrame:
     # Spark's size estimate misses that each text has many signatures, so rule out a broadcast.
     others = others.withColumnRenamed("text", "other").hint("merge")

@@ -101,9 +101,7 @@ LAYERS = {
         "fct_funnel_performance": _model(
             funnel.funnel_fact, "int_funnel_event_mapping", "dim_campaign"
         ),
-        "fct_pos_weekly": _model(
-            sales.sales_fact, "stg_pos_weekly", "stg_promo_calendar", "stg_products"
-        ),
+        "fct_pos_weekly": _model(sales.sales_fact, "stg_pos_weekly", "stg_promo_calendar"),
         "fct_pos_baseline": _model(baselines.baseline_fact, "stg_pos_baseline", "stg_products"),
         "fct_marketing_lift": _model(lift.lift_fact, "campaign_pos_weeks", "baseline_selection"),
     },
@@ -138,9 +136,7 @@ VIEWS = {
     "campaign_pos_weeks": _model(
         lift.exposed_weeks, "fct_pos_weekly", "dim_campaign", sales_subset="advertised_feed"
     ),
-    "pos_weekly_demand": _model(
-        sales.weekly_demand, "stg_pos_weekly", "stg_promo_calendar", "stg_products"
-    ),
+    "pos_weekly_demand": _model(sales.weekly_demand, "stg_pos_weekly", "stg_promo_calendar"),
 }
 
 # The layer of each published table. A table is listed after everything that it reads.

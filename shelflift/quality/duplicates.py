@@ -27,7 +27,7 @@ _AMOUNTS = ("units_sold", "gross_sales")
 
 def grain_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each fact table really has its documented grain. Check this before summing one."""
-    warehouse = Warehouse.open(spark, source)
+    warehouse = Warehouse.open(spark, source).with_pinned("fct_pos_weekly")
     return union_all(
         check_grain(warehouse[name], grain).select(F.lit(name).alias("model"), "*")
         for name, grain in FACT_GRAINS.items()

@@ -10,6 +10,8 @@ from shelflift.operators.taxonomy import normalize
 from shelflift.plans.warehouse import Warehouse
 from shelflift.queries import QUERIES
 from shelflift.sources.schemas import SALES_FEED
+from shelflift.sources.store import TableStore
+from tests.inputs import promotion, sale, small_business, write_inputs
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -42,6 +44,35 @@ def test_reports_scan_sales_once_and_need_no_broadcast(spark, sample_dir, config
     assert not re.search("Broadcast|Cartesian|SinglePartition|EvalPython", plan)
 
 
+def test_open_ended_promotions_are_not_broadcast(spark, tmp_path, plan_of):
+    endless = {**promotion("endless", 0, 0), "promo_end_date": "9999-12-31"}
+    calendar = [{**endless, "product_key": f"P{n}"} for n in range(50_000)]
+    tables = small_business(retail_pos_weekly_raw=[sale("1")], promo_calendar_raw=calendar)
+    fact = Warehouse(spark, write_inputs(tmp_path, **tables))["fct_pos_weekly"]
+    assert [row.promo_type for row in fact.collect()] == ["endless"]
+    assert set(re.findall(r"(\w+Join).*_joined__slot", plan_of(fact))) == {"SortMergeJoin"}
+
+
+def test_the_sales_fact_joins_products_once(spark, sample_dir, plan_of):
+    plan = plan_of(Warehouse(spark, sample_dir)["fct_pos_weekly"])
+    assert len(re.findall(r"Join \[(upper\()?product_key", plan)) == 1
+
+
+@pytest.mark.parametrize("name", ["mart_data_quality_summary", "grain_violations"])
+def test_jobs_with_several_uses_of_sales_scan_them_once(
+    spark, awkward_dir, plan_of, monkeypatch, name
+):
+    written, replace = [], TableStore.replace
+
+    def recording(store, table, rows, marks=None):
+        written.append(rows)
+        return replace(store, table, rows, marks)
+
+    monkeypatch.setattr(TableStore, "replace", recording)
+    written.append(QUERIES[name](spark, awkward_dir))
+    assert sum(plan_of(rows).count(f"{SALES_FEED}.parquet") for rows in written) == 1
+
+
 def test_unused_columns_are_not_read(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["weekly_campaign_funnel"](spark, sample_dir))
     assert "raw_event_count" in plan and "platform_definition_note" not in plan
