@@ -19,15 +19,17 @@ FIRST_DAY, LAST_DAY = "DATE '1900-01-01'", "DATE '9999-12-31'"
 
 
 def taxonomy_history_merge(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, *, cutoff: str = "2023-01-01"
 ) -> DataFrame:
-    """Merge the lookup, then the supplement, into the stored history, and return the history.
+    """Merge the mappings that start before a day, then the rest, and return the stored history.
 
-    Versions that the sources no longer hold stay in the history.
+    The second batch closes the stored versions that it supersedes. Versions that the sources no
+    longer hold stay in the history.
     """
     taxonomy, store = Warehouse.open(spark, source)[TAXONOMY], TableStore(spark, output_dir)
-    for origin in ("raw", "seed"):
-        merge_changes(store, taxonomy.where(F.col("lookup_source") == origin))
+    is_later = (F.col("effective_start_date") >= F.lit(cutoff).cast("date")).eqNullSafe(True)
+    for in_batch in (~is_later, is_later):
+        merge_changes(store, taxonomy.where(in_batch))
     return present(store.read(HISTORY))
 
 

@@ -7,6 +7,7 @@ stock code that comes with no inventory means out of stock, however either is wr
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflift.functions.logic import first_match, only_if
 from shelflift.functions.metrics import ratio, sums
 from shelflift.functions.parsing import is_blank, to_number
 from shelflift.functions.text import clean_name, words
@@ -27,27 +28,38 @@ CONTEXTS = {
         "region": ["retailer"],
         "country": ["retailer"],
     },
-    PERFORMANCE_FEED: {"platform": ["campaign"], "attribution_window": [], "currency": []},
+    PERFORMANCE_FEED: {
+        "platform": ["campaign"], "attribution_window": [], "currency": ["campaign"]
+    },
     EVENT_FEED: {"platform": ["campaign", "event name"]},
-    "marketing_campaigns_raw": {"platform": ["campaign"], "funnel_stage": [], "region": []},
-    "products_raw": {"product_status": []},
+    "marketing_campaigns_raw": {
+        "platform": ["campaign"],
+        "funnel_stage": ["campaign type"],
+        "region": [],
+    },
+    "products_raw": {"product_status": ["launch year"]},
     "retailers_raw": {
-        "channel": [],
+        "channel": ["account tier"],
         "region": ["retailer"],
         "country": ["retailer"],
-        "retailer_tier": [],
+        "retailer_tier": ["sales channel"],
     },
 }
 
 # Inventory against a week's sales: nothing, less than a week's worth, or more.
 STOCK_COVER = ["none", "low", "ample"]
 
+# These only tip the balance. A proposal that rests mainly on one needs this confidence.
+LOOSE_CONTEXTS = ("campaign type", "launch year", "account tier", "sales channel")
+LOOSE_CONFIDENCE = 0.2
+
 EVIDENCE = {
     "campaign": Evidence(trust=0.95, weight=2),
     "retailer": Evidence(trust=0.95, weight=2),
     "stock cover": Evidence(trust=0.95, weight=2),
     "event name": Evidence(trust=0.95, weight=2),
     "word": Evidence(trust=0.95, weight=1),
+    **dict.fromkeys(LOOSE_CONTEXTS, Evidence(trust=0.95, weight=0.5)),
 }
 
 
@@ -56,8 +68,9 @@ def semantic_mapping_suggestions(
 ) -> DataFrame:
     """Propose meanings for unmapped values, and types for the codes of campaigns that have none.
 
-    Proposals go to the table ``semantic_proposals``, each with a written reason. A value about
-    which nothing is known gets none, and a proposal that people already rejected is not repeated.
+    Proposals go to the table ``semantic_proposals``, each with a written reason. Every unmapped
+    value gets a row. Its target is null if nothing is known about it, if people already rejected
+    the best guess, or if that guess holds other numbers, as ``7d_click`` does for ``28d_click``.
     """
     warehouse = Warehouse.open(spark, source)
     decided = warehouse["stg_ai_taxonomy_suggestions"].selectExpr(
@@ -71,13 +84,24 @@ def semantic_mapping_suggestions(
     sightings = materialize(_labelled_sightings(warehouse, mappings))
     examples = union_all([sightings, mappings, decided.where("is_approved = 1")])
     verdicts = _classify(sightings.where("label IS NULL"), examples.where("label IS NOT NULL"))
-    fresh = attach(verdicts, decided.where("is_rejected = 1"), [*MAPPING_KEY, "label"], "anti")
-    proposals = fresh.select(
+    rejected = decided.where("is_rejected = 1").drop("is_approved").distinct()
+    numbers = [F.regexp_extract_all(name, F.lit("0*([0-9]+)")) for name in ("raw_value", "label")]
+    is_loose = F.col("kind").isin(*LOOSE_CONTEXTS) & (F.col("confidence") < LOOSE_CONFIDENCE)
+    objection = first_match(
+        {
+            "No known value resembles it.": F.isnull("label") | is_loose,
+            "The likeliest meaning was already rejected.": "is_rejected = 1",
+            "The likeliest meaning has other numbers.": (
+                (F.least(*map(F.size, numbers)) > 0) & (numbers[0] != numbers[1])
+            ),
+        }
+    )
+    proposals = attach(verdicts, rejected, [*MAPPING_KEY, "label"]).select(
         F.col("taxonomy_type").alias("suggested_taxonomy_type"),
         "raw_value",
-        F.col("label").alias("suggested_canonical_value"),
-        F.col("confidence").alias("model_confidence"),
-        _reason().alias("suggested_reason"),
+        only_if(objection.isNull(), "label").alias("suggested_canonical_value"),
+        only_if(objection.isNull(), "confidence").alias("model_confidence"),
+        F.coalesce(objection, _reason()).alias("suggested_reason"),
         "source_rows",
         F.lit(1).alias("is_pending_review"),
     )
@@ -93,7 +117,7 @@ def _classify(sightings: DataFrame, examples: DataFrame) -> DataFrame:
     )
     contexts = attach(sightings.where("kind IS NOT NULL").drop("label"), values, MAPPING_KEY)
     scope = ["taxonomy_type"]
-    return tally_votes(
+    verdicts = tally_votes(
         _features(union_all([values, contexts])),
         learn_votes(_features(examples), scope, support="if(kind = 'word', 1, row_count)"),
         scope,
@@ -101,6 +125,7 @@ def _classify(sightings: DataFrame, examples: DataFrame) -> DataFrame:
         EVIDENCE,
         presence="coalesce(row_count / source_rows, 1)",
     )
+    return attach(values, verdicts.drop("source_rows"), MAPPING_KEY)
 
 
 def _labelled_sightings(warehouse: Warehouse, mappings: DataFrame) -> DataFrame:
@@ -126,6 +151,10 @@ def _sightings(rows: DataFrame, contexts: dict[str, list[str]]) -> DataFrame:
     facts = {
         "campaign": F.col("campaign_id"),
         "retailer": F.upper("retailer_id"),
+        "campaign type": clean_name("campaign_type"),
+        "launch year": F.substring("launch_date", 1, 4),
+        "account tier": clean_name("retailer_tier"),
+        "sales channel": clean_name("channel"),
         "event name": clean_name("raw_event_name"),
         "stock cover": F.get(F.lit(STOCK_COVER), cover_band),
     }

@@ -29,6 +29,8 @@ HALF_LIFE = 13
 MAD_TO_SIGMA = 1.4826
 # Prices are often constant, so a change is measured against at least this relative spread.
 MIN_PRICE_SPREAD = 0.15
+# A price of zero or less has no logarithm, so it is scored as this one.
+GIVEAWAY_PRICE = 1e-6
 
 
 def demand_baseline_forecast(
@@ -83,7 +85,8 @@ def pos_anomaly_model(
     weeks = materialize(_with_log_units(demand, F.col("units_sold")))
     listing = Window.partitionBy(*LISTING)
     effect = fit_effects(weeks, SHELF_FLAGS)
-    log_price = F.ln("average_selling_price")
+    price = F.col("average_selling_price")
+    log_price = F.ln(F.when(price <= 0, GIVEAWAY_PRICE).otherwise(price))
     residuals = weeks.withColumns(
         {
             "normal": F.median(F.col("log_units") - effect).over(listing) + effect,

@@ -83,7 +83,10 @@ def test_meaning_comes_from_context_and_rejected_proposals_stay_away(spark, tmp_
     input_dir = write_inputs(
         tmp_path,
         retail_pos_weekly_raw=[sale("5", on_hand_status=s, inventory_units=n) for s, n in shelves],
-        marketing_performance_raw=[delivery(1, "1", platform=p) for p in ("Alpha", "zzz", "qqq")],
+        marketing_performance_raw=[
+            *[delivery(1, "1", platform=p) for p in ("Alpha", "zzz", "qqq")],
+            delivery(2, "1", attribution_window="28d_click"),
+        ],
         marketing_campaigns_raw=[
             {"campaign_id": "C2", "campaign_code": "winter-push-2", "campaign_type": "Holiday"},
             {"campaign_id": "C3", "campaign_code": "WINTER_3"},
@@ -93,16 +96,22 @@ def test_meaning_comes_from_context_and_rejected_proposals_stay_away(spark, tmp_
             mapping("on_hand_status", "gone", "out_of_stock"),
             mapping("on_hand_status", "full", "in_stock"),
             mapping("platform", "Alpha", "Alpha"),
+            mapping("attribution_window", "7d_click", "7d_click"),
         ],
         ai_taxonomy_suggestions_raw=[rejected],
     )
     proposals = meaning.semantic_mapping_suggestions(spark, input_dir)
+    proposed = proposals.where("suggested_canonical_value IS NOT NULL")
+    assert values(proposed, "raw_value") == [("WINTER_3",), ("agotado",), ("zzz",)]
     assert values(proposals, "raw_value", "suggested_reason") == [
+        ("28d_click", "The likeliest meaning has other numbers."),
         ("WINTER_3", "Known values with the word 'winter' mostly mean Holiday."),
         (
             "agotado",
             "It comes with stock cover 'none', where known values mostly mean out_of_stock.",
         ),
+        ("no context", "No known value resembles it."),
+        ("qqq", "The likeliest meaning was already rejected."),
         ("zzz", "It comes with campaign 'C1', where known values mostly mean Alpha."),
     ]
 
@@ -115,8 +124,10 @@ def test_meaning_recovers_mappings_that_were_held_out(spark, sample):
     truth = set(values(taxonomy.where(is_hidden), "taxonomy_type", "raw_value", "canonical_value"))
     hidden = {row[:2] for row in truth}
     proposals = meaning.semantic_mapping_suggestions(spark, warehouse).collect()
-    right = [row[:3] in truth for row in proposals if row[:2] in hidden]
+    queued = [row for row in proposals if row[:2] in hidden]
+    right = [row[:3] in truth for row in queued if row.suggested_canonical_value is not None]
     assert len(right) >= 40 and np.mean(right) >= 0.85
+    assert sum(right) >= 0.5 * len(queued)
 
 
 def test_acceptance_beats_raw_confidence_without_seeing_test_labels(spark, tmp_path):
@@ -200,6 +211,7 @@ def test_the_forecast_beats_the_average_without_seeing_held_out_sales(spark, sam
 def test_the_anomaly_model_finds_planted_faults_but_not_peaks_or_promotions(spark, tmp_path):
     draw = random.Random(9)
     faults = {("R0", 3): (6, 10), ("R1", 20): (0.1, 10), ("R2", 25): (1, 100)}
+    faults |= {("R3", 5): (1, 0), ("R4", 6): (1, -10)}
     feed = []
     for retailer in (f"R{n}" for n in range(150)):
         for week in range(30):
@@ -219,4 +231,6 @@ def test_the_anomaly_model_finds_planted_faults_but_not_peaks_or_promotions(spar
         ("R0", "unit_spike"),
         ("R1", "unit_drop"),
         ("R2", "price_shift"),
+        ("R3", "price_shift"),
+        ("R4", "price_shift"),
     ]
