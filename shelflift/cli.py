@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflift.incremental.sales import merge_delivery
-from shelflift.ingest.sales_files import ingest_control_totals, ingest_sales_files
+from shelflift.ingest.sales_files import MALFORMED_LINES, ingest_control_totals, ingest_sales_files
 from shelflift.ingest.supplement import load_supplement
 from shelflift.plans.build import warehouse_full_build, warehouse_layer_build
 from shelflift.plans.catalog import LAYERS
@@ -93,8 +93,11 @@ def _load_supplement(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load new sales files from the landing folder, and show control totals."""
     store = TableStore(spark, options.output)
-    ingest_sales_files(spark, _landing(options), store).awaitTermination()
+    breaks = not options.single_line_records
+    job = ingest_sales_files(spark, _landing(options), store, line_breaks_in_fields=breaks)
+    job.awaitTermination()
     _show(ingest_control_totals(store).orderBy("load_month", ascending=False))
+    print(f"{store.read(MALFORMED_LINES).count()} lines are set aside in {MALFORMED_LINES}")
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -156,7 +159,11 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, inputs, saved).add_argument("statement")
     command("starter-events", _starter_events)
     command("load-supplement", _load_supplement).add_argument("csv")
-    command("ingest", _ingest, landing)
+    command("ingest", _ingest, landing).add_argument(
+        "--single-line-records",
+        action="store_true",
+        help="no field holds a line break, so a large file can be split over many tasks",
+    )
     command("merge", _merge, inputs).add_argument("delivery")
     command("stream", _stream, inputs, landing).add_argument("name", choices=STREAMS)
     command("superseded", _superseded).add_argument("table")

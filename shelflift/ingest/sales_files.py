@@ -10,7 +10,7 @@ from shelflift.functions.metrics import sums
 from shelflift.functions.parsing import parsed
 from shelflift.operators.reshape import present
 from shelflift.session import in_parallel
-from shelflift.sources.csv import READ_OPTIONS
+from shelflift.sources.csv import DIALECT, READ_OPTIONS
 from shelflift.sources.schemas import INPUT_SCHEMAS, SALES_FEED
 from shelflift.sources.store import TableStore
 from shelflift.streaming.runner import Landing, start_stream
@@ -25,8 +25,8 @@ def ingest_sales_files(
 
     Business columns stay text. Each row records its ``source_file``, and ``load_batch`` with
     ``load_position`` gives its unique place in the load order. A line with the wrong number of
-    fields, or without a load time, goes to ``retail_pos_weekly_raw_malformed`` instead.
-    A file with the wrong header stops the job until the file is corrected.
+    fields, or without a load time, goes to ``retail_pos_weekly_raw_malformed`` instead. A stray
+    quote costs only its own line. A file with the wrong header stops the job until it is corrected.
 
     Args:
         line_breaks_in_fields: If no sender puts any there, turn this off: Spark can then split a
@@ -42,6 +42,7 @@ def ingest_sales_files(
     is_sound = F.expr("malformed_line IS NULL AND loaded_at IS NOT NULL")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = _recover_swallowed_lines(batch, schema)
         order = {"load_batch": F.lit(batch_id), "load_position": F.monotonically_increasing_id()}
         tables = {
             SALES_FEED: batch.where(is_sound).drop("malformed_line").withColumns(order),
@@ -68,3 +69,23 @@ def ingest_control_totals(store: TableStore) -> DataFrame:
             *sums(amounts),
         )
     )
+
+
+def _recover_swallowed_lines(records: DataFrame, schema: StructType) -> DataFrame:
+    """Parse a malformed record that spans lines again, line by line, keeping the order."""
+    lines = F.array_remove(F.split("malformed_line", r"[\r\n]+"), "")
+    spans_lines = (F.array_size(lines) > 1).eqNullSafe(True)
+    options = {name: str(value) for name, value in DIALECT.items() if name != "header"}
+    reparsed = F.from_csv(
+        "line", schema.toDDL(), {**options, "columnNameOfCorruptRecord": "malformed_line"}
+    )
+    return (
+        records.select(
+            F.when(~spans_lines, F.struct(*schema.names)).alias("record"),
+            F.when(spans_lines, lines).alias("lines"),
+            "source_file",
+        )
+        .select("record", F.explode_outer("lines").alias("line"), "source_file")
+        .select(F.coalesce("record", reparsed).alias("record"), "source_file")
+        .select("record.*", "source_file")
+    )

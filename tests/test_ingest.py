@@ -113,3 +113,15 @@ def test_files_load_once_across_a_stop_and_malformed_lines_are_set_aside(spark,
         ("S1", "b.csv"),
     ]
     assert values(store.read(MALFORMED_LINES), "pos_id") == [("S7",), ("S8",), ("S9",)]
+
+
+def test_a_stray_quote_costs_only_its_own_line(spark, store, tmp_path):
+    # The second line is corrupted on purpose.
+    names = ['"Unclosed' if number == 1 else "Shop" for number in range(100)]
+    lines = [f"S{n},R1,{name}{',' * 12}2024-01-01T08:00:00" for n, name in enumerate(names)]
+    (tmp_path / SALES_FEED).mkdir()
+    (tmp_path / SALES_FEED / "a.csv").write_text("\n".join([SALES_HEADER, *lines, ""]))
+    ingest_sales_files(spark, Landing(str(tmp_path)), store).awaitTermination()
+    loaded = store.read(SALES_FEED).orderBy("load_position").collect()
+    assert [row.pos_id for row in loaded] == [f"S{n}" for n in range(100) if n != 1]
+    assert values(store.read(MALFORMED_LINES), "malformed_line") == [(lines[1],)]
