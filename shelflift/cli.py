@@ -7,11 +7,12 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflift.incremental.sales import merge_delivery
+from shelflift.incremental.deliveries import merge_delivery
 from shelflift.ingest.sales_files import MALFORMED_LINES, ingest_control_totals, ingest_sales_files
 from shelflift.ingest.supplement import load_supplement
 from shelflift.plans.build import warehouse_full_build, warehouse_layer_build
@@ -19,10 +20,10 @@ from shelflift.plans.catalog import LAYERS
 from shelflift.plans.warehouse import Warehouse
 from shelflift.quality.data_tests import ALL_CHECKS, TEST_RESULTS, has_errors, store_test_results
 from shelflift.queries import QUERIES
-from shelflift.session import get_session
+from shelflift.session import get_session, old_run_folders
 from shelflift.settings import Settings
 from shelflift.sources.inputs import InputError
-from shelflift.sources.schemas import INPUT_SCHEMAS, SALES_FEED
+from shelflift.sources.schemas import FEED_DATES, INPUT_SCHEMAS, SALES_FEED
 from shelflift.sources.starter import starter_event_map
 from shelflift.sources.store import MissingTableError, TableStore
 from shelflift.streaming import advertising, sales
@@ -101,10 +102,9 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge a Parquet delivery of raw sales into the stored staging table, once."""
-    warehouse = _warehouse(spark, options)
-    delivery = spark.read.schema(INPUT_SCHEMAS[SALES_FEED]).parquet(options.delivery)
-    is_new = merge_delivery(warehouse, warehouse.store, delivery, options.delivery)
+    """Merge a Parquet delivery of a feed into the warehouse, once, through to the report."""
+    rows = spark.read.schema(INPUT_SCHEMAS[options.feed]).parquet(options.delivery)
+    is_new = merge_delivery(_warehouse(spark, options), options.delivery, {options.feed: rows})
     print("merged" if is_new else "already merged")
 
 
@@ -120,6 +120,12 @@ def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _scratch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the intermediate results in the shared folder that are older than some days."""
+    for folder in old_run_folders(spark, timedelta(options.days)):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--output", required=True, help="folder of the stored tables")
@@ -164,9 +170,12 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="no field holds a line break, so a large file can be split over many tasks",
     )
-    command("merge", _merge, inputs).add_argument("delivery")
+    merge = command("merge", _merge, inputs)
+    merge.add_argument("delivery")
+    merge.add_argument("--feed", choices=FEED_DATES, default=SALES_FEED)
     command("stream", _stream, inputs, landing).add_argument("name", choices=STREAMS)
     command("superseded", _superseded).add_argument("table")
+    command("scratch", _scratch).add_argument("--days", type=float, default=7, help="least age")
     return parser
 
 

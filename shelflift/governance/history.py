@@ -19,7 +19,11 @@ FIRST_DAY, LAST_DAY = "DATE '1900-01-01'", "DATE '9999-12-31'"
 
 
 def taxonomy_history_merge(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, cutoff: str = "2023-01-01"
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    cutoff: str = "2023-01-01",
 ) -> DataFrame:
     """Merge the mappings that start before a day, then the rest, and return the stored history.
 

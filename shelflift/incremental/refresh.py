@@ -1,17 +1,17 @@
-"""Refreshing the stored lift table for the weeks that new sales rows touch."""
+"""Refreshing the stored lift table for the products and weeks that new sales rows touch."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflift.incremental.days import Days, replace_days
-from shelflift.incremental.sales import WEEK, reported_weeks
+from shelflift.incremental.patches import lift_of, product_weeks
 from shelflift.models.lift import LIFT_GRAIN
+from shelflift.operators.joins import restrict
 from shelflift.operators.reshape import present, union_all
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.sources.schemas import SALES_FEED
-from shelflift.sources.store import BY_MONTH, Marks, TableStore
+from shelflift.sources.store import TableStore
 
 LIFT = "fct_marketing_lift"
 PUBLISHED_VALUES = (
@@ -32,40 +32,29 @@ def lift_incremental_refresh(
 ) -> DataFrame:
     """Apply the sales loaded since a cutoff to the stored lift table, and report what changed.
 
-    If ``output_dir`` holds no lift table stored by month, one is first built from the sales loaded
-    before the cutoff. Each reported row is a combination of values whose number of rows changed, so
-    a restated week shows as one withdrawn and one added. Repeating the job changes neither table
-    nor report.
+    If ``output_dir`` holds no lift table that this job keeps, one is first built from the sales
+    loaded before the cutoff. Each reported row is a combination of values whose number of rows
+    changed, so a restated week shows as one withdrawn and one added. Repeating the job changes
+    neither table nor report.
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
     is_new = F.col("loaded_at") >= F.lit(str(cutoff)).cast("timestamp_ntz")
-    refreshable = {**BY_MONTH, **warehouse.settings_mark(LIFT)}
+    refreshable = {"kept by": "refreshes", **warehouse.settings_mark(LIFT)}
     if not store.has(LIFT, refreshable):
         earlier = warehouse.with_rows(SALES_FEED, warehouse[SALES_FEED].where(~is_new))
-        store.replace_months(LIFT, earlier[LIFT], WEEK, marks=refreshable)
+        store.replace(LIFT, earlier[LIFT], refreshable)
 
     commit, note = store.latest(LIFT), f"version before {cutoff}"
     version_before = commit.marks.get(note, str(commit.version))
-    weeks = reported_weeks(warehouse[SALES_FEED].where(is_new))
-    refresh_lift(warehouse, store, weeks, {note: version_before})
+    sales = warehouse[SALES_FEED]
+    weeks = TableStore(spark).replace("weeks", product_weeks(warehouse, sales.where(is_new)))
+    store.upsert(LIFT, lift_of(warehouse, sales, weeks), weeks, {note: version_before})
 
-    before = store.read(LIFT, weeks.months, version=int(version_before))
-    after = store.read(LIFT, weeks.months)
+    before = restrict(store.read(LIFT, version=int(version_before)), weeks)
+    after = restrict(store.read(LIFT), weeks)
     return present(
         union_all([before.withColumn("old", F.lit(1)), after.withColumn("new", F.lit(1))])
-        .where(weeks.include(WEEK))
         .groupBy(*PUBLISHED_VALUES)
         .agg(F.count("old").alias("rows_before"), F.count("new").alias("rows_after"))
         .where("rows_before <> rows_after")
     )
-
-
-def refresh_lift(
-    warehouse: Warehouse, store: TableStore, weeks: Days, marks: Marks | None = None
-) -> None:
-    """Recompute some weeks from the raw sales, and replace them in the stored lift table.
-
-    A week's lift depends on no other week. The filter is on the raw text, so it reaches the scan.
-    """
-    sales = warehouse[SALES_FEED].where(F.col(WEEK).isin(weeks.known))
-    replace_days(store, LIFT, warehouse.with_rows(SALES_FEED, sales)[LIFT], WEEK, weeks, marks)

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflift.functions.logic import Expression, column
+
 # Key columns that both sides have, or a mapping from left expressions to right key columns.
 Keys = Sequence[str] | Mapping[str, str]
 
@@ -56,6 +58,17 @@ def look_up(
     )
 
 
+def restrict(rows: DataFrame, keys: DataFrame, **expressions: Expression) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns. Null matches null.
+
+    Args:
+        expressions: How to get a key column from a row, where that is not the column of its name.
+    """
+    names = {f"_restricted_{name}": name for name in keys.columns}
+    own = {hidden: column(expressions.get(name, name)) for hidden, name in names.items()}
+    return attach(rows.withColumns(own), keys, names, "semi", nulls_match=True).drop(*names)
+
+
 def _join(
     rows: DataFrame,
     table: DataFrame,

@@ -166,13 +166,19 @@ def mart_data_quality_summary(
     return summary.orderBy("source_table", "dq_flag")
 
 
-def _publish(spark: SparkSession, source: Source, output_dir: str | None, *names: str) -> DataFrame:
-    """Store tables in turn, the later ones reading the earlier, and return the last."""
-    warehouse = Warehouse.open(spark, source)
+def publish(warehouse: Warehouse, store: TableStore, *names: str) -> DataFrame:
+    """Store tables in turn, the later ones reading the earlier, and return the last.
+
+    Later queries reuse them only if the store is the warehouse's own, and no rows were overridden.
+    """
     inputs = warehouse.inputs_read(step for name in names for step in MODELS[name].inputs)
-    require_inputs(spark, warehouse.input_dir, inputs)
-    store = TableStore(spark, output_dir)
-    for name in names:
-        stored = store.replace(name, warehouse.compute(name), warehouse.settings_mark(name))
-        warehouse = warehouse.with_rows(name, stored)
+    require_inputs(warehouse.spark, warehouse.input_dir, inputs)
+    is_own = warehouse.store and warehouse.store.root == store.root and not warehouse.overrides
+    marks = warehouse.marks if is_own else warehouse.settings_mark
+    for name, notes in [(name, marks(name)) for name in names]:
+        warehouse = warehouse.with_rows(name, store.replace(name, warehouse.compute(name), notes))
     return present(warehouse[names[-1]])
+
+
+def _publish(spark: SparkSession, source: Source, output_dir: str | None, *names: str) -> DataFrame:
+    return publish(Warehouse.open(spark, source), TableStore(spark, output_dir), *names)

@@ -8,22 +8,31 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflift import __version__
 from shelflift.operators.reshape import audit_columns
 from shelflift.plans.catalog import MODELS, SUPPLEMENT, TABLE_LAYERS, lineage, relevant_settings
+from shelflift.session import tuned
 from shelflift.settings import Settings
-from shelflift.sources.inputs import read_input
-from shelflift.sources.schemas import INPUT_SCHEMAS, SALES_FEED
+from shelflift.sources.inputs import fingerprint_inputs, read_input
+from shelflift.sources.schemas import FEED_DATES, INPUT_SCHEMAS, SALES_FEED
 from shelflift.sources.store import TableStore
 
+# The table that collects the deliveries merged into each feed, one version per delivery.
+DELIVERY_LOGS = {feed: f"{feed}_deliveries" for feed in FEED_DATES}
+
 
 @dataclasses.dataclass(frozen=True)
 class Warehouse:
     """The raw inputs in one folder, and everything that is derived from them.
 
-    ``warehouse["fct_marketing_lift"]`` returns a DataFrame and runs nothing. With a store, a table
-    that was built under the same settings is read as of that build. Any other relation is composed
-    from its inputs into one plan, from which Spark drops the joins and columns that go unused.
-    An input that was loaded into the store takes the place of the input folder's.
+    ``warehouse["fct_marketing_lift"]`` returns a DataFrame. With a store, a table is read from it
+    only if it was built from the same inputs, deliveries and settings. Any other relation is
+    composed from its inputs into one plan, from which Spark drops the joins and columns that go
+    unused.
+
+    An input that was loaded into the store takes the place of the input folder's, and deliveries
+    that were merged into the store add to it. A warehouse looks at its inputs once, when it is
+    first used; every query opens its own.
 
     Attributes:
         overrides: Rows to use in place of a relation. What depends on them is computed afresh.
@@ -35,11 +44,13 @@ class Warehouse:
     store: TableStore | None = None
     overrides: Mapping[str, DataFrame] = dataclasses.field(default_factory=dict)
     _plans: dict[str, DataFrame] = dataclasses.field(default_factory=dict, init=False, repr=False)
+    _versions: dict[str, object] = dataclasses.field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, source: "Source", **settings) -> Self:
         """The warehouse of an input folder, or the given one. Settings that are None stay."""
         warehouse = source if isinstance(source, cls) else cls(spark, str(source))
+        tuned(spark)
         changes = {name: value for name, value in settings.items() if value is not None}
         return dataclasses.replace(
             warehouse, settings=dataclasses.replace(warehouse.settings, **changes)
@@ -49,6 +60,11 @@ class Warehouse:
         """This warehouse, reading its files and stored tables as they are now."""
         return dataclasses.replace(self)
 
+    def reload(self) -> None:
+        """Look at the files and stored tables anew."""
+        self._plans.clear()
+        self._versions.clear()
+
     def with_store(self, store: TableStore) -> Self:
         """This warehouse, reading the tables that the store holds now."""
         return dataclasses.replace(self, store=store)
@@ -56,7 +72,8 @@ class Warehouse:
     def with_rows(self, name: str, rows: DataFrame) -> Self:
         """This warehouse, with other rows in place of one relation."""
         changed = dataclasses.replace(self, overrides={**self.overrides, name: rows})
-        for relation, plan in self._plans.items():
+        changed._versions.update(self._versions)
+        for relation, plan in self._plans.copy().items():
             if name not in lineage(relation):
                 changed._plans[relation] = plan
         return changed
@@ -115,13 +132,38 @@ class Warehouse:
                 found |= self.inputs_read(MODELS[name].inputs) if name in MODELS else {name}
         return found
 
+    def replaced_inputs(self) -> dict[str, DataFrame]:
+        """The inputs that come from the store or from overrides, and not from the input folder."""
+        names = (*INPUT_SCHEMAS, SUPPLEMENT)
+        return {
+            name: self[name] for name in names if name in self.overrides or self.is_stored(name)
+        }
+
     def is_stored(self, name: str) -> bool:
         """Whether a relation will be read from the store."""
         if self.store is None or not lineage(name).isdisjoint(self.overrides):
             return False
         if name == SUPPLEMENT or name in INPUT_SCHEMAS:
             return self.store.has(name)
-        return name in TABLE_LAYERS and self.store.has(name, self.settings_mark(name))
+        stored = self.store.latest(name).marks if name in TABLE_LAYERS else {}
+        return "inputs" in stored and self.marks(name).items() <= stored.items()
+
+    def marks(self, name: str) -> dict[str, str]:
+        """The notes, kept with a stored table, of everything that its rows depend on."""
+        versions, origins = self._input_versions(), sorted(lineage(name))
+        inputs = {origin: versions[origin] for origin in origins if origin in versions}
+        merged = {feed: versions[DELIVERY_LOGS[feed]] for feed in origins if feed in DELIVERY_LOGS}
+        return {
+            **self.settings_mark(name),
+            "inputs": json.dumps([__version__, inputs]),
+            "deliveries": json.dumps(merged),
+        }
+
+    def delivered(self, feed: str, after: int = 0) -> DataFrame | None:
+        """The rows of a feed's merged deliveries after the first so many, if there are any."""
+        log = DELIVERY_LOGS.get(feed)
+        merged = self._input_versions()[log] if log and self.store and self.store.has(log) else 0
+        return self.store.read_appended(log, after, merged) if merged > after else None
 
     def settings_mark(self, name: str) -> dict[str, str]:
         """The note, kept with a stored table, of the settings that its rows depend on."""
@@ -134,8 +176,24 @@ class Warehouse:
         if name in MODELS:
             return self.store.read(name) if self.is_stored(name) else self.compute(name)
         if self.is_stored(name):
-            return self.store.read(name).select(*INPUT_SCHEMAS[name].names)
-        return read_input(self.spark, self.input_dir, name)
+            rows = self.store.read(name).select(*INPUT_SCHEMAS[name].names)
+        else:
+            rows = read_input(self.spark, self.input_dir, name)
+        delivered = self.delivered(name)
+        return rows if delivered is None else rows.unionByName(delivered)
+
+    def _input_versions(self) -> dict[str, object]:
+        """What identifies the content of each input, and how many deliveries each log holds."""
+        if not self._versions:
+            names = (*INPUT_SCHEMAS, SUPPLEMENT) if self.store else ()
+            loaded = {
+                name: last for name in names if (last := self.store.latest(name).folders[-1:])
+            }
+            files = fingerprint_inputs(self.spark, self.input_dir, INPUT_SCHEMAS.keys() - loaded)
+            logs = DELIVERY_LOGS.values()
+            merged = {log: self.store.latest(log).version if self.store else 0 for log in logs}
+            self._versions.update(files | loaded | merged)
+        return self._versions
 
 
 # What every query reads from: a folder of raw inputs, or a warehouse with its settings and store.

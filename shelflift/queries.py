@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from shelflift.analytics import advertising, baselines, demand, lift, lift_statistics, promotions
 from shelflift.governance import approvals, coverage, entities, history
-from shelflift.incremental import refresh
+from shelflift.incremental import deliveries, refresh
 from shelflift.learning import acceptance, meaning, sales_model, spellings
 from shelflift.plans import tables, views
 from shelflift.quality import (
@@ -22,7 +22,7 @@ from shelflift.quality import (
 )
 
 _MODULES = (
-    *(tables, views, refresh),
+    *(tables, views, refresh, deliveries),
     *(advertising, baselines, demand, lift, lift_statistics, promotions),
     *(alerts, anomalies, data_tests, duplicates, feeds, orphans, profile, validation),
     *(approvals, coverage, entities, history),

@@ -4,11 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflift.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RUN_TIME = "%Y%m%dT%H%M%S"
 
 # Results do not depend on these settings. They only affect speed and memory.
 RECOMMENDED_SETTINGS = {
@@ -27,8 +31,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def get_session(app_name: str = "shelflift") -> SparkSession:
-    """Return a session with the recommended settings, except those the cluster sets itself."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    """Return a session with the recommended settings."""
+    return tuned(SparkSession.builder.appName(app_name).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session those of the recommended settings that it does not set itself."""
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -52,8 +60,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/shelflift/{uuid.uuid4().hex}"
+    """Return an unused path in the shared folder. Its name starts with the time, in UTC."""
+    name = f"{datetime.now(UTC):{_RUN_TIME}}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/shelflift/{name}"
+
+
+def old_run_folders(spark: SparkSession, age: timedelta) -> list[str]:
+    """The paths of ``new_run_folder`` that are older than an age, for a retention job."""
+    runs = Folder(spark, f"{shared_folder(spark)}/shelflift")
+    limit = f"{datetime.now(UTC) - age:{_RUN_TIME}}"
+    return [f"{runs.path}/{name}" for name in runs.matches("*T*-*") if name < limit]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

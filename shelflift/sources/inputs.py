@@ -37,8 +37,10 @@ def require_inputs(spark: SparkSession, input_dir: str, tables: Collection[str])
 def fingerprint_inputs(spark: SparkSession, input_dir: str, tables: Collection[str]) -> dict:
     """A number per table that changes when a file is added, removed or rewritten.
 
-    It comes from the file listing alone; no data is read.
+    It comes from the file listing alone; no data is read. Tables that are missing are left out.
     """
+    present = Folder(spark, input_dir).matches("*.parquet")
+    tables = [table for table in tables if f"{table}.parquet" in present]
     if not tables:
         return {}
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)

@@ -7,25 +7,29 @@ stops leaves the old one in place. Each table may have one writer at a time::
     <root>/<table>/_commits/0000000001.json
     <root>/<table>/data-<id>/[month=<yyyy-MM>/]part-....parquet
 
+An upsert writes only the changed rows and their keys, as a patch that readers apply. Every so often
+the patches are folded into the table.
+
 Nothing is ever deleted here; ``superseded_folders`` lists what a retention job may remove.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelflift.functions.calendar import year_month
+from shelflift.operators.joins import attach
+from shelflift.operators.reshape import union_all
 from shelflift.session import in_parallel, new_run_folder
 from shelflift.sources.files import Folder
 
 UNDATED = "undated"
-# The mark that every table written by ``replace_months`` carries.
-BY_MONTH = {"stored by": "month"}
+MAX_PATCHES = 32
 
 Marks = Mapping[str, str]
 
@@ -40,12 +44,18 @@ class Commit:
 
     Attributes:
         marks: What jobs noted along with their writes, such as the batches they have applied.
+        day: The date column by whose month the table is laid out, if it is.
+        patches: The folders of the upserts since the table was last written whole.
+        patch_keys: The columns by which these replace rows.
     """
 
     version: int = 0
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     marks: dict[str, str] = field(default_factory=dict)
+    day: str | None = None
+    patches: list[str] = field(default_factory=list)
+    patch_keys: list[str] = field(default_factory=list)
 
     @property
     def months(self) -> list[str]:
@@ -83,12 +93,17 @@ class TableStore:
         commit = self._load(table, version) if version else self.latest(table)
         if commit.version == 0:
             raise MissingTableError(f"Table {table} has not been built in {self.root}.")
-        paths = [
-            f"{self.root}/{table}/{folder}"
-            for folder in commit.folders
-            if months is None or _month_of(folder) in months
-        ]
-        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
+        folders = [name for name in commit.folders if months is None or _month_of(name) in months]
+        rows = self._scan(table, commit.schema, folders)
+        if not commit.patches:
+            return rows
+        rows = self._patched(table, commit, rows)
+        return rows if months is None else rows.where(stored_month(commit.day).isin(list(months)))
+
+    def read_appended(self, table: str, after: int, until: int) -> DataFrame:
+        """What was added between two versions of a table that has only been appended to."""
+        commit = self._load(table, until)
+        return self._scan(table, commit.schema, commit.folders[after:])
 
     def replace(self, table: str, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Replace the whole table, marks included, and return it as stored."""
@@ -108,6 +123,37 @@ class TableStore:
         previous = self.latest(table)
         self._commit(table, previous, rows, [*previous.folders, self._write(table, rows)], marks)
 
+    def upsert(
+        self, table: str, rows: DataFrame, keys: DataFrame, marks: Marks | None = None
+    ) -> None:
+        """Make ``rows`` the only rows of some keys. A key for which there are none is emptied.
+
+        Repeating an upsert leaves the same rows. Do not also append to such a table.
+
+        Args:
+            keys: Values of some of the table's columns. Null matches null.
+        """
+        previous = self.latest(table)
+        if previous.version == 0:
+            self.replace(table, rows, marks)
+            return
+        if len(previous.patches) >= MAX_PATCHES or previous.patch_keys not in ([], keys.columns):
+            self.compact(table)
+            previous = self.latest(table)
+        patch = union_all([rows, keys.distinct().withColumn("_is_key", F.lit(True))])
+        numbered = patch.withColumn("_patch", F.lit(len(previous.patches) + 1))
+        patches = [*previous.patches, self._write(table, numbered.hint("rebalance"))]
+        patched = replace(previous, patches=patches, patch_keys=keys.columns)
+        self._commit(table, patched, rows, previous.folders, marks)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table with its patches folded in. Its rows, layout and marks stay."""
+        commit, rows = self.latest(table), self.read(table)
+        if commit.day:
+            self.replace_months(table, rows, commit.day, marks=commit.marks)
+        else:
+            self.replace(table, rows, commit.marks)
+
     def replace_months(
         self,
         table: str,
@@ -127,14 +173,15 @@ class TableStore:
             previous = Commit(version=previous.version)
         kept = [folder for folder in previous.folders if _month_of(folder) not in months]
         # Rebalancing gathers a small month in one file and spreads a large one over many tasks.
-        by_month = rows.withColumn("month", F.coalesce(year_month(day), F.lit(UNDATED)))
+        by_month = rows.withColumn("month", stored_month(day))
         folder = self._write(table, by_month.hint("rebalance", "month"), partition_by="month")
         written = [f"{folder}/{name}" for name in self._folder.matches(f"{table}/{folder}/month=*")]
-        self._commit(table, previous, rows, kept + written, {**BY_MONTH, **(marks or {})})
+        self._commit(table, replace(previous, day=day), rows, kept + written, marks)
 
     def superseded_folders(self, table: str) -> list[str]:
         """The data folders outside the latest version, including any still being written."""
-        current = self.latest(table).folders
+        commit = self.latest(table)
+        current = commit.folders + commit.patches
         partly_current = {folder.partition("/")[0] for folder in current if "/" in folder}
         folders = []
         for name in self._folder.matches(f"{table}/data-*"):
@@ -147,6 +194,24 @@ class TableStore:
     def _load(self, table: str, version: int) -> Commit:
         return Commit(**json.loads(self._folder.read_text(_commit_file(table, version))))
 
+    def _scan(self, table: str, schema: dict, folders: list[str], **extra: str) -> DataFrame:
+        columns = StructType.fromJson(schema)
+        for name, kind in extra.items():
+            columns.add(name, kind)
+        paths = [f"{self.root}/{table}/{folder}" for folder in folders]
+        return self.spark.read.schema(columns).parquet(*paths)
+
+    def _patched(self, table: str, commit: Commit, base: DataFrame) -> DataFrame:
+        """All rows whose key no later patch lists."""
+        patches = self._scan(
+            table, commit.schema, commit.patches, _is_key="boolean", _patch="integer"
+        )
+        keys = patches.where("_is_key").selectExpr(*commit.patch_keys, "_patch AS _replaced_in")
+        rows = union_all([base.withColumn("_patch", F.lit(0)), patches.where("_is_key IS NULL")])
+        is_older = "_patch < _replaced_in"
+        current = attach(rows, keys, commit.patch_keys, "anti", nulls_match=True, where=is_older)
+        return current.drop("_is_key", "_patch")
+
     def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"data-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{table}/{folder}", partitionBy=partition_by)
@@ -157,10 +222,16 @@ class TableStore:
     ) -> None:
         version = previous.version + 1
         all_marks = {**previous.marks, **(marks or {})}
-        commit = Commit(version, rows.schema.jsonValue(), folders, all_marks)
+        schema = rows.schema.jsonValue()
+        commit = replace(previous, version=version, schema=schema, folders=folders, marks=all_marks)
         self._folder.create_text(_commit_file(table, version), json.dumps(asdict(commit)))
 
 
+def stored_month(day: str) -> Column:
+    """The month under which a row is stored."""
+    return F.coalesce(year_month(day), F.lit(UNDATED))
+
+
 def _commit_file(table: str, version: int) -> str:
     return f"{table}/_commits/{version:010}.json"
 

@@ -3,6 +3,6 @@
 Rows arrive months late and restatements years late, so no job has a watermark: a row is never too
 late. Each job resumes from its checkpoint, and a micro-batch that runs twice counts once.
 
-Every micro-batch sees the master data as it is then. A change to it does not restate the days that
-no new row touches; that is what a build is for.
+Every micro-batch sees the master data as it is then. A change to it does not restate the totals
+that no new row touches; that is what a build is for.
 """

@@ -1,6 +1,8 @@
 """Weekly spend, weekly funnel and their reconciliation, kept current as the ad feeds arrive."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,9 +10,11 @@ from shelflift.functions.calendar import ad_week
 from shelflift.functions.logic import first_match
 from shelflift.functions.metrics import AD_MEASURES
 from shelflift.functions.parsing import to_date
+from shelflift.incremental.months import append_by_month, months_of
 from shelflift.models.funnel import WEEKLY_TOTALS, weekly_funnel
 from shelflift.models.performance import choose_performance, weekly_spend
-from shelflift.operators.joins import attach
+from shelflift.operators.dedupe import keep_first
+from shelflift.operators.joins import attach, restrict
 from shelflift.operators.reshape import union_all
 from shelflift.plans.warehouse import Warehouse
 from shelflift.sources.schemas import EVENT_FEED, PERFORMANCE_FEED
@@ -31,7 +35,7 @@ def follow_spend(warehouse: Warehouse, landing: Landing, store: TableStore) -> S
         return weekly_spend(_standing_entries(log), monday_ad_weeks=monday_ad_weeks)
 
     week = ad_week("activity_date", monday_ad_weeks)
-    totals = LiveTotals(store, WEEKLY_SPEND, "week_start_date", week, summarize)
+    totals = _campaign_totals(store, WEEKLY_SPEND, "week_start_date", week, summarize)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         chosen = _evaluate_once(batch, totals)
@@ -45,8 +49,8 @@ def follow_funnel(warehouse: Warehouse, landing: Landing, store: TableStore) ->
     """Keep ``live_weekly_funnel`` current, counting each event once however often it is delivered.
 
     A copy of an event has the date of the original, so the two meet when their week is added up and
-    no list of all event ids is needed. Events without a mapping also go, once each, to
-    ``live_unmapped_events`` for review.
+    no list of all event ids is needed. If the event map changed in between, the later one counts.
+    Events without a mapping also go, once each, to ``live_unmapped_events`` for review.
     """
     monday_ad_weeks = warehouse.settings.monday_ad_weeks
     columns = {**WEEKLY_TOTALS, "weekly_unmapped_events": "canonical_stage IS NULL"}
@@ -54,18 +58,16 @@ def follow_funnel(warehouse: Warehouse, landing: Landing, store: TableStore) ->
     logged = ["event_id", "campaign_id", "event_date", *meaning, "event_count"]
 
     def summarize(log: DataFrame) -> DataFrame:
-        return weekly_funnel(log.distinct(), columns, monday_ad_weeks=monday_ad_weeks)
+        latest = keep_first(log, ["event_id"], ["-entered_in"])
+        return weekly_funnel(latest, columns, monday_ad_weeks=monday_ad_weeks)
 
     week = ad_week("event_date", monday_ad_weeks)
-    totals = LiveTotals(store, WEEKLY_FUNNEL, "week_start_date", week, summarize)
+    totals = _campaign_totals(store, WEEKLY_FUNNEL, "week_start_date", week, summarize)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         events = _mapped_events(warehouse, batch)
-        totals.add(events.select(logged), batch_id)
-        unmapped = events.where("dq_unmapped_event = 1").distinct()
-        if store.has(UNMAPPED_EVENTS):
-            unmapped = attach(unmapped, store.read(UNMAPPED_EVENTS), ["event_id"], "anti")
-        store.append(UNMAPPED_EVENTS, unmapped)
+        totals.add(events.selectExpr(*logged, f"{batch_id}L AS entered_in"), batch_id)
+        _queue_for_review(store, events.where("dq_unmapped_event = 1").distinct(), batch_id)
 
     feed = landing.read(warehouse.spark, EVENT_FEED)
     return start_stream(WEEKLY_FUNNEL, feed, apply, landing, store)
@@ -83,7 +85,9 @@ def follow_impression_gaps(
     def summarize(log: DataFrame) -> DataFrame:
         return _reconcile(_standing_entries(log).distinct(), tolerance)
 
-    totals = LiveTotals(store, RECONCILIATION, "activity_date", F.col("activity_date"), summarize)
+    totals = _campaign_totals(
+        store, RECONCILIATION, "activity_date", F.col("activity_date"), summarize
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = _evaluate_once(batch, totals)
@@ -104,6 +108,32 @@ def follow_impression_gaps(
     return start_stream(RECONCILIATION, both_feeds, apply, landing, store, "update")
 
 
+def _campaign_totals(
+    store: TableStore,
+    table: str,
+    day: str,
+    entry_day: Column,
+    summarize: Callable[[DataFrame], DataFrame],
+) -> LiveTotals:
+    """Totals per campaign and ``day``, which ``summarize`` makes from all entries of some."""
+
+    def restate(log: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        keys = new.select("campaign_id", "_day").distinct()
+        return summarize(restrict(log, keys).drop("_day")), keys.withColumnRenamed("_day", day)
+
+    return LiveTotals(store, table, entry_day, restate)
+
+
+def _queue_for_review(store: TableStore, unmapped: DataFrame, batch_id: int) -> None:
+    """Append the events that are not queued yet. A copy can only be in the month of its date."""
+    if store.has(UNMAPPED_EVENTS):
+        months = months_of(unmapped, "event_date")
+        if not months:
+            return
+        unmapped = attach(unmapped, store.read(UNMAPPED_EVENTS, months), ["event_id"], "anti")
+    append_by_month(store, UNMAPPED_EVENTS, unmapped, "event_date", {"batch": str(batch_id)})
+
+
 def _reconcile(entries: DataFrame, tolerance: float) -> DataFrame:
     gap = "abs(funnel_impressions - performance_impressions)"
     status = first_match(
@@ -128,12 +158,12 @@ def _reconcile(entries: DataFrame, tolerance: float) -> DataFrame:
 def _chosen_performance(warehouse: Warehouse, landing: Landing) -> DataFrame:
     """A stream of each record's winning row, emitted again whenever another copy arrives.
 
-    Copies of a record may carry different dates. ``days_seen`` remembers them all, null included,
-    so that the entry which a new winner displaces can be found without searching the whole log.
+    Copies of a record may differ in campaign and date. ``days_seen`` remembers them all, so that
+    the entry which a new winner displaces can be found without searching the whole log.
     """
     feed = landing.read(warehouse.spark, PERFORMANCE_FEED)
-    days_seen = F.collect_set(F.struct(to_date("activity_date").alias("day")))["day"]
-    return choose_performance(feed, days_seen=days_seen)
+    campaign_day = F.struct("campaign_id", to_date("activity_date").alias("activity_date"))
+    return choose_performance(feed, days_seen=F.collect_set(campaign_day))
 
 
 def _performance_entries(warehouse: Warehouse, chosen: DataFrame, batch_id: int) -> DataFrame:
@@ -143,7 +173,7 @@ def _performance_entries(warehouse: Warehouse, chosen: DataFrame, batch_id: int)
         "performance_id", "campaign_id", "activity_date", *AD_MEASURES, f"{batch_id}L AS entered_in"
     )
     withdrawals = chosen.where("copies > 1").selectExpr(
-        "performance_id", "explode(days_seen) AS activity_date", f"{batch_id}L AS withdrawn_in"
+        "performance_id", "inline(days_seen)", f"{batch_id}L AS withdrawn_in"
     )
     return union_all([entries, withdrawals])
 
@@ -153,8 +183,10 @@ def _standing_entries(log: DataFrame) -> DataFrame:
     withdrawals = log.select("performance_id", "withdrawn_in").where("withdrawn_in IS NOT NULL")
     entries = log.where("withdrawn_in IS NULL").drop("withdrawn_in")
     is_later = "entered_in < withdrawn_in"
-    standing = attach(entries, withdrawals, ["performance_id"], "anti", where=is_later)
-    return standing.drop("entered_in")
+    records = entries.where("performance_id IS NOT NULL")
+    standing = attach(records, withdrawals, ["performance_id"], "anti", where=is_later)
+    # Funnel entries have no such id. They stay out of the join, where they would be one hot key.
+    return union_all([standing, entries.where("performance_id IS NULL")]).drop("entered_in")
 
 
 def _mapped_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:

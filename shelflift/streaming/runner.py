@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from shelflift.incremental.days import Days, append_days, read_days, replace_days
+from shelflift.incremental.months import append_by_month, months_of
+from shelflift.session import tuned
 from shelflift.sources.schemas import INPUT_SCHEMAS
 from shelflift.sources.store import TableStore
 
@@ -39,30 +40,28 @@ class Landing:
 
 @dataclass(frozen=True)
 class LiveTotals:
-    """A table of totals per day, and the log of entries behind it, ``<table>_log``.
+    """A table of totals, and the log of entries behind it, ``<table>_log``.
 
-    The log is only appended to. The totals of the days that a micro-batch touches are computed
-    afresh from it with the batch models, so a late or superseded row corrects its day.
+    The log is only appended to. The totals that a micro-batch touches are computed afresh from it
+    with the batch models and upserted, so a late or superseded row corrects its own totals alone.
 
     Attributes:
-        day: The date column of the totals.
-        entry_day: The day of the totals that an entry counts toward.
-        summarize: Turns all entries of some days into the totals of those days.
+        entry_day: The day or week that an entry counts toward. It is logged as ``_day``.
+        restate: From the logged entries of the touched months and the new entries, gives the
+            touched totals and their keys.
     """
 
     store: TableStore
     table: str
-    day: str
     entry_day: Column
-    summarize: Callable[[DataFrame], DataFrame]
+    restate: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
     def add(self, entries: DataFrame, batch_id: int) -> None:
         """Log the entries of a micro-batch, unless that was done before a stop, and update."""
         log, dated = f"{self.table}_log", entries.withColumn("_day", self.entry_day)
-        days = Days.of(dated, "_day")
-        append_days(self.store, log, dated, "_day", {"batch": str(batch_id)})
-        totals = self.summarize(read_days(self.store, log, "_day", days).drop("_day"))
-        replace_days(self.store, self.table, totals, self.day, days)
+        append_by_month(self.store, log, dated, "_day", {"batch": str(batch_id)})
+        logged = self.store.read(log, months_of(dated, "_day"))
+        self.store.upsert(self.table, *self.restate(logged, dated))
 
 
 def start_stream(
@@ -79,6 +78,7 @@ def start_stream(
         apply_batch: Receives each micro-batch and its number. After a stop it may receive the last
             one again, so its writes must be repeatable or marked with the number.
     """
+    tuned(rows.sparkSession)
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)

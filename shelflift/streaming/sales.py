@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelflift.functions.logic import flag, only_if
 from shelflift.functions.metrics import IS_CLEAN, IS_CONFOUNDED, sums
 from shelflift.functions.parsing import to_date
+from shelflift.incremental.patches import campaign_weeks, lift_of, product_weeks
 from shelflift.models.lift import CAMPAIGN_WEEK
 from shelflift.models.sales import check_sales, with_units
 from shelflift.operators.reshape import union_all
@@ -33,15 +34,17 @@ COUNTS = {"row_count": "true", **FAULTS, "faulty_rows": " OR ".join(FAULTS.value
 def follow_lift(warehouse: Warehouse, landing: Landing, store: TableStore) -> StreamingQuery:
     """Keep ``live_weekly_lift`` current: lift rows and clean lift per campaign and week.
 
-    The weeks that a micro-batch touches are staged and measured again from all their raw rows so
-    far. A restated week thereby withdraws what its earlier row had contributed.
+    The product weeks that a micro-batch touches are staged and measured again from all their raw
+    rows so far. A restated week thereby withdraws what its earlier row had contributed.
     """
 
-    def summarize(log: DataFrame) -> DataFrame:
-        return weekly_lift(warehouse.refreshed().with_rows(SALES_FEED, log)["fct_marketing_lift"])
+    def restate(log: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+        current = warehouse.refreshed()
+        weeks = store.replace(f"{WEEKLY_LIFT}_last_batch", product_weeks(current, new))
+        lift = lift_of(current, log.drop("_day"), weeks)
+        return weekly_lift(lift), campaign_weeks(current, weeks)
 
-    week = to_date("week_start_date")
-    totals = LiveTotals(store, WEEKLY_LIFT, "week_start_date", week, summarize)
+    totals = LiveTotals(store, WEEKLY_LIFT, to_date("week_start_date"), restate)
     feed = landing.read(warehouse.spark, SALES_FEED)
     return start_stream(WEEKLY_LIFT, feed, totals.add, landing, store)
 

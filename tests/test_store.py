@@ -1,14 +1,14 @@
 """Tables change all at once, keep their history, and are never deleted from."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelflift.incremental.days import Days, append_days, replace_days
-from shelflift.session import shared_folder
+from shelflift.incremental.months import append_by_month
+from shelflift.session import old_run_folders, shared_folder
 from shelflift.sources.files import Folder
 from shelflift.sources.store import MissingTableError, TableStore
 from tests.compare import values
@@ -38,13 +38,13 @@ def test_a_marked_append_happens_once(spark, store):
     assert store.read("t").count() == 2
 
 
-def test_replacing_days_rewrites_only_their_months(spark, store):
+def test_replacing_months_leaves_the_others(spark, store):
     rows = table(spark, "day date, n int", [(JAN_1, 1), (JAN_2, 2), (FEB_1, 3), (None, 4)])
     store.replace_months("t", rows, "day")
     february = store.read("t", ["2024-02"]).inputFiles()
 
-    changed = table(spark, "day date, n int", [(JAN_1, 9)])
-    replace_days(store, "t", changed, "day", Days(frozenset([str(JAN_1), None])))
+    changed = table(spark, "day date, n int", [(JAN_1, 9), (JAN_2, 2)])
+    store.replace_months("t", changed, "day", ["2024-01", "undated"])
 
     assert values(store.read("t")) == [(JAN_1, 9), (JAN_2, 2), (FEB_1, 3)]
     assert store.read("t", ["2024-02"]).inputFiles() == february
@@ -54,14 +54,44 @@ def test_replacing_days_rewrites_only_their_months(spark, store):
 
 
 def test_a_month_that_many_appends_left_in_pieces_is_rewritten_as_one(spark, store, monkeypatch):
-    monkeypatch.setattr("shelflift.incremental.days.MAX_PIECES", 2)
+    monkeypatch.setattr("shelflift.incremental.months.MAX_PIECES", 2)
     rows = [(JAN_1, 0), (JAN_2, 1), (FEB_1, 2)]
     for row in [*rows, rows[-1]]:
-        append_days(store, "t", table(spark, "day date, n int", [row]), "day", {"n": str(row[1])})
+        append_by_month(
+            store, "t", table(spark, "day date, n int", [row]), "day", {"n": str(row[1])}
+        )
     assert values(store.read("t")) == rows
     assert store.latest("t").months == ["2024-01", "2024-02"]
 
 
+def test_upserts_replace_and_delete_by_key_until_they_are_folded_in(spark, store, monkeypatch):
+    def upsert(rows, *days):
+        store.upsert(
+            "t", table(spark, "day date, n int", rows), table(spark, "day date", zip(days))
+        )
+
+    monkeypatch.setattr("shelflift.sources.store.MAX_PATCHES", 2)
+    rows = table(spark, "day date, n int", [(JAN_1, 1), (JAN_1, 1), (JAN_2, 2), (None, 4)])
+    store.replace_months("t", rows, "day", marks={"note": "kept"})
+    upsert([(JAN_1, 5), (FEB_1, 6)], JAN_1, FEB_1, None)
+    upsert([(JAN_1, 7), (JAN_1, 7)], JAN_1)
+    assert values(store.read("t")) == [(JAN_1, 7), (JAN_1, 7), (JAN_2, 2), (FEB_1, 6)]
+    assert values(store.read("t", ["2024-02"])) == [(FEB_1, 6)]
+    assert store.superseded_folders("t") == []
+
+    upsert([], JAN_1)
+    assert values(store.read("t")) == [(JAN_2, 2), (FEB_1, 6)]
+    commit = store.latest("t")
+    assert (len(commit.patches), len(commit.months), commit.marks) == (1, 2, {"note": "kept"})
+
+
+def test_old_intermediate_results_are_listed_for_retention(spark):
+    scratch = TableStore(spark)
+    scratch.replace("t", spark.range(1))
+    assert scratch.root not in old_run_folders(spark, timedelta(hours=1))
+    assert scratch.root in old_run_folders(spark, timedelta(hours=-1))
+
+
 def test_an_empty_table_keeps_its_columns(spark, store):
     store.replace_months("t", table(spark, "day date, n int", []), "day")
     assert store.read("t").dtypes == [("day", "date"), ("n", "int")]

@@ -8,12 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from shelflift.operators.reshape import present
 from shelflift.plans.warehouse import Warehouse
-from shelflift.sources.schemas import FEED_DATES, PERFORMANCE_FEED, SALES_FEED
+from shelflift.sources.schemas import EVENT_FEED, FEED_DATES, PERFORMANCE_FEED, SALES_FEED
 from shelflift.streaming import advertising, sales
 from shelflift.streaming.runner import Landing
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, values
-from tests.inputs import delivery, sale, small_business, write_inputs, write_table
+from tests.inputs import day, delivery, sale, small_business, write_inputs, write_table
 from tests.stops import stop_before_commit
 
 JOBS = {
@@ -87,3 +87,22 @@ def test_a_return_that_restates_a_week_deletes_its_lift(spark, store, tmp_path):
         write_table(tmp_path / SALES_FEED / f"{units}.parquet", SALES_FEED, [sale(units)])
         sales.follow_lift(warehouse, Landing(str(tmp_path)), store).awaitTermination()
         assert values(store.read(sales.WEEKLY_LIFT), "clean_unit_lift") == lift
+
+
+def test_a_redelivered_event_counts_once_and_restates_only_its_campaign(spark, store, tmp_path):
+    name = {"platform": "Alpha", "raw_event_name": "buy"}
+    event = dict(name, event_id="E1", campaign_id="C1", event_date=day(1), raw_event_count="5")
+    arrivals = [
+        ([], [event, dict(event, event_id="E2", campaign_id="C2")]),
+        ([dict(name, canonical_stage="conversion", canonical_event_type="purchase")], [event]),
+    ]
+    for number, (event_map, events) in enumerate(arrivals):
+        warehouse = Warehouse(spark, write_inputs(tmp_path, funnel_event_map=event_map))
+        write_table(tmp_path / EVENT_FEED / f"{number}.parquet", EVENT_FEED, events)
+        advertising.follow_funnel(warehouse, Landing(str(tmp_path)), store).awaitTermination()
+
+    table = advertising.WEEKLY_FUNNEL
+    columns = ["campaign_id", "weekly_conversion_events", "weekly_unmapped_events"]
+    assert values(store.read(table), *columns) == [("C1", 5, 0), ("C2", 0, 5)]
+    written = spark.read.parquet(f"{store.root}/{table}/{store.latest(table).patches[0]}")
+    assert set(values(written, "campaign_id")) == {("C1",)}
