@@ -32,34 +32,25 @@ CONTEXTS = {
         "platform": ["campaign"], "attribution_window": [], "currency": ["campaign"]
     },
     EVENT_FEED: {"platform": ["campaign", "event name"]},
-    "marketing_campaigns_raw": {
-        "platform": ["campaign"],
-        "funnel_stage": ["campaign type"],
-        "region": [],
-    },
-    "products_raw": {"product_status": ["launch year"]},
+    "marketing_campaigns_raw": {"platform": ["campaign"], "funnel_stage": [], "region": []},
+    "products_raw": {"product_status": []},
     "retailers_raw": {
-        "channel": ["account tier"],
+        "channel": [],
         "region": ["retailer"],
         "country": ["retailer"],
-        "retailer_tier": ["sales channel"],
+        "retailer_tier": [],
     },
 }
 
 # Inventory against a week's sales: nothing, less than a week's worth, or more.
 STOCK_COVER = ["none", "low", "ample"]
 
-# These only tip the balance. A proposal that rests mainly on one needs this confidence.
-LOOSE_CONTEXTS = ("campaign type", "launch year", "account tier", "sales channel")
-LOOSE_CONFIDENCE = 0.2
-
 EVIDENCE = {
     "campaign": Evidence(trust=0.95, weight=2),
     "retailer": Evidence(trust=0.95, weight=2),
     "stock cover": Evidence(trust=0.95, weight=2),
     "event name": Evidence(trust=0.95, weight=2),
     "word": Evidence(trust=0.95, weight=1),
-    **dict.fromkeys(LOOSE_CONTEXTS, Evidence(trust=0.95, weight=0.5)),
 }
 
 
@@ -86,10 +77,9 @@ def semantic_mapping_suggestions(
     verdicts = _classify(sightings.where("label IS NULL"), examples.where("label IS NOT NULL"))
     rejected = decided.where("is_rejected = 1").drop("is_approved").distinct()
     numbers = [F.regexp_extract_all(name, F.lit("0*([0-9]+)")) for name in ("raw_value", "label")]
-    is_loose = F.col("kind").isin(*LOOSE_CONTEXTS) & (F.col("confidence") < LOOSE_CONFIDENCE)
     objection = first_match(
         {
-            "No known value resembles it.": F.isnull("label") | is_loose,
+            "No known value resembles it.": "label IS NULL",
             "The likeliest meaning was already rejected.": "is_rejected = 1",
             "The likeliest meaning has other numbers.": (
                 (F.least(*map(F.size, numbers)) > 0) & (numbers[0] != numbers[1])
@@ -151,10 +141,6 @@ def _sightings(rows: DataFrame, contexts: dict[str, list[str]]) -> DataFrame:
     facts = {
         "campaign": F.col("campaign_id"),
         "retailer": F.upper("retailer_id"),
-        "campaign type": clean_name("campaign_type"),
-        "launch year": F.substring("launch_date", 1, 4),
-        "account tier": clean_name("retailer_tier"),
-        "sales channel": clean_name("channel"),
         "event name": clean_name("raw_event_name"),
         "stock cover": F.get(F.lit(STOCK_COVER), cover_band),
     }
