@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelflift.functions.calendar import quarter_label
 from shelflift.functions.logic import first_match, flag, only_if, sum_if
 from shelflift.functions.metrics import IS_CLEAN, IS_CONFOUNDED, IS_MEASURABLE, ratio, sums
+from shelflift.governance.entities import SURVIVOR, store_retailer_id_map, with_survivor
 from shelflift.models.baselines import select_baselines
 from shelflift.models.lift import CAMPAIGN_WEEK, measure_lift
 from shelflift.operators.joins import attach
@@ -15,6 +16,7 @@ from shelflift.operators.reshape import present, union_all
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.session import materialize
 from shelflift.settings import BASELINE_METHODS
+from shelflift.sources.store import TableStore
 
 HAS_UNIT_LIFT = "absolute_unit_lift IS NOT NULL"
 
@@ -24,21 +26,43 @@ def lift_by_confidence(spark: SparkSession, source: Source) -> DataFrame:
 
     Actual and expected values are added only where both are known, so they stay comparable.
     """
-    expected_sales = F.sum(only_if("absolute_sales_lift IS NOT NULL", "expected_sales"))
     return present(
         Warehouse.open(spark, source)["fct_marketing_lift"]
         .groupBy("campaign_id", "lift_confidence")
         .agg(
             F.count("*").alias("lift_rows"),
             F.count_distinct("retailer_id").alias("retailers"),
-            F.sum(only_if(HAS_UNIT_LIFT, "actual_units")).alias("actual_units"),
-            F.sum(only_if(HAS_UNIT_LIFT, "expected_units")).alias("expected_units"),
-            F.sum("absolute_unit_lift").alias("unit_lift"),
-            _pct_unit_lift().alias("pct_unit_lift"),
-            F.sum("absolute_sales_lift").alias("sales_lift"),
-            ratio(F.sum("absolute_sales_lift"), expected_sales).alias("pct_sales_lift"),
+            *_lift_totals(),
+        )
+    )
+
+
+def consolidated_retailer_lift(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Lift per campaign, class and business, with confirmed duplicate accounts counted as one.
+
+    Each week keeps its own account's baseline and class, so the totals equal
+    ``lift_by_confidence``. The weekly rows, with both ids, are stored as
+    ``consolidated_marketing_lift``.
+    """
+    warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
+    weeks = with_survivor(warehouse["fct_marketing_lift"], store_retailer_id_map(warehouse, store))
+    method = "if(min(baseline_method) < max(baseline_method), 'mixed', min(baseline_method))"
+    keys = ["campaign_id", SURVIVOR, "lift_confidence"]
+    totals = (
+        store.replace("consolidated_marketing_lift", weeks)
+        .groupBy(*keys)
+        .agg(
+            F.count_distinct("retailer_id").alias("accounts"),
+            F.expr(method).alias("baseline_method"),
+            F.count("*").alias("lift_rows"),
+            *_lift_totals(),
         )
     )
+    names = warehouse["dim_retailer"].select("retailer_id", "retailer_name")
+    named = attach(totals, names, {SURVIVOR: "retailer_id"})
+    return present(named.select(*keys, "retailer_name", *totals.columns[len(keys) :]))
 
 
 def attributed_revenue_vs_pos_lift(spark: SparkSession, source: Source) -> DataFrame:
@@ -225,6 +249,19 @@ def lift_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
     return present(campaigns.select("campaign_id", status.alias("status"), *figures)).fillna(0)
 
 
+def _lift_totals() -> list[Column]:
+    """Aggregates: units and lift, over the rows where actual and expected are both known."""
+    expected_sales = F.sum(only_if("absolute_sales_lift IS NOT NULL", "expected_sales"))
+    return [
+        F.sum(only_if(HAS_UNIT_LIFT, "actual_units")).alias("actual_units"),
+        F.sum(only_if(HAS_UNIT_LIFT, "expected_units")).alias("expected_units"),
+        F.sum("absolute_unit_lift").alias("unit_lift"),
+        _pct_unit_lift().alias("pct_unit_lift"),
+        F.sum("absolute_sales_lift").alias("sales_lift"),
+        ratio(F.sum("absolute_sales_lift"), expected_sales).alias("pct_sales_lift"),
+    ]
+
+
 def _pct_unit_lift(condition: str = "true") -> Column:
     """Aggregate: total lift over total expected units, of the matching rows with a known lift."""
     counts = f"{condition} AND {HAS_UNIT_LIFT}"

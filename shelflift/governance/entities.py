@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflift.functions.parsing import is_blank
 from shelflift.functions.text import name_key
 from shelflift.operators.graph import connected_components, link_equals
-from shelflift.operators.joins import attach
+from shelflift.operators.joins import attach, look_up
 from shelflift.operators.reshape import present, union_all
 from shelflift.operators.similarity import near_pairs, one_edit_links
 from shelflift.plans.warehouse import Source, Warehouse
@@ -14,6 +14,8 @@ from shelflift.session import materialize
 from shelflift.sources.schemas import SALES_FEED
 from shelflift.sources.store import TableStore
 
+SURVIVOR = "surviving_retailer_id"
+
 
 def retailer_duplicate_candidates(
     spark: SparkSession, source: Source, *, max_edits: int = 2
@@ -52,7 +54,23 @@ def retailer_consolidation(
     from retired to surviving ids is stored as ``retailer_id_map``.
     """
     warehouse = Warehouse.open(spark, source)
-    accounts = materialize(_accounts_with_sales(warehouse))
+    id_map = store_retailer_id_map(warehouse, TableStore(spark, output_dir))
+    members = materialize(with_survivor(_accounts_with_sales(warehouse), id_map))
+    groups = members.groupBy(SURVIVOR).agg(
+        F.count("*").alias("group_size"), F.sum("own_sales").alias("group_sales")
+    )
+    columns = ["retailer_id", SURVIVOR, "group_size", "own_sales", "group_sales"]
+    return present(attach(members, groups, [SURVIVOR]).select(columns))
+
+
+def with_survivor(rows: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Add the surviving id of each row's retailer. Unknown and null ids stay as they are."""
+    return look_up(rows, id_map, ["retailer_id"], {SURVIVOR: f"coalesce({SURVIVOR}, retailer_id)"})
+
+
+def store_retailer_id_map(warehouse: Warehouse, store: TableStore) -> DataFrame:
+    """Store and return the surviving id of every account that a confirmation retires."""
+    accounts = warehouse["stg_retailers"].select("retailer_id", "retailer_name")
     first_ids = accounts.groupBy("retailer_name").agg(F.min("retailer_id").alias("first_id"))
     confirmed = warehouse["stg_ai_taxonomy_suggestions"].where(
         "source_field = 'retailer_name' AND is_approved = 1"
@@ -66,16 +84,9 @@ def retailer_consolidation(
     namesakes = link_equals(mentioned, ["retailer_name"], "retailer_id")
     links = union_all([confirmed.select("a", "b"), namesakes])
 
-    survivor = "surviving_retailer_id"
-    members = connected_components(accounts, "retailer_id", links, survivor)
-    retired = members.select("retailer_id", survivor).where(f"retailer_id <> {survivor}")
-    TableStore(spark, output_dir).replace("retailer_id_map", retired)
-    groups = members.groupBy(survivor).agg(
-        F.count("*").alias("group_size"), F.sum("own_sales").alias("group_sales")
-    )
-    restated = attach(members, groups, [survivor])
-    columns = ["retailer_id", survivor, "group_size", "own_sales", "group_sales"]
-    return present(restated.select(columns))
+    members = connected_components(accounts, "retailer_id", links, SURVIVOR)
+    retired = members.select("retailer_id", SURVIVOR).where(f"retailer_id <> {SURVIVOR}")
+    return store.replace("retailer_id_map", retired)
 
 
 def product_duplicate_clusters(spark: SparkSession, source: Source) -> DataFrame:

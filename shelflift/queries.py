@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from shelflift.analytics import advertising, baselines, demand, lift, lift_statistics, promotions
-from shelflift.governance import approvals, coverage, entities, history
+from shelflift.governance import approvals, coverage, entities, events, history, policies, repairs
 from shelflift.incremental import deliveries, refresh
 from shelflift.learning import acceptance, meaning, sales_model, spellings
 from shelflift.plans import tables, views
@@ -18,14 +18,15 @@ from shelflift.quality import (
     feeds,
     orphans,
     profile,
+    runs,
     validation,
 )
 
 _MODULES = (
     *(tables, views, refresh, deliveries),
     *(advertising, baselines, demand, lift, lift_statistics, promotions),
-    *(alerts, anomalies, data_tests, duplicates, feeds, orphans, profile, validation),
-    *(approvals, coverage, entities, history),
+    *(alerts, anomalies, data_tests, duplicates, feeds, orphans, profile, runs, validation),
+    *(approvals, coverage, entities, events, history, policies, repairs),
     *(acceptance, meaning, sales_model, spellings),
 )
 
