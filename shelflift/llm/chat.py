@@ -56,11 +56,11 @@ def format_conversations(turns: DataFrame, vocabulary_path: str | None = None) -
         F.col("turns"),
         "formatted string, token_ids array<int>, loss_mask array<boolean>",
     )
+    # Selected as plain fields, the function would be copied into the aggregate once per use.
     return (
         turns.groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select("conv_id", example.alias("example"))
-        .select("conv_id", "example.*")
+        .select("conv_id", F.inline(F.array(example)))
     )
 
 

@@ -99,3 +99,8 @@ def test_the_report_digests_what_it_reads_back(spark):
     transcript = "user\n</s>[INST] ok [/INST]\nassistant\n Fine. \n"
     assert report[:6] == (1, 2, sha256(transcript), 7, sha256(" Fine. "), 68)
     assert chat_round_trip(table(spark, [], TURN_COLUMNS)).isEmpty()
+
+
+def test_each_conversation_is_encoded_once_and_read_once(spark):
+    report = chat_round_trip(table(spark, TURNS[:2], TURN_COLUMNS))
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("apply(") == 2
