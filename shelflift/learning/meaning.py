@@ -22,15 +22,14 @@ from shelflift.sources.schemas import EVENT_FEED, PERFORMANCE_FEED, SALES_FEED
 from shelflift.sources.store import TableStore
 
 # For each governed column, the kinds of context on its row that hint at what a value means.
+# Currency and window have none: one campaign can truly be reported in several.
 CONTEXTS = {
     SALES_FEED: {
         "on_hand_status": ["stock cover"],
         "region": ["retailer"],
         "country": ["retailer"],
     },
-    PERFORMANCE_FEED: {
-        "platform": ["campaign"], "attribution_window": [], "currency": ["campaign"]
-    },
+    PERFORMANCE_FEED: {"platform": ["campaign"], "attribution_window": [], "currency": []},
     EVENT_FEED: {"platform": ["campaign", "event name"]},
     "marketing_campaigns_raw": {"platform": ["campaign"], "funnel_stage": [], "region": []},
     "products_raw": {"product_status": []},

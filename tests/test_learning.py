@@ -85,7 +85,8 @@ def test_meaning_comes_from_context_and_rejected_proposals_stay_away(spark, tmp_
         retail_pos_weekly_raw=[sale("5", on_hand_status=s, inventory_units=n) for s, n in shelves],
         marketing_performance_raw=[
             *[delivery(1, "1", platform=p) for p in ("Alpha", "zzz", "qqq")],
-            delivery(2, "1", attribution_window="28d_click"),
+            delivery(2, "1", attribution_window="28d_click", currency="CAD"),
+            delivery(3, "1", currency="USD"),
         ],
         marketing_campaigns_raw=[
             {"campaign_id": "C2", "campaign_code": "winter-push-2", "campaign_type": "Holiday"},
@@ -97,6 +98,7 @@ def test_meaning_comes_from_context_and_rejected_proposals_stay_away(spark, tmp_
             mapping("on_hand_status", "full", "in_stock"),
             mapping("platform", "Alpha", "Alpha"),
             mapping("attribution_window", "7d_click", "7d_click"),
+            mapping("currency", "USD", "USD"),
         ],
         ai_taxonomy_suggestions_raw=[rejected],
     )
@@ -105,6 +107,7 @@ def test_meaning_comes_from_context_and_rejected_proposals_stay_away(spark, tmp_
     assert values(proposed, "raw_value") == [("WINTER_3",), ("agotado",), ("zzz",)]
     assert values(proposals, "raw_value", "suggested_reason") == [
         ("28d_click", "The likeliest meaning has other numbers."),
+        ("CAD", "No known value resembles it."),
         ("WINTER_3", "Known values with the word 'winter' mostly mean Holiday."),
         (
             "agotado",
