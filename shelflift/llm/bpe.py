@@ -47,7 +47,7 @@ def decode(rows: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     A null list is empty, null and unknown ids are skipped, and a character that is cut off
     becomes U+FFFD.
     """
-    decoder = _Decoder(_vocabulary(vocabulary_path))
+    decoder = Decoder(_vocabulary(vocabulary_path))
     ids = F.coalesce("token_ids", F.array())
     return rows.withColumn("decoded_text", in_batches(rows.sparkSession, decoder, ids, "string"))
 
@@ -55,7 +55,7 @@ def decode(rows: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
 def encode_and_decode(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """``decode(encode(docs))``, with one Python worker per task instead of two."""
     vocabulary = _vocabulary(vocabulary_path)
-    both = partial(_round_trip, encoder=TrieEncoder(vocabulary), decoder=_Decoder(vocabulary))
+    both = partial(_round_trip, encoder=TrieEncoder(vocabulary), decoder=Decoder(vocabulary))
     found = in_batches(docs.sparkSession, both, whole_text(), "ids array<int>, text string")
     return docs.withColumns({"token_ids": found["ids"], "decoded_text": found["text"]})
 
@@ -155,7 +155,9 @@ def _trie(words: Iterable[bytes]) -> dict:
     return root
 
 
-class _Decoder:
+class Decoder:
+    """Decodes batches of token lists."""
+
     def __init__(self, vocabulary: Vocabulary):
         self.unknown = len(vocabulary.spellings)
         self.spellings = pa.array([*vocabulary.spellings, b""])
@@ -167,7 +169,7 @@ class _Decoder:
         return [text.decode(errors="replace") for text in joined.to_pylist()]
 
 
-def _round_trip(texts: pa.Array, encoder: TrieEncoder, decoder: _Decoder) -> pa.StructArray:
+def _round_trip(texts: pa.Array, encoder: TrieEncoder, decoder: Decoder) -> pa.StructArray:
     ids = pa.array(encoder(texts), pa.list_(pa.int32()))
     return pa.StructArray.from_arrays([ids, pa.array(decoder(ids), pa.string())], ["ids", "text"])
 

@@ -1,22 +1,22 @@
 """Rendering conversations for fine-tuning, with a loss mask that is aligned by offsets.
 
-A conversation is rendered whole and encoded once. The template knows where each assistant text
-lies, the tokenizer where each token lies, and binary search intersects the two.
+A conversation is rendered whole and encoded once. The template knows at which bytes each assistant
+text lies, the encoding at which bytes each token lies, and binary search intersects the two.
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shelflift.llm.batches import in_batches
+from shelflift.llm.bpe import Decoder, TrieEncoder
 from shelflift.llm.corpus import tokenizer_file, whole_text
-from shelflift.llm.vocabulary import DEFAULT_VOCABULARY
+from shelflift.llm.vocabulary import DEFAULT_VOCABULARY, read_vocabulary
 
 # The template. Any other role is written as [ROLE]name[TEXT]text[/ROLE].
 BEGIN = "<s>"
@@ -30,10 +30,6 @@ OTHER_ROLE, OTHER_TEXT, OTHER_END = "[ROLE]", "[TEXT]", "[/ROLE]"
 ESCAPES = {"<": "&lt;", "[": "&lsqb;", "&": "&amp;"}
 TRAINED_ROLE = "assistant"
 
-# The tokenizer needs over a hundred bytes per character, so it gets a long conversation in
-# stretches of whole turns. A marker ends a token anyway, so the tokens are the same.
-STRETCH_CHARS = 100_000
-
 
 def format_conversations(turns: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Return ``conv_id``, ``formatted``, ``token_ids`` and ``loss_mask`` for each conversation.
@@ -47,6 +43,7 @@ def format_conversations(turns: DataFrame, vocabulary_path: str | None = None) -
 
     Args:
         turns: ``conv_id``, ``turn``, ``role`` and ``text``.
+        vocabulary_path: A byte-level BPE vocabulary, whose tokens spell out any text exactly.
     """
     template = ChatTemplate(vocabulary_path or tokenizer_file(DEFAULT_VOCABULARY))
     turn = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("text"))
@@ -85,15 +82,14 @@ class ChatTemplate:
     def __init__(self, vocabulary_path: str):
         markers = [marker for pair in MARKERS.values() for marker in pair]
         markers = [BEGIN, *markers, OTHER_ROLE, OTHER_TEXT, OTHER_END]
-        self.tokenizer = Tokenizer.from_file(vocabulary_path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.tokenizer.add_special_tokens(markers)
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        controls = [token.content for token in added if token.special]
+        vocabulary = read_vocabulary(vocabulary_path).with_added(markers)
+        self._encoder, self._decoder = TrieEncoder(vocabulary), Decoder(vocabulary)
+        self._token_bytes = np.array([len(spelling) for spelling in vocabulary.spellings])
+        controls = [*vocabulary.added, *ESCAPES.values()]
         if any(control[0] not in ESCAPES for control in controls):
             raise ValueError(f"Special tokens must start with one of {' '.join(ESCAPES)}.")
-        self._to_escape = re.compile(f"(?={_any_of([*controls, *ESCAPES.values()])}).")
+        first_characters = (f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in controls)
+        self._to_escape = re.compile("|".join(first_characters))
         self._escaped = re.compile(_any_of(ESCAPES.values()))
         self._originals = {escape: character for character, escape in ESCAPES.items()}
         self._marker = re.compile(f"({_any_of(markers)})")
@@ -108,42 +104,43 @@ class ChatTemplate:
 
     def format_batch(self, conversations: pa.Array) -> list[tuple]:
         """The rendered text, token ids and loss mask of each list of turns."""
-        return [self._format(turns) for turns in conversations.to_pylist()]
+        rendered = [self._render(turns) for turns in conversations.to_pylist()]
+        encoded = self._encoder(pa.array([text for text, _ in rendered], pa.large_string()))
+        return [
+            (text, ids, self._mask(ids, spans)) for (text, spans), ids in zip(rendered, encoded)
+        ]
 
     def read_batch(self, examples: pa.StructArray) -> list[tuple]:
         """The turns and the text under the loss mask of each example."""
+        texts, token_ids, masks = examples.flatten()
+        runs = [_masked_runs(ids.values, mask.values) for ids, mask in zip(token_ids, masks)]
+        all_runs = pa.array([run for own in runs for run in own], pa.list_(pa.int32()))
+        answers = map(self.unescape, self._decoder(all_runs))
         return [
-            (self._parse(text.as_py()), self._loss_text(ids.values, mask.values))
-            for text, ids, mask in zip(*examples.flatten())
+            (self._parse(text), "".join(islice(answers, len(own))))
+            for text, own in zip(texts.to_pylist(), runs)
         ]
 
-    def _format(self, turns: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
-        pieces, turn_ends, trained = [BEGIN], [len(BEGIN)], []
+    def _render(self, turns: list[dict]) -> tuple[str, np.ndarray]:
+        """The text of a conversation, and the start and end of each trained text in its bytes."""
+        rendered, spans = bytearray(BEGIN.encode()), []
         for turn in turns:
-            role, text = turn["role"], self.escape(turn["text"])
+            role, text = turn["role"], self.escape(turn["text"]).encode()
             other = (OTHER_ROLE + self.escape(role) + OTHER_TEXT, OTHER_END)
             opening, closing = MARKERS.get(role, other)
-            start = turn_ends[-1] + len(opening)
+            rendered += opening.encode()
             if role == TRAINED_ROLE:
-                trained.append((start, start + len(text)))
-            pieces += (opening, text, closing)
-            turn_ends.append(start + len(text) + len(closing))
-        formatted = "".join(pieces)
-
-        ids, offsets = map(np.concatenate, zip(*self._encode(formatted, turn_ends)))
-        spans = np.array(trained, np.int64).reshape(-1, 2)
-        firsts = np.searchsorted(offsets[:, 1], spans[:, 0], side="right")
-        ends = np.searchsorted(offsets[:, 0], spans[:, 1], side="left")
+                spans.append((len(rendered), len(rendered) + len(text)))
+            rendered += text + closing.encode()
+        return rendered.decode(), np.array(spans, np.int64).reshape(-1, 2)
+
+    def _mask(self, ids: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        """Which tokens end inside a span. Spans lie between markers, so no token crosses one."""
+        token_ends = self._token_bytes[ids].cumsum()
         mask = np.zeros(len(ids), bool)
-        for first, end in zip(firsts, ends):
+        for first, end in token_ends.searchsorted(spans, side="right").tolist():
             mask[first:end] = True
-        return formatted, ids, mask
-
-    def _encode(self, text: str, turn_ends: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        cuts = {end // STRETCH_CHARS: end for end in turn_ends}.values()
-        for start, end in pairwise([0, *cuts]):
-            encoding = self.tokenizer.encode(text[start:end], add_special_tokens=False)
-            yield np.array(encoding.ids, np.int32), np.array(encoding.offsets, np.int32) + start
+        return mask
 
     def _parse(self, formatted: str) -> list[tuple[str, str]]:
         roles = {opening: role for role, (opening, _) in MARKERS.items()}
@@ -155,11 +152,12 @@ class ChatTemplate:
                 turns.append((roles[marker], content))
         return turns
 
-    def _loss_text(self, ids: pa.Array, mask: pa.Array) -> str:
-        edges = np.diff(mask.to_numpy(zero_copy_only=False), prepend=False, append=False)
-        runs = np.split(ids.to_numpy(), np.flatnonzero(edges))[1::2]
-        texts = (self.tokenizer.decode(run.tolist(), skip_special_tokens=False) for run in runs)
-        return "".join(map(self.unescape, texts))
+
+def _masked_runs(ids: pa.Array, mask: pa.Array) -> list[np.ndarray]:
+    """Each stretch of consecutive ids under the mask."""
+    padded = np.concatenate([[False], mask.to_numpy(zero_copy_only=False), [False]])
+    edges, numbers = np.flatnonzero(padded[1:] != padded[:-1]), ids.to_numpy()
+    return [numbers[first:end] for first, end in edges.reshape(-1, 2).tolist()]
 
 
 def _any_of(strings: Iterable[str]) -> str:

@@ -1,9 +1,11 @@
 """Reading a byte-level BPE vocabulary from a ``tokenizers`` JSON file."""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import cache
 from pathlib import Path
+from typing import Self
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -34,6 +36,13 @@ class Vocabulary:
     word_pattern: str
     basic_word_pattern: str
 
+    def with_added(self, strings: Iterable[str]) -> Self:
+        """This vocabulary with more strings as single tokens, numbered after its own."""
+        new = [string for string in dict.fromkeys(strings) if string not in self.added]
+        ids = {string: number for number, string in enumerate(new, start=len(self.spellings))}
+        spellings = [*self.spellings, *map(str.encode, new)]
+        return replace(self, spellings=spellings, added=self.added | ids)
+
 
 def read_vocabulary(path: str) -> Vocabulary:
     """Load a vocabulary. Raises ``ValueError`` for one that is not plain byte-level BPE."""

@@ -1,9 +1,12 @@
 """Formatted conversations read back exactly, and the mask covers assistant text alone."""
 
+from itertools import chain
+
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from shelflift.llm import chat
 from shelflift.llm.corpus import tokenizer_file
@@ -52,6 +55,15 @@ def template():
     return chat.ChatTemplate(tokenizer_file(DEFAULT_VOCABULARY))
 
 
+@pytest.fixture(scope="module")
+def library():
+    """The ``tokenizers`` library, told of the template's markers."""
+    tokenizer = Tokenizer.from_file(tokenizer_file(DEFAULT_VOCABULARY))
+    others = [chat.OTHER_ROLE, chat.OTHER_TEXT, chat.OTHER_END]
+    tokenizer.add_special_tokens([chat.BEGIN, *chain(*chat.MARKERS.values()), *others])
+    return tokenizer
+
+
 def formatted(template, turns):
     return template.format_batch(
         pa.array([[{"role": role, "text": text} for role, text in turns]])
@@ -59,27 +71,34 @@ def formatted(template, turns):
 
 
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
+tricky_turns = st.lists(st.tuples(st.sampled_from(list(chat.MARKERS)) | tricky_texts, tricky_texts))
 
 
 @settings(deadline=None, database=None)
-@given(turns=st.lists(st.tuples(st.sampled_from(list(chat.MARKERS)) | tricky_texts, tricky_texts)))
+@given(turns=tricky_turns)
 def test_no_text_can_forge_a_marker(template, turns):
     text, ids, mask = formatted(template, turns)
     answers = "".join(said for role, said in turns if role == "assistant")
-    example = pa.StructArray.from_arrays([[text], [ids], [mask]], ["text", "ids", "mask"])
-    assert template.read_batch(example) == [(turns, answers)]
+    batch = pa.StructArray.from_arrays([[text], [ids], [mask]], ["text", "ids", "mask"])
+    assert template.read_batch(batch) == [(turns, answers)]
     assert sum(ids >= FIRST_SPECIAL_ID) == 1 + sum(
         2 + (role not in chat.MARKERS) for role, _ in turns
     )
     assert not any(ids[mask] >= FIRST_SPECIAL_ID)
 
 
-def test_encoding_in_stretches_changes_no_token(template, monkeypatch):
-    turns = [(("user", "assistant")[n % 2], prose(n, n)) for n in range(30)]
-    _, whole_ids, whole_mask = formatted(template, turns)
-    monkeypatch.setattr(chat, "STRETCH_CHARS", 50)
-    _, ids, mask = formatted(template, turns)
-    assert (ids.tolist(), mask.tolist()) == (whole_ids.tolist(), whole_mask.tolist())
+@settings(deadline=None, database=None)
+@given(turns=tricky_turns)
+@example(turns=[(("user", "assistant")[n % 2], prose(n, 100 * n)) for n in range(30)])
+def test_tokens_are_the_librarys_and_the_mask_follows_the_markers(template, library, turns):
+    text, ids, mask = formatted(template, turns)
+    expected_ids = library.encode(text, add_special_tokens=False).ids
+    opens_reply = library.token_to_id(chat.MARKERS["assistant"][0])
+    last_marker, expected_mask = None, []
+    for token in expected_ids:
+        last_marker = token if token >= FIRST_SPECIAL_ID else last_marker
+        expected_mask.append(last_marker == opens_reply != token)
+    assert (ids.tolist(), mask.tolist()) == (expected_ids, expected_mask)
 
 
 def test_odd_rows_have_a_defined_place(spark):
