@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from shelflift.plans.build import warehouse_full_build
 from shelflift.plans.warehouse import Warehouse
+from shelflift.queries import QUERIES
 from shelflift.session import get_session
 from shelflift.sources.store import TableStore
 from tests.awkward import awkward_tables
@@ -65,6 +66,17 @@ def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "tables"))
 
 
+@pytest.fixture(scope="session")
+def queries_on(spark, tmp_path_factory):
+    """Writes tables to a new input folder, and returns a function that runs a query on it."""
+
+    def write(**tables: list[dict]):
+        input_dir = write_inputs(tmp_path_factory.mktemp("inputs"), **tables)
+        return lambda name: QUERIES[name](spark, input_dir)
+
+    return write
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     if "TEST_DATA_DIR" not in os.environ:

@@ -53,6 +53,24 @@ def delivery(load_seq: int, spend: str | None, offset: int = 1, **changes) -> di
     return {**row, "load_seq": load_seq, "activity_date": day(offset), "spend": spend, **changes}
 
 
+def event(event_id: str, name: str, count: str, **changes) -> dict:
+    """A raw funnel row of campaign C1 on platform Alpha."""
+    row = dict(event_id=event_id, campaign_id="C1", platform="Alpha", event_date=day(1))
+    return {**row, "raw_event_name": name, "raw_event_count": count, **changes}
+
+
+def campaign(campaign_id: str, product_key: str | None, first: int, last: int, **changes) -> dict:
+    """A raw campaign that runs between two days."""
+    row = dict(campaign_id=campaign_id, mapped_product_key=product_key)
+    return {**row, "start_date": day(first), "end_date": day(last), **changes}
+
+
+def supplied_baseline(baseline_id: str, method: str, units: str, **changes) -> dict:
+    """A raw baseline of product P1 at retailer R1, with $80 of sales a week."""
+    row = dict(baseline_id=baseline_id, retailer_id="R1", product_key="P1", avg_weekly_sales="80")
+    return {**row, "baseline_method": method, "avg_weekly_units": units, **changes}
+
+
 def promotion(promo_type: str, first: int, last: int, **changes) -> dict:
     """A promotion of product P1 at retailer R1, with its type as its id."""
     row = dict(promo_id=promo_type, promo_type=promo_type, retailer_id="r1", product_key="P1")
@@ -67,15 +85,12 @@ def mapping(taxonomy_type: str, raw_value: str, canonical_value: str | None, **c
 
 def small_business(**changes: list[dict]) -> dict[str, list[dict]]:
     """One product at one retailer, with a four-week campaign and a baseline of 10 units."""
-    baseline = {"retailer_id": "R1", "product_key": "P1", "avg_weekly_sales": "80"}
     return {
         "products_raw": [{"product_id": "P1", "sku": "SKU-1"}],
         "retailers_raw": [{"retailer_id": "R1"}],
-        "marketing_campaigns_raw": [
-            dict(campaign_id="C1", mapped_product_key="P1", start_date=day(0), end_date=day(21))
-        ],
+        "marketing_campaigns_raw": [campaign("C1", "P1", 0, 21)],
         "pos_baseline_history_raw": [
-            dict(baseline, baseline_id=method, baseline_method=method, avg_weekly_units=units)
+            supplied_baseline(method, method, units)
             for method, units in (("prior_8_weeks", "10"), ("prior_12_weeks", "8"))
         ],
         **changes,

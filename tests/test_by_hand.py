@@ -6,16 +6,15 @@ from decimal import Decimal
 import pytest
 
 from shelflift.functions.parsing import to_number
-from shelflift.queries import QUERIES
 from tests.compare import values
-from tests.inputs import day, delivery, promotion, sale, small_business, table, write_inputs
+from tests.inputs import delivery, event, promotion, sale, small_business, table
 
 MONDAY = date(2023, 10, 2)
 COUNTS = dict(impressions="4000", clicks="80", conversions="2", revenue_attributed="25")
 
 
 @pytest.fixture(scope="module")
-def ask(spark, tmp_path_factory):
+def ask(queries_on):
     """Runs a query on the small business, whose baseline is 10 units and $80 a week."""
     tables = small_business(
         retail_pos_weekly_raw=[
@@ -36,14 +35,7 @@ def ask(spark, tmp_path_factory):
             delivery(6, "N/A"),
         ],
         platform_funnel_events_raw=[
-            dict(
-                event_id=name,
-                campaign_id="C1",
-                platform="Alpha",
-                event_date=day(1),
-                raw_event_name=name,
-                raw_event_count=count,
-            )
+            event(name, name, count)
             for name, count in (("Seen", "1000"), ("tap", "50"), ("buy", "5"), ("new", "9"))
         ],
         funnel_event_map=[
@@ -61,8 +53,7 @@ def ask(spark, tmp_path_factory):
             )
         ],
     )
-    input_dir = write_inputs(tmp_path_factory.mktemp("by_hand"), **tables)
-    return lambda name: QUERIES[name](spark, input_dir)
+    return queries_on(**tables)
 
 
 def test_twelve_nines_round_up_to_a_trillion(spark):
