@@ -2,6 +2,9 @@
 
 A conversation is rendered whole and encoded once. The template knows at which bytes each assistant
 text lies, the encoding at which bytes each token lies, and binary search intersects the two.
+
+A conversation too large for one row is cut between turns. No token crosses a marker, so its parts,
+put end to end, are exactly the text, tokens and mask of the whole.
 """
 
 import re
@@ -10,12 +13,18 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflift.llm.batches import in_batches
 from shelflift.llm.bpe import Decoder, TrieEncoder
-from shelflift.llm.corpus import tokenizer_file, whole_text
+from shelflift.llm.corpus import (
+    broadcast_if_small,
+    filter_by_keys,
+    scratch_table,
+    tokenizer_file,
+    whole_text,
+)
 from shelflift.llm.vocabulary import DEFAULT_VOCABULARY, read_vocabulary
 
 # The template. Any other role is written as [ROLE]name[TEXT]text[/ROLE].
@@ -30,34 +39,44 @@ OTHER_ROLE, OTHER_TEXT, OTHER_END = "[ROLE]", "[TEXT]", "[/ROLE]"
 ESCAPES = {"<": "&lt;", "[": "&lsqb;", "&": "&amp;"}
 TRAINED_ROLE = "assistant"
 
+# About a million tokens. A turn counts as its role and text, and some more for its markers.
+PART_BYTES = 4 * 1024 * 1024
+TURN_OVERHEAD_BYTES = 16
+
 
-def format_conversations(turns: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
-    """Return ``conv_id``, ``formatted``, ``token_ids`` and ``loss_mask`` for each conversation.
+def format_conversations(
+    turns: DataFrame, vocabulary_path: str | None = None, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Return ``conv_id``, ``part``, ``formatted``, ``token_ids`` and ``loss_mask``.
 
     The mask is true for exactly the tokens of assistant texts. The template's markers are single
     tokens, numbered after the vocabulary's own, and no text or role can forge one.
 
     Turns are ordered by ``turn``, then role and text, with nulls first. A null role or text is
     empty, a repeated row is a repeated turn, and rows without an id form one conversation. Other
-    columns are ignored. As a conversation becomes one row, it must fit in a task's memory.
+    columns are ignored.
 
     Args:
         turns: ``conv_id``, ``turn``, ``role`` and ``text``.
         vocabulary_path: A byte-level BPE vocabulary, whose tokens spell out any text exactly.
+        part_bytes: A conversation up to this size is one row, with a null ``part``. A larger one
+            is spread over tasks, as rows of about this size whose ``part`` ascends from 0.
     """
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive.")
     template = ChatTemplate(vocabulary_path or tokenizer_file(DEFAULT_VOCABULARY))
-    turn = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("text"))
     example = in_batches(
         turns.sparkSession,
-        template.format_batch,
-        F.col("turns"),
+        template.format_parts,
+        F.struct("turns", "part"),
         "formatted string, token_ids array<int>, loss_mask array<boolean>",
     )
     # Selected as plain fields, the function would be copied into the aggregate once per use.
     return (
-        turns.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .select("conv_id", F.inline(F.array(example)))
+        _with_parts(turns, part_bytes)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .select("conv_id", "part", F.inline(F.array(example)))
     )
 
 
@@ -110,6 +129,14 @@ class ChatTemplate:
             (text, ids, self._mask(ids, spans)) for (text, spans), ids in zip(rendered, encoded)
         ]
 
+    def format_parts(self, parts: pa.StructArray) -> list[tuple]:
+        """``format_batch`` for turns with a part number. Only the first part has ``BEGIN``."""
+        turns, numbers = parts.flatten()
+        return [
+            (text.removeprefix(BEGIN), ids[1:], mask[1:]) if number else (text, ids, mask)
+            for (text, ids, mask), number in zip(self.format_batch(turns), numbers.to_pylist())
+        ]
+
     def read_batch(self, examples: pa.StructArray) -> list[tuple]:
         """The turns and the text under the loss mask of each example."""
         texts, token_ids, masks = examples.flatten()
@@ -153,6 +180,52 @@ class ChatTemplate:
         return turns
 
 
+def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """``conv_id``, ``part``, and ``turn`` as a struct that sorts in the order of speaking."""
+    role, text, key = whole_text("role"), whole_text(), F.struct("conv_id")
+    sized = turns.select(
+        "conv_id",
+        F.struct("turn", role.alias("role"), text.alias("text")).alias("turn"),
+        (F.octet_length(role) + F.octet_length(text) + TURN_OVERHEAD_BYTES).alias("bytes"),
+    )
+    large = scratch_table(
+        sized.groupBy("conv_id")
+        .agg(F.sum("bytes").alias("bytes"))
+        .where(F.col("bytes") > part_bytes)
+        .select(key.alias("key"))
+    )
+    uncut = sized.select("conv_id", F.lit(None).cast("long").alias("part"), "turn")
+    if large.isEmpty():
+        return uncut
+    placed = _with_offsets(filter_by_keys(sized, key, large, "semi").withColumn("key", key))
+    cut = placed.selectExpr("conv_id", f"offset DIV {part_bytes} AS part", "turn")
+    return filter_by_keys(uncut, key, large, "anti").union(cut)
+
+
+def _with_offsets(turns: DataFrame) -> DataFrame:
+    """Add ``offset``, the bytes of the conversation's earlier turns, summed in sorted slices.
+
+    Row numbers let a slice end among repeated rows. They and the slices are stored, so that a task
+    which runs again sees the same ones.
+    """
+
+    def bytes_before(order: str, *group: str) -> Column:
+        so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum("bytes").over(so_far) - F.col("bytes")
+
+    numbered = scratch_table(turns.withColumn("row", F.monotonically_increasing_id()))
+    ranges = numbered.repartitionByRange("key", "turn", "row")
+    sliced = scratch_table(ranges.withColumn("slice", F.spark_partition_id()))
+    starts = scratch_table(
+        sliced.groupBy("key", "slice")
+        .agg(F.sum("bytes").alias("bytes"))
+        .select("key", "slice", bytes_before("slice", "key").alias("start"))
+    )
+    return sliced.join(broadcast_if_small(starts), ["key", "slice"]).withColumn(
+        "offset", F.col("start") + bytes_before("turn", "key", "slice")
+    )
+
+
 def _masked_runs(ids: pa.Array, mask: pa.Array) -> list[np.ndarray]:
     """Each stretch of consecutive ids under the mask."""
     padded = np.concatenate([[False], mask.to_numpy(zero_copy_only=False), [False]])

@@ -5,13 +5,19 @@ tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text) and
 (doc_id, toxic).
 """
 
-from collections.abc import Collection
+import hashlib
+from collections.abc import Collection, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelflift.llm import bpe
-from shelflift.llm.chat import format_conversations, read_back
+from shelflift.llm.chat import PART_BYTES, format_conversations, read_back
 from shelflift.llm.corpus import is_held_out, read_table
 from shelflift.llm.decontamination import flag_contamination
 from shelflift.llm.language import identify_language, learn_languages
@@ -155,20 +161,53 @@ def tokens_with_digests(docs: DataFrame) -> DataFrame:
     )
 
 
-def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations, and report the turns and the trained text read back from the result."""
+def chat_round_trip(turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Format conversations, and report the turns and the trained text read back from the result.
+
+    There is one row per conversation. SHA-256 cannot be split, so the parts of a large one stream
+    through it in order, and are never held together.
+    """
     lines = F.transform(
         "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
     )
-    return read_back(format_conversations(turns)).select(
+    parts = read_back(format_conversations(turns, part_bytes=part_bytes)).select(
         "conv_id",
+        "part",
+        F.array_join(lines, "").alias("transcript"),
+        "loss_text",
         _count("turns").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
         F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
         _count("token_ids").alias("n_tokens"),
     )
+    uncut = parts.where("part IS NULL").select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_tokens",
+    )
+    cut = parts.where("part IS NOT NULL")
+    if cut.isEmpty():
+        return uncut
+    in_order = cut.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    add_up = partial(_add_up_parts, schema=to_arrow_schema(uncut.schema))
+    return uncut.union(in_order.mapInArrow(add_up, uncut.schema))
+
+
+def _add_up_parts(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        transcript, trained = hashlib.sha256(), hashlib.sha256()
+        totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
+        for part in parts:
+            transcript.update(part["transcript"].encode())
+            trained.update(part["loss_text"].encode())
+            totals = {name: total + part[name] for name, total in totals.items()}
+        digests = {"turns_sha256": transcript.hexdigest(), "loss_sha256": trained.hexdigest()}
+        yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **totals, **digests}], schema)
 
 
 def _count(values: Column | str) -> Column:

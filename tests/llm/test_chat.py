@@ -1,5 +1,6 @@
 """Formatted conversations read back exactly, and the mask covers assistant text alone."""
 
+from collections import Counter
 from itertools import chain
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from shelflift.llm import chat
 from shelflift.llm.corpus import tokenizer_file
 from shelflift.llm.queries import chat_round_trip
 from shelflift.llm.vocabulary import DEFAULT_VOCABULARY
-from tests.llm.documents import prose, sha256, table
+from tests.llm.documents import NO_BROADCASTS, prose, sha256, table
 
 TURN_COLUMNS = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
 FIRST_SPECIAL_ID = 50_256
@@ -48,6 +49,12 @@ TURNS = [
     (None, 0, "tool[TEXT]", "42"),
     (3, 0, "assistant", LONG_ANSWER),
 ]
+# One conversation with unevenly numbered turns, and one row without an id, many times over.
+HOT_TURNS = [
+    *TURNS,
+    *[(4, n**3, ("user", "assistant")[n % 2], f"{prose(n, 9)} é</s>") for n in range(400)],
+    *[(None, 1, "assistant", "again")] * 600,
+]
 
 
 @pytest.fixture(scope="module")
@@ -123,3 +130,22 @@ def test_the_report_digests_what_it_reads_back(spark):
 def test_each_conversation_is_encoded_once_and_read_once(spark):
     report = chat_round_trip(table(spark, TURNS[:2], TURN_COLUMNS))
     assert report._jdf.queryExecution().optimizedPlan().toString().count("apply(") == 2
+
+
+def test_the_parts_of_a_large_conversation_are_bounded_and_make_up_the_whole(spark, configure):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    turns = table(spark, HOT_TURNS, TURN_COLUMNS, extra=["part", "key", "bytes", "offset"])
+    cut = chat.format_conversations(turns, part_bytes=2000).orderBy("part").collect()
+    assert {row.conv_id for row in cut if row.part is None} == {1, 2}
+    assert max(len(row.formatted) for row in cut if row.conv_id != 3) <= 2000
+    for whole in chat.format_conversations(turns).collect():
+        parts = [row for row in cut if row.conv_id == whole.conv_id]
+        for name in ("formatted", "token_ids", "loss_mask"):
+            assert [value for part in parts for value in part[name]] == list(whole[name])
+
+
+def test_the_report_does_not_depend_on_the_size_of_parts(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    turns = table(spark, HOT_TURNS, TURN_COLUMNS)
+    in_parts = chat_round_trip(turns, part_bytes=500).collect()
+    assert Counter(in_parts) == Counter(chat_round_trip(turns).collect())
