@@ -10,7 +10,8 @@ its differing bits in one of the two 32-bit halves. So there are two trees, each
 with half the reach. A node whose fingerprints hardly differ in that half measures all 64 bits
 instead.
 
-Spark grows the top of the trees until each shard fits a task, which then grows the rest.
+Spark grows the top of the trees until each shard fits a task, which then grows the rest. A shard
+that no radius parts is covered by tiles that do fit.
 """
 
 from collections.abc import Iterator
@@ -52,7 +53,7 @@ def link_close_fingerprints(points: DataFrame, max_distance: int, shard_size: in
         return pa.table({"a": values[linked], "b": values[roots[linked]]})
 
     prepare_workers(points.sparkSession)
-    shards = split_into_shards(points, max_distance, shard_size)
+    shards = tile_crowded_shards(split_into_shards(points, max_distance, shard_size), shard_size)
     return shards.groupBy("half", "shard").applyInArrow(link, "a long, b long")
 
 
@@ -86,6 +87,29 @@ def split_into_shards(points: DataFrame, max_distance: int, shard_size: int) ->
     return union_all([*finished, growing])
 
 
+def tile_crowded_shards(shards: DataFrame, shard_size: int) -> DataFrame:
+    """Replace each shard above the size by shards of about that size, keeping all its pairs.
+
+    Its fingerprints are hashed into blocks of half the size, and every two blocks form a tile. That
+    prunes nothing, so it is the last resort, for a distance so wide that the triangle bound fails.
+    """
+    crowded = scratch_table(
+        shards.groupBy("half", "shard")
+        .agg(F.ceil(2 * F.count("*") / shard_size).alias("blocks"))
+        .where("blocks > 2")
+    )
+    if crowded.isEmpty():
+        return shards
+    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
+    tile = F.xxhash64("shard", F.least(own, "other"), F.greatest(own, "other"))
+    return (
+        shards.join(broadcast_if_small(crowded), ["half", "shard"], "left")
+        .withColumn("other", F.explode_outer(others))
+        .select("fingerprint", "half", tile.alias("shard"))
+    )
+
+
 def close_pairs(
     values: np.ndarray, half: int, max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -110,6 +110,21 @@ def test_links_from_many_shards_connect_what_all_pairs_connect(spark, points):
     assert components(points, links) == components(points, pairs)
 
 
+def test_a_shard_that_no_radius_parts_is_tiled(spark, points):
+    values, max_distance, shard_size = points[::3], 16, 300
+    rows = spark.createDataFrame(pa.table({"fingerprint": values}))
+    shards = vantage_trees.split_into_shards(rows, max_distance, shard_size)
+    assert max(Counter(row.shard for row in shards.collect()).values()) > 2 * shard_size
+    tiles, homes = vantage_trees.tile_crowded_shards(shards, shard_size).collect(), defaultdict(set)
+    for row in tiles:
+        homes[row.fingerprint].add(row.shard)
+    assert max(Counter(row.shard for row in tiles).values()) <= 1.2 * shard_size
+    pairs = [(values[a], values[b]) for a, b in all_close_pairs(values, max_distance)]
+    assert all(homes[a] & homes[b] for a, b in pairs)
+    links = vantage_trees.link_close_fingerprints(rows, max_distance, shard_size).collect()
+    assert components(values, links) == components(values, pairs)
+
+
 def test_odd_rows_are_grouped_as_by_brute_force(spark, configure):
     configure(NO_BROADCASTS)
     rows = cluster_near_duplicates(table(spark, DOCS, extra=["fingerprint", "key"])).collect()
