@@ -6,6 +6,7 @@ takes a token for every one or two characters, where a word or a name takes one
 
 import base64
 import re
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -42,6 +43,13 @@ PUBLIC_FORMS = re.compile(
 )
 # Names in code and paths are made of words and numbers of at least this mean length.
 IDENTIFIER_PART_CHARS = 4
+# What keys are made of, widest first. A string that passes as harmless is searched for narrower
+# ones, since the words of a long path or name would otherwise hide a key among them.
+ALPHABETS = ("A-Za-z0-9+/_-", "A-Za-z0-9_-", "A-Za-z0-9")
+# Rulers, repeats and gene sequences tokenize badly too, but have fewer different characters.
+MIN_DIFFERENT_CHARS = 8
+# Letters of one case may be a long foreign word, so they are held to this share of the threshold.
+ONE_WORD_SHARE = 0.925
 
 _IDENTIFIER_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
@@ -78,7 +86,7 @@ def scan_secrets(
 class _Scanner:
     def __init__(self, ranks: bytes, max_chars_per_token: float, min_chars: int):
         self.ranks, self.max_chars_per_token, self.min_chars = ranks, max_chars_per_token, min_chars
-        self.candidate = re.compile(rf"[A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}}")
+        self.candidates = [re.compile(f"[{chars}]{{{min_chars},}}={{0,2}}") for chars in ALPHABETS]
 
     def __call__(self, texts: pa.Array) -> list[tuple]:
         return [self._scan(text) for text in texts.to_pylist()]
@@ -105,24 +113,37 @@ class _Scanner:
             for match in re.finditer(pattern, text):
                 if len(match["secret"]) >= least:
                     report(kind, *match.span())
-        for match in self.candidate.finditer(text):
-            if covered.find(0, *match.span()) >= 0 and self._is_random(match[0]):
-                report("random", *match.span())
+        for start, end in self._random_spans(text, offset=0, level=0):
+            if covered.find(0, start, end) >= 0:
+                report("random", start, end)
         if not spans:
             return spans, None
         runs = re.finditer(rb"(\x01+)|\x00+", covered)
         redacted = "".join(REDACTION if run[1] else text[run.start() : run.end()] for run in runs)
         return sorted(spans, key=lambda span: span[1]), redacted
 
-    def _is_random(self, candidate: str) -> bool:
-        rest = PUBLIC_FORMS.sub("", candidate)
-        if len(rest) < self.min_chars or _is_identifier(rest):
+    def _random_spans(self, text: str, offset: int, level: int) -> Iterator[tuple[int, int]]:
+        for match in self.candidates[level].finditer(text):
+            # Public forms are blanked, not removed, so that what remains keeps its position.
+            rest = PUBLIC_FORMS.sub(lambda form: " " * len(form[0]), match[0])
+            if self._is_random(rest.replace(" ", "")):
+                yield offset + match.start(), offset + match.end()
+            elif level + 1 < len(self.candidates):
+                yield from self._random_spans(rest, offset + match.start(), level + 1)
+
+    def _is_random(self, rest: str) -> bool:
+        threshold = self.max_chars_per_token
+        if len(rest) < self.min_chars or len(set(rest)) < MIN_DIFFERENT_CHARS:
+            return False
+        if rest.isalpha() and (rest.islower() or rest.isupper()):
+            rest, threshold = rest.lower(), ONE_WORD_SHARE * threshold
+        elif _is_identifier(rest):
             return False
         # Separators are a token each in any string, so they say nothing. Long runs are tokenized
         # in pieces, because the time for one run grows with the square of its length.
         pieces = re.findall("[A-Za-z0-9]{1,512}", rest)
         tokens = sum(len(self._encoding.encode_ordinary(piece)) for piece in pieces)
-        return sum(map(len, pieces)) <= self.max_chars_per_token * tokens
+        return sum(map(len, pieces)) <= threshold * tokens
 
 
 def _is_identifier(candidate: str) -> bool:

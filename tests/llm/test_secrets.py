@@ -23,6 +23,11 @@ HARMLESS = [
     "D41D8CD98F00B204E9800998ECF8427E",
     "sha256-47DEQpj8HBSa+/TImW+5JCeuQeRkm5NMpJWZG3hSuFU=",
     "-" * 60,
+    "DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT",
+    "lentokonesuihkuturbiinimoottori",
+    "GATTACACGTCGATCGGCTAGCTTACGCGTA",
+    "x9" * 15,
+    "docs/releases/123e4567-e89b-12d3-a456-426614174000/notes",
 ]
 FRAGMENTS = [
     "token",
@@ -74,6 +79,23 @@ def test_random_strings_are_exposed_by_their_tokens(spark, alphabet):
     assert sum(row.secrets == [("random", 4, 36)] for row in rows) >= 0.9 * len(keys)
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+def test_random_letters_of_one_case_are_not_taken_for_a_word(spark, alphabet):
+    draw = random.Random(2)
+    rows = scanned(spark, ["".join(draw.choices(alphabet, k=24)) for _ in range(300)])
+    assert sum(row.secrets == [("random", 0, 24)] for row in rows) >= 0.85 * len(rows)
+
+
+def test_the_words_around_a_key_do_not_hide_it(spark):
+    places = [
+        "😀 https://hooks.example.com/services/incoming/notifications/production/{}/status",
+        "international_production_environment_configuration_authentication_{}",
+        "international/" * 4 + "123e4567-e89b-12d3-a456-426614174000/production/{}",
+    ]
+    rows = scanned(spark, [place.format(RANDOM_KEY) for place in places])
+    assert [row.redacted_text for row in rows] == [place.format("[SECRET]") for place in places]
+
+
 def test_digests_identifiers_and_prose_are_left_alone(spark):
     rows = scanned(spark, [*HARMLESS, prose(0, 500)])
     assert [row.text for row in rows if row.secrets or row.redacted_text != row.text] == []
