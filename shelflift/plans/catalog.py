@@ -34,11 +34,14 @@ class Model:
     Attributes:
         sales_subset: A view with the only raw sales rows that can affect the model. It stands in
             for the whole feed when the staged sales are not stored.
+        shared: Relations that many branches of the model read, to be computed once and in this
+            order when it is published straight from the inputs.
     """
 
     function: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     sales_subset: str | None = None
+    shared: tuple[str, ...] = ()
 
     @property
     def settings(self) -> list[str]:
@@ -114,6 +117,7 @@ LAYERS = {
             "dim_retailer",
             "weekly_campaign_spend",
             "weekly_campaign_funnel",
+            shared=("stg_products", "dim_campaign"),
         ),
         "mart_data_quality_summary": _model(
             summary.quality_summary, "fct_marketing_lift", *summary.COUNTED_FLAGS

@@ -176,7 +176,8 @@ def publish(warehouse: Warehouse, store: TableStore, *names: str) -> DataFrame:
     is_own = warehouse.store and warehouse.store.root == store.root and not warehouse.overrides
     marks = warehouse.marks if is_own else warehouse.settings_mark
     for name, notes in [(name, marks(name)) for name in names]:
-        warehouse = warehouse.with_rows(name, store.replace(name, warehouse.compute(name), notes))
+        rows = warehouse.with_shared_steps(name).compute(name)
+        warehouse = warehouse.with_rows(name, store.replace(name, rows, notes))
     return present(warehouse[names[-1]])
 
 

@@ -4,6 +4,7 @@ import dataclasses
 import json
 import re
 from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -103,6 +104,16 @@ class Warehouse:
             warehouse = warehouse.with_rows(name, rows)
         return warehouse
 
+    def with_shared_steps(self, name: str) -> Self:
+        """This warehouse, with a model's ``shared`` relations pinned.
+
+        If any table behind the model is stored, nothing is pinned, so that it stays in use.
+        """
+        shared, behind = MODELS[name].shared, (lineage(name) - {name}) & TABLE_LAYERS.keys()
+        if not shared or any(map(self.is_stored, behind)):
+            return self
+        return reduce(Warehouse.with_pinned, shared, self)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._plans:
             self._plans[name] = self._plan(name)

@@ -1,11 +1,13 @@
 """The physical plans keep the properties that matter at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelflift.operators.joins import attach
+from shelflift.operators.reshape import present
 from shelflift.operators.taxonomy import normalize
 from shelflift.plans.warehouse import Warehouse
 from shelflift.queries import QUERIES
@@ -73,6 +75,24 @@ def test_jobs_with_several_uses_of_sales_scan_them_once(
     assert sum(plan_of(rows).count(f"{SALES_FEED}.parquet") for rows in written) == 1
 
 
+def test_the_report_resolves_products_and_campaigns_once(spark, awkward_dir, plan_of):
+    name = "rpt_marketing_effectiveness"
+    plan = plan_of(Warehouse(spark, awkward_dir).with_shared_steps(name).compute(name))
+    assert "marketing_campaigns_raw.parquet" not in plan
+    # What is left is the key index of the sales, which needs the master as it was written.
+    assert plan.count("products_raw.parquet") == 2
+
+
+def test_the_report_keeps_using_stored_tables_and_is_reused_itself(spark, awkward_dir, store):
+    name, warehouse = "rpt_marketing_effectiveness", Warehouse(spark, awkward_dir, store=store)
+    published = QUERIES[name](spark, warehouse, store.root)
+    in_one_plan = present(Warehouse(spark, awkward_dir)[name])
+    assert Counter(published.collect()) == Counter(in_one_plan.collect())
+    assert warehouse.refreshed().is_stored(name)
+    QUERIES["dim_retailer"](spark, warehouse, store.root)
+    assert not warehouse.refreshed().with_shared_steps(name).overrides
+
+
 def test_unused_columns_are_not_read(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["weekly_campaign_funnel"](spark, sample_dir))
     assert "raw_event_count" in plan and "platform_definition_note" not in plan
