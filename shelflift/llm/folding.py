@@ -6,16 +6,22 @@ from functools import cache
 
 import numpy as np
 
-# Cyrillic and Greek letters, and the Latin ones that they look like.
+# Cyrillic, Greek, Armenian and phonetic letters, and the Latin ones that they look like.
 HOMOGLYPHS = {
     **dict(zip("аеіјкмнорстухѕԁһԛԝв", "aeijkmhopctyxsdhqwb")),
     **dict(zip("αβεικνορτυχ", "abeikvoptux")),
     **dict(zip("ΖΗΜΝΥ", "zhmny")),
+    **dict(zip("հոսցօ", "hnugo")),
+    **dict(zip("ɑɡɩ", "agi")),
+    **dict(zip("ᴀʙᴄᴅᴇꜰɢʜɪᴊᴋʟᴍɴᴏᴘʀꜱᴛᴜᴠᴡʏᴢ", "abcdefghijklmnoprstuvwyz")),
 }
 # Digits that stand for one letter.
-DIGITS = dict(zip("0345789", "oeastbg"))
+DIGITS = dict(zip("023456789", "ozeasgtbg"))
 # Characters with two readings, the plainer one first.
 AMBIGUOUS = {"1": ("i", "l"), "@$": ("  ", "as"), "!": (" ", "i")}
+# Marks that decorate a letter and spell nothing: lines under or through it, the grapheme joiner,
+# enclosing shapes, and variation selectors.
+DECORATIONS = (*range(0x0332, 0x0339), 0x034F, *range(0x20D0, 0x20F1), *range(0xFE00, 0xFE10))
 
 _SPACE, _INVISIBLE = ord(" "), 0
 # Above the first two planes there are only ideographs, which stay, and invisible tags.
@@ -25,8 +31,8 @@ _TABLE_SIZE, _TAGS = 0x20000, slice(0xE0000, 0xE1000)
 def readings(text: str) -> list[str]:
     """The ways to read a text, the plainest first, as lower-case words between single spaces.
 
-    Compatibility forms, look-alike letters and digits become plain letters, and invisible
-    characters vanish. Accents stay, since they tell words apart. Most texts have one reading.
+    Compatibility forms, look-alike letters and digits become plain letters. Invisible characters
+    and decorations vanish. Accents stay, since they tell words apart. Most texts have one reading.
     """
     points = _code_points(f" {unicodedata.normalize('NFKC', text)} ")
     variants = [_folding_table().take(points)]
@@ -74,5 +80,5 @@ def _folding_table() -> np.ndarray:
 
     table = np.arange(sys.maxunicode + 1, dtype="<u4")
     table[:_TABLE_SIZE] = _code_points("".join(map(folded, map(chr, range(_TABLE_SIZE)))))
-    table[_TAGS] = _INVISIBLE
+    table[_TAGS] = table[list(DECORATIONS)] = _INVISIBLE
     return table

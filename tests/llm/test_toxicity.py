@@ -33,6 +33,12 @@ def test_folding_keeps_accents_and_other_scripts():
     assert fold("") == fold("?") == " "
 
 
+def test_folding_sees_through_small_capitals_and_decorations():
+    spellings = ["ɢᴏᴏꜱᴇ", "ցօօse", "600se", "\u0336".join("goose "), "go\ufe0fo\u034fse"]
+    assert set(map(fold, spellings)) == {" goose "}
+    assert fold("❤\ufe0fgoose") == " goose "
+
+
 def test_disguised_terms_are_matched(spark):
     assert [row.text for row in scored(spark, DISGUISES) if not row.predicted] == []
 
