@@ -5,20 +5,26 @@ Each stage takes a session, the documents that the stage before it kept, and the
 given, extra ones included. A null text counts as empty, ids may be null or repeated, and an empty
 table passes through. Run it with::
 
-    spark-submit --py-files shelflift.zip corpus_pipeline.py INPUT_DIR OUTPUT_DIR
+    spark-submit --py-files shelflift.zip corpus_pipeline.py INPUT_DIR OUTPUT_DIR [--work-dir DIR]
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflift.llm.corpus import read_table, scratch_table
+from shelflift import __version__
+from shelflift.llm.corpus import read_table
 from shelflift.llm.decontamination import drop_contaminated
 from shelflift.llm.lines import drop_repeated_lines
 from shelflift.llm.queries import corpus_lexicon, tokens_with_digests
 from shelflift.llm.simhash import drop_near_duplicates
 from shelflift.llm.toxicity import drop_toxic
 from shelflift.session import get_session
+from shelflift.sources.inputs import fingerprint_inputs
+from shelflift.sources.store import TableStore
+
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,11 +61,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each reading the Parquet that the one before it wrote."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each reading the Parquet that the one before it wrote.
+
+    Args:
+        work_dir: Where the stages are kept, by default a new folder in ``spark.checkpoint.dir``. A
+            stopped run resumes after its last finished stage there, unless an input has changed.
+    """
+    store, docs = TableStore(spark, work_dir), read_table(spark, sf_dir, "documents")
+    history = [__version__, fingerprint_inputs(spark, sf_dir, INPUTS)]
+    for name, stage in STAGES:
+        history.append(name)
+        marks = {"history": json.dumps(history, sort_keys=True)}
+        if not store.has(name, marks):
+            store.replace(name, stage(spark, docs, sf_dir), marks)
+        docs = store.read(name)
     return docs
 
 
@@ -67,5 +83,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean and tokenize a corpus.")
     parser.add_argument("input_dir", help="folder with documents, labels and benchmark")
     parser.add_argument("output_dir", help="new folder for the token ids")
+    parser.add_argument("--work-dir", help="keeps finished stages, so that a stopped run resumes")
     arguments = parser.parse_args()
-    run(get_session("corpus_pipeline"), arguments.input_dir).write.parquet(arguments.output_dir)
+    tokens = run(get_session("corpus_pipeline"), arguments.input_dir, arguments.work_dir)
+    tokens.write.parquet(arguments.output_dir)
