@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.documents import arrow_table, sha256
@@ -30,7 +31,32 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, sample_dir,
     assert Counter(found) == Counter((doc_id, sha256(text)) for doc_id, text in kept)
 
 
-def test_the_pipeline_runs_on_no_documents(spark, sample_dir, tmp_path):
+@pytest.fixture
+def input_dir(sample_dir, tmp_path):
     for table in ("labels", "benchmark"):
         (tmp_path / f"{table}.parquet").symlink_to(f"{sample_dir}/{table}.parquet")
-    assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).isEmpty()
+    return tmp_path
+
+
+def test_the_pipeline_runs_on_no_documents(spark, input_dir):
+    assert corpus_pipeline.run(spark, write_documents(input_dir, [])).isEmpty()
+
+
+def test_a_stopped_run_resumes_unless_its_input_changed(spark, input_dir, store, monkeypatch):
+    started, broken = [], {"second"}
+
+    def stage(name):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where("raise_error('stopped') IS NULL") if name in broken else docs
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, write_documents(input_dir, [(1, "a")]), store.root)
+    broken.clear()
+    assert corpus_pipeline.run(spark, str(input_dir), store.root).collect() == [(1, "a")]
+    assert started == ["first", "second", "second"]
+    changed = write_documents(input_dir, [(2, "another text")])
+    assert corpus_pipeline.run(spark, changed, store.root).collect() == [(2, "another text")]
