@@ -21,6 +21,7 @@ from shelflift.operators.dedupe import keep_first
 from shelflift.operators.intervals import Period, interval_join, trim_overlaps
 from shelflift.operators.joins import Keys
 from shelflift.operators.keys import resolve_products
+from shelflift.operators.packing import while_packed
 from shelflift.operators.taxonomy import normalize, raw_spellings
 from shelflift.sources.schemas import SALES_FEED
 
@@ -47,8 +48,10 @@ def with_units(feed: DataFrame) -> DataFrame:
 def choose_sales(feed: DataFrame) -> DataFrame:
     """Keep one raw row of each reported week: the most conservative, with the fewest ``units``."""
     keyed = with_units(feed).withColumn("retailer_key", F.upper("retailer_id"))
-    keys = ["product_key", "retailer_key", "week_start_date"]
-    return keep_first(keyed, keys, copies=F.count("*")).drop("retailer_key")
+    # Rows enter the shuffle in key order, and those of one retailer compress best together.
+    keys = ["retailer_key", "product_key", "week_start_date"]
+    chosen = while_packed(keyed, keys, lambda rows: keep_first(rows, keys, copies=F.count("*")))
+    return chosen.drop("retailer_key")
 
 
 def sales_during(feed: DataFrame, periods: DataFrame, on: Keys, period: Period) -> DataFrame:

@@ -1,24 +1,39 @@
 """Jobs broadcast, shuffle and write no more than they need. All rows are made up for the tests."""
 
 import re
+from collections import Counter
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelflift.incremental.deliveries import merge_delivery
+from shelflift.models.sales import choose_sales, with_units
+from shelflift.operators.dedupe import keep_first
 from shelflift.plans.build import build_tables
 from shelflift.plans.catalog import TAXONOMY
 from shelflift.plans.warehouse import Warehouse
 from shelflift.sources.inputs import read_input
-from shelflift.sources.schemas import EVENT_FEED
+from shelflift.sources.schemas import EVENT_FEED, SALES_FEED
 from shelflift.sources.store import TableStore
-from tests.inputs import event, write_inputs
+from tests.inputs import event, sale, write_inputs
 
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def widest_shuffle(rows) -> int:
+    """The most values that a row carries through any shuffle of the plan."""
+    nodes, widths = [rows._jdf.queryExecution().executedPlan().initialPlan()], [0]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            widths.append(node.schema().catalogString().count(":"))
+    return max(widths)
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The rows last written to each table."""
@@ -45,3 +60,17 @@ def test_the_keys_of_a_large_delivery_are_not_broadcast(spark, store, tmp_path,
     assert store.read(name).count() == 2 * size
     for rows in (written[name], store.read(name)):
         assert set(re.findall(r"(\w+Join).*Left(?:Semi|Anti)", plan_of(rows))) == {"SortMergeJoin"}
+
+
+def test_sales_are_shuffled_narrow_and_ties_still_go_by_row_order(spark, tmp_path):
+    texts = [None, "", "\0", "\1", "\1\1", "\1\2", "\1\3", "\2", "a", "a\0", "a\1", "a b", "é玩"]
+    rivals = combinations(product(texts, [None, "", "\0z"]), 2)
+    rows = [
+        sale("1", product_key=f"P{number}", retailer_name=name, country=country)
+        for number, pair in enumerate(rivals)
+        for name, country in pair
+    ]
+    feed = read_input(spark, write_inputs(tmp_path, **{SALES_FEED: rows}), SALES_FEED)
+    by_columns = keep_first(with_units(feed), ["product_key"], copies=F.count("*"))
+    assert Counter(choose_sales(feed).collect()) == Counter(by_columns.collect())
+    assert widest_shuffle(choose_sales(feed)) <= 8
