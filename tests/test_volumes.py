@@ -14,9 +14,10 @@ from shelflift.plans.build import build_tables
 from shelflift.plans.catalog import TAXONOMY
 from shelflift.plans.warehouse import Warehouse
 from shelflift.sources.inputs import read_input
-from shelflift.sources.schemas import EVENT_FEED, SALES_FEED
+from shelflift.sources.schemas import EVENT_FEED, PERFORMANCE_FEED, SALES_FEED
 from shelflift.sources.store import TableStore
-from tests.inputs import event, sale, write_inputs
+from tests.compare import values
+from tests.inputs import delivery, event, sale, write_inputs
 
 
 def plan_of(rows) -> str:
@@ -74,3 +75,10 @@ def test_sales_are_shuffled_narrow_and_ties_still_go_by_row_order(spark, tmp_pat
     by_columns = keep_first(with_units(feed), ["product_key"], copies=F.count("*"))
     assert Counter(choose_sales(feed).collect()) == Counter(by_columns.collect())
     assert widest_shuffle(choose_sales(feed)) <= 8
+
+
+def test_performance_records_are_shuffled_narrow(spark, tmp_path):
+    copies = [delivery(2, "5", performance_id="A"), delivery(1, "", performance_id="A")]
+    warehouse = Warehouse(spark, write_inputs(tmp_path, **{PERFORMANCE_FEED: copies}))
+    assert values(warehouse["chosen_performance"], "spend", "clicks", "copies") == [("", None, 2)]
+    assert widest_shuffle(warehouse["chosen_performance"]) <= 8
