@@ -45,6 +45,9 @@ def catch_up(warehouse: Warehouse, name: str) -> bool:
         return False
     applied = json.loads(stored["deliveries"])
     pending = {feed: warehouse.delivered(feed, after) for feed, after in applied.items()}
+    if name == "stg_pos_weekly":
+        warehouse.store.upsert(name, *_staged_sales_patch(warehouse, applied[SALES_FEED]), current)
+        return True
     scope = _scope(warehouse, name, {feed: new for feed, new in pending.items() if new is not None})
     if scope is None:
         return False
@@ -90,6 +93,21 @@ def _sales_key() -> dict[str, Column]:
     return {"retailer_id": F.upper("retailer_id"), WEEK: to_date(WEEK)}
 
 
+def _staged_sales_patch(warehouse: Warehouse, applied: int) -> tuple[DataFrame, DataFrame]:
+    """The new sales staged together with their earlier rivals, and the stored keys they replace.
+
+    Staging keeps a row of every key, so only a key that is stored already can have rivals. New rows
+    thus need no join, and readers of the patch look up the restated keys alone.
+    """
+    new, key = warehouse.delivered(SALES_FEED, applied), ["retailer_id", "product_key", WEEK]
+    stored = warehouse.store.read("stg_pos_weekly").select(key)
+    restated = restrict_counted(stored, new.withColumns(_sales_key()).select(key))
+    keys = TableStore(warehouse.spark).replace("keys", restated.distinct())
+    earlier = warehouse.before_deliveries(SALES_FEED, applied)
+    rivals = restrict_counted(earlier, keys, **_sales_key())
+    return warehouse.with_rows(SALES_FEED, rivals.unionByName(new)).compute("stg_pos_weekly"), keys
+
+
 def _scope(warehouse: Warehouse, name: str, new: Mapping[str, DataFrame]) -> Scope | None:
     """None for the health check, which is a few totals of whole tables and is counted anew."""
 
@@ -101,8 +119,6 @@ def _scope(warehouse: Warehouse, name: str, new: Mapping[str, DataFrame]) -> Sco
         feed, record_id, source = RECORD_TABLES[name]
         return new[feed].select(record_id), {source: {}}
     match name:
-        case "stg_pos_weekly":
-            return reports("product_key"), {SALES_FEED: _sales_key()}
         case "int_product_key_resolution":
             keys = reports("raw_key").select("raw_key")
             return keys, {"stg_pos_weekly": {"raw_key": "product_key"}}

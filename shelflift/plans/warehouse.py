@@ -176,6 +176,16 @@ class Warehouse:
         merged = self._input_versions()[log] if log and self.store and self.store.has(log) else 0
         return self.store.read_appended(log, after, merged) if merged > after else None
 
+    def before_deliveries(self, name: str, merged: int = 0) -> DataFrame:
+        """The rows of an input as they were when only so many deliveries had been merged."""
+        if self.is_stored(name):
+            rows = self.store.read(name).select(*INPUT_SCHEMAS[name].names)
+        else:
+            rows = read_input(self.spark, self.input_dir, name)
+        if merged:
+            rows = rows.unionByName(self.store.read_appended(DELIVERY_LOGS[name], 0, merged))
+        return rows
+
     def settings_mark(self, name: str) -> dict[str, str]:
         """The note, kept with a stored table, of the settings that its rows depend on."""
         relevant = {setting: getattr(self.settings, setting) for setting in relevant_settings(name)}
@@ -186,11 +196,7 @@ class Warehouse:
             return self.overrides[name]
         if name in MODELS:
             return self.store.read(name) if self.is_stored(name) else self.compute(name)
-        if self.is_stored(name):
-            rows = self.store.read(name).select(*INPUT_SCHEMAS[name].names)
-        else:
-            rows = read_input(self.spark, self.input_dir, name)
-        delivered = self.delivered(name)
+        rows, delivered = self.before_deliveries(name), self.delivered(name)
         return rows if delivered is None else rows.unionByName(delivered)
 
     def _input_versions(self) -> dict[str, object]:

@@ -130,7 +130,8 @@ class TableStore:
     ) -> None:
         """Make ``rows`` the only rows of some keys. A key for which there are none is emptied.
 
-        Repeating an upsert leaves the same rows. Do not also append to such a table.
+        Rows of other keys are added, so keys that the table does not hold yet may be left out. If
+        none is, repeating an upsert leaves the same rows. Do not also append to such a table.
 
         Args:
             keys: Values of some of the table's columns. Null matches null.
@@ -144,7 +145,7 @@ class TableStore:
             previous = self.latest(table)
         patch = union_all([rows, keys.distinct().withColumn("_is_key", F.lit(True))])
         numbered = patch.withColumn("_patch", F.lit(len(previous.patches) + 1))
-        patches = [*previous.patches, self._write(table, numbered.hint("rebalance"))]
+        patches = [*previous.patches, self._write(table, numbered)]
         listed = self._scan(table, patch.schema.jsonValue(), patches[-1:]).where("_is_key")
         counts = [*previous.key_counts, listed.count()]
         patched = replace(previous, patches=patches, patch_keys=keys.columns, key_counts=counts)

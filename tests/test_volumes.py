@@ -82,3 +82,17 @@ def test_performance_records_are_shuffled_narrow(spark, tmp_path):
     warehouse = Warehouse(spark, write_inputs(tmp_path, **{PERFORMANCE_FEED: copies}))
     assert values(warehouse["chosen_performance"], "spend", "clicks", "copies") == [("", None, 2)]
     assert widest_shuffle(warehouse["chosen_performance"]) <= 8
+
+
+def test_a_sales_patch_lists_only_the_keys_that_it_restates(spark, store, tmp_path, written):
+    name = "stg_pos_weekly"
+    folder = write_inputs(tmp_path, **{SALES_FEED: [sale("5", 0), sale("5", 1, retailer_id=None)]})
+    rows = [sale("3", 1, retailer_id=None), sale("7", 2), sale("7", 2), sale("9", 3)]
+    new = read_input(spark, write_inputs(tmp_path / "new", **{SALES_FEED: rows}), SALES_FEED)
+    warehouse = Warehouse(spark, folder, store=store)
+    build_tables(warehouse, [TAXONOMY, name])
+
+    merge_delivery(warehouse, "new", {SALES_FEED: new}, [TAXONOMY, name])
+    merged = values(store.read(name), "units_sold", "dq_duplicate_grain")
+    assert merged == [(3, 1), (5, 0), (7, 1), (9, 0)]
+    assert written[name].where("_is_key").count() == 1
