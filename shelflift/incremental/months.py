@@ -15,10 +15,15 @@ def months_of(rows: DataFrame, day: str) -> set[str]:
     return {month for (month,) in rows.select(stored_month(day)).distinct().collect()}
 
 
-def append_by_month(store: TableStore, table: str, rows: DataFrame, day: str, marks: Marks) -> None:
+def append_by_month(
+    store: TableStore, table: str, rows: DataFrame, day: str, marks: Marks, *, gather: bool = True
+) -> None:
     """Add rows, unless the table already carries the marks.
 
     Stored files are rewritten only for months that many appends have left in many pieces.
+
+    Args:
+        gather: Shuffle the rows by month even if nothing is rewritten, to get fewer files.
     """
     if store.has(table, marks):
         return
@@ -26,4 +31,4 @@ def append_by_month(store: TableStore, table: str, rows: DataFrame, day: str, ma
     fragmented = [month for month, count in pieces.items() if count >= MAX_PIECES]
     if fragmented:
         rows = union_all([store.read(table, fragmented), rows])
-    store.replace_months(table, rows, day, fragmented, marks)
+    store.replace_months(table, rows, day, fragmented, marks, gather=gather or bool(fragmented))

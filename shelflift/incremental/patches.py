@@ -18,6 +18,7 @@ from shelflift.models.lift import CAMPAIGN_WEEK
 from shelflift.operators.intervals import interval_join
 from shelflift.operators.joins import attach, restrict_counted
 from shelflift.operators.keys import resolve_products
+from shelflift.operators.packing import while_packed
 from shelflift.operators.reshape import union_all
 from shelflift.plans.warehouse import Warehouse
 from shelflift.sources.schemas import EVENT_FEED, FEED_DATES, PERFORMANCE_FEED, SALES_FEED
@@ -80,10 +81,19 @@ def campaign_weeks(warehouse: Warehouse, weeks: DataFrame) -> DataFrame:
 
 def lift_of(warehouse: Warehouse, sales: DataFrame, weeks: DataFrame) -> DataFrame:
     """The lift rows of some ``product_weeks``, staging only the raw sales that they depend on."""
-    keys = attach(weeks, warehouse["stg_products"], ["product_id"], "inner").selectExpr(
+    flights = warehouse["dim_campaign"].select("product_id", *FLIGHT)
+    listed = attach(weeks.hint("merge"), warehouse["stg_products"], ["product_id"], "inner")
+    keys = interval_join(listed, flights, ["product_id"], WEEK, FLIGHT, "semi").selectExpr(
         "explode(array(upper(product_id), sku)) AS folded_key", f"string({WEEK}) AS week"
     )
-    own = attach(sales, keys, {"upper(product_key)": "folded_key", WEEK: "week"}, "semi")
+    # The calendar bounds the number of weeks.
+    days = F.broadcast(weeks.selectExpr(f"string({WEEK}) AS {WEEK}").distinct())
+    on = {"upper(product_key)": "folded_key", WEEK: "week"}
+    own = while_packed(
+        attach(sales, days, [WEEK], "semi"),
+        ["product_key", WEEK],
+        lambda rows: attach(rows, keys.distinct().hint("merge"), on, "inner"),
+    )
     staged = warehouse.with_rows(SALES_FEED, own)["stg_pos_weekly"]
     lift = warehouse.with_rows("stg_pos_weekly", staged)["fct_marketing_lift"]
     return restrict_counted(lift, weeks)

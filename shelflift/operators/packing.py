@@ -18,6 +18,8 @@ def while_packed(
 ) -> DataFrame:
     """Apply a step to rows whose texts are packed into one column, and unpack its result.
 
+    To filter by another table, use an inner join: Spark runs a semi join before the packing.
+
     Args:
         keys: The text columns that the step reads. The others are packed where the first stood.
     """

@@ -49,17 +49,20 @@ class LiveTotals:
         entry_day: The day or week that an entry counts toward. It is logged as ``_day``.
         restate: From the logged entries of the touched months and the new entries, gives the
             touched totals and their keys.
+        gather: Shuffle entries by month to log them. Those read straight from files need not be.
     """
 
     store: TableStore
     table: str
     entry_day: Column
     restate: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+    gather: bool = True
 
     def add(self, entries: DataFrame, batch_id: int) -> None:
         """Log the entries of a micro-batch, unless that was done before a stop, and update."""
         log, dated = f"{self.table}_log", entries.withColumn("_day", self.entry_day)
-        append_by_month(self.store, log, dated, "_day", {"batch": str(batch_id)})
+        marks = {"batch": str(batch_id)}
+        append_by_month(self.store, log, dated, "_day", marks, gather=self.gather)
         logged = self.store.read(log, months_of(dated, "_day"))
         self.store.upsert(self.table, *self.restate(logged, dated))
 

@@ -44,7 +44,7 @@ def follow_lift(warehouse: Warehouse, landing: Landing, store: TableStore) -> St
         lift = lift_of(current, log.drop("_day"), weeks)
         return weekly_lift(lift), campaign_weeks(current, weeks)
 
-    totals = LiveTotals(store, WEEKLY_LIFT, to_date("week_start_date"), restate)
+    totals = LiveTotals(store, WEEKLY_LIFT, to_date("week_start_date"), restate, gather=False)
     feed = landing.read(warehouse.spark, SALES_FEED)
     return start_stream(WEEKLY_LIFT, feed, totals.add, landing, store)
 

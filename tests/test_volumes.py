@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelflift.incremental.deliveries import merge_delivery
+from shelflift.incremental.patches import lift_of, product_weeks
 from shelflift.models.sales import choose_sales, with_units
 from shelflift.operators.dedupe import keep_first
 from shelflift.plans.build import build_tables
@@ -17,7 +18,7 @@ from shelflift.sources.inputs import read_input
 from shelflift.sources.schemas import EVENT_FEED, PERFORMANCE_FEED, SALES_FEED
 from shelflift.sources.store import TableStore
 from tests.compare import values
-from tests.inputs import delivery, event, sale, write_inputs
+from tests.inputs import delivery, event, sale, small_business, write_inputs
 
 
 def plan_of(rows) -> str:
@@ -96,3 +97,19 @@ def test_a_sales_patch_lists_only_the_keys_that_it_restates(spark, store, tmp_pa
     merged = values(store.read(name), "units_sold", "dq_duplicate_grain")
     assert merged == [(3, 1), (5, 0), (7, 1), (9, 0)]
     assert written[name].where("_is_key").count() == 1
+
+
+def test_restating_lift_stages_only_advertised_weeks(spark, tmp_path, monkeypatch):
+    feed = [sale("15", 0), sale("12", 1, product_key="sku-1"), sale("99", 20)]
+    warehouse = Warehouse(spark, write_inputs(tmp_path, **small_business(**{SALES_FEED: feed})))
+    given, with_rows = {}, Warehouse.with_rows
+
+    def recording(self, name, rows):
+        given[name] = rows
+        return with_rows(self, name, rows)
+
+    monkeypatch.setattr(Warehouse, "with_rows", recording)
+    sales = warehouse[SALES_FEED]
+    lift = lift_of(warehouse, sales, product_weeks(warehouse, sales))
+    assert values(lift, "absolute_unit_lift") == [(2,), (5,)]
+    assert values(given[SALES_FEED], "units_sold") == [("12",), ("15",)]
