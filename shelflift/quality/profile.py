@@ -34,13 +34,17 @@ def raw_column_profile(spark: SparkSession, source: Source) -> DataFrame:
         "date_rows": to_date("raw_value").isNotNull(),
     }
     texts = {table: warehouse[table].select(names) for table, names in TEXT_COLUMNS.items()}
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Distinct values hardly shrink by folding, so grouping them before the shuffle wastes memory.
     profile = (
         count_values(texts)
+        .withColumn("folded", clean_name("raw_value"))
+        .repartition(tasks, *column, "folded")
         .groupBy(*column)
         .agg(
             *[sum_if(condition, "row_count").alias(name) for name, condition in kinds.items()],
             F.count("raw_value").alias("distinct_values"),
-            F.count_distinct(clean_name("raw_value")).alias("distinct_folded"),
+            F.count_distinct("folded").alias("distinct_folded"),
             F.max(F.length("raw_value")).alias("max_length"),
         )
     )

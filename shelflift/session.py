@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sort of a shuffled join once every partition of one side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Feed rows take some twenty times more room in a sort or hash table than in Parquet, and ten
+    # times more than in a shuffle. Tasks of Spark's default sizes would spill.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # The JVM never compiles a method longer than this, so do not generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams remember every performance id, which is too much state for the heap.

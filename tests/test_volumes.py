@@ -14,6 +14,7 @@ from shelflift.operators.dedupe import keep_first
 from shelflift.plans.build import build_tables
 from shelflift.plans.catalog import TAXONOMY
 from shelflift.plans.warehouse import Warehouse
+from shelflift.queries import QUERIES
 from shelflift.sources.inputs import read_input
 from shelflift.sources.schemas import EVENT_FEED, PERFORMANCE_FEED, SALES_FEED
 from shelflift.sources.store import TableStore
@@ -113,3 +114,11 @@ def test_restating_lift_stages_only_advertised_weeks(spark, tmp_path, monkeypatc
     lift = lift_of(warehouse, sales, product_weeks(warehouse, sales))
     assert values(lift, "absolute_unit_lift") == [(2,), (5,)]
     assert values(given[SALES_FEED], "units_sold") == [("12",), ("15",)]
+
+
+def test_the_profile_spreads_distinct_values_before_it_folds_them(spark, tmp_path):
+    rows = [sale("1", region=region) for region in ("West", "west ", "West", "East", None)]
+    profile = QUERIES["raw_column_profile"](spark, write_inputs(tmp_path, **{SALES_FEED: rows}))
+    assert re.search(r"Exchange hashpartitioning.*folded.*REPARTITION_BY_NUM", plan_of(profile))
+    region = profile.where(f"source_table = '{SALES_FEED}' AND column_name = 'region'")
+    assert values(region, "null_rows", "distinct_values", "distinct_folded") == [(1, 3, 2)]
