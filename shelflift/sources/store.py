@@ -226,7 +226,8 @@ class TableStore:
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{table}/{folder}", partitionBy=partition_by)
+        path = f"{self.root}/{table}/{folder}"
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
         return folder
 
     def _commit(

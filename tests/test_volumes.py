@@ -122,3 +122,8 @@ def test_the_profile_spreads_distinct_values_before_it_folds_them(spark, tmp_pat
     assert re.search(r"Exchange hashpartitioning.*folded.*REPARTITION_BY_NUM", plan_of(profile))
     region = profile.where(f"source_table = '{SALES_FEED}' AND column_name = 'region'")
     assert values(region, "null_rows", "distinct_values", "distinct_folded") == [(1, 3, 2)]
+
+
+def test_tables_are_stored_tightly_compressed(spark, store):
+    files = store.replace("t", spark.range(10)).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
