@@ -35,7 +35,7 @@ def advertised_feed(feed: DataFrame, campaigns: DataFrame, products: DataFrame)
     """The raw sales rows that may be exposed to a campaign, under either form of product key."""
     flights = attach(campaigns.select("product_id", *FLIGHT), products, ["product_id"], "inner")
     keyed = flights.selectExpr(*FLIGHT, "explode(array(upper(product_id), sku)) AS folded_key")
-    return sales_during(feed, keyed.distinct(), {"upper(product_key)": "folded_key"}, FLIGHT)
+    return sales_during(feed, keyed, {"upper(product_key)": "folded_key"}, FLIGHT)
 
 
 def exposed_weeks(sales: DataFrame, campaigns: DataFrame) -> DataFrame:

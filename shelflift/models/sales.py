@@ -19,7 +19,7 @@ from shelflift.models.promotions import (
 from shelflift.models.retailers import flag_unknown_retailers
 from shelflift.operators.dedupe import keep_first
 from shelflift.operators.intervals import Period, interval_join, trim_overlaps
-from shelflift.operators.joins import Keys
+from shelflift.operators.joins import Keys, key_pairs
 from shelflift.operators.keys import resolve_products
 from shelflift.operators.packing import while_packed
 from shelflift.operators.taxonomy import normalize, raw_spellings
@@ -55,14 +55,22 @@ def choose_sales(feed: DataFrame) -> DataFrame:
 
 
 def sales_during(feed: DataFrame, periods: DataFrame, on: Keys, period: Period) -> DataFrame:
-    """The raw rows whose week lies in a period of their key, to spare staging all the others."""
+    """The raw rows whose week lies in a period of their key, to spare staging all the others.
+
+    Args:
+        on: Keys over the retailer id, the product key or both.
+    """
     dated = feed.withColumn("week", to_date("week_start_date"))
-    return interval_join(dated, periods, on, "week", period, "semi").drop("week")
+    keys = list(key_pairs(on).values())
+    disjoint = trim_overlaps(periods.select(*keys, *period), keys, period)
+    return while_packed(
+        dated, PROMO_KEY, lambda rows: interval_join(rows, disjoint, on, "week", period)
+    ).select(feed.columns)
 
 
 def promoted_feed(feed: DataFrame, promotions: DataFrame) -> DataFrame:
     """The raw rows that a promotion may cover."""
-    periods = promotions.select(*PROMO_KEY, *PROMO_PERIOD).distinct()
+    periods = promotions.select(*PROMO_KEY, *PROMO_PERIOD)
     return sales_during(feed, periods, dict(zip(REPORT_KEY, PROMO_KEY)), PROMO_PERIOD)
 
 

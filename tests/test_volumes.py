@@ -19,7 +19,7 @@ from shelflift.sources.inputs import read_input
 from shelflift.sources.schemas import EVENT_FEED, PERFORMANCE_FEED, SALES_FEED
 from shelflift.sources.store import TableStore
 from tests.compare import values
-from tests.inputs import delivery, event, sale, small_business, write_inputs
+from tests.inputs import campaign, delivery, event, sale, small_business, write_inputs
 
 
 def plan_of(rows) -> str:
@@ -127,3 +127,15 @@ def test_the_profile_spreads_distinct_values_before_it_folds_them(spark, tmp_pat
 def test_tables_are_stored_tightly_compressed(spark, store):
     files = store.replace("t", spark.range(10)).inputFiles()
     assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_advertised_sales_are_picked_narrow_and_once_each(spark, tmp_path):
+    feed = [sale("1", 0), sale("2", 2), sale("2", 2), sale("3", 4), sale("4", 9)]
+    tables = small_business(
+        retail_pos_weekly_raw=feed,
+        marketing_campaigns_raw=[campaign("C1", "P1", 0, 21), campaign("C2", "SKU-1", 7, 28)],
+    )
+    warehouse = Warehouse(spark, write_inputs(tmp_path, **tables))
+    picked = warehouse.with_pinned("stg_products", "dim_campaign")["advertised_feed"]
+    assert values(picked, "units_sold") == [("1",), ("2",), ("2",), ("3",)]
+    assert widest_shuffle(picked) <= 8
