@@ -18,6 +18,7 @@ from shelflift.models.sales import LISTING
 from shelflift.operators.joins import attach
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.session import materialize
+from shelflift.sources.store import TableStore
 
 SHELF_FLAGS = ("is_confirmed_promo_week", "is_oos")
 WEEKS_IN_YEAR = 53
@@ -49,7 +50,7 @@ def demand_baseline_forecast(
         .withColumn("age", F.row_number().over(newest_first) - held_out_weeks)
         .transform(_with_log_units, only_if("age > 0", "units_sold"))
     )
-    weeks = materialize(flag_advertised(weeks, warehouse["dim_campaign"]))
+    weeks = TableStore(spark).replace("weeks", flag_advertised(weeks, warehouse["dim_campaign"]))
     history = weeks.where("age > 0")
     effect = fit_effects(history, [*SHELF_FLAGS, "is_advertised"])
     recency = F.pow(0.5, F.col("age") / HALF_LIFE)

@@ -139,3 +139,10 @@ def test_advertised_sales_are_picked_narrow_and_once_each(spark, tmp_path):
     picked = warehouse.with_pinned("stg_products", "dim_campaign")["advertised_feed"]
     assert values(picked, "units_sold") == [("1",), ("2",), ("2",), ("3",)]
     assert widest_shuffle(picked) <= 8
+
+
+@pytest.mark.parametrize("name", ["demand_baseline_forecast"])
+def test_sales_models_keep_their_weeks_as_a_compressed_table(queries_on, written, name):
+    run = queries_on(**small_business(**{SALES_FEED: [sale("5", week) for week in range(12)]}))
+    assert not run(name).isEmpty()
+    assert written["weeks"].count() == 12
