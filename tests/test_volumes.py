@@ -141,7 +141,7 @@ def test_advertised_sales_are_picked_narrow_and_once_each(spark, tmp_path):
     assert widest_shuffle(picked) <= 8
 
 
-@pytest.mark.parametrize("name", ["demand_baseline_forecast"])
+@pytest.mark.parametrize("name", ["demand_baseline_forecast", "pos_anomaly_model"])
 def test_sales_models_keep_their_weeks_as_a_compressed_table(queries_on, written, name):
     run = queries_on(**small_business(**{SALES_FEED: [sale("5", week) for week in range(12)]}))
     assert not run(name).isEmpty()
