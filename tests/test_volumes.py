@@ -19,7 +19,7 @@ from shelflift.sources.inputs import read_input
 from shelflift.sources.schemas import EVENT_FEED, PERFORMANCE_FEED, SALES_FEED
 from shelflift.sources.store import TableStore
 from tests.compare import values
-from tests.inputs import campaign, delivery, event, sale, small_business, write_inputs
+from tests.inputs import campaign, delivery, event, promotion, sale, small_business, write_inputs
 
 
 def plan_of(rows) -> str:
@@ -37,6 +37,30 @@ def widest_shuffle(rows) -> int:
     return max(widths)
 
 
+def most_rows_shuffled(rows) -> int:
+    """Run a plan, and return the number of rows in its largest shuffle."""
+    rows.collect()
+    nodes, counts = [rows._jdf.queryExecution().executedPlan().executedPlan()], [0]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return max(counts)
+
+
+@pytest.fixture
+def long_history(spark, store, tmp_path):
+    """A listing with 300 weeks of sales, of which four are advertised and two promoted."""
+    tables = small_business(
+        retail_pos_weekly_raw=[sale("15", week) for week in range(300)],
+        promo_calendar_raw=[promotion("display", 0, 7)],
+    )
+    return Warehouse(spark, write_inputs(tmp_path, **tables), store=store)
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The rows last written to each table."""
@@ -146,3 +170,9 @@ def test_sales_models_keep_their_weeks_as_a_compressed_table(queries_on, written
     run = queries_on(**small_business(**{SALES_FEED: [sale("5", week) for week in range(12)]}))
     assert not run(name).isEmpty()
     assert written["weeks"].count() == 12
+
+
+def test_lift_from_staged_sales_shuffles_only_weeks_near_a_campaign(long_history):
+    exposed = long_history.with_pinned("stg_pos_weekly")["campaign_pos_weeks"]
+    assert most_rows_shuffled(exposed) <= 50
+    assert len(exposed.collect()) == 4
