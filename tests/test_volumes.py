@@ -176,3 +176,9 @@ def test_lift_from_staged_sales_shuffles_only_weeks_near_a_campaign(long_history
     exposed = long_history.with_pinned("stg_pos_weekly")["campaign_pos_weeks"]
     assert most_rows_shuffled(exposed) <= 50
     assert len(exposed.collect()) == 4
+
+
+def test_lift_from_raw_sales_shuffles_only_weeks_near_a_campaign(long_history):
+    exposed = long_history["campaign_pos_weeks"]
+    assert most_rows_shuffled(exposed) <= 50
+    assert len(exposed.collect()) == 4
