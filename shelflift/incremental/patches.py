@@ -20,6 +20,7 @@ from shelflift.operators.joins import attach, restrict_counted
 from shelflift.operators.keys import resolve_products
 from shelflift.operators.packing import while_packed
 from shelflift.operators.reshape import union_all
+from shelflift.operators.sieve import sieve
 from shelflift.plans.warehouse import Warehouse
 from shelflift.sources.schemas import EVENT_FEED, FEED_DATES, PERFORMANCE_FEED, SALES_FEED
 from shelflift.sources.store import TableStore
@@ -86,13 +87,11 @@ def lift_of(warehouse: Warehouse, sales: DataFrame, weeks: DataFrame) -> DataFra
     keys = interval_join(listed, flights, ["product_id"], WEEK, FLIGHT, "semi").selectExpr(
         "explode(array(upper(product_id), sku)) AS folded_key", f"string({WEEK}) AS week"
     )
-    # The calendar bounds the number of weeks.
-    days = F.broadcast(weeks.selectExpr(f"string({WEEK}) AS {WEEK}").distinct())
+    keys = TableStore(warehouse.spark).replace("keys", keys.distinct())
     on = {"upper(product_key)": "folded_key", WEEK: "week"}
+    likely, _ = sieve(sales, keys, on)
     own = while_packed(
-        attach(sales, days, [WEEK], "semi"),
-        ["product_key", WEEK],
-        lambda rows: attach(rows, keys.distinct().hint("merge"), on, "inner"),
+        likely, ["product_key", WEEK], lambda rows: attach(rows, keys.hint("merge"), on, "inner")
     )
     staged = warehouse.with_rows(SALES_FEED, own)["stg_pos_weekly"]
     lift = warehouse.with_rows("stg_pos_weekly", staged)["fct_marketing_lift"]

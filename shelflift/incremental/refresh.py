@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflift.incremental.patches import lift_of, product_weeks
 from shelflift.models.lift import LIFT_GRAIN
-from shelflift.operators.joins import restrict
+from shelflift.operators.joins import restrict_counted
 from shelflift.operators.reshape import present, union_all
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.sources.schemas import SALES_FEED
@@ -50,8 +50,8 @@ def lift_incremental_refresh(
     weeks = TableStore(spark).replace("weeks", product_weeks(warehouse, sales.where(is_new)))
     store.upsert(LIFT, lift_of(warehouse, sales, weeks), weeks, {note: version_before})
 
-    before = restrict(store.read(LIFT, version=int(version_before)), weeks)
-    after = restrict(store.read(LIFT), weeks)
+    before = restrict_counted(store.read(LIFT, version=int(version_before)), weeks)
+    after = restrict_counted(store.read(LIFT), weeks)
     return present(
         union_all([before.withColumn("old", F.lit(1)), after.withColumn("new", F.lit(1))])
         .groupBy(*PUBLISHED_VALUES)

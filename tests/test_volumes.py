@@ -182,3 +182,10 @@ def test_lift_from_raw_sales_shuffles_only_weeks_near_a_campaign(long_history):
     exposed = long_history["campaign_pos_weeks"]
     assert most_rows_shuffled(exposed) <= 50
     assert len(exposed.collect()) == 4
+
+
+def test_restating_a_week_does_not_shuffle_the_other_sales(long_history):
+    sales = long_history[SALES_FEED]
+    lift = lift_of(long_history, sales, product_weeks(long_history, sales.where("pos_id = 'S1'")))
+    assert most_rows_shuffled(lift) <= 50
+    assert [row.absolute_unit_lift for row in lift.collect()] == [5]
