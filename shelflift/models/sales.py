@@ -134,10 +134,15 @@ def stage_sales(
     )
 
 
-def sales_fact(staged: DataFrame, promotions: DataFrame, *, one_promo_per_week: bool) -> DataFrame:
+def sales_fact(
+    staged: DataFrame, promotions: DataFrame, is_stored: bool = False, *, one_promo_per_week: bool
+) -> DataFrame:
     """Each sales row with its product, paired with the promotions that cover its week.
 
     Unless ``one_promo_per_week`` is set, overlapping promotions repeat the row.
+
+    Args:
+        is_stored: ``staged`` is cheap to read twice, so rows far from any promotion skip the join.
     """
     details = ["promo_type", "expected_discount_pct", "funding_source"]
     covering = applicable_promotions(promotions).select(*PROMO_KEY, *PROMO_PERIOD, *details)
@@ -146,7 +151,9 @@ def sales_fact(staged: DataFrame, promotions: DataFrame, *, one_promo_per_week:
     resolved = staged.withColumnsRenamed(
         {"_product_id": "product_id", "_resolution_method": "product_key_resolution_method"}
     )
-    paired = interval_join(resolved, covering, PROMO_KEY, "week_start_date", PROMO_PERIOD, "left")
+    paired = interval_join(
+        resolved, covering, PROMO_KEY, "week_start_date", PROMO_PERIOD, "left", sparse=is_stored
+    )
     return paired.select(
         "pos_id",
         *LISTING,

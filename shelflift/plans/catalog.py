@@ -38,6 +38,7 @@ class Model:
             fact is not.
         shared: Relations that many branches of the model read, to be computed once and in this
             order when it is published straight from the inputs.
+        rereads: An input that the function reads twice if it is stored. One more argument says so.
     """
 
     function: Callable[..., DataFrame]
@@ -45,6 +46,7 @@ class Model:
     sales_subset: str | None = None
     staged_subset: str | None = None
     shared: tuple[str, ...] = ()
+    rereads: str | None = None
 
     @property
     def settings(self) -> list[str]:
@@ -107,7 +109,9 @@ LAYERS = {
         "fct_funnel_performance": _model(
             funnel.funnel_fact, "int_funnel_event_mapping", "dim_campaign"
         ),
-        "fct_pos_weekly": _model(sales.sales_fact, "stg_pos_weekly", "stg_promo_calendar"),
+        "fct_pos_weekly": _model(
+            sales.sales_fact, "stg_pos_weekly", "stg_promo_calendar", rereads="stg_pos_weekly"
+        ),
         "fct_pos_baseline": _model(baselines.baseline_fact, "stg_pos_baseline", "stg_products"),
         "fct_marketing_lift": _model(lift.lift_fact, "campaign_pos_weeks", "baseline_selection"),
     },

@@ -137,6 +137,8 @@ class Warehouse:
         ):
             warehouse = self.with_rows("stg_pos_weekly", self[model.staged_subset])
         inputs = [warehouse[source] for source in model.inputs] or [self.spark]
+        if model.rereads:
+            inputs.append(warehouse.is_stored(model.rereads))
         settings = {setting: getattr(self.settings, setting) for setting in model.settings}
         return model.function(*inputs, **settings)
 

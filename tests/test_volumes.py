@@ -189,3 +189,10 @@ def test_restating_a_week_does_not_shuffle_the_other_sales(long_history):
     lift = lift_of(long_history, sales, product_weeks(long_history, sales.where("pos_id = 'S1'")))
     assert most_rows_shuffled(lift) <= 50
     assert [row.absolute_unit_lift for row in lift.collect()] == [5]
+
+
+def test_stored_sales_far_from_any_promotion_are_not_shuffled(long_history):
+    build_tables(long_history, [TAXONOMY, "stg_pos_weekly"])
+    fact = long_history["fct_pos_weekly"]
+    assert most_rows_shuffled(fact) <= 50
+    assert Counter(row.promo_type for row in fact.collect()) == {"display": 2, None: 298}
