@@ -196,3 +196,10 @@ def test_stored_sales_far_from_any_promotion_are_not_shuffled(long_history):
     fact = long_history["fct_pos_weekly"]
     assert most_rows_shuffled(fact) <= 50
     assert Counter(row.promo_type for row in fact.collect()) == {"display": 2, None: 298}
+
+
+def test_the_grain_check_joins_promotions_to_key_columns_only(queries_on, written):
+    run = queries_on(**small_business(**{SALES_FEED: [sale("5"), sale("6", product_key="SKU-1")]}))
+    found = run("grain_violations").where("model = 'fct_pos_weekly'")
+    assert values(found, "row_count", "surplus_rows") == [(2, 1)]
+    assert max(map(widest_shuffle, written.values())) <= 15
