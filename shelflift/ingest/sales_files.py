@@ -8,15 +8,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shelflift.functions.calendar import year_month
 from shelflift.functions.metrics import sums
 from shelflift.functions.parsing import parsed
-from shelflift.operators.reshape import present
+from shelflift.operators.reshape import present, union_all
 from shelflift.session import in_parallel
-from shelflift.sources.csv import DIALECT, READ_OPTIONS
+from shelflift.sources.csv import DIALECT, READ_OPTIONS, literal_paths, splittable_files
 from shelflift.sources.schemas import INPUT_SCHEMAS, SALES_FEED
 from shelflift.sources.store import TableStore
 from shelflift.streaming.runner import Landing, start_stream
 
 MALFORMED_LINES = f"{SALES_FEED}_malformed"
 
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+
 
 def ingest_sales_files(
     spark: SparkSession, landing: Landing, store: TableStore, *, line_breaks_in_fields: bool = True
@@ -28,21 +30,24 @@ def ingest_sales_files(
     fields, or without a load time, goes to ``retail_pos_weekly_raw_malformed`` instead. A stray
     quote costs only its own line. A file with the wrong header stops the job until it is corrected.
 
+    A large file is split over many tasks if each of its lines is one whole record. Any other is
+    read by one task, since its records can be told apart only from its start.
+
     Args:
-        line_breaks_in_fields: If no sender puts any there, turn this off: Spark can then split a
-            large file over many tasks.
+        line_breaks_in_fields: If no sender puts any there, turn this off: every large file is then
+            split, without being checked first.
     """
     schema = StructType([*INPUT_SCHEMAS[SALES_FEED], StructField("malformed_line", StringType())])
-    lines = (
+    files = (
         landing.reader(spark)
-        .options(**READ_OPTIONS, columnNameOfCorruptRecord="malformed_line")
-        .csv(f"{landing.folder}/{SALES_FEED}", schema, multiLine=line_breaks_in_fields)
-        .withColumn("source_file", F.col("_metadata.file_path"))
+        .load(f"{landing.folder}/{SALES_FEED}", "binaryFile", _FILE_LISTING)
+        .select("path", "length")
     )
     is_sound = F.expr("malformed_line IS NULL AND loaded_at IS NOT NULL")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = _recover_swallowed_lines(batch, schema)
+    def apply(new_files: DataFrame, batch_id: int) -> None:
+        records = _read_records(spark, dict(new_files.collect()), schema, line_breaks_in_fields)
+        batch = _recover_swallowed_lines(records, schema)
         order = {"load_batch": F.lit(batch_id), "load_position": F.monotonically_increasing_id()}
         tables = {
             SALES_FEED: batch.where(is_sound).drop("malformed_line").withColumns(order),
@@ -52,7 +57,7 @@ def ingest_sales_files(
         loaded = {"batch": str(batch_id)}
         in_parallel(spark, lambda table: store.append(table, tables[table], loaded), tables)
 
-    return start_stream("sales_file_ingest", lines, apply, landing, store)
+    return start_stream("sales_file_ingest", files, apply, landing, store)
 
 
 def ingest_control_totals(store: TableStore) -> DataFrame:
@@ -71,6 +76,20 @@ def ingest_control_totals(store: TableStore) -> DataFrame:
     )
 
 
+def _read_records(
+    spark: SparkSession, sizes: dict[str, int], schema: StructType, line_breaks_in_fields: bool
+) -> DataFrame:
+    """The records of some files, each with its ``source_file``."""
+    fields = len(INPUT_SCHEMAS[SALES_FEED])
+    by_line = splittable_files(spark, sizes, fields) if line_breaks_in_fields else set(sizes)
+    return union_all(
+        spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="malformed_line")
+        .csv(literal_paths(paths), schema, multiLine=is_whole, recursiveFileLookup=True)
+        .withColumn("source_file", F.col("_metadata.file_path"))
+        for paths, is_whole in ((by_line, False), (sizes.keys() - by_line, True))
+    )
+
+
 def _recover_swallowed_lines(records: DataFrame, schema: StructType) -> DataFrame:
     """Parse a malformed record that spans lines again, line by line, keeping the order."""
     lines = F.array_remove(F.split("malformed_line", r"[\r\n]+"), "")

@@ -3,7 +3,12 @@
 Text passes through unchanged, outer spaces and line breaks included. An empty field is null.
 """
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DIALECT = {
     "header": True,
@@ -16,6 +21,34 @@ DIALECT = {
 # With ``enforceSchema`` off, Spark checks the header of every file against the declared schema.
 READ_OPTIONS = {**DIALECT, "multiLine": True, "enforceSchema": False}
 
+# By default Spark does not split a file of up to this size.
+SMALL_FILE_BYTES = 4 << 20
+
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+
+
+def splittable_files(spark: SparkSession, sizes: Mapping[str, int], fields: int) -> set[str]:
+    """The large files in which every line is one whole record, so that tasks can start anywhere.
+
+    The scan that finds them is itself split over many tasks.
+
+    Args:
+        sizes: The length in bytes of each file, by its path as Spark lists it.
+        fields: The number of fields of a record.
+    """
+    large = {path for path, size in sizes.items() if size > SMALL_FILE_BYTES}
+    if not large:
+        return large
+    is_regular = F.col("value").rlike(rf"\A(?:{_FIELD}(?:,{_FIELD}){{{fields - 1}}})?\z")
+    odd_lines = spark.read.text(literal_paths(large)).where(~is_regular)
+    found = odd_lines.select("_metadata.file_path").distinct().collect()
+    return large - {unquote(row.file_path) for row in found}
+
+
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """The paths in order, escaped so that a reader does not take any for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in sorted(paths)]
+
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
     """Write rows to a new folder of files in this dialect. 0 leaves the size of a file open."""

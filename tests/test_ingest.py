@@ -125,3 +125,27 @@ def test_a_stray_quote_costs_only_its_own_line(spark, store, tmp_path):
     loaded = store.read(SALES_FEED).orderBy("load_position").collect()
     assert [row.pos_id for row in loaded] == [f"S{n}" for n in range(100) if n != 1]
     assert values(store.read(MALFORMED_LINES), "malformed_line") == [(lines[1],)]
+
+
+@pytest.mark.parametrize("name, is_split", [('The "A, B" shop', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_its_records_span_lines(
+    spark, store, tmp_path, configure, name, is_split
+):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    name += "x" * 1000
+    field = '"' + name.replace('"', '""') + '"'
+    lines = [f"S{n},R1,{field}{',' * 12}2024-01-01T08:00:00" for n in range(5000)]
+    undated = f"S,R1,{',' * 12}yesterday"
+    (tmp_path / SALES_FEED).mkdir()
+    (tmp_path / SALES_FEED / "empty.csv").touch()
+    ingest_sales_files(spark, Landing(str(tmp_path)), store).awaitTermination()
+    file = tmp_path / SALES_FEED / "week [1] + 5%20.csv"
+    file.write_text("\n".join([SALES_HEADER, *lines, undated, ""]))
+    ingest_sales_files(spark, Landing(str(tmp_path)), store).awaitTermination()
+
+    stored = store.read(SALES_FEED)
+    loaded = stored.orderBy("load_position").select("pos_id", "retailer_name").collect()
+    assert loaded == [(f"S{n}", name) for n in range(5000)]
+    assert values(store.read(MALFORMED_LINES), "malformed_line") == [(undated,)]
+    rows_per_task = values(stored.groupBy("_metadata.file_path").count(), "count")
+    assert (max(rows_per_task) < (1500,)) == is_split
