@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelflift.functions.logic import flag
 from shelflift.functions.metrics import absolute_lift, lift_confidence, relative_lift
 from shelflift.models.campaigns import FLIGHT
-from shelflift.models.sales import LISTING, sales_during
+from shelflift.models.sales import LISTING, sales_during, sales_near, under_both_keys
 from shelflift.operators.intervals import Period, interval_join, near_periods
 from shelflift.operators.joins import attach
 
@@ -33,11 +33,15 @@ _ORPHAN_FLAGS = ("dq_orphaned_retailer_id", "dq_orphaned_product_key")
 
 def advertised_feed(feed: DataFrame, campaigns: DataFrame, products: DataFrame) -> DataFrame:
     """The raw sales rows that may be exposed to a campaign, under either form of product key."""
-    flights = attach(campaigns.select("product_id", *FLIGHT), products, ["product_id"], "inner")
-    keyed = flights.selectExpr(*FLIGHT, "explode(array(upper(product_id), sku)) AS folded_key")
+    keyed = under_both_keys(campaigns, products, FLIGHT)
     return sales_during(feed, keyed, {"upper(product_key)": "folded_key"}, FLIGHT)
 
 
+def advertised_choices(chosen: DataFrame, campaigns: DataFrame, products: DataFrame) -> DataFrame:
+    """The chosen raw sales rows that may be exposed to a campaign."""
+    return sales_near(chosen, campaigns, products, FLIGHT)
+
+
 def advertised_sales(staged: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The staged sales rows that may be exposed to a campaign."""
     flights = campaigns.select("product_id", *FLIGHT)

@@ -18,8 +18,8 @@ from shelflift.models.promotions import (
 )
 from shelflift.models.retailers import flag_unknown_retailers
 from shelflift.operators.dedupe import keep_first
-from shelflift.operators.intervals import Period, interval_join, trim_overlaps
-from shelflift.operators.joins import Keys, key_pairs
+from shelflift.operators.intervals import Period, interval_join, near_periods, trim_overlaps
+from shelflift.operators.joins import Keys, attach, key_pairs
 from shelflift.operators.keys import resolve_products
 from shelflift.operators.packing import while_packed
 from shelflift.operators.taxonomy import normalize, raw_spellings
@@ -70,6 +70,21 @@ def sales_during(feed: DataFrame, periods: DataFrame, on: Keys, period: Period)
     ).select(feed.columns)
 
 
+def under_both_keys(periods: DataFrame, products: DataFrame, period: Period) -> DataFrame:
+    """Each period of a product twice: with its id and with its SKU as upper-case ``folded_key``."""
+    known = attach(periods.select("product_id", *period), products, ["product_id"], "inner")
+    return known.selectExpr(*period, "explode(array(upper(product_id), sku)) AS folded_key")
+
+
+def sales_near(
+    feed: DataFrame, periods: DataFrame, products: DataFrame, period: Period
+) -> DataFrame:
+    """All raw rows whose week lies in a period of their product, and some others, unshuffled."""
+    dated = feed.withColumn("week", to_date("week_start_date"))
+    keyed, on = under_both_keys(periods, products, period), {"upper(product_key)": "folded_key"}
+    return near_periods(dated, keyed, on, "week", period).drop("week")
+
+
 def promoted_feed(feed: DataFrame, promotions: DataFrame) -> DataFrame:
     """The raw rows that a promotion may cover."""
     periods = promotions.select(*PROMO_KEY, *PROMO_PERIOD)
@@ -90,13 +105,18 @@ def check_sales(rows: DataFrame, raw_products: DataFrame, raw_retailers: DataFra
             ),
         }
     )
+    # Flagged ahead of the joins, so that a count of flags need not shuffle the amounts.
+    signed = typed.withColumns(
+        {
+            "is_return_adjustment": flag("units_sold < 0"),
+            "dq_units_sales_sign_mismatch": flag("units_sold < 0 AND gross_sales > 0"),
+        }
+    )
     listed = raw_products.selectExpr("explode(array(product_id, upper(sku))) AS listed_key")
-    checked = resolve_products(typed, "product_key", choose_products(raw_products), listed)
+    checked = resolve_products(signed, "product_key", choose_products(raw_products), listed)
     return flag_unknown_retailers(checked, raw_retailers).withColumns(
         {
             "dq_orphaned_product_key": flag("product_key IS NOT NULL AND NOT is_listed"),
-            "is_return_adjustment": flag("units_sold < 0"),
-            "dq_units_sales_sign_mismatch": flag("units_sold < 0 AND gross_sales > 0"),
             "dq_product_key_is_sku": flag(is_sku("product_key")),
         }
     )

@@ -25,6 +25,7 @@ from shelflift.sources.schemas import EVENT_FEED, PERFORMANCE_FEED, SALES_FEED
 
 TAXONOMY = "stg_taxonomy_lookup"
 SUPPLEMENT = "reviewed_supplement"
+CHOSEN_SALES = "chosen_sales"
 
 
 @dataclass(frozen=True)
@@ -34,16 +35,19 @@ class Model:
     Attributes:
         sales_subset: A view with the only raw sales rows that can affect the model. It stands in
             for the whole feed when the staged sales are not stored.
+        chosen_subset: The like view of the chosen raw sales, for when they are pinned.
         staged_subset: The like view of the staged sales, for when they are at hand but the sales
             fact is not.
         shared: Relations that many branches of the model read, to be computed once and in this
             order when it is published straight from the inputs.
-        rereads: An input that the function reads twice if it is stored. One more argument says so.
+        rereads: An input that the function reads twice if it is stored, or staged from pinned
+            sales. One more argument says so.
     """
 
     function: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     sales_subset: str | None = None
+    chosen_subset: str | None = None
     staged_subset: str | None = None
     shared: tuple[str, ...] = ()
     rereads: str | None = None
@@ -66,7 +70,7 @@ LAYERS = {
     "staging": {
         TAXONOMY: _model(mappings.build_taxonomy, "taxonomy_lookup_raw", SUPPLEMENT),
         "stg_pos_weekly": _model(
-            sales.stage_sales, "chosen_sales", "products_raw", "retailers_raw", TAXONOMY
+            sales.stage_sales, CHOSEN_SALES, "products_raw", "retailers_raw", TAXONOMY
         ),
         "stg_marketing_performance": _model(
             performance.stage_performance, "chosen_performance", TAXONOMY
@@ -137,19 +141,23 @@ VIEWS = {
     SUPPLEMENT: _model(mappings.type_supplement, "taxonomy_supplement"),
     "chosen_products": _model(products.choose_products, "products_raw"),
     "chosen_performance": _model(performance.choose_performance, PERFORMANCE_FEED),
-    "chosen_sales": _model(sales.choose_sales, SALES_FEED),
+    CHOSEN_SALES: _model(sales.choose_sales, SALES_FEED),
     "standard_performance": _model(performance.standard_performance, "stg_marketing_performance"),
     "weekly_campaign_spend": _model(performance.weekly_spend, "standard_performance"),
     "weekly_campaign_funnel": _model(funnel.weekly_funnel, "int_funnel_event_mapping"),
     "baseline_selection": _model(baselines.select_baselines, "fct_pos_baseline"),
     "promoted_feed": _model(sales.promoted_feed, SALES_FEED, "stg_promo_calendar"),
     "advertised_feed": _model(lift.advertised_feed, SALES_FEED, "dim_campaign", "stg_products"),
+    "advertised_choices": _model(
+        lift.advertised_choices, CHOSEN_SALES, "dim_campaign", "stg_products"
+    ),
     "advertised_sales": _model(lift.advertised_sales, "stg_pos_weekly", "dim_campaign"),
     "campaign_pos_weeks": _model(
         lift.exposed_weeks,
         "fct_pos_weekly",
         "dim_campaign",
         sales_subset="advertised_feed",
+        chosen_subset="advertised_choices",
         staged_subset="advertised_sales",
     ),
     "pos_weekly_demand": _model(sales.weekly_demand, "stg_pos_weekly", "stg_promo_calendar"),

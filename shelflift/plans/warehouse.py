@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflift import __version__
 from shelflift.operators.reshape import audit_columns
-from shelflift.plans.catalog import MODELS, SUPPLEMENT, TABLE_LAYERS, lineage, relevant_settings
+from shelflift.plans.catalog import (
+    CHOSEN_SALES,
+    MODELS,
+    SUPPLEMENT,
+    TABLE_LAYERS,
+    lineage,
+    relevant_settings,
+)
 from shelflift.session import tuned
 from shelflift.settings import Settings
 from shelflift.sources.inputs import fingerprint_inputs, read_input
@@ -103,6 +110,15 @@ class Warehouse:
             warehouse = warehouse.with_rows(name, rows)
         return warehouse
 
+    def with_sales_chosen(self) -> Self:
+        """This warehouse, for a job with several uses of staged sales that each read few columns.
+
+        Repeats are resolved once and the chosen rows pinned. Each use then takes only its own rows
+        and columns through the joins of staging. Staged sales that are at hand are used instead.
+        """
+        staged = "stg_pos_weekly"
+        return self.with_pinned(staged if self._is_at_hand(staged) else CHOSEN_SALES)
+
     def with_shared_steps(self, name: str) -> Self:
         """This warehouse, with a model's ``shared`` relations pinned.
 
@@ -128,7 +144,10 @@ class Warehouse:
     def compute(self, name: str) -> DataFrame:
         """The plan that makes a model from its inputs, even if the model itself is stored."""
         model, warehouse = MODELS[name], self
-        if model.sales_subset:
+        is_chosen = CHOSEN_SALES in self.overrides and "stg_pos_weekly" not in self.overrides
+        if model.chosen_subset and is_chosen:
+            warehouse = self.with_rows(CHOSEN_SALES, self[model.chosen_subset])
+        elif model.sales_subset:
             warehouse = self.with_sales_subset(lambda whole: whole[model.sales_subset])
         if (
             model.staged_subset
@@ -138,7 +157,7 @@ class Warehouse:
             warehouse = self.with_rows("stg_pos_weekly", self[model.staged_subset])
         inputs = [warehouse[source] for source in model.inputs] or [self.spark]
         if model.rereads:
-            inputs.append(warehouse.is_stored(model.rereads))
+            inputs.append(is_chosen or warehouse.is_stored(model.rereads))
         settings = {setting: getattr(self.settings, setting) for setting in model.settings}
         return model.function(*inputs, **settings)
 

@@ -86,7 +86,7 @@ def mart_data_tests(
 ) -> DataFrame:
     """Run the 27 tests of the layers above staging, and store and return the status of each."""
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
-    warehouse = warehouse.with_pinned("stg_pos_weekly", "stg_products", "dim_campaign", TAXONOMY)
+    warehouse = warehouse.with_sales_chosen().with_pinned("stg_products", "dim_campaign", TAXONOMY)
     return store_test_results(warehouse, MART_CHECKS, store, "mart_test_results")
 
 

@@ -203,3 +203,34 @@ def test_the_grain_check_joins_promotions_to_key_columns_only(queries_on, writte
     found = run("grain_violations").where("model = 'fct_pos_weekly'")
     assert values(found, "row_count", "surplus_rows") == [(2, 1)]
     assert max(map(widest_shuffle, written.values())) <= 15
+
+
+def widths_of_large_shuffles(*plans) -> list[int]:
+    """Run plans, and return the values per row of each shuffle that has over 250 rows."""
+    nodes, widths = [], []
+    for rows in plans:
+        rows.collect()
+        nodes.append(rows._jdf.queryExecution().executedPlan())
+    while nodes:
+        node = nodes.pop()
+        kind, children = node.nodeName(), node.children()
+        nodes += [children.apply(index) for index in range(children.size())]
+        if kind == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            nodes.append(node.plan())
+        if kind == "Exchange" and node.metrics().apply("shuffleRecordsWritten").value() > 250:
+            widths.append(node.schema().catalogString().count(":"))
+    return widths
+
+
+@pytest.fixture
+def large_masters(configure):
+    """Joins are planned as for tables that are too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "0"})
+
+
+def test_the_mart_tests_shuffle_no_whole_sales_rows(spark, long_history, written, large_masters):
+    results = QUERIES["mart_data_tests"](spark, long_history)
+    assert values(results, "status") == [("pass",)] * 27
+    assert max(widths_of_large_shuffles(*written.values())) <= 8
