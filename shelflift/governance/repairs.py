@@ -8,6 +8,7 @@ from shelflift.functions.metrics import IS_CLEAN, sums
 from shelflift.operators.joins import attach, look_up
 from shelflift.operators.keys import resolve_products
 from shelflift.operators.reshape import present, union_all
+from shelflift.operators.sieve import sieve
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.quality.orphans import orphan_key_quarantine
 from shelflift.sources.schemas import SALES_FEED
@@ -39,15 +40,15 @@ def orphan_key_release(
     """
     warehouse, store = Warehouse.open(spark, source), TableStore(spark, output_dir)
     repairs = _store_repairs(warehouse, store)
-    repaired = with_repairs(warehouse, repairs)
+    repaired = with_repairs(warehouse, repairs).with_pinned("stg_products", "dim_campaign")
     orphan_key_quarantine(spark, repaired, store.root)
     lifts = {
-        "before": warehouse["fct_marketing_lift"],
+        "before": _lift_of_products(warehouse, repairs),
         "after": store.replace("restated_marketing_lift", repaired["fct_marketing_lift"]),
     }
 
     orphaned = warehouse.with_sales_subset(
-        lambda whole: attach(whole[SALES_FEED], repairs, {"product_key": "raw_key"}, "semi")
+        lambda whole: sieve(whole[SALES_FEED], repairs, {"product_key": "raw_key"})[0]
     )
     facts = [repairs.selectExpr("product_id", "1 AS repaired_keys")]
     for name, (table, key) in RELEASED.items():
@@ -71,12 +72,24 @@ def orphan_key_release(
 def with_repairs(warehouse: Warehouse, repairs: DataFrame) -> Warehouse:
     """The warehouse that reads each ``raw_key`` as its ``product_id``, ahead of staging."""
     for name, key in PRODUCT_KEYS.items():
-        mended = {key: f"coalesce(product_id, {key})"}
-        rows = look_up(warehouse[name], repairs, {key: "raw_key"}, mended)
+        on, mended = {key: "raw_key"}, {key: f"coalesce(product_id, {key})"}
+        if name == SALES_FEED:
+            suspects, untouched = sieve(warehouse[name], repairs, on)
+            rows = union_all([look_up(suspects, repairs, on, mended), untouched])
+        else:
+            rows = look_up(warehouse[name], repairs, on, mended)
         warehouse = warehouse.with_rows(name, rows)
     return warehouse
 
 
+def _lift_of_products(warehouse: Warehouse, products: DataFrame) -> DataFrame:
+    """All lift rows of some products. Those of others come along only if lift is stored."""
+    if not warehouse.is_stored("fct_marketing_lift"):
+        campaigns = attach(warehouse["dim_campaign"], products, ["product_id"], "semi")
+        warehouse = warehouse.with_rows("dim_campaign", campaigns).with_pinned("dim_campaign")
+    return warehouse["fct_marketing_lift"]
+
+
 def _store_repairs(warehouse: Warehouse, store: TableStore) -> DataFrame:
     products = warehouse["dim_product"]
     approved = (

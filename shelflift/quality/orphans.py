@@ -7,6 +7,7 @@ from shelflift.functions.logic import only_if
 from shelflift.operators.joins import attach
 from shelflift.operators.keys import flag_orphans, resolve_products
 from shelflift.operators.reshape import union_all
+from shelflift.operators.sieve import sieve
 from shelflift.plans.warehouse import Source, Warehouse
 from shelflift.session import materialize
 from shelflift.sources.schemas import SALES_FEED
@@ -56,11 +57,15 @@ def approx_frequent_orphan_keys(
 
 
 def _sales_with_broken_keys(warehouse: Warehouse) -> DataFrame:
-    rows, conditions = warehouse[SALES_FEED], []
-    for key in ("product_key", "retailer_id"):
-        rows, reasons = _look_up(warehouse, rows, key)
+    """All raw sales with a broken key, and a few others. Only their distinct keys are shuffled."""
+    feed, keys = warehouse[SALES_FEED], ("product_key", "retailer_id")
+    pairs, conditions = feed.select(*keys).distinct(), []
+    for key in keys:
+        pairs, reasons = _look_up(warehouse, pairs, key)
         conditions += reasons.values()
-    return rows.where(" OR ".join(conditions)).select(warehouse[SALES_FEED].columns)
+    broken = pairs.where(" OR ".join(conditions)).withColumn("retailer_id", F.upper("retailer_id"))
+    on = {"product_key": "product_key", "upper(retailer_id)": "retailer_id"}
+    return sieve(feed, broken, on)[0]
 
 
 def _broken_keys(warehouse: Warehouse, table: str) -> DataFrame:

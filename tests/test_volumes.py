@@ -234,3 +234,28 @@ def test_the_mart_tests_shuffle_no_whole_sales_rows(spark, long_history, written
     results = QUERIES["mart_data_tests"](spark, long_history)
     assert values(results, "status") == [("pass",)] * 27
     assert max(widths_of_large_shuffles(*written.values())) <= 8
+
+
+def test_a_key_release_shuffles_no_unaffected_sales(spark, store, tmp_path, written, large_masters):
+    approval = dict(suggestion_id="A1", source_field="product_key", raw_value="OLD")
+    approval |= dict(suggested_canonical_value="P1", reviewed_flag="Y")
+    feed = [
+        *[sale("15", week) for week in range(1, 300)],
+        sale("12", 0, product_key="OLD"),
+        sale("1", 50, product_key=None),
+        sale("1", 60, retailer_id=None),
+        sale("2", 70, retailer_id="R9"),
+        sale("1", 70, retailer_id="r9", pos_id="lower"),
+    ]
+    tables = small_business(
+        retail_pos_weekly_raw=feed,
+        ai_taxonomy_suggestions_raw=[dict(approval, reviewer_decision="accepted")],
+    )
+    released = QUERIES["orphan_key_release"](spark, write_inputs(tmp_path, **tables), store.root)
+    assert not widths_of_large_shuffles(released, *written.values())
+    assert released.collect() == [("P1", 1, 0, 1, 0, 3, 4, 60, 80)]
+    assert values(store.read("orphan_key_quarantine"), "record_id", "reason") == [
+        ("S50", "unresolvable_product"),
+        ("S60", "unknown_retailer"),
+        ("lower", "unknown_retailer"),
+    ]
