@@ -161,7 +161,7 @@ def mart_data_quality_summary(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the count of flagged rows per table and flag, and of lift rows per confidence."""
-    warehouse = Warehouse.open(spark, source).with_pinned("stg_pos_weekly")
+    warehouse = Warehouse.open(spark, source).with_sales_chosen()
     summary = _publish(spark, warehouse, output_dir, "mart_data_quality_summary")
     return summary.orderBy("source_table", "dq_flag")
 

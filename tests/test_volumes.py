@@ -259,3 +259,14 @@ def test_a_key_release_shuffles_no_unaffected_sales(spark, store, tmp_path, writ
         ("S60", "unknown_retailer"),
         ("lower", "unknown_retailer"),
     ]
+
+
+def test_the_summary_shuffles_no_whole_sales_rows(spark, long_history, written, large_masters):
+    summary = QUERIES["mart_data_quality_summary"](spark, long_history)
+    assert values(summary, "dq_flag", "count_flagged") == [
+        ("dq_null_discount_pct", 1),
+        ("has_multiple_baseline_methods", 2),
+        ("lift_confidence_clean", 2),
+        ("lift_confidence_confounded", 2),
+    ]
+    assert max(widths_of_large_shuffles(*written.values())) <= 8
