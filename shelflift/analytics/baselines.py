@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shelflift.functions.logic import flag, only_if
 from shelflift.functions.metrics import expected_value, ratio
 from shelflift.models.campaigns import flag_advertised
-from shelflift.models.sales import LISTING
+from shelflift.models.sales import LISTING, sales_near
 from shelflift.operators.intervals import Period, interval_join
 from shelflift.operators.joins import attach
 from shelflift.operators.reshape import present
 from shelflift.plans.warehouse import Source, Warehouse
+from shelflift.sources.schemas import SALES_FEED
 
 # The first and last day of the history that each baseline method averages for a campaign.
 HISTORY_PERIODS = {
@@ -22,6 +23,8 @@ HISTORY_PERIODS = {
 }
 IS_UNDISTURBED = "is_confirmed_promo_week = 0 AND is_oos = 0"
 
+_SPAN = Period("first_day", "last_day")
+
 
 def baseline_recompute(spark: SparkSession, source: Source) -> DataFrame:
     """Each campaign's baselines rebuilt from sales history, beside the supplied ones.
@@ -30,7 +33,8 @@ def baseline_recompute(spark: SparkSession, source: Source) -> DataFrame:
     reason to ask. Weeks that were not reported are left out, not counted as zero.
     """
     warehouse = Warehouse.open(spark, source)
-    demand, campaigns = warehouse["pos_weekly_demand"], warehouse["dim_campaign"]
+    campaigns = warehouse["dim_campaign"]
+    demand = _demand_near(warehouse, campaigns, HISTORY_PERIODS)
     recomputed = (
         _weeks_around(demand, campaigns, "baseline_method", HISTORY_PERIODS)
         .groupBy("campaign_id", "retailer_id", "baseline_method", "product_id")
@@ -102,17 +106,34 @@ def campaign_lift_phases(spark: SparkSession, source: Source, *, weeks: int = 8)
     )
 
 
+def _demand_near(
+    warehouse: Warehouse, campaigns: DataFrame, periods: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """Weekly demand that is complete within the campaigns' periods, for ``_weeks_around``.
+
+    Sales far from every period of their product are dropped before they are staged.
+    """
+    spans = _spans(campaigns, "period", periods)
+    return warehouse.with_sales_subset(
+        lambda whole: sales_near(whole[SALES_FEED], spans, whole["stg_products"], _SPAN)
+    )["pos_weekly_demand"]
+
+
 def _weeks_around(
     weeks: DataFrame, campaigns: DataFrame, label: str, periods: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
     """Pair weeks with the periods, named in column ``label``, of their product's campaigns."""
+    spans = _spans(campaigns, label, periods)
+    return interval_join(weeks, spans, ["product_id"], "week_start_date", _SPAN)
+
+
+def _spans(campaigns: DataFrame, label: str, periods: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """One row per campaign and period, with the period's name in column ``label``."""
     bounds = [
         F.expr(f"('{name}' AS {label}, {first} AS first_day, {last} AS last_day)")
         for name, (first, last) in periods.items()
     ]
-    spans = campaigns.select("campaign_id", "product_id", F.inline(F.array(*bounds)))
-    period = Period("first_day", "last_day")
-    return interval_join(weeks, spans, ["product_id"], "week_start_date", period)
+    return campaigns.select("campaign_id", "product_id", F.inline(F.array(*bounds)))
 
 
 def _supplied(warehouse: Warehouse) -> DataFrame:

@@ -270,3 +270,17 @@ def test_the_summary_shuffles_no_whole_sales_rows(spark, long_history, written,
         ("lift_confidence_confounded", 2),
     ]
     assert max(widths_of_large_shuffles(*written.values())) <= 8
+
+
+@pytest.fixture
+def on_long_history(queries_on):
+    """Runs a query on 300 weeks around a campaign. The week before it also came under the SKU."""
+    feed = [*[sale("15", week) for week in range(-150, 150)], sale("3", -1, product_key="sku-1")]
+    return queries_on(**small_business(retail_pos_weekly_raw=feed))
+
+
+def test_recomputing_baselines_shuffles_only_weeks_near_their_periods(on_long_history):
+    recomputed = on_long_history("baseline_recompute")
+    assert most_rows_shuffled(recomputed) <= 50
+    averages = [(row.weeks_used, row.avg_weekly_units) for row in recomputed.collect()]
+    assert sorted(averages) == [(4, 15), (8, 13.5), (12, 14)]
