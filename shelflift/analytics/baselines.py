@@ -87,7 +87,8 @@ def campaign_lift_phases(spark: SparkSession, source: Source, *, weeks: int = 8)
         "after": ("end_date + 1", f"end_date + {7 * weeks}"),
     }
     campaigns = warehouse["dim_campaign"].where("start_date <= end_date")
-    undisturbed = flag_advertised(warehouse["pos_weekly_demand"].where(IS_UNDISTURBED), campaigns)
+    demand = _demand_near(warehouse, campaigns, phases)
+    undisturbed = flag_advertised(demand.where(IS_UNDISTURBED), campaigns)
     phased = _weeks_around(undisturbed, campaigns, "phase", phases)
     figures = []
     for phase in phases:

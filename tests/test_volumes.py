@@ -284,3 +284,11 @@ def test_recomputing_baselines_shuffles_only_weeks_near_their_periods(on_long_hi
     assert most_rows_shuffled(recomputed) <= 50
     averages = [(row.weeks_used, row.avg_weekly_units) for row in recomputed.collect()]
     assert sorted(averages) == [(4, 15), (8, 13.5), (12, 14)]
+
+
+def test_lift_phases_shuffle_only_weeks_near_a_campaign(on_long_history):
+    phases = on_long_history("campaign_lift_phases")
+    assert most_rows_shuffled(phases) <= 50
+    (row,) = phases.collect()
+    assert (row.rows_before, row.rows_during, row.rows_after) == (8, 4, 8)
+    assert (row.lift_before, row.lift_during, row.lift_after) == (0.35, 0.5, 0.5)
